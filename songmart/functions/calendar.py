@@ -10,6 +10,11 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def week_of(timestamp: str) -> Column:
+    """The Monday on or before the day."""
+    return F.trunc(day_of(timestamp), "week")
+
+
 def whole_second(timestamp: str) -> Column:
     """The time without its fraction of a second.
 
@@ -31,6 +36,12 @@ def is_before(timestamp: str, day: date) -> Column:
     return F.col(timestamp) < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def is_in_years(timestamp: str, years: range) -> Column:
+    """True within a run of consecutive years. Like `is_before`, it reaches the Parquet scan."""
+    start, end = date(years.start, 1, 1), date(years.stop, 1, 1)
+    return ~is_before(timestamp, start) & is_before(timestamp, end)
+
+
 def month_number(timestamp: str) -> Column:
     """Months since January of the year 0, so that calendar months can be subtracted."""
     return F.year(timestamp) * 12 + F.month(timestamp) - 1

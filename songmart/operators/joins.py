@@ -1,10 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # No task of `fan_out` matches a row against many more rows than this.
@@ -23,33 +21,45 @@ def lookup(
     grouped by the key would be joined in place and block the split. `greatest(key, key)` is the
     key itself, but the planner cannot tell, and gives the dimension a shuffle of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    rekeyed = dimension.withColumn(keys[0], F.greatest(keys[0], keys[0]))
+    keys = _names(on)
+    rekeyed = dimension.withColumns({key: F.greatest(key, key) for key in keys})
     return rows.join(rekeyed, keys, how)
 
 
 def fan_out(
-    rows: DataFrame, members: DataFrame, on: str, member: str, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    members: DataFrame,
+    on: str | Sequence[str],
+    member: str,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Inner join where a key may have very many rows on both sides.
 
     Such a join is small going in and large coming out, so adaptive execution does not see the
-    skew. Each key's `members` are salted into tiles of about `tile_rows` by their `member`
-    column, and each of `rows` visits every tile of its key.
+    skew. The `members` of a crowded key are salted into tiles of about `tile_rows` by their
+    `member` column, and each of `rows` visits every tile of its key.
     """
-    tiles = members.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    salted = lookup(members, tiles, on).withColumn("_tile", F.pmod(F.xxhash64(member), "_tiles"))
-    visits = lookup(rows, tiles, on).withColumn(
-        "_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    keys = _names(on)
+    tiles = members.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    crowded = tiles.where(F.col("_tiles") > 1)
+    tile_count = F.coalesce("_tiles", F.lit(1))
+    salted = lookup(members, crowded, keys, "left").withColumn(
+        "_tile", F.pmod(F.xxhash64(member), tile_count)
     )
-    return visits.join(salted, [on, "_tile"]).drop("_tile", "_tiles")
+    visits = lookup(rows, crowded, keys, "left").withColumn(
+        "_tile", F.explode(F.sequence(F.lit(0), tile_count - 1))
+    )
+    return visits.drop("_tiles").join(salted.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
 
 
-def match_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """A join condition on `keys` under which null equals null."""
-    return reduce(operator.and_, (left[key].eqNullSafe(right[key]) for key in keys))
+def join_matching_nulls(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on columns of the same names, where null equals null. The keys of `rows` are kept."""
+    renamed = {key: f"_other_{key}" for key in on}
+    equal = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -1,19 +1,21 @@
-"""Gapless numbering and exact order statistics without sending the rows through one task."""
+"""Gapless numbering and exact ranks without sending the rows through one task."""
 
-import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songmart.operators.joins import lookup
+from songmart.operators.joins import join_matching_nulls
 from songmart.storage.scratch import Scratch
 
 # `monotonically_increasing_id` has the partition in its high bits and the row in this many below.
 _ROW_BITS = 33
 
+# `cumulative_counts` gives one task the distinct values of a range this wide: at most 1,000
+# whole numbers, or 100,000 amounts in cents.
+_VALUE_RANGE = 1000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str | Column], name: str, scratch: Scratch, first: int = 1
@@ -37,39 +39,50 @@ def number_rows(
     return placed.select((start + place).alias(name), *rows.columns)
 
 
-def number_within(
-    rows: DataFrame, group: str, order: Sequence[str | Column], name: str, scratch: Scratch
+def number_values(rows: DataFrame, value: str, bucket: Column, name: str) -> DataFrame:
+    """Number rows with distinct values of `value` from 1, ascending; a null comes last.
+
+    This is for values that fall into buckets of a known size, such as the seconds of a day, and
+    unlike `number_rows` it writes nothing. `bucket` must not fall as the value rises.
+    """
+    numbered = _running_total(rows.withColumn("_one", F.lit(1)), [], value, bucket, "_one")
+    return numbered.select(F.col("at_most").alias(name), *rows.columns)
+
+
+def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The exact distribution of the number `value` in each `by` group.
+
+    One row per distinct value: `ties` rows have it, `at_most` have it or a lower one, and the
+    group has `total` rows. Ranks and quantiles follow from these. Equal values are counted
+    before the shuffle, so a value that most rows share costs no more than any other.
+    """
+    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("ties"))
+    return _running_total(histogram, by, value, F.floor(F.col(value) / _VALUE_RANGE), "ties")
+
+
+def _running_total(
+    rows: DataFrame, by: Sequence[str], value: str, bucket: Column, weight: str
 ) -> DataFrame:
-    """Count each group's rows from 1 in a column `name`, however large a group is."""
-    numbered = number_rows(rows, [group, *order], name, scratch)
-    starts = numbered.groupBy(group).agg(F.min(name).alias("_start"))
-    restarted = F.col(name) - F.col("_start") + 1
-    return lookup(numbered, starts, group).withColumn(name, restarted).drop("_start")
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    key: str,
-    measures: Mapping[str, Column],
-    shares: Sequence[Fraction],
-    scratch: Scratch,
-) -> dict[str, list]:
-    """For each measure, its values at the places `ceil(share * n)` in ascending order.
-
-    `key` identifies the rows, and the measures must not be null. All measures go through one
-    range sort. Without rows, every quantile is None.
+    """Sum `weight` along `value` in each bucket, then add the weight of all earlier buckets.
+
+    The window across buckets sees one row per bucket, never the rows themselves.
     """
-    indexed = (
-        F.struct(F.lit(index).alias("measure"), measure.alias("value"))
-        for index, measure in enumerate(measures.values())
+    bucketed = rows.withColumn("_bucket", bucket)
+    across = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_bucket"))
+    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = (
+        bucketed.groupBy(*by, "_bucket")
+        .agg(F.sum(weight).alias("_weight"))
+        .select(
+            *by,
+            "_bucket",
+            (F.sum("_weight").over(across) - F.col("_weight")).alias("_offset"),
+            F.sum("_weight").over(everything).alias("total"),
+        )
+    )
+    within = F.sum(weight).over(Window.partitionBy(*by, "_bucket").orderBy(value))
+    return (
+        join_matching_nulls(bucketed.withColumn("at_most", within), offsets, [*by, "_bucket"])
+        .withColumn("at_most", F.col("at_most") + F.col("_offset"))
+        .drop("_bucket", "_offset")
     )
-    values = rows.select(key, F.inline(F.array(*indexed)))
-    numbered = number_rows(values, ["measure", "value", key], "place", scratch)
-    count = numbered.count() // len(measures)
-    places = {
-        name: [index * count + max(math.ceil(share * count), 1) for share in shares]
-        for index, name in enumerate(measures)
-    }
-    wanted = F.col("place").isin([place for group in places.values() for place in group])
-    found = dict(numbered.where(wanted).select("place", "value").collect())
-    return {name: [found.get(place) for place in group] for name, group in places.items()}

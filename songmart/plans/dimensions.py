@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from songmart.functions.calendar import age_in_year, day_of, whole_second
 from songmart.functions.text import street_of
 from songmart.operators.joins import lookup
-from songmart.operators.numbering import number_rows
+from songmart.operators.numbering import number_rows, number_values
+from songmart.periods import AS_OF
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
@@ -31,7 +32,9 @@ DIMENSION_KEYS = {
 }
 
 
-def build_dimension(name: str, shop: Shop, as_of: date, scratch: Scratch) -> DataFrame:
+def build_dimension(
+    name: str, shop: Shop, as_of: date = AS_OF, scratch: Scratch | None = None
+) -> DataFrame:
     """The dimension called `name`, made from the shop's tables."""
     builders = {
         "dim_albums": lambda: albums(shop),
@@ -41,9 +44,9 @@ def build_dimension(name: str, shop: Shop, as_of: date, scratch: Scratch) -> Dat
         "dim_track_genre": lambda: track_genres(shop),
         "dim_tracks": lambda: tracks(shop),
         "dim_genres": lambda: genres(shop),
-        "dim_addresses": lambda: addresses(shop, scratch),
-        "dim_time": lambda: times(shop, scratch),
-        "dim_date": lambda: dates(shop, scratch),
+        "dim_addresses": lambda: addresses(shop, scratch or Scratch(shop.spark)),
+        "dim_time": lambda: times(shop),
+        "dim_date": lambda: dates(shop),
     }
     return builders[name]()
 
@@ -92,10 +95,10 @@ def employee_columns(as_of: date) -> list[str | Column]:
     ]
 
 
-def track_genres(shop: Shop, *columns: str) -> DataFrame:
-    """The bridge: each track whose genre exists, with both ids and any further track columns."""
+def track_genres(shop: Shop) -> DataFrame:
+    """The bridge: each track whose genre exists, with both ids."""
     known = lookup(shop.table("tracks"), shop.unique("genres"), "genre_id", "left_semi")
-    return known.select("track_id", "genre_id", *columns).distinct()
+    return known.select("track_id", "genre_id").distinct()
 
 
 def tracks(shop: Shop) -> DataFrame:
@@ -121,10 +124,10 @@ def addresses(shop: Shop, scratch: Scratch) -> DataFrame:
     return numbered.select("address_id", street_of("address").alias("street"), *parts[1:])
 
 
-def times(shop: Shop, scratch: Scratch) -> DataFrame:
+def times(shop: Shop) -> DataFrame:
     """Each second in which an invoice was made, numbered in time order; undated comes last."""
     seconds = shop.table("invoices").select(whole_second("invoice_date").alias("time")).distinct()
-    numbered = number_rows(seconds, [F.asc_nulls_last("time")], "time_id", scratch)
+    numbered = number_values(seconds, "time", day_of("time"), "time_id")
     return numbered.select("time_id", *time_columns("time"))
 
 
@@ -137,10 +140,10 @@ def time_columns(timestamp: str) -> list[Column]:
     ]
 
 
-def dates(shop: Shop, scratch: Scratch) -> DataFrame:
+def dates(shop: Shop) -> DataFrame:
     """Each day on which an invoice was made, numbered in date order; undated comes last."""
     days = shop.table("invoices").select(day_of("invoice_date").alias("date")).distinct()
-    numbered = number_rows(days, [F.asc_nulls_last("date")], "date_id", scratch)
+    numbered = number_values(days, "date", F.year("date"), "date_id")
     return numbered.select("date_id", "date", *date_columns("date"))
 
 

@@ -22,10 +22,22 @@ from songmart.sources.shop import Shop
 class MultipliedStar(LiveStar):
     """A star whose totals count each sale as often as the legacy fact holds it."""
 
+    def facts(self, *columns: str) -> DataFrame:
+        return multiplied_lines(self.shop, *columns)
+
+    def measures(self) -> list[Column]:
+        copies, amount = F.col("copies"), F.col("amount")
+        return [
+            F.sum(copies).alias("sale_count"),
+            F.sum(F.when(amount.isNotNull(), copies)).alias("priced_count"),
+            F.sum(copies * F.col("quantity")).alias("units"),
+            money_sum(copies * amount).alias("revenue"),
+        ]
+
     def totals(self, *grain: str) -> DataFrame:
         if "track_id" not in grain:
-            return multiplied_lines(self.shop, *grain).groupBy(*grain).agg(*_weighted_measures())
-        totals = _billed_lines(self.shop, *grain).groupBy(*grain).agg(*_weighted_measures())
+            return self.facts(*grain).groupBy(*grain).agg(*self.measures())
+        totals = _billed_lines(self.shop, *grain).groupBy(*grain).agg(*self.measures())
         return totals.join(_track_rows(self.shop), "track_id").select(
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
@@ -37,16 +49,6 @@ def multiplied_lines(shop: Shop, *columns: str) -> DataFrame:
     return lines.withColumn("copies", F.col("copies") * F.col("track_rows"))
 
 
-def _weighted_measures() -> list[Column]:
-    copies, amount = F.col("copies"), F.col("amount")
-    return [
-        F.sum(copies).alias("sale_count"),
-        F.sum(F.when(amount.isNotNull(), copies)).alias("priced_count"),
-        F.sum(copies * F.col("quantity")).alias("units"),
-        money_sum(copies * amount).alias("revenue"),
-    ]
-
-
 def _billed_lines(shop: Shop, *columns: str) -> DataFrame:
     """Lines with their copies from every join but the one to the track."""
     stored = shop.table("invoice_lines")
@@ -59,7 +61,7 @@ def _billed_lines(shop: Shop, *columns: str) -> DataFrame:
 
 
 def _weighted_invoices(shop: Shop) -> DataFrame:
-    """Invoices of existing customers with `invoice_copies`, the factor that all their lines share."""
+    """Invoices of existing customers with `invoice_copies`, the factor that their lines share."""
     stored = shop.table("invoices").withColumns(
         {"day": day_of("invoice_date"), "clock": second_of_day("invoice_date")}
     )

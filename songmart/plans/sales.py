@@ -2,32 +2,37 @@
 
 Callers name the columns they need, so that nothing else is read or shuffled:
 
-* of the line: `track_id`, `quantity`, `unit_price`, and `amount`, their product
-* of the invoice: any of its columns, and `year`
+* of the line: `invoice_id`, `track_id`, `quantity`, `unit_price`, and `amount`, their product
+* of the track: `album_id`, and `genre_id` if that genre exists
+* of the invoice: any of its columns, and its `day`, `week`, `month_no` and `year`
 * of the customer: `nationality`, and `employee_id` if their support employee exists
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songmart.functions.calendar import day_of, month_number, week_of
 from songmart.functions.money import line_amount, money_sum
 from songmart.operators.joins import lookup
 from songmart.sources.shop import Shop
 
 _LINE_COLUMNS = ("invoice_line_id", "invoice_id", "track_id", "quantity", "unit_price", "amount")
+_TRACK_COLUMNS = ("album_id", "genre_id")
 _CUSTOMER_COLUMNS = ("nationality", "employee_id")
 
 # The additive measures. `priced_count` counts the sales that have an amount.
 MEASURES = ("sale_count", "priced_count", "units", "revenue")
 
 
-def measures(amount: str = "amount") -> list[Column]:
-    """Aggregates that give `MEASURES` from sales."""
+def measures() -> list[Column]:
+    """Aggregates that give `MEASURES` from sales with a `quantity` and an `amount`."""
     return [
         F.count("*").alias("sale_count"),
-        F.count(amount).alias("priced_count"),
+        F.count("amount").alias("priced_count"),
         F.sum("quantity").alias("units"),
-        money_sum(amount).alias("revenue"),
+        money_sum("amount").alias("revenue"),
     ]
 
 
@@ -36,6 +41,16 @@ def summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def catalog(shop: Shop, *columns: str) -> DataFrame:
+    """Each track once, with `columns`. A `genre_id` that names no genre becomes null."""
+    rows = shop.table("tracks")
+    if "genre_id" in columns:
+        genres = shop.unique("genres").withColumn("listed_genre_id", F.col("genre_id"))
+        rows = rows.withColumnRenamed("genre_id", "listed_genre_id")
+        rows = lookup(rows, genres, "listed_genre_id", "left")
+    return rows.select("track_id", *columns).distinct()
+
+
 def customers(shop: Shop, *columns: str) -> DataFrame:
     """Each customer once, with `nationality` and `employee_id` if asked for."""
     rows = shop.table("shop_customers").withColumnRenamed("country", "nationality")
@@ -47,47 +62,58 @@ def customers(shop: Shop, *columns: str) -> DataFrame:
 
 def purchases(shop: Shop, *columns: str) -> DataFrame:
     """Each invoice of an existing customer once, with `invoice_id` and `columns`."""
-    of_customer = [column for column in columns if column in _CUSTOMER_COLUMNS]
-    invoices = shop.table("invoices").withColumn("year", F.year("invoice_date"))
-    known = lookup(invoices, customers(shop, *of_customer), "customer_id")
+    periods = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
+    invoices = shop.table("invoices").withColumns(
+        {name: period("invoice_date") for name, period in periods.items() if name in columns}
+    )
+    known = lookup(invoices, customers(shop, *_among(columns, _CUSTOMER_COLUMNS)), "customer_id")
     return known.select("invoice_id", *columns).distinct()
 
 
 def sold_lines(shop: Shop, *columns: str) -> DataFrame:
     """The sales with copies left in, for callers that reduce them to a set anyway."""
-    return _billed_lines(shop, lines_of_known_tracks(shop), columns).select(*columns)
+    return _billed(shop, lines_of_known_tracks(shop, *columns), columns).select(*columns)
 
 
 def sales(shop: Shop, *columns: str) -> DataFrame:
     """Each sale once, with `invoice_id`, `invoice_line_id` and `columns`."""
-    return _once(_billed_lines(shop, lines_of_known_tracks(shop), columns), columns)
+    return _once(_billed(shop, lines_of_known_tracks(shop, *columns), columns), columns)
 
 
 def sales_totals(shop: Shop, *grain: str) -> DataFrame:
-    """`MEASURES` for each combination of the `grain` columns that has a sale.
+    """`MEASURES` for each combination of the `grain` columns that has a sale."""
+    return _aggregated(shop, grain, ("quantity", "amount"), measures())
 
-    Totals by track are checked against the catalog after they are summed. That saves shuffling
-    the lines by track, and leaves no hot key for the join.
-    """
-    columns = (*grain, "quantity", "amount")
-    if "track_id" not in grain:
-        return sales(shop, *columns).groupBy(*grain).agg(*measures())
-    lines = _once(_billed_lines(shop, shop.table("invoice_lines"), columns), columns)
-    totals = lines.groupBy(*grain).agg(*measures())
-    return totals.join(shop.unique("tracks"), "track_id", "left_semi")
+
+def sale_counts(shop: Shop, *grain: str) -> DataFrame:
+    """Just the `sale_count` of `sales_totals`, which saves reading quantities and prices."""
+    return _aggregated(shop, grain, (), [F.count("*").alias("sale_count")])
 
 
-def lines_of_known_tracks(shop: Shop) -> DataFrame:
-    """The invoice lines whose track exists, with copies left in."""
-    return lookup(shop.table("invoice_lines"), shop.unique("tracks"), "track_id", "left_semi")
+def lines_of_known_tracks(shop: Shop, *columns: str) -> DataFrame:
+    """The invoice lines whose track exists, copies included, with any track `columns`."""
+    tracks = catalog(shop, *_among(columns, _TRACK_COLUMNS))
+    return lookup(shop.table("invoice_lines"), tracks, "track_id")
 
 
-def _billed_lines(shop: Shop, lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    of_invoice = [column for column in dict.fromkeys(columns) if column not in _LINE_COLUMNS]
+def _aggregated(
+    shop: Shop, grain: Sequence[str], inputs: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Totals by track meet the catalog only once they are summed, when no track is hot any more."""
+    if "track_id" not in grain:
+        return sales(shop, *grain, *inputs).groupBy(*grain).agg(*aggregates)
+    of_track = _among(grain, _TRACK_COLUMNS)
+    own = [column for column in grain if column not in of_track]
+    lines = _once(_billed(shop, shop.table("invoice_lines"), own), [*own, *inputs])
+    return lookup(lines.groupBy(*own).agg(*aggregates), catalog(shop, *of_track), "track_id")
+
+
+def _billed(shop: Shop, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    of_invoice = [name for name in columns if name not in (*_LINE_COLUMNS, *_TRACK_COLUMNS)]
     return lookup(lines, purchases(shop, *of_invoice), "invoice_id")
 
 
-def _once(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the copies. They share an invoice, so a shuffle for that join has gathered them."""
     wanted = list(dict.fromkeys(["invoice_id", "invoice_line_id", *columns]))
     if "amount" not in wanted:
@@ -95,3 +121,7 @@ def _once(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     factors = [name for name in ("quantity", "unit_price") if name not in wanted]
     unique = lines.select(*(name for name in wanted if name != "amount"), *factors).distinct()
     return unique.withColumn("amount", line_amount()).select(*wanted)
+
+
+def _among(columns: Sequence[str], allowed: Sequence[str]) -> list[str]:
+    return [column for column in columns if column in allowed]

@@ -1,95 +1,71 @@
 """The star schema as the analysis views see it: dimensions, and totals of the additive fact."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from songmart.operators.joins import lookup
 from songmart.periods import AS_OF
+from songmart.plans import sales
 from songmart.plans.dimensions import build_dimension
-from songmart.plans.sales import MEASURES, measures, sales_totals, summed
 from songmart.sources.shop import Shop
-from songmart.storage.scratch import Scratch
+from songmart.storage.release import Release
 
 
 class Star(ABC):
     """What a view needs. The same views run on the source tables and on a stored mart."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    @cached_property
-    def scratch(self) -> Scratch:
-        """Scratch space that lasts as long as the application, since views are read lazily."""
-        return Scratch(self.spark)
-
     @abstractmethod
     def dimension(self, name: str) -> DataFrame:
         """The dimension with this table name."""
 
     @abstractmethod
+    def facts(self, *columns: str) -> DataFrame:
+        """The rows to sum, with any of `track_id`, `customer_id`, `employee_id` and `year`."""
+
+    def measures(self) -> list[Column]:
+        """The aggregates that turn `facts` into the additive measures."""
+        return sales.measures()
+
     def totals(self, *grain: str) -> DataFrame:
-        """The additive measures by any of `track_id`, `customer_id`, `employee_id` and `year`.
+        """The additive measures for each combination of the `grain` columns.
 
         Views join their dimensions to these totals and not to single sales. A best seller is
         then one row, so it can't skew a join.
         """
+        return self.facts(*grain).groupBy(*grain).agg(*self.measures())
 
 
 class LiveStar(Star):
     """The star computed from the source tables on the fly, without storing or numbering sales."""
 
     def __init__(self, shop: Shop, as_of: date = AS_OF):
-        super().__init__(shop.spark)
         self.shop = shop
         self.as_of = as_of
 
     def dimension(self, name: str) -> DataFrame:
-        return build_dimension(name, self.shop, self.as_of, self.scratch)
+        return build_dimension(name, self.shop, self.as_of)
+
+    def facts(self, *columns: str) -> DataFrame:
+        return sales.sales(self.shop, *columns, "quantity", "amount")
 
     def totals(self, *grain: str) -> DataFrame:
-        return sales_totals(self.shop, *grain)
+        return sales.sales_totals(self.shop, *grain)
 
 
 class StoredStar(Star):
     """The star as a finished mart build left it."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
-        super().__init__(spark)
-        self.tables = dict(tables)
+    def __init__(self, mart: Release):
+        self.mart = mart
 
     def dimension(self, name: str) -> DataFrame:
-        return self.tables[name]
-
-    def totals(self, *grain: str) -> DataFrame:
-        return self.facts(grain).groupBy(*grain).agg(*measures("total"))
+        return self.mart.read(name)
 
-    def facts(self, columns: Sequence[str] = ()) -> DataFrame:
-        """The fact rows, with the `year` of their date if that is among `columns`."""
-        facts = self.tables["fact_sales"]
+    def facts(self, *columns: str) -> DataFrame:
+        facts = self.mart.read("fact_sales").withColumnRenamed("total", "amount")
         if "year" not in columns:
             return facts
-        return lookup(facts, self.tables["dim_date"].select("date_id", "year"), "date_id", "left")
-
-
-class SummarizedStar(Star):
-    """Another star whose totals were taken once, at a few grains, for several views to share."""
-
-    def __init__(self, star: Star, summaries: Sequence[DataFrame]):
-        super().__init__(star.spark)
-        self._star = star
-        self._summaries = summaries
-
-    def dimension(self, name: str) -> DataFrame:
-        return self._star.dimension(name)
-
-    def totals(self, *grain: str) -> DataFrame:
-        for summary in self._summaries:
-            if set(summary.columns) == {*grain, *MEASURES}:
-                return summary
-            if set(summary.columns) > set(grain):
-                return summary.groupBy(*grain).agg(*summed(*MEASURES))
-        return self._star.totals(*grain)
+        years = self.dimension("dim_date").select("date_id", "year")
+        return lookup(facts, years, "date_id", "left")

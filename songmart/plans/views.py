@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from songmart.functions.money import money_sum, rounded_mean
 from songmart.operators.joins import lookup
-from songmart.operators.numbering import number_rows
+from songmart.operators.numbering import number_values
 from songmart.plans.star import Star
 
 
@@ -31,10 +31,10 @@ def employee_performance(star: Star, with_source_id: bool = False) -> DataFrame:
     `employee_id` is the employee's position from 1 in the order of the source ids, which is how
     the dashboard labels them. `with_source_id` adds the id itself as `source_employee_id`.
     """
-    staff = number_rows(star.dimension("dim_employees"), ["employee_id"], "position", star.scratch)
     source_id = [F.col("employee_id").alias("source_employee_id")] if with_source_id else []
     return (
-        staff.join(star.totals("employee_id"), "employee_id", "left")
+        numbered_staff(star)
+        .join(star.totals("employee_id"), "employee_id", "left")
         .select(
             F.col("position").alias("employee_id"),
             F.col("employee_age").alias("age"),
@@ -92,6 +92,12 @@ def genre_yearly_revenue(star: Star) -> DataFrame:
     )
 
 
+def numbered_staff(star: Star) -> DataFrame:
+    """The employee dimension with each employee's `position` from 1, in the order of their ids."""
+    id_range = F.shiftright("employee_id", 16)
+    return number_values(star.dimension("dim_employees"), "employee_id", id_range, "position")
+
+
 def with_genre(star: Star, track_totals: DataFrame) -> DataFrame:
     """Add the name of the track's genre as `genre`, leaving out tracks that have no genre."""
     names = star.dimension("dim_genres").select("genre_id", F.col("genre_name").alias("genre"))

@@ -27,6 +27,10 @@ class SourceTable:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def text_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.max_length is not None]
+
     @property
     def key(self) -> list[str]:
         """The columns that identify a row: the leading id, or all columns if there is none."""

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from songmart.session import SKEW_SETTINGS, apply_defaults
 from songmart.sources.schemas import TABLES
@@ -36,6 +36,10 @@ class Shop:
         """The same shop with some tables swapped, such as a micro-batch for the invoice lines."""
         return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def with_invoices_where(self, condition: Column) -> "Shop":
+        """The same shop with only these invoices, and so with only their sales."""
+        return self.with_tables(invoices=self.table("invoices").where(condition))
+
     def table(self, name: str) -> DataFrame:
         """The rows as stored, copies included."""
         return self._open_table(name)

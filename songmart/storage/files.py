@@ -12,9 +12,16 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether there is a file or folder of this name, which may hold wildcards."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one already."""
     file_system, location = locate(spark, path)
-    return file_system.exists(location)
+    file_system.createNewFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -20,19 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="songmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="songmart-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/songmart-{purpose}-{uuid.uuid4().hex}"
-
-
 class Scratch:
-    """A folder of one job's own, for results that it reads more than once.
+    """A new folder of one job's own, for results that it reads more than once.
 
     As a context manager it is removed when the block ends. A job that returns a DataFrame
     which still reads from it does not close it; it is then removed when the application ends.
@@ -40,7 +34,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{shared_folder(spark)}/songmart-{uuid.uuid4().hex}"
         self._file_system, self._location = locate(spark, self._folder)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
@@ -53,6 +47,7 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._location)
 
     def new_path(self, name: str = "rows") -> str:
+        """A path inside this folder that nothing has used before."""
         return f"{self._folder}/{name}-{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -63,4 +58,9 @@ class Scratch:
         """
         path = self.new_path()
         rows.write.parquet(path, partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def output_folder(spark: SparkSession, folder: str | None) -> str:
+    """Where a job stores its tables: in `folder`, or else somewhere that lasts for this run."""
+    return folder or Scratch(spark).new_path("output")

@@ -1,57 +1,33 @@
 """Parquet tables that change all at once or not at all."""
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from songmart.operators.joins import match_nulls
+from songmart.operators.frames import stack
+from songmart.operators.joins import join_matching_nulls
 from songmart.operators.ranking import first_per_group
-from songmart.storage.files import exists, list_names
-from songmart.storage.scratch import new_folder
-
-_VERSION_NAME = re.compile(r"(\d+)\.(replace|append|upsert)(?:\.([\w-]+))?")
+from songmart.storage.scratch import output_folder
+from songmart.storage.versions import Version, is_finished, list_versions, next_version
 
 # Upserts are folded into a full copy once this many have piled up, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
 
 
-@dataclass(frozen=True, order=True)
-class Version:
-    """One write to a table."""
-
-    number: int
-    mode: str
-    label: str | None
-    path: str
-
-
 class Table:
-    """A folder with one numbered Parquet folder per write, such as `000003.append.batch-2`.
-
-    A write counts once Spark has left its `_SUCCESS` file, so a job that stops halfway leaves
-    the table as it was. No write touches the files of another, and nothing is ever deleted:
-    `superseded()` names the folders that a retention policy may take away.
+    """A folder of Parquet versions: the last full write, and the changes made since.
 
     A write with a `label` happens only once; repeating it returns the rows already written.
-    A table has one writer at a time. It takes either appends or, given a `key`, upserts.
+    A table has one writer at a time, and takes either appends or, given a `key`, upserts.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        schema: StructType | str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schema = schema
+        self._schema: StructType | None = None
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
@@ -79,23 +55,16 @@ class Table:
     def exists(self) -> bool:
         return bool(self._current())
 
-    def written(self, label: str) -> DataFrame | None:
-        """The rows of the finished write with this label, if there is one."""
-        for version in self._versions():
-            if version.label == label and self._is_finished(version):
-                return self._load([version])
-        return None
-
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [v.label for v in self._versions() if v.label and self._is_finished(v)]
+    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from `before` the write with this label, if it was made.
 
-    def read(self, accept: Callable[[Version], bool] = lambda version: True) -> DataFrame:
-        """The current rows, as if the versions that `accept` turns down had not been written.
-
-        A table that was never written is empty if it was given a schema.
+        `like` has the table's columns. With it, a table that was never written reads as empty.
         """
-        current = self._current(accept)
+        if like is not None:
+            self._schema = like.schema
+        current = self._current(before)
+        if not current and like is None:
+            raise FileNotFoundError(f"No finished write in {self.path}")
         base = [version for version in current if version.mode != "upsert"]
         upserts = [version for version in current if version.mode == "upsert"]
         if not upserts:
@@ -103,69 +72,54 @@ class Table:
         changes = self._newest_rows(upserts)
         if not base:
             return changes
-        old = self._load(base)
-        untouched = old.join(changes, match_nulls(old, changes, self.key), "left_anti")
-        return untouched.unionByName(changes, allowMissingColumns=True)
+        untouched = join_matching_nulls(self._load(base), changes, self.key, "left_anti")
+        return stack([untouched, changes])
 
-    def superseded(self, accept: Callable[[Version], bool] = lambda version: True) -> list[str]:
-        """The folders from before the last full write, which `read` no longer needs."""
-        current = self._current(accept)
-        return [v.path for v in self._versions() if current and v.number < current[0].number]
+    def superseded(self) -> list[str]:
+        """The folders from before the last full write, which a retention policy may remove."""
+        oldest = min((version.number for version in self._current()), default=0)
+        return [v.path for v in list_versions(self.spark, self.path) if v.number < oldest]
 
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, partition_by: str | None = None
     ) -> DataFrame:
-        if self._schema is None:
-            self._schema = rows.schema
-        if label is not None and (stored := self.written(label)) is not None:
-            return stored
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = ".".join(filter(None, (f"{number:06d}", mode, label)))
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A label holds only letters, digits and dashes: {label!r}")
-        path = f"{self.path}/{name}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=partition_by)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path)))
-        return sorted(Version(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names)
-
-    def _is_finished(self, version: Version) -> bool:
-        return exists(self.spark, f"{version.path}/_SUCCESS")
-
-    def _current(self, accept: Callable[[Version], bool] = lambda version: True) -> list[Version]:
-        """The last finished full write and the finished changes since, oldest first."""
+        self._schema = rows.schema
+        version = self._labelled(label)
+        if version is None:
+            version = next_version(self.spark, self.path, mode, label)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(version.path, partitionBy=partition_by)
+        return self._load([version]).select(*rows.columns)
+
+    def _labelled(self, label: str | None) -> Version | None:
+        versions = list_versions(self.spark, self.path) if label else []
+        return next((v for v in versions if v.label == label and is_finished(self.spark, v)), None)
+
+    def _current(self, before: str | None = None) -> list[Version]:
+        """The finished changes back to the last finished full write, newest first."""
+        limit = self._labelled(before)
         current = []
-        for version in reversed(self._versions()):
-            if accept(version) and self._is_finished(version):
-                current.insert(0, version)
+        for version in list_versions(self.spark, self.path):
+            is_earlier = limit is None or version.number < limit.number
+            if is_earlier and is_finished(self.spark, version):
+                current.append(version)
                 if version.mode == "replace":
                     break
         return current
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        if self._schema is None and not versions:
-            raise FileNotFoundError(f"No finished write in {self.path}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         rows = reader.parquet(*(version.path for version in versions))
+        self._schema = rows.schema
         return rows if versions else rows.limit(0)
 
     def _newest_rows(self, upserts: Sequence[Version]) -> DataFrame:
         if len(upserts) == 1:
             return self._load(upserts)
-        numbered = (self._load([v]).withColumn("_version", F.lit(v.number)) for v in upserts)
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return first_per_group(stacked, self.key, [F.desc("_version")]).drop("_version")
-
-
-def table_in(
-    spark: SparkSession,
-    folder: str | None,
-    name: str,
-    key: Sequence[str] = (),
-    schema: StructType | str | None = None,
-) -> Table:
-    """The table `name` in `folder`. Without a folder, a new one under the shared folder is used."""
-    return Table(spark, f"{folder or new_folder(spark, 'output')}/{name}", key, schema)
+        numbered = [self._load([v]).withColumn("_version", F.lit(v.number)) for v in upserts]
+        return first_per_group(stack(numbered), self.key, [F.desc("_version")]).drop("_version")
+
+
+def table_in(spark: SparkSession, folder: str | None, name: str, key: Sequence[str] = ()) -> Table:
+    """The table `name` in `folder`. Without a folder, the table lasts only for this run."""
+    return Table(spark, f"{output_folder(spark, folder)}/{name}", key)
