@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,8 +18,9 @@ def listed(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFr
 
     Handed over as Arrow they become part of the plan, and no Python worker is started for them.
     """
+    fields = StructType.fromDDL(schema)
     columns = [pa.array(column) for column in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, list(map(str, range(len(columns))))), schema)
+    return spark.createDataFrame(pa.table(columns, fields.names), fields)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

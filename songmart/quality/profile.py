@@ -99,6 +99,8 @@ def _value_counts(rows: DataFrame, table: SourceTable) -> DataFrame:
     return counts.select(
         F.lit(table.name).alias("table_name"),
         "column_no",
-        F.coalesce(*slots).isNull().alias("is_null"),
+        F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True)).alias(
+            "is_null"
+        ),
         "count",
     )
