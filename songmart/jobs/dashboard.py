@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from songmart.functions.money import MONEY
 from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
-from songmart.plans.sales import summed
+from songmart.plans.sales import measures, summed
 from songmart.plans.star import LiveStar, Star
 from songmart.plans.views import numbered_staff, with_genre
 from songmart.sources.shop import Shop
@@ -36,48 +36,52 @@ def dashboard_refresh(
 
 def _totals(star: Star, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The measures by track and year, and by customer and their employee."""
-    grains = [["track_id", "year"], ["customer_id", "employee_id"]]
+    grains = [["track_id", "genre_id", "year"], ["customer_id", "employee_id"]]
     columns = [column for grain in grains for column in grain]
     totals = (
         star.facts(*columns)
         .groupingSets(grains, *columns)
-        .agg(*star.measures(), F.grouping("track_id").alias("grain"))
+        .agg(*measures(), F.grouping("track_id").alias("grain"))
     )
-    kept = scratch.keep(totals, partition_by="grain")
+    kept = scratch.keep(totals.drop("priced_count"))
     return kept.where("grain = 0"), kept.where("grain = 1")
 
 
 def _catalog_charts(star: Star, by_track: DataFrame) -> list[DataFrame]:
-    genre_years = with_genre(star, by_track).groupBy("genre", "year")
-    genre_years = genre_years.agg(*summed("units", "revenue"))
-    genres = genre_years.groupBy("genre").agg(*summed("units"))
-    authors = star.dimension("dim_tracks").select("track_id", "track_author").dropna()
-    composers = lookup(by_track, authors, "track_id").groupBy("track_author")
-    composers = composers.agg(*summed("sale_count", "revenue"))
-    dated = genre_years.where(F.col("year").isNotNull())
+    named = with_genre(star, by_track)
+    genres = named.groupBy("genre").agg(*summed("units"))
+    genre_years = named.dropna(subset="year").groupBy("genre", "year").agg(*summed("revenue"))
+    composers = (
+        lookup(by_track, star.tracks("composer").dropna(), "track_id")
+        .groupBy("composer")
+        .agg(*summed("sale_count", "revenue"))
+    )
     return [
-        _chart("genre_units", genres, "genre", F.col("units")),
-        _chart("composer_tracks_sold", composers, "track_author", F.col("sale_count")),
-        _chart("composer_revenue", composers, "track_author", F.col("revenue")),
-        _chart("genre_year_revenue", dated, "genre", F.col("revenue"), by_year=True),
+        _charts(genres, "genre", genre_units="units"),
+        _charts(genre_years, "genre", genre_year_revenue="revenue"),
+        _charts(composers, "composer", composer_tracks_sold="sale_count", composer_revenue="revenue"),
     ]
 
 
 def _people_charts(star: Star, by_customer: DataFrame) -> list[DataFrame]:
     interactions = by_customer.groupBy("employee_id").agg(*summed("sale_count"))
-    staff = numbered_staff(star).join(interactions, "employee_id", "left")
+    staff = numbered_staff(star).join(interactions, "employee_id", "left").fillna(0, "sale_count")
     return [
-        _chart("employee_interactions", staff, "position", F.coalesce("sale_count", F.lit(0))),
-        _chart("customer_purchases", by_customer, "customer_id", F.col("sale_count")),
+        _charts(staff, "position", employee_interactions="sale_count"),
+        _charts(by_customer, "customer_id", customer_purchases="sale_count"),
     ]
 
 
-def _chart(
-    name: str, rows: DataFrame, label: str, value: Column, by_year: bool = False
-) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("chart"),
-        F.col(label).cast("string").alias("label"),
-        (F.col("year") if by_year else F.lit(None).cast("int")).alias("year"),
-        value.cast(MONEY).alias("value"),
+def _charts(rows: DataFrame, label: str, **values: str) -> DataFrame:
+    """A point for each row in each named chart, which shows the column given for it."""
+    year = F.col("year") if "year" in rows.columns else F.lit(None).cast("int")
+    points = (
+        F.struct(
+            F.lit(chart).alias("chart"),
+            F.col(label).cast("string").alias("label"),
+            year.alias("year"),
+            F.col(value).cast(MONEY).alias("value"),
+        )
+        for chart, value in values.items()
     )
+    return rows.select(F.inline(F.array(*points)))

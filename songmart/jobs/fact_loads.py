@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import is_in_years
+from songmart.functions.money import line_amount, money_sum
 from songmart.operators.changes import unseen
 from songmart.operators.numbering import number_rows
-from songmart.plans.fact import SALES_ORDER
-from songmart.plans.sales import measures, sales
+from songmart.plans.sales import PRICING, SALE_KEY, sales
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import Table
@@ -34,15 +34,15 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     stops, nothing was added, and if it is repeated, nothing is left to add.
     """
     fact = Table(shop.spark, fact_dir, ["invoice_line_id"])
-    offered = sales(shop, "customer_id", "track_id", "amount")
+    offered = sales(shop, "customer_id", "track_id", *PRICING)
     with Scratch(shop.spark) as scratch:
-        added = numbered_additions(fact, offered, SALES_ORDER, "sales_id", scratch).select(
+        added = numbered_additions(fact, offered, SALE_KEY, "sales_id", scratch).select(
             "sales_id",
             "invoice_line_id",
             F.lit(load_no).alias("load_no"),
             "customer_id",
             "track_id",
-            F.col("amount").alias("total"),
+            line_amount().alias("total"),
         )
         fact.append(added)
     return fact.read()
@@ -56,7 +56,7 @@ def load_years(shop: Shop, fact_dir: str, load_no: int, years: range | None = No
     """
     if years is not None:
         shop = shop.with_invoices_where(is_in_years("invoice_date", years))
-    rows = sales(shop, "invoice_date", "year", "customer_id", "track_id", "quantity", "amount")
+    rows = sales(shop, "invoice_date", "year", "customer_id", "track_id", *PRICING)
     fact = YearlyTable(shop.spark, fact_dir)
     fact.replace(rows.withColumn("load_no", F.lit(load_no)), years)
     return fact.read()
@@ -64,8 +64,8 @@ def load_years(shop: Shop, fact_dir: str, load_no: int, years: range | None = No
 
 def monthly_load_totals(fact: DataFrame) -> DataFrame:
     """The totals of each month in a fact from `load_years`, and the load that wrote them."""
-    return (
-        fact.groupBy("year", F.month("invoice_date").alias("month"), "load_no")
-        .agg(*measures())
-        .drop("priced_count")
+    return fact.groupBy("year", F.month("invoice_date").alias("month"), "load_no").agg(
+        F.count("*").alias("sale_count"),
+        F.sum("quantity").alias("units"),
+        money_sum(line_amount()).alias("revenue"),
     )

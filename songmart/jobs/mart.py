@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.money import or_zero
+from songmart.functions.bitmaps import distinct_in_block, id_block
+from songmart.functions.money import money_sum, or_zero
 from songmart.operators.frames import listed, stack
+from songmart.operators.joins import lookup
 from songmart.periods import AS_OF
 from songmart.plans.dimensions import DIMENSION_KEYS, build_dimension
 from songmart.plans.fact import fact_rows
+from songmart.plans.sales import summed
 from songmart.plans.star import StoredStar
 from songmart.plans.views import VIEWS, publish_view
 from songmart.session import run_together
@@ -110,11 +113,16 @@ def row_counts(mart: Release) -> DataFrame:
 def control_totals(mart: Release) -> DataFrame:
     """Yearly totals of the stored fact, by which to check that no sale was lost or doubled."""
     return (
-        StoredStar(mart)
-        .facts("year")
+        lookup(mart.read("fact_sales"), mart.read("dim_date"), "date_id", "left")
+        .groupBy("year", id_block("sales_id"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            distinct_in_block("sales_id").alias("distinct_ids"),
+            F.sum("quantity").alias("units"),
+            money_sum("total").alias("revenue"),
+        )
         .groupBy("year")
-        .agg(*StoredStar(mart).measures(), F.count_distinct("sales_id").alias("distinct_ids"))
-        .select("year", "sale_count", "distinct_ids", "units", "revenue")
+        .agg(*summed("sale_count", "distinct_ids", "units", "revenue"))
     )
 
 

@@ -18,10 +18,11 @@ from songmart.sources.csv_records import (
     STANDARD_FORMAT,
     CsvFormat,
     bad_records,
-    checked_records,
     good_records,
+    is_record,
     is_right_header,
-    typed,
+    is_well_formed,
+    typed_records,
 )
 from songmart.sources.schemas import FILE_KINDS, TABLES, SourceTable
 from songmart.sources.shop import Shop
@@ -39,27 +40,23 @@ _OVERWRITTEN_TABLES = ("albums", "employees")
 
 def judge_files(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> DataFrame:
     """Each file's `status`: 'loaded' with a right header and no bad record, else 'refused'."""
-    files = (
+    is_right = F.when(is_record(), is_well_formed(csv_format)).otherwise(is_right_header(csv_format))
+    is_bad_record = is_record() & ~F.col("is_right")
+    has_header = F.bool_or(~is_record() & F.col("is_right"))
+    first_bad_line = F.least(
+        F.when(~has_header, HEADER_LINE), F.min(F.when(is_bad_record, F.col("line_no")))
+    )
+    return (
         lines.where(F.col("file_kind").isin(*FILE_KINDS))
+        .withColumn("is_right", is_right)
         .groupBy(*FILE)
         .agg(
-            F.count_if(F.col("line_no") != HEADER_LINE).alias("record_count"),
-            F.bool_or(is_right_header(csv_format)).alias("has_header"),
+            F.when(first_bad_line.isNull(), "loaded").otherwise("refused").alias("status"),
+            F.count_if(is_record()).alias("record_count"),
+            F.count_if(is_bad_record).alias("bad_records"),
+            first_bad_line.alias("first_bad_line"),
         )
     )
-    faults = (
-        bad_records(lines, csv_format=csv_format)
-        .groupBy(*FILE)
-        .agg(F.count("*").alias("bad_records"), F.min("line_no").alias("first_bad_record"))
-    )
-    first_bad_line = F.least(F.when(~F.col("has_header"), HEADER_LINE), "first_bad_record")
-    return files.join(faults, list(FILE), "left").select(
-        *FILE,
-        F.when(first_bad_line.isNull(), "loaded").otherwise("refused").alias("status"),
-        "record_count",
-        F.coalesce("bad_records", F.lit(0)).alias("bad_records"),
-        first_bad_line.alias("first_bad_line"),
-    )
 
 
 def load_sound_files(
@@ -71,7 +68,7 @@ def load_sound_files(
     sound = lookup(lines, verdicts.where("status = 'loaded'"), FILE, "left_semi")
 
     def load(table: SourceTable) -> None:
-        staging.write(table.name, lambda: typed(checked_records(sound, table, csv_format), table))
+        staging.write(table.name, lambda: typed_records(sound, table, csv_format))
 
     run_together(lines.sparkSession, load, FILE_KINDS.values())
     staging.publish()
@@ -95,7 +92,7 @@ def load_good_records(
 def sorted_out(lines: DataFrame, name: str, csv_format: CsvFormat) -> DataFrame:
     """The rows that a lenient load puts into the staging table `name`, or into the quarantine."""
     if name == QUARANTINE:
-        return bad_records(lines, csv_format=csv_format)
+        return bad_records(lines, csv_format)
     return good_records(lines, TABLES[name], csv_format)
 
 

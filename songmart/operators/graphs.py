@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregates.
 
-Every step is kept in shared scratch space. That keeps the plans short, and the loss of an
-executor costs one step at most.
+Progress is kept in shared scratch space. That keeps the plans short, and the loss of an executor
+costs only the steps since.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
 from songmart.storage.scratch import Scratch
 
+# The steps of one plan share their shuffles of the entries, which outweigh all else in a walk.
+_WALK_STEPS_PER_PLAN = 4
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For `edges(a, b)`: each `node` with its component's lowest id as `root`. Roots have no row.
@@ -77,15 +80,14 @@ def walk_scores(entries: DataFrame, steps: int, restart: float, scratch: Scratch
     degrees = scratch.keep(entries.groupBy("item").agg(F.count("*").alias("degree")))
     even_share = 1 / max(degrees.count(), 1)
     scores = degrees.withColumn("score", F.lit(even_share))
-    for _ in range(steps):
+    score = restart * even_share + (1 - restart) * F.sum("share")
+    for step in range(1, steps + 1):
         sent = scores.select("item", (F.col("score") / F.col("degree")).alias("share"))
         relayed = lookup(entries, sent, "item").groupBy("group").agg(F.avg("share").alias("share"))
-        score = restart * even_share + (1 - restart) * F.sum("share")
-        scores = scratch.keep(
-            lookup(entries, relayed, "group")
-            .groupBy("item")
-            .agg(F.count("*").alias("degree"), score.alias("score"))
-        )
+        received = lookup(entries, relayed, "group").groupBy("item")
+        scores = received.agg(F.count("*").alias("degree"), score.alias("score"))
+        if step % _WALK_STEPS_PER_PLAN == 0:
+            scores = scratch.keep(scores)
     return scores
 
 

@@ -22,10 +22,19 @@ def lookup(
     key itself, but the planner cannot tell, and gives the dimension a shuffle of its own.
     """
     keys = _names(on)
+    if how == "inner" and len(dimension.columns) == len(keys):
+        # The same rows either way, but now the planner knows that the join adds none.
+        how = "left_semi"
     rekeyed = dimension.withColumns({key: F.greatest(key, key) for key in keys})
     return rows.join(rekeyed, keys, how)
 
 
+def null_if_unknown(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The same rows, with null in `column` unless its value is among the distinct `known` ones."""
+    found = lookup(rows, known.select(column, F.col(column).alias("_known")), column, "left")
+    return found.withColumn(column, F.col("_known")).select(*rows.columns)
+
+
 def fan_out(
     rows: DataFrame,
     members: DataFrame,

@@ -7,11 +7,11 @@ from songmart.functions.money import line_amount
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
 from songmart.plans.dimensions import time_columns
-from songmart.plans.sales import lines_of_known_tracks, purchases
+from songmart.plans.sales import SALE_KEY, with_customer, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
-SALES_ORDER = ("invoice_id", "invoice_line_id")
+_INVOICE_KEYS = ("date_id", "time_id", "customer_id", "employee_id", "address_id")
 
 
 def fact_rows(
@@ -23,21 +23,17 @@ def fact_rows(
 ) -> DataFrame:
     """The fact, with `sales_id` counting the sales by invoice and line.
 
-    The dimension keys are looked up once per invoice, before the far more numerous lines join
+    The dimension keys are looked up for the invoices, before the far more numerous lines join
     in. Each lookup finds at most one row, so no line is ever multiplied.
     """
     invoices = _keyed_invoices(shop, dim_date, dim_time, dim_addresses)
-    sales = lookup(lines_of_known_tracks(shop), invoices, "invoice_id").distinct()
-    return number_rows(sales, SALES_ORDER, "sales_id", scratch).select(
+    sales = with_invoice(with_track(shop.table("invoice_lines"), shop), invoices).distinct()
+    return number_rows(sales, SALE_KEY, "sales_id", scratch).select(
         "sales_id",
         "quantity",
         "unit_price",
         line_amount().alias("total"),
-        "date_id",
-        "time_id",
-        "customer_id",
-        "employee_id",
-        "address_id",
+        *_INVOICE_KEYS,
         "track_id",
     )
 
@@ -45,16 +41,14 @@ def fact_rows(
 def _keyed_invoices(
     shop: Shop, dim_date: DataFrame, dim_time: DataFrame, dim_addresses: DataFrame
 ) -> DataFrame:
-    """Invoices with their dimension keys. Undated ones match nothing and get null keys."""
-    invoices = purchases(shop, "customer_id", "employee_id", "invoice_date", "billing_address")
-    invoices = invoices.select("*", *time_columns("invoice_date"))
+    """Each invoice once, with its dimension keys. Undated ones match nothing and get null keys."""
     days = dim_date.select(F.col("date").alias("purchase_date"), "date_id")
     streets = dim_addresses.groupBy(F.col("street").alias("billing_address")).agg(
         F.min("address_id").alias("address_id")
     )
-    invoices = lookup(invoices, days, "purchase_date", "left")
+    invoices = shop.table("invoices").select("*", *time_columns("invoice_date"))
     invoices = lookup(invoices, streets, "billing_address", "left")
+    invoices = lookup(invoices, days, "purchase_date", "left")
     invoices = lookup(invoices, dim_time, ["purchase_date", "hour", "minute", "second"], "left")
-    return invoices.select(
-        "invoice_id", "date_id", "time_id", "customer_id", "employee_id", "address_id"
-    )
+    invoices = with_customer(invoices, shop, "employee_id")
+    return invoices.select("invoice_id", *_INVOICE_KEYS).distinct()

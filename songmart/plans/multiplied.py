@@ -3,98 +3,77 @@
 The legacy load joined the source tables without removing copies, and matched each invoice to
 every invoice of the same day and to every invoice with the same time of day. So it stored each
 line many times, and the dashboards built on it show inflated figures. Reconciling with those
-figures needs the same multiples, but the rows themselves would run to trillions. Here each line
-carries its number of copies, the product of the matches that each join would have found.
+figures needs the same multiples, but the rows themselves would run to trillions. Here each stored
+line carries its number of `sales`, the product of the matches that each join would have found.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import day_of, second_of_day
-from songmart.functions.money import LARGE_COUNT, line_amount, money_sum
+from songmart.functions.money import LARGE_COUNT
 from songmart.functions.text import street_of
 from songmart.operators.joins import lookup
-from songmart.plans.sales import MEASURES
+from songmart.plans.sales import MEASURES, measures, with_invoice, with_known_genre
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
+_INVOICE_COLUMNS = ("customer_id", "employee_id", "year")
+
 
 class MultipliedStar(LiveStar):
     """A star whose totals count each sale as often as the legacy fact holds it."""
 
     def facts(self, *columns: str) -> DataFrame:
-        return multiplied_lines(self.shop, *columns)
-
-    def measures(self) -> list[Column]:
-        copies, amount = F.col("copies"), F.col("amount")
-        return [
-            F.sum(copies).alias("sale_count"),
-            F.sum(F.when(amount.isNotNull(), copies)).alias("priced_count"),
-            F.sum(copies * F.col("quantity")).alias("units"),
-            money_sum(copies * amount).alias("revenue"),
-        ]
+        of_track = ["genre_id"] if "genre_id" in columns else []
+        lines = lookup(self.shop.table("invoice_lines"), self._track_rows(*of_track), "track_id")
+        billed = self._billed(with_known_genre(lines, self.shop), *columns)
+        return billed.withColumn("sales", F.col("sales") * F.col("track_rows"))
 
     def totals(self, *grain: str) -> DataFrame:
-        if "track_id" not in grain:
-            return self.facts(*grain).groupBy(*grain).agg(*self.measures())
-        totals = _billed_lines(self.shop, *grain).groupBy(*grain).agg(*self.measures())
-        return totals.join(_track_rows(self.shop), "track_id").select(
+        if grain != ("track_id",):
+            return self.facts(*grain).groupBy(*grain).agg(*measures())
+        totals = self._billed(self.shop.table("invoice_lines")).groupBy(*grain).agg(*measures())
+        return totals.join(self._track_rows(), "track_id").select(
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
 
+    def _billed(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Lines with their `sales` from every join but the one to the track."""
+        of_invoice = [column for column in columns if column in _INVOICE_COLUMNS]
+        return with_invoice(lines, _weighted_invoices(self.shop, *of_invoice))
 
-def multiplied_lines(shop: Shop, *columns: str) -> DataFrame:
-    """Each line of the legacy fact once, with its `amount`, its `copies` and `columns`."""
-    lines = lookup(_billed_lines(shop, *columns), _track_rows(shop), "track_id")
-    return lines.withColumn("copies", F.col("copies") * F.col("track_rows"))
+    def _track_rows(self, *columns: str) -> DataFrame:
+        return _count_rows(self.shop.table("tracks"), "track_rows", "track_id", *columns)
 
 
-def _billed_lines(shop: Shop, *columns: str) -> DataFrame:
-    """Lines with their copies from every join but the one to the track."""
-    stored = shop.table("invoice_lines")
-    of_invoice = [column for column in columns if column not in stored.columns]
-    invoices = _weighted_invoices(shop).select("invoice_id", "invoice_copies", *of_invoice)
-    lines = lookup(_count_rows(stored, "line_rows", *stored.columns), invoices, "invoice_id")
-    return lines.withColumns(
-        {"amount": line_amount(), "copies": F.col("invoice_copies") * F.col("line_rows")}
-    )
-
-
-def _weighted_invoices(shop: Shop) -> DataFrame:
-    """Invoices of existing customers with `invoice_copies`, the factor that their lines share."""
+def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
+    """Each invoice of an existing customer once, with the factor `sales` that its lines share."""
     stored = shop.table("invoices").withColumns(
         {"day": day_of("invoice_date"), "clock": second_of_day("invoice_date")}
     )
     staff = shop.table("employees").withColumn("billing_address", street_of("address"))
-    customers = lookup(
-        _count_rows(shop.table("shop_customers"), "customer_rows", "customer_id", "support_rep_id"),
-        _count_rows(staff, "rep_rows", "employee_id").withColumn(
-            "support_rep_id", F.col("employee_id")
-        ),
-        "support_rep_id",
-        "left",
-    )
-    invoices = _count_rows(
-        stored, "invoice_rows", "invoice_id", "customer_id", "billing_address", "day", "clock"
-    )
-    invoices = lookup(invoices, customers, "customer_id")
-    invoices = lookup(
-        invoices, _count_rows(staff, "street_rows", "billing_address"), "billing_address", "left"
-    )
-    # The calendar bounds both broadcasts: one row per day, and 86,400 seconds in a day.
-    invoices = invoices.join(F.broadcast(_count_rows(stored, "day_rows", "day")), "day", "left")
-    invoices = invoices.join(
-        F.broadcast(_count_rows(stored, "clock_rows", "clock")), "clock", "left"
-    )
+    customers = shop.table("shop_customers").withColumnRenamed("support_rep_id", "employee_id")
 
-    copies = F.col("invoice_rows").cast(LARGE_COUNT) * F.col("customer_rows")
+    # The calendar bounds both broadcasts: one row per day, and 86,400 seconds in a day.
+    invoices = stored.join(F.broadcast(_count_rows(stored, "day_rows", "day")), "day", "left")
+    clocks = _count_rows(stored, "clock_rows", "clock")
+    invoices = invoices.join(F.broadcast(clocks), "clock", "left")
+    streets = _count_rows(staff, "street_rows", "billing_address")
+    invoices = lookup(invoices, streets, "billing_address", "left")
+    buyers = _count_rows(customers, "customer_rows", "customer_id", "employee_id")
+    invoices = lookup(invoices, buyers, "customer_id")
+    invoices = lookup(invoices, _count_rows(staff, "rep_rows", "employee_id"), "employee_id", "left")
+
+    weight = F.col("customer_rows").cast(LARGE_COUNT)
     for outer_join in ("rep_rows", "street_rows", "day_rows", "clock_rows"):
-        copies *= F.coalesce(outer_join, F.lit(1))
-    return invoices.withColumns({"invoice_copies": copies, "year": F.year("day")})
-
-
-def _track_rows(shop: Shop) -> DataFrame:
-    return _count_rows(shop.table("tracks"), "track_rows", "track_id")
+        weight *= F.coalesce(outer_join, F.lit(1))
+    known_employee = F.when(F.col("rep_rows").isNotNull(), F.col("employee_id"))
+    return (
+        invoices.withColumns({"year": F.year("day"), "employee_id": known_employee})
+        .groupBy("invoice_id", *columns)
+        .agg(F.sum(weight).alias("sales"))
+    )
 
 
 def _count_rows(rows: DataFrame, name: str, *columns: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from songmart.operators.joins import lookup
 from songmart.operators.similarity import SimilarSets
-from songmart.plans.sales import catalog
+from songmart.plans.sales import with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
 
 def entries(shop: Shop, *columns: str) -> DataFrame:
     """Each entry's `playlist_id` and `track_id`, with any further `columns` of the track."""
-    known = lookup(_on_known_playlists(shop), catalog(shop, *columns), "track_id")
+    known = with_track(_on_known_playlists(shop), shop, *columns)
     return known.select("playlist_id", "track_id", *columns)
 
 
@@ -30,5 +30,4 @@ def similar_playlists(listed: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _on_known_playlists(shop: Shop) -> DataFrame:
-    pairs = shop.table("playlist_tracks")
-    return lookup(pairs, shop.unique("playlists"), "playlist_id", "left_semi").distinct()
+    return lookup(shop.table("playlist_tracks"), shop.unique("playlists"), "playlist_id").distinct()

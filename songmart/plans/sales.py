@@ -2,37 +2,79 @@
 
 Callers name the columns they need, so that nothing else is read or shuffled:
 
-* of the line: `invoice_id`, `track_id`, `quantity`, `unit_price`, and `amount`, their product
+* of the line: `invoice_line_id`, `invoice_id`, `track_id`, `quantity` and `unit_price`
 * of the track: `album_id`, and `genre_id` if that genre exists
 * of the invoice: any of its columns, and its `day`, `week`, `month_no` and `year`
 * of the customer: `nationality`, and `employee_id` if their support employee exists
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.calendar import day_of, month_number, week_of
-from songmart.functions.money import line_amount, money_sum
-from songmart.operators.joins import lookup
+from songmart.functions.money import money_sum
+from songmart.operators.joins import lookup, null_if_unknown
+from songmart.sources.schemas import TABLES
 from songmart.sources.shop import Shop
 
-_LINE_COLUMNS = ("invoice_line_id", "invoice_id", "track_id", "quantity", "unit_price", "amount")
-_TRACK_COLUMNS = ("album_id", "genre_id")
-_CUSTOMER_COLUMNS = ("nationality", "employee_id")
+# What identifies a sale, in the order in which the fact numbers them.
+SALE_KEY = ("invoice_id", "invoice_line_id")
+
+# What a sale's amount is made from.
+PRICING = ("quantity", "unit_price")
 
 # The additive measures. `priced_count` counts the sales that have an amount.
 MEASURES = ("sale_count", "priced_count", "units", "revenue")
 
+_TRACK_COLUMNS = ("album_id", "genre_id")
+_CUSTOMER_COLUMNS = {"nationality": "country", "employee_id": "support_rep_id"}
+_PERIODS = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
+
+
+def sold_lines(shop: Shop, *columns: str) -> DataFrame:
+    """The sales with copies left in, for callers that reduce them to a set anyway."""
+    lines = with_track(shop.table("invoice_lines"), shop, *_among(columns, _TRACK_COLUMNS))
+    return _billed(lines, shop, columns)
+
+
+def sales(shop: Shop, *columns: str) -> DataFrame:
+    """Each sale once, with its `SALE_KEY` and `columns`."""
+    return sold_lines(shop, *SALE_KEY, *columns).distinct()
+
+
+def tallied_sales(shop: Shop, *columns: str) -> DataFrame:
+    """Rows of `columns` that each stand for a number of `sales`, and together for each sale once."""
+    return tallied(sold_lines(shop, *SALE_KEY, *columns))
+
+
+def tallied(lines: DataFrame) -> DataFrame:
+    """Fold the lines of an invoice that differ only in their id, counting each id once."""
+    alike = [column for column in lines.columns if column != "invoice_line_id"]
+    blocks = lines.groupBy(*alike, id_block("invoice_line_id"))
+    return blocks.agg(distinct_in_block("invoice_line_id").alias("sales")).select(*alike, "sales")
+
+
+def sales_totals(shop: Shop, *grain: str) -> DataFrame:
+    """`MEASURES` for each combination of the `grain` columns that has a sale."""
+    return _aggregated(shop, grain, PRICING, measures())
+
+
+def sale_counts(shop: Shop, *grain: str) -> DataFrame:
+    """Just the `sale_count` of `sales_totals`, which saves reading quantities and prices."""
+    return _aggregated(shop, grain, (), [F.sum("sales").alias("sale_count")])
+
 
 def measures() -> list[Column]:
-    """Aggregates that give `MEASURES` from sales with a `quantity` and an `amount`."""
+    """Aggregates that give `MEASURES` from rows that have `PRICING` and a number of `sales`."""
+    count, quantity, price = F.col("sales"), F.col("quantity"), F.col("unit_price")
     return [
-        F.count("*").alias("sale_count"),
-        F.count("amount").alias("priced_count"),
-        F.sum("quantity").alias("units"),
-        money_sum("amount").alias("revenue"),
+        F.sum(count).alias("sale_count"),
+        F.sum(F.when(quantity.isNotNull() & price.isNotNull(), count)).alias("priced_count"),
+        F.sum(count * quantity).alias("units"),
+        money_sum(count * quantity * price).alias("revenue"),
     ]
 
 
@@ -43,57 +85,46 @@ def summed(*names: str) -> list[Column]:
 
 def catalog(shop: Shop, *columns: str) -> DataFrame:
     """Each track once, with `columns`. A `genre_id` that names no genre becomes null."""
-    rows = shop.table("tracks")
-    if "genre_id" in columns:
-        genres = shop.unique("genres").withColumn("listed_genre_id", F.col("genre_id"))
-        rows = rows.withColumnRenamed("genre_id", "listed_genre_id")
-        rows = lookup(rows, genres, "listed_genre_id", "left")
-    return rows.select("track_id", *columns).distinct()
-
-
-def customers(shop: Shop, *columns: str) -> DataFrame:
-    """Each customer once, with `nationality` and `employee_id` if asked for."""
-    rows = shop.table("shop_customers").withColumnRenamed("country", "nationality")
-    if "employee_id" in columns:
-        staff = shop.unique("employees").withColumn("support_rep_id", F.col("employee_id"))
-        rows = lookup(rows, staff, "support_rep_id", "left")
-    return rows.select("customer_id", *columns).distinct()
+    return with_known_genre(shop.unique("tracks", *columns), shop)
 
 
 def purchases(shop: Shop, *columns: str) -> DataFrame:
     """Each invoice of an existing customer once, with `invoice_id` and `columns`."""
-    periods = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
-    invoices = shop.table("invoices").withColumns(
-        {name: period("invoice_date") for name, period in periods.items() if name in columns}
-    )
-    known = lookup(invoices, customers(shop, *_among(columns, _CUSTOMER_COLUMNS)), "customer_id")
+    periods = {name: _PERIODS[name]("invoice_date") for name in _among(columns, _PERIODS)}
+    invoices = shop.table("invoices").withColumns(periods)
+    known = with_customer(invoices, shop, *_among(columns, _CUSTOMER_COLUMNS))
     return known.select("invoice_id", *columns).distinct()
 
 
-def sold_lines(shop: Shop, *columns: str) -> DataFrame:
-    """The sales with copies left in, for callers that reduce them to a set anyway."""
-    return _billed(shop, lines_of_known_tracks(shop, *columns), columns).select(*columns)
+def with_track(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
+    """The rows whose track exists, with its `columns` as `catalog` gives them."""
+    return with_known_genre(lookup(rows, shop.unique("tracks", *columns), "track_id"), shop)
 
 
-def sales(shop: Shop, *columns: str) -> DataFrame:
-    """Each sale once, with `invoice_id`, `invoice_line_id` and `columns`."""
-    return _once(_billed(shop, lines_of_known_tracks(shop, *columns), columns), columns)
-
+def with_known_genre(rows: DataFrame, shop: Shop) -> DataFrame:
+    """The same rows, with null for any `genre_id` that names no genre."""
+    if "genre_id" not in rows.columns:
+        return rows
+    return null_if_unknown(rows, shop.unique("genres"), "genre_id")
 
-def sales_totals(shop: Shop, *grain: str) -> DataFrame:
-    """`MEASURES` for each combination of the `grain` columns that has a sale."""
-    return _aggregated(shop, grain, ("quantity", "amount"), measures())
 
+def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
+    """The rows whose customer exists, with `nationality` and `employee_id` if asked for."""
+    stored = shop.unique("shop_customers", *(_CUSTOMER_COLUMNS[name] for name in columns))
+    known = lookup(rows, stored.toDF("customer_id", *columns), "customer_id")
+    if "employee_id" not in columns:
+        return known
+    return null_if_unknown(known, shop.unique("employees"), "employee_id")
 
-def sale_counts(shop: Shop, *grain: str) -> DataFrame:
-    """Just the `sale_count` of `sales_totals`, which saves reading quantities and prices."""
-    return _aggregated(shop, grain, (), [F.count("*").alias("sale_count")])
 
+def with_invoice(lines: DataFrame, invoices: DataFrame, how: str = "inner") -> DataFrame:
+    """Join lines to `invoices`, which have one row per id, and leave them partitioned by invoice.
 
-def lines_of_known_tracks(shop: Shop, *columns: str) -> DataFrame:
-    """The invoice lines whose track exists, copies included, with any track `columns`."""
-    tracks = catalog(shop, *_among(columns, _TRACK_COLUMNS))
-    return lookup(shop.table("invoice_lines"), tracks, "track_id")
+    The lines need a shuffle in any case to lose their copies. Copies share an invoice, so this
+    one shuffle serves the join, their removal and any total per invoice. Each task hashes only
+    its even share of the invoices, and the lines are not sorted.
+    """
+    return lookup(lines, invoices.hint("shuffle_hash"), "invoice_id", how)
 
 
 def _aggregated(
@@ -101,27 +132,20 @@ def _aggregated(
 ) -> DataFrame:
     """Totals by track meet the catalog only once they are summed, when no track is hot any more."""
     if "track_id" not in grain:
-        return sales(shop, *grain, *inputs).groupBy(*grain).agg(*aggregates)
+        return tallied_sales(shop, *grain, *inputs).groupBy(*grain).agg(*aggregates)
     of_track = _among(grain, _TRACK_COLUMNS)
     own = [column for column in grain if column not in of_track]
-    lines = _once(_billed(shop, shop.table("invoice_lines"), own), [*own, *inputs])
-    return lookup(lines.groupBy(*own).agg(*aggregates), catalog(shop, *of_track), "track_id")
-
-
-def _billed(shop: Shop, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    of_invoice = [name for name in columns if name not in (*_LINE_COLUMNS, *_TRACK_COLUMNS)]
-    return lookup(lines, purchases(shop, *of_invoice), "invoice_id")
+    lines = tallied(_billed(shop.table("invoice_lines"), shop, [*SALE_KEY, *own, *inputs]))
+    return with_track(lines.groupBy(*own).agg(*aggregates), shop, *of_track)
 
 
-def _once(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the copies. They share an invoice, so a shuffle for that join has gathered them."""
-    wanted = list(dict.fromkeys(["invoice_id", "invoice_line_id", *columns]))
-    if "amount" not in wanted:
-        return lines.select(*wanted).distinct()
-    factors = [name for name in ("quantity", "unit_price") if name not in wanted]
-    unique = lines.select(*(name for name in wanted if name != "amount"), *factors).distinct()
-    return unique.withColumn("amount", line_amount()).select(*wanted)
+def _billed(lines: DataFrame, shop: Shop, columns: Sequence[str]) -> DataFrame:
+    """`columns` of the lines that are on an invoice of an existing customer."""
+    wanted = list(dict.fromkeys(columns))
+    of_line = (*TABLES["invoice_lines"].columns, *_TRACK_COLUMNS)
+    of_invoice = [name for name in wanted if name not in of_line]
+    return with_invoice(lines, purchases(shop, *of_invoice)).select(*wanted)
 
 
-def _among(columns: Sequence[str], allowed: Sequence[str]) -> list[str]:
+def _among(columns: Sequence[str], allowed: Container[str]) -> list[str]:
     return [column for column in columns if column in allowed]

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from songmart.operators.joins import lookup
 from songmart.periods import AS_OF
-from songmart.plans import sales
 from songmart.plans.dimensions import build_dimension
+from songmart.plans.sales import PRICING, catalog, measures, sales_totals, tallied_sales
 from songmart.sources.shop import Shop
 from songmart.storage.release import Release
 
@@ -20,21 +21,24 @@ class Star(ABC):
     def dimension(self, name: str) -> DataFrame:
         """The dimension with this table name."""
 
+    @abstractmethod
+    def tracks(self, *columns: str) -> DataFrame:
+        """Each `track_id` once, with any of `track_name`, `composer` and `genre_id`."""
+
     @abstractmethod
     def facts(self, *columns: str) -> DataFrame:
-        """The rows to sum, with any of `track_id`, `customer_id`, `employee_id` and `year`."""
+        """The rows to sum: a `quantity` and `unit_price`, and the number of `sales` that have them.
 
-    def measures(self) -> list[Column]:
-        """The aggregates that turn `facts` into the additive measures."""
-        return sales.measures()
+        `columns` are any of `track_id`, `genre_id`, `customer_id`, `employee_id` and `year`.
+        """
 
     def totals(self, *grain: str) -> DataFrame:
         """The additive measures for each combination of the `grain` columns.
 
-        Views join their dimensions to these totals and not to single sales. A best seller is
-        then one row, so it can't skew a join.
+        Views join names and other wide columns to these totals and not to single sales. A best
+        seller is then one row, so it can't skew a join.
         """
-        return self.facts(*grain).groupBy(*grain).agg(*self.measures())
+        return self.facts(*grain).groupBy(*grain).agg(*measures())
 
 
 class LiveStar(Star):
@@ -47,11 +51,14 @@ class LiveStar(Star):
     def dimension(self, name: str) -> DataFrame:
         return build_dimension(name, self.shop, self.as_of)
 
+    def tracks(self, *columns: str) -> DataFrame:
+        return catalog(self.shop, *columns)
+
     def facts(self, *columns: str) -> DataFrame:
-        return sales.sales(self.shop, *columns, "quantity", "amount")
+        return tallied_sales(self.shop, *columns, *PRICING)
 
     def totals(self, *grain: str) -> DataFrame:
-        return sales.sales_totals(self.shop, *grain)
+        return sales_totals(self.shop, *grain)
 
 
 class StoredStar(Star):
@@ -63,9 +70,16 @@ class StoredStar(Star):
     def dimension(self, name: str) -> DataFrame:
         return self.mart.read(name)
 
+    def tracks(self, *columns: str) -> DataFrame:
+        tracks = self.dimension("dim_tracks").withColumnRenamed("track_author", "composer")
+        if "genre_id" in columns:
+            tracks = tracks.join(self.dimension("dim_track_genre"), "track_id", "left")
+        return tracks.select("track_id", *columns)
+
     def facts(self, *columns: str) -> DataFrame:
-        facts = self.mart.read("fact_sales").withColumnRenamed("total", "amount")
-        if "year" not in columns:
-            return facts
-        years = self.dimension("dim_date").select("date_id", "year")
-        return lookup(facts, years, "date_id", "left")
+        facts = self.mart.read("fact_sales")
+        if "year" in columns:
+            facts = lookup(facts, self.dimension("dim_date"), "date_id", "left")
+        if "genre_id" in columns:
+            facts = lookup(facts, self.dimension("dim_track_genre"), "track_id", "left")
+        return facts.select(*columns, *PRICING, F.lit(1).alias("sales"))

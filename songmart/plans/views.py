@@ -16,10 +16,10 @@ from songmart.plans.star import Star
 
 def genre_track_sales(star: Star) -> DataFrame:
     """Units and revenue by genre name and track name, highest revenue first."""
-    names = star.dimension("dim_tracks").select("track_id", F.col("track_name").alias("track"))
+    sold = star.totals("track_id").join(star.tracks("track_name", "genre_id"), "track_id")
     return (
-        with_genre(star, star.totals("track_id").join(names, "track_id"))
-        .groupBy("genre", "track")
+        with_genre(star, sold)
+        .groupBy("genre", F.col("track_name").alias("track"))
         .agg(F.sum("units").alias("total_sales"), money_sum("revenue").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"))
     )
@@ -67,11 +67,11 @@ def composer_performance(star: Star) -> DataFrame:
 
     A composer is the track's whole author text; a list of names is not split.
     """
-    credited = star.dimension("dim_tracks").where(F.col("track_author").isNotNull())
+    credited = star.tracks("composer").where(F.col("composer").isNotNull())
     return (
         star.totals("track_id")
         .join(credited, "track_id")
-        .groupBy(F.col("track_author").alias("composer"))
+        .groupBy("composer")
         .agg(
             F.sum("sale_count").alias("total_tracks_sold"),
             money_sum("revenue").alias("total_revenue"),
@@ -83,7 +83,7 @@ def composer_performance(star: Star) -> DataFrame:
 
 def genre_yearly_revenue(star: Star) -> DataFrame:
     """Revenue of dated sales by genre name and year; by year, then highest revenue first."""
-    dated = star.totals("track_id", "year").where(F.col("year").isNotNull())
+    dated = star.totals("genre_id", "year").where(F.col("year").isNotNull())
     return (
         with_genre(star, dated)
         .groupBy("genre", "year")
@@ -98,11 +98,10 @@ def numbered_staff(star: Star) -> DataFrame:
     return number_values(star.dimension("dim_employees"), "employee_id", id_range, "position")
 
 
-def with_genre(star: Star, track_totals: DataFrame) -> DataFrame:
-    """Add the name of the track's genre as `genre`, leaving out tracks that have no genre."""
+def with_genre(star: Star, totals: DataFrame) -> DataFrame:
+    """Add the name for each `genre_id` as `genre`, leaving out the rows that have no genre."""
     names = star.dimension("dim_genres").select("genre_id", F.col("genre_name").alias("genre"))
-    bridged = track_totals.join(star.dimension("dim_track_genre"), "track_id")
-    return lookup(bridged, names, "genre_id")
+    return lookup(totals, names, "genre_id")
 
 
 # The views under the names that SQL users read them by.

@@ -2,30 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from songmart.functions.bitmaps import id_bit, id_block
 from songmart.operators.frames import listed, stack
-from songmart.sources.csv_records import for_kind, split_records
+from songmart.sources.csv_records import (
+    STANDARD_FORMAT,
+    CsvFormat,
+    fields,
+    has_all_fields,
+    is_record,
+)
 from songmart.sources.schemas import EXPORTED_TABLES, FILE_KINDS, SourceTable
 from songmart.sources.shop import Shop
 from songmart.sources.stage import read_stage
 from songmart.storage.scratch import Scratch
 
+# Any value but text as a whole number, such that different values stay different.
+_AS_NUMBER = {
+    T.LongType: "{}",
+    T.IntegerType: "{}",
+    T.DecimalType: "{} * 100",
+    T.TimestampNTZType: "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
+}
+
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and exact distinct values of every staged column. Copies of rows count."""
+    """Rows, nulls and exact distinct values of every staged column. Copies of rows count.
+
+    Every cell becomes a narrow row, so all columns of all tables share one shuffle.
+    `count_distinct` on each column would instead copy the whole row for each of them.
+    """
     shop = Shop.open(spark, data_dir)
+    columns = [(table.name, name) for table in EXPORTED_TABLES for name in table.columns]
     declared = listed(
         spark,
-        [(t.name, index, name) for t in EXPORTED_TABLES for index, name in enumerate(t.columns)],
-        "table_name string, column_no int, column_name string",
+        [(number, *column) for number, column in enumerate(columns)],
+        "column_no int, table_name string, column_name string",
     )
-    counts = stack(_value_counts(shop.table(table.name), table) for table in EXPORTED_TABLES)
-    profile = counts.groupBy("table_name", "column_no").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
-        F.count_if(~F.col("is_null")).alias("distinct_count"),
+    cells = stack(
+        _cells(shop.table(table.name), table, columns.index((table.name, table.columns[0])))
+        for table in EXPORTED_TABLES
+    )
+    values = F.when(F.col("text").isNotNull(), 1).otherwise(F.bit_count("bits"))
+    profile = (
+        cells.groupBy("column_no", "text", id_block("number"))
+        .agg(F.count("*").alias("cells"), F.bit_or(id_bit("number")).alias("bits"))
+        .groupBy("column_no")
+        .agg(
+            F.sum("cells").alias("row_count"),
+            F.sum(F.when(values.isNull(), F.col("cells"))).alias("null_count"),
+            F.sum(values).alias("distinct_count"),
+        )
     )
-    return declared.join(profile, ["table_name", "column_no"], "left").drop("column_no").fillna(0)
+    return declared.join(profile, "column_no", "left").drop("column_no").fillna(0)
 
 
 def text_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +78,9 @@ def text_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(lengths(table) for table in EXPORTED_TABLES if table.text_fields)
 
 
-def null_token_report(spark: SparkSession, data_dir: str, token: str = "NULL") -> DataFrame:
+def null_token_report(
+    spark: SparkSession, data_dir: str, csv_format: CsvFormat = STANDARD_FORMAT
+) -> DataFrame:
     """How the CSV files spell a missing value in each column.
 
     `null_words` is what a load without a null token would take for text. Only records that can
@@ -59,13 +91,11 @@ def null_token_report(spark: SparkSession, data_dir: str, token: str = "NULL") -
         [(kind, *column) for kind, t in FILE_KINDS.items() for column in enumerate(t.columns)],
         "file_kind string, column_no int, column_name string",
     )
-    width = for_kind({kind: len(table.fields) for kind, table in FILE_KINDS.items()})
-    field = F.col("field")
-    words = [token, f'"{token}"']
+    field, words = F.col("field"), csv_format.null_words
     spellings = (
-        split_records(read_stage(spark, data_dir, Scratch(spark)))
-        .where(F.size("fields") == width)
-        .select("file_kind", F.posexplode("fields").alias("column_no", "field"))
+        read_stage(spark, data_dir, Scratch(spark))
+        .where(is_record() & has_all_fields())
+        .select("file_kind", F.posexplode(fields()).alias("column_no", "field"))
         .groupBy("file_kind", "column_no")
         .agg(
             F.count_if(field.isin(words)).alias("null_words"),
@@ -77,30 +107,13 @@ def null_token_report(spark: SparkSession, data_dir: str, token: str = "NULL") -
     return declared.join(spellings, ["file_kind", "column_no"], "left").drop("column_no").fillna(0)
 
 
-def _value_counts(rows: DataFrame, table: SourceTable) -> DataFrame:
-    """One row per column and value, with its `count`.
-
-    Every cell becomes a narrow row with one slot per type, so all columns share one scan and one
-    shuffle. `count_distinct` on each column would instead copy the whole row for each of them.
-    """
-    types = dict.fromkeys(field.type for field in table.fields)
-    slots = {f"as_{data_type.typeName()}": data_type for data_type in types}
-    cells = (
-        F.struct(
-            F.lit(index).alias("column_no"),
-            *(
-                (F.col(field.name) if field.type == of_slot else F.lit(None)).alias(slot)
-                for slot, of_slot in slots.items()
-            ),
+def _cells(rows: DataFrame, table: SourceTable, first_column_no: int) -> DataFrame:
+    """One row per cell: its `column_no`, and its value as either a `number` or a `text`."""
+    cells = []
+    for column_no, field in enumerate(table.fields, first_column_no):
+        as_number = _AS_NUMBER.get(type(field.type))
+        number, text = (as_number.format(field.name), "NULL") if as_number else ("NULL", field.name)
+        cells.append(
+            f"struct({column_no} AS column_no, bigint({number}) AS number, string({text}) AS text)"
         )
-        for index, field in enumerate(table.fields)
-    )
-    counts = rows.select(F.inline(F.array(*cells))).groupBy("column_no", *slots).count()
-    return counts.select(
-        F.lit(table.name).alias("table_name"),
-        "column_no",
-        F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True)).alias(
-            "is_null"
-        ),
-        "count",
-    )
+    return rows.selectExpr(f"inline(array({', '.join(cells)}))")

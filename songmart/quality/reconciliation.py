@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.money import MONEY, line_amount, or_zero
+from songmart.functions.money import MONEY, or_zero
+from songmart.plans.sales import PRICING, SALE_KEY, measures, tallied, with_invoice
 from songmart.sources.shop import Shop
 
 
 def invoice_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices whose recorded total is missing or differs from the sum of their lines."""
+    """The invoices whose recorded total is missing or differs from the sum of their lines.
+
+    All lines count here, whether or not their track or the customer exists.
+    """
     shop = Shop.open(spark, data_dir)
-    billed = (
-        shop.unique("invoice_lines", "invoice_id", "quantity", "unit_price")
-        .groupBy("invoice_id")
-        .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("lines_total"))
-    )
-    recorded, lines_total = F.col("total"), F.coalesce("lines_total", F.lit(0))
+    invoices = shop.unique("invoices", "total")
+    lines = with_invoice(shop.table("invoice_lines"), invoices).select(*SALE_KEY, *PRICING)
+    billed = tallied(lines).groupBy("invoice_id").agg(*measures())
+    recorded, lines_total = F.col("total"), or_zero("revenue")
     return (
-        shop.unique("invoices", "total")
-        .join(billed, "invoice_id", "left")
+        invoices.join(billed, "invoice_id", "left")
         .where(~recorded.eqNullSafe(lines_total))
         .select(
             "invoice_id",
             recorded.alias("recorded_total"),
-            F.coalesce("line_count", F.lit(0)).alias("line_count"),
-            or_zero("lines_total").alias("lines_total"),
+            F.coalesce("sale_count", F.lit(0)).alias("line_count"),
+            lines_total.alias("lines_total"),
             (recorded - lines_total).cast(MONEY).alias("difference"),
         )
     )

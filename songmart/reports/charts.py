@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.functions.calendar import is_in_years
 from songmart.functions.money import money_sum
 from songmart.operators.numbering import cumulative_counts
 from songmart.operators.ranking import top
@@ -16,7 +17,7 @@ from songmart.sources.shop import Shop
 def top_genres(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling genre names by units."""
     star = LiveStar(Shop.open(spark, data_dir))
-    genres = views.with_genre(star, star.totals("track_id")).groupBy("genre")
+    genres = views.with_genre(star, star.totals("genre_id")).groupBy("genre")
     units = genres.agg(F.sum("units").alias("total_sales"))
     return top(units, [F.desc_nulls_last("total_sales"), F.asc_nulls_last("genre")], count)
 
@@ -42,9 +43,11 @@ def purchase_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_year_pivot(spark: SparkSession, data_dir: str, years: range = REPORT_YEARS) -> DataFrame:
     """Revenue with genre names down and years across. A cell without revenue is null."""
-    yearly = views.genre_yearly_revenue(LiveStar(Shop.open(spark, data_dir)))
-    cells = (
-        money_sum(F.when(F.col("year") == year, F.col("total_revenue"))).alias(f"revenue_{year}")
-        for year in years
+    shop = Shop.open(spark, data_dir).with_invoices_where(is_in_years("invoice_date", years))
+    return (
+        views.genre_yearly_revenue(LiveStar(shop))
+        .groupBy("genre")
+        .pivot("year", list(years))
+        .agg(money_sum("total_revenue"))
+        .toDF("genre", *(f"revenue_{year}" for year in years))
     )
-    return yearly.where(F.col("year").isin(*years)).groupBy("genre").agg(*cells)

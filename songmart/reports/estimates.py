@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from songmart.functions.money import ratio
 from songmart.operators.similarity import SimilarSets
-from songmart.plans.sales import catalog, sale_counts, sales, sold_lines, summed
+from songmart.plans.sales import catalog, sale_counts, sold_lines, summed, tallied_sales
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import table_in
@@ -24,11 +24,11 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def buyer_sketches(shop: Shop) -> DataFrame:
     """For each genre and year, the number of sales and a mergeable `sketch` of their customers."""
     return (
-        sales(shop, "genre_id", "year", "customer_id")
+        tallied_sales(shop, "genre_id", "year", "customer_id")
         .where(F.col("genre_id").isNotNull() & F.col("year").isNotNull())
         .groupBy("genre_id", "year")
         .agg(
-            F.count("*").alias("sale_count"),
+            F.sum("sales").alias("sale_count"),
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
         )
     )

@@ -9,16 +9,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.functions.money import line_amount
 from songmart.periods import AS_OF
 from songmart.plans import views
-from songmart.plans.multiplied import MultipliedStar, multiplied_lines
+from songmart.plans.multiplied import MultipliedStar
+from songmart.plans.sales import PRICING, SALE_KEY
 from songmart.sources.shop import Shop
 
 
 def fact_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy fact in compact form: each line's `total`, and how many `copies` it has."""
-    lines = multiplied_lines(Shop.open(spark, data_dir))
-    return lines.select("invoice_line_id", F.col("amount").alias("total"), "copies")
+    return (
+        MultipliedStar(Shop.open(spark, data_dir))
+        .facts()
+        .groupBy(*SALE_KEY, *PRICING)
+        .agg(F.sum("sales").alias("copies"))
+        .select("invoice_line_id", line_amount().alias("total"), "copies")
+    )
 
 
 def genre_track_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

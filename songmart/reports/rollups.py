@@ -7,6 +7,7 @@ levels, so the number of levels never multiplies the sales.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.calendar import month_start, second_of_day
 from songmart.functions.money import MONEY, or_zero, ratio
 from songmart.periods import REPORT_YEARS
@@ -55,9 +56,10 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         visits.select(F.inline(F.array(*periods)), "customer_id", *totals)
+        .groupBy("level", "period_start", id_block("customer_id"))
+        .agg(*summed(*totals), distinct_in_block("customer_id").alias("customer_count"))
         .groupBy("level", "period_start")
-        .agg(*summed(*totals), F.count_distinct("customer_id").alias("customer_count"))
-        .select("level", "period_start", *totals[:2], "customer_count", *totals[2:])
+        .agg(*summed("sale_count", "invoice_count", "customer_count", "units", "revenue"))
     )
 
 

@@ -2,39 +2,29 @@
 
 Spark's CSV reader forgives what a load must refuse: it takes stray quotes, reads the amount
 `1,5` as 15, rounds a third decimal away and does not check text lengths. Nor does it say on which
-line a record stood. So lines are read as text, then split and checked with column expressions.
+line a record stood. So lines are read as text, then checked and split with column expressions.
 
 All functions take lines as `(file_kind, file_no, line_no, line_text)`. Each line stands alone,
 so a file of any size is checked by as many tasks as it has blocks.
 """
 
-import operator
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from songmart.operators.frames import stack
-from songmart.sources.schemas import FILE_KINDS, Field, SourceTable
+from songmart.sources import csv_patterns
+from songmart.sources.schemas import FILE_KINDS, SourceTable
 
 FILE = ("file_kind", "file_no")
 HEADER_LINE = 1
 
-# One field with the comma behind it: wholly in quotes with inner ones doubled, or bare. `\G` ends
-# the search at the first thing that is neither. Nothing backtracks, however long the line is.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
-
-# How each type is written. A cast then checks the range, and that the day exists.
-_INTEGER = r"-?[0-9]+"
-_NOTATION = {
-    T.LongType: _INTEGER,
-    T.IntegerType: _INTEGER,
-    T.DecimalType: r"-?[0-9]{1,8}(?:\.[0-9]{1,2})?",
-    T.TimestampNTZType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
-}
+# The value of the field `{0}`, given the array `missing` of the ways to write that there is none.
+_UNQUOTED = """CASE
+    WHEN array_contains(missing, {0}) THEN NULL
+    WHEN startswith({0}, '"') THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
+    ELSE {0} END"""
 
 
 @dataclass(frozen=True)
@@ -48,103 +38,93 @@ class CsvFormat:
     null_token: str | None = "NULL"
     check_header: bool = True
 
+    def __post_init__(self):
+        if {",", '"'} & set(self.null_token or ""):
+            raise ValueError(f"A null token holds no comma or quote: {self.null_token!r}")
+
+    @property
+    def null_words(self) -> list[str]:
+        """The null token as it may stand in a line."""
+        return [] if self.null_token is None else [self.null_token, f'"{self.null_token}"']
+
 
 STANDARD_FORMAT = CsvFormat()
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """The lines below the header, with their `fields` as written; null if the quoting is broken."""
-    text = F.col("line_text")
-    has_quotes = text.contains('"')
-    quoted_split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    fields = F.when(has_quotes, quoted_split).otherwise(F.split(text, ","))
-    records = _computed_once(lines.where(F.col("line_no") != HEADER_LINE), "fields", fields)
-    covers_line = ~has_quotes | (F.array_join("fields", ",") == text)
-    return records.withColumn("fields", F.when(covers_line, F.col("fields")))
+def is_record() -> Column:
+    """True for the lines below the header."""
+    return F.col("line_no") != HEADER_LINE
 
 
-def checked_records(
-    lines: DataFrame, table: SourceTable, csv_format: CsvFormat = STANDARD_FORMAT
-) -> DataFrame:
-    """The records of `table`'s files, with their unquoted `values` and a `reason`.
+def is_right_header(csv_format: CsvFormat = STANDARD_FORMAT) -> Column:
+    """True for a file's first line if it is just the declared column names, joined by commas."""
+    if not csv_format.check_header:
+        return ~is_record()
+    return ~is_record() & _matches(lambda table: rf"\A{','.join(table.columns)}\z")
 
-    The reason is the first rule that a record breaks, of 'quoting', 'field_count', 'type' and
-    'length'. It is null for a well-formed record.
-    """
-    records = split_records(lines.where(F.col("file_kind") == table.file_kind))
-    values = F.transform("fields", lambda field: _unquoted(field, csv_format.null_token))
-    cells = list(_cells(table))
-    misfits = (_misfits(value, field) for value, field in cells if field.max_length is None)
-    too_long = (F.length(value) > field.max_length for value, field in cells if field.max_length)
-    reason = (
-        F.when(F.col("values").isNull(), "quoting")
-        .when(F.size("values") != len(table.fields), "field_count")
-        .when(_any(misfits), "type")
-        .when(_any(too_long), "length")
-    )
-    return _computed_once(records, "values", values).drop("fields").withColumn("reason", reason)
+
+def is_well_formed(csv_format: CsvFormat = STANDARD_FORMAT) -> Column:
+    """Whether a record keeps all the rules of its kind; null for a kind that is not declared."""
+    return _matches(lambda table: csv_patterns.well_formed(table, csv_format.null_token))
 
 
-def typed(records: DataFrame, table: SourceTable) -> DataFrame:
-    """Well-formed `checked_records` as rows of `table`, behind their `file_no` and `line_no`."""
-    columns = (value.try_cast(field.type).alias(field.name) for value, field in _cells(table))
-    return records.select("file_no", "line_no", *columns)
+def has_all_fields() -> Column:
+    """Whether a record splits into one field per column, whatever these hold."""
+    return _matches(csv_patterns.field_count)
+
+
+def fields() -> Column:
+    """The fields as written, quotes included, of a record that keeps the quoting rule."""
+    text = F.col("line_text")
+    up_to_comma = F.lit(f"({csv_patterns.ANY_FIELD}),")
+    quoted_split = F.regexp_extract_all(F.concat(text, F.lit(",")), up_to_comma, 1)
+    return F.when(text.contains('"'), quoted_split).otherwise(F.split(text, ","))
 
 
 def good_records(
     lines: DataFrame, table: SourceTable, csv_format: CsvFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """The well-formed records of `table`'s files as typed rows. Nothing is ever repaired."""
-    return typed(checked_records(lines, table, csv_format).where(F.col("reason").isNull()), table)
+    pattern = csv_patterns.well_formed(table, csv_format.null_token)
+    is_good = (F.col("file_kind") == table.file_kind) & F.col("line_text").rlike(pattern)
+    return typed_records(lines.where(is_good), table, csv_format)
 
 
-def bad_records(
-    lines: DataFrame,
-    tables: Iterable[SourceTable] = FILE_KINDS.values(),
-    csv_format: CsvFormat = STANDARD_FORMAT,
+def typed_records(
+    lines: DataFrame, table: SourceTable, csv_format: CsvFormat = STANDARD_FORMAT
 ) -> DataFrame:
-    """The records that are not well-formed, with their place, `reason` and unchanged text."""
-    records = stack(checked_records(lines, table, csv_format) for table in tables)
-    return records.where(F.col("reason").isNotNull()).select(
-        *FILE, "line_no", "reason", "line_text"
+    """The rows of `table`, behind `file_no` and `line_no`, from lines known to be well-formed."""
+    values = (
+        f"try_cast({_UNQUOTED.format(f'get(fields, {index})')} AS {field.type.simpleString()})"
+        for index, field in enumerate(table.fields)
+    )
+    return (
+        lines.where((F.col("file_kind") == table.file_kind) & is_record())
+        .withColumns({"fields": fields(), "missing": F.lit(["", *csv_format.null_words])})
+        .selectExpr("file_no", "line_no", *values)
+        .toDF("file_no", "line_no", *table.columns)
     )
 
 
-def is_right_header(csv_format: CsvFormat = STANDARD_FORMAT) -> Column:
-    """True for a file's first line if it is just the declared column names, joined by commas."""
-    is_first = F.col("line_no") == HEADER_LINE
-    if not csv_format.check_header:
-        return is_first
-    headers = {kind: ",".join(table.columns) for kind, table in FILE_KINDS.items()}
-    return is_first & (F.col("line_text") == for_kind(headers))
-
-
-def for_kind(values: dict[str, str | int]) -> Column:
-    """The entry of `values` for the line's `file_kind`; null for any other kind."""
-    entries = (F.lit(part) for entry in values.items() for part in entry)
-    return F.try_element_at(F.create_map(*entries), F.col("file_kind"))
-
-
-def _cells(table: SourceTable) -> Iterable[tuple[Column, Field]]:
-    return ((F.get("values", index), field) for index, field in enumerate(table.fields))
-
-
-def _unquoted(field: Column, null_token: str | None) -> Column:
-    missing = [""] if null_token is None else ["", null_token, f'"{null_token}"']
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(missing), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _misfits(value: Column, field: Field) -> Column:
-    """True if the value does not fit the field's type; null, which is no fault, if it is null."""
-    is_written_so = value.rlike(rf"\A{_NOTATION[type(field.type)]}\z")
-    return F.when(is_written_so, value.try_cast(field.type).isNull()).otherwise(value.isNotNull())
-
+def bad_records(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> DataFrame:
+    """The records that are not well-formed, with their place, `reason` and unchanged text.
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    The reason is the first rule that is broken, of 'quoting', 'field_count', 'type' and 'length'.
+    """
+    reason = (
+        F.when(~F.col("line_text").rlike(csv_patterns.quoting()), "quoting")
+        .when(~has_all_fields(), "field_count")
+        .when(~_matches(lambda table: csv_patterns.types(table, csv_format.null_token)), "type")
+        .otherwise("length")
+    )
+    bad = lines.where(is_record() & ~is_well_formed(csv_format))
+    return bad.select(*FILE, "line_no", reason.alias("reason"), "line_text")
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. A filter on a plain one would get a copy of it for every mention."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _matches(pattern: Callable[[SourceTable], str]) -> Column:
+    """Whether the line matches the pattern for its own kind. No other pattern is tried."""
+    kind, text = F.col("file_kind"), F.col("line_text")
+    outcome = F.when(kind.isNull(), None)
+    for name, table in FILE_KINDS.items():
+        outcome = outcome.when(kind == name, text.rlike(pattern(table)))
+    return outcome

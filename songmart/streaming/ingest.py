@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songmart.jobs.staging import QUARANTINE
+from songmart.jobs.staging import QUARANTINE, sorted_out
 from songmart.operators.frames import listed, stack
 from songmart.session import run_together
-from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat, bad_records, good_records
-from songmart.sources.schemas import FILE_KINDS, TABLES
+from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
+from songmart.sources.schemas import FILE_KINDS
 from songmart.sources.stage import number_lines, watch_stage
 from songmart.storage.table import table_in
 from songmart.streaming.runner import Batch, checkpoint_of, start
@@ -25,17 +25,13 @@ def start_csv_ingest(
 
     def apply(batch: Batch) -> None:
         lines = number_lines(batch.arrived, batch.scratch)
-        tables = [FILE_KINDS[kind] for (kind,) in lines.select("file_kind").distinct().collect()]
+        kinds = lines.select("file_kind").distinct().collect()
 
         def append(name: str) -> None:
-            if name == QUARANTINE:
-                rows = bad_records(lines, tables, csv_format)
-            else:
-                rows = good_records(lines, TABLES[name], csv_format)
+            rows = sorted_out(lines, name, csv_format)
             table_in(spark, output_dir, name).append(rows, batch.label)
 
-        if tables:
-            run_together(spark, append, [QUARANTINE, *(table.name for table in tables)])
+        run_together(spark, append, [QUARANTINE, *(FILE_KINDS[kind].name for (kind,) in kinds)])
 
     checkpoint_dir = checkpoint_of(table_in(spark, output_dir, QUARANTINE))
     return start(watch_stage(spark, stage_dir), apply, checkpoint_dir, every)
@@ -43,8 +39,8 @@ def start_csv_ingest(
 
 def ingest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """For each kind of file, the rows that are stored in staging and in the quarantine."""
-    tallies = [listed(spark, [(kind,) for kind in FILE_KINDS], "file_kind string")]
-    tallies[0] = tallies[0].withColumn("is_loaded", F.lit(None).cast("boolean"))
+    kinds = [(kind, None) for kind in FILE_KINDS]
+    tallies = [listed(spark, kinds, "file_kind string, is_loaded boolean")]
     for kind, source in FILE_KINDS.items():
         if (staged := table_in(spark, output_dir, source.name)).exists():
             marks = F.lit(kind).alias("file_kind"), F.lit(True).alias("is_loaded")

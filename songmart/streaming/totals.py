@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songmart.functions.calendar import day_of
-from songmart.functions.money import money_sum
+from songmart.functions.money import MONEY, line_amount, money_sum
 from songmart.operators.changes import unseen
 from songmart.operators.frames import stack
 from songmart.plans import views
-from songmart.plans.sales import sales, summed
+from songmart.plans.sales import PRICING, sales, summed
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 from songmart.storage.table import Table, table_in
@@ -81,7 +81,7 @@ def start_customer_engagement(
 
     def apply(batch: Batch) -> None:
         of_batch = shop.with_tables(invoice_lines=batch.rows)
-        sold = sales(of_batch, *libraries.key, "invoice_date", "amount")
+        sold = sales(of_batch, *libraries.key, "invoice_date", *PRICING)
         sold = batch.scratch.keep(sold.drop("invoice_id", "invoice_line_id"))
         bought = sold.select(*libraries.key).distinct()
         owned = libraries.read(before=batch.label, like=bought)
@@ -89,7 +89,7 @@ def start_customer_engagement(
         purchases = sold.select(
             "customer_id",
             F.lit(1).cast("long").alias("total_purchases"),
-            F.col("amount").cast("decimal(38,2)").alias("total_spending"),
+            line_amount().cast(MONEY).alias("total_spending"),
             F.lit(0).cast("long").alias("distinct_tracks"),
             F.col("invoice_date").alias("first_purchase"),
             F.col("invoice_date").alias("last_purchase"),
