@@ -5,16 +5,18 @@ are the same however the files are grouped, and applying a file again changes no
 a stop it is enough to offer the files once more.
 """
 
+import operator
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import day_of
-from songmart.jobs.fact_loads import numbered_additions
 from songmart.operators.changes import newer, unseen
 from songmart.operators.joins import lookup
+from songmart.operators.numbering import number_rows
 from songmart.operators.ranking import first_per_group
 from songmart.periods import AS_OF
 from songmart.plans import dimensions
@@ -61,41 +63,32 @@ def apply_invoice_times(dates: Table, times: Table, records: DataFrame) -> None:
     Keys are given out by file, then in time order, and never change. So a late invoice for an
     unseen earlier day gets a higher key.
     """
-
-    def extend(table: Table, moment: str, value, key: str, parts) -> None:
-        moments = (
-            records.dropna(subset="invoice_date")
-            .groupBy(value.alias(moment))
-            .agg(F.min("file_no").alias("first_file_no"))
-            .select(moment, *parts(moment), "first_file_no")
-        )
-        with Scratch(table.spark) as scratch:
-            order = ["first_file_no", moment]
-            table.append(numbered_additions(table, moments, order, key, scratch))
-
+    dated = records.dropna(subset="invoice_date")
+    days = dated.select(day_of("invoice_date").alias("date"), "file_no")
+    moments = dated.select(F.col("invoice_date").alias("invoice_time"), "file_no")
     extensions = [
-        (dates, "date", day_of("invoice_date"), "date_id", dimensions.date_columns),
-        (times, "invoice_time", F.col("invoice_date"), "time_id", dimensions.time_columns),
+        partial(_extend, dates, days, "date_id", dimensions.date_columns("date")),
+        partial(_extend, times, moments, "time_id", dimensions.time_columns("invoice_time")),
     ]
-    run_together(records.sparkSession, lambda arguments: extend(*arguments), extensions)
+    run_together(records.sparkSession, operator.call, extensions)
 
 
 def customers_scd0_deliveries(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Apply the stage's customer files to the stored dimension, where first values stand."""
     customers = table_in(spark, output_dir, "dim_customers", ["customer_id"])
-    for records in _loads(spark, data_dir, "customer", ["customer_id", "country"], csv_format):
+    for records in _loads(spark, stage_dir, "customer", ["customer_id", "country"], csv_format):
         apply_customers(customers, records)
     return customers.read()
 
 
 def employees_scd1_deliveries(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
@@ -103,14 +96,14 @@ def employees_scd1_deliveries(
     """Apply the stage's employee files to the stored dimension, where the latest values win."""
     employees = table_in(spark, output_dir, "dim_employees", ["employee_id"])
     columns = ["employee_id", "birth_date", "country"]
-    for records in _loads(spark, data_dir, "employee", columns, csv_format):
+    for records in _loads(spark, stage_dir, "employee", columns, csv_format):
         apply_employees(employees, records, as_of)
     return employees.read().drop("last_line_no")
 
 
 def calendar_scd0_deliveries(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
@@ -118,7 +111,7 @@ def calendar_scd0_deliveries(
     folder = output_folder(spark, output_dir)
     dates = table_in(spark, folder, "dim_date", ["date"])
     times = table_in(spark, folder, "dim_time", ["invoice_time"])
-    for records in _loads(spark, data_dir, "invoice", ["invoice_date"], csv_format):
+    for records in _loads(spark, stage_dir, "invoice", ["invoice_date"], csv_format):
         apply_invoice_times(dates, times, records)
     days = dates.read().select(F.col("date").alias("purchase_date"), "date_id")
     return lookup(times.read(), days, "purchase_date").select(
@@ -126,6 +119,16 @@ def calendar_scd0_deliveries(
     )
 
 
+def _extend(table: Table, sightings: DataFrame, id_column: str, parts: list[Column]) -> None:
+    """Append the keys among `sightings` that `table` lacks, with their `parts` and first file."""
+    found = sightings.groupBy(*table.key).agg(F.min("file_no").alias("first_file_no"))
+    new = unseen(found, table.read(), table.key) if table.exists() else found
+    with Scratch(table.spark) as scratch:
+        order = ["first_file_no", *table.key]
+        numbered = number_rows(new, order, id_column, scratch, table.next_number(id_column))
+        table.append(numbered.select(id_column, *table.key, *parts, "first_file_no"))
+
+
 def _loads(
     spark: SparkSession, stage_dir: str, kind: str, columns: list[str], csv_format: CsvFormat
 ) -> Iterator[DataFrame]:

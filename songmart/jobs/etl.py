@@ -1,17 +1,15 @@
 """The whole batch job: CSV files, staging tables, the star schema, the published views."""
 
 import logging
-import zlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from songmart.jobs.mart import MartBuild, publish_views
-from songmart.jobs.staging import FILE_VERDICTS, load_sound_files, staged_shop
+from songmart.jobs.staging import FILE_VERDICTS, load_sound_files, staged_shop, staged_version
 from songmart.periods import AS_OF
 from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
 from songmart.sources.stage import read_stage
-from songmart.storage.files import fingerprint
 from songmart.storage.release import Release
 from songmart.storage.scratch import Scratch, output_folder
 
@@ -33,10 +31,10 @@ def run_etl(
     tables are dropped once the mart is written. After a stop, run the job again: if the stage is
     unchanged, it writes only the mart tables that are missing.
     """
-    version = f"{fingerprint(spark, [stage_dir])}-{zlib.crc32(repr(csv_format).encode()):08x}"
     with Scratch(spark) as scratch:
         lines = read_stage(spark, stage_dir, scratch)
         staging = load_sound_files(lines, scratch.new_path("staging"), csv_format)
+        version = staged_version(staging, csv_format)
         build = MartBuild(staged_shop(staging), mart_dir, version, as_of)
         refused = build.release.write(
             REFUSED_FILES, lambda: staging.read(FILE_VERDICTS).where("status = 'refused'")
@@ -50,11 +48,11 @@ def run_etl(
 
 def etl_full_run(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Run the whole job on a stage of CSV files, and read the published yearly genre revenue."""
-    run_etl(spark, data_dir, output_folder(spark, output_dir), as_of, csv_format)
+    run_etl(spark, stage_dir, output_folder(spark, output_dir), as_of, csv_format)
     return spark.table("genre_yearly_revenue_stats")

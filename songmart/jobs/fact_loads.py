@@ -1,13 +1,11 @@
 """Keep a stored fact current without rebuilding it: append new sales, or reload single years."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import is_in_years
 from songmart.functions.money import line_amount, money_sum
-from songmart.operators.changes import unseen
+from songmart.operators.changes import unseen_ids
 from songmart.operators.numbering import number_rows
 from songmart.plans.sales import PRICING, SALE_KEY, sales
 from songmart.sources.shop import Shop
@@ -16,35 +14,30 @@ from songmart.storage.table import Table
 from songmart.storage.yearly import YearlyTable
 
 
-def numbered_additions(
-    table: Table, offered: DataFrame, order: Sequence[str], name: str, scratch: Scratch
-) -> DataFrame:
-    """The `offered` rows whose key `table` lacks, numbered on from its highest `name`."""
-    if not table.exists():
-        return number_rows(offered, order, name, scratch)
-    stored = table.read()
-    highest = stored.agg(F.max(name)).first()[0] or 0
-    return number_rows(unseen(offered, stored, table.key), order, name, scratch, highest + 1)
-
-
 def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     """Append the shop's sales that the fact in `fact_dir` lacks, and return the whole fact.
 
-    `sales_id` goes on without a gap, and no stored row changes. The load is one write: if it
-    stops, nothing was added, and if it is repeated, nothing is left to add.
+    Lines that are already stored drop out before any join. `sales_id` goes on without a gap, and
+    no stored row changes. The load is one write: if it stops, nothing was added, and if it is
+    repeated, nothing is left to add.
     """
-    fact = Table(shop.spark, fact_dir, ["invoice_line_id"])
-    offered = sales(shop, "customer_id", "track_id", *PRICING)
+    fact = Table(shop.spark, fact_dir)
+    if fact.exists():
+        new_lines = unseen_ids(shop.table("invoice_lines"), fact.read(), "invoice_line_id")
+        shop = shop.with_tables(invoice_lines=new_lines)
+    new_sales = sales(shop, "customer_id", "track_id", *PRICING)
     with Scratch(shop.spark) as scratch:
-        added = numbered_additions(fact, offered, SALE_KEY, "sales_id", scratch).select(
-            "sales_id",
-            "invoice_line_id",
-            F.lit(load_no).alias("load_no"),
-            "customer_id",
-            "track_id",
-            line_amount().alias("total"),
+        added = number_rows(new_sales, SALE_KEY, "sales_id", scratch, fact.next_number("sales_id"))
+        fact.append(
+            added.select(
+                "sales_id",
+                "invoice_line_id",
+                F.lit(load_no).alias("load_no"),
+                "customer_id",
+                "track_id",
+                line_amount().alias("total"),
+            )
         )
-        fact.append(added)
     return fact.read()
 
 

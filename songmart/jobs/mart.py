@@ -102,6 +102,12 @@ def publish_views(mart: Release) -> None:
         publish_view(StoredStar(mart), name)
 
 
+def query_mart(spark: SparkSession, mart_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement on the tables and the five views of the newest finished mart."""
+    publish_views(open_mart(spark, mart_dir))
+    return spark.sql(statement)
+
+
 def row_counts(mart: Release) -> DataFrame:
     """The `row_count` of each of the mart's tables, as read back."""
     names = listed(mart.spark, [(name,) for name in MART_TABLES], "table_name string")

@@ -8,7 +8,7 @@ keep their `file_no` and `line_no`, and repeated records and null ids are no fau
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import stack
+from songmart.operators.frames import digest, stack
 from songmart.operators.joins import lookup
 from songmart.operators.ranking import first_per_group
 from songmart.session import run_together
@@ -55,6 +55,7 @@ def judge_files(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> Da
             F.count_if(is_record()).alias("record_count"),
             F.count_if(is_bad_record).alias("bad_records"),
             first_bad_line.alias("first_bad_line"),
+            F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"),
         )
     )
 
@@ -109,6 +110,12 @@ def file_report(staging: Release) -> DataFrame:
     )
 
 
+def staged_version(staging: Release, csv_format: CsvFormat) -> str:
+    """A name for what a strict load has staged, which is the same if the same files are loaded."""
+    loaded = staging.read(FILE_VERDICTS).where("status = 'loaded'")
+    return digest(loaded.select(*FILE, "checksum", F.lit(csv_format.null_token)))
+
+
 def staged_shop(staging: Release) -> Shop:
     """The staging tables with one row per id, ready for the mart. Rows without an id drop out."""
 
@@ -126,47 +133,47 @@ def staged_shop(staging: Release) -> Shop:
 
 def load_staging(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Load each CSV file of the stage wholly or not at all, and report on every file."""
     with Scratch(spark) as scratch:
-        lines = read_stage(spark, data_dir, scratch)
+        lines = read_stage(spark, stage_dir, scratch)
         return file_report(load_sound_files(lines, output_folder(spark, output_dir), csv_format))
 
 
 def load_with_quarantine(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Load every good CSV record of the stage; return the bad ones with place and reason."""
     with Scratch(spark) as scratch:
-        lines = read_stage(spark, data_dir, scratch)
+        lines = read_stage(spark, stage_dir, scratch)
         staging = load_good_records(lines, output_folder(spark, output_dir), csv_format)
     return staging.read(QUARANTINE)
 
 
 def load_customer_files(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Reload only the customer staging table, from the good records of the customer files."""
-    return _load_kind(spark, data_dir, output_dir, FILE_KINDS["customer"], csv_format)
+    return _load_kind(spark, stage_dir, output_dir, FILE_KINDS["customer"], csv_format)
 
 
 def load_invoice_files(
     spark: SparkSession,
-    data_dir: str,
+    stage_dir: str,
     output_dir: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Reload only the invoice staging table, from the good records of the invoice files."""
-    return _load_kind(spark, data_dir, output_dir, FILE_KINDS["invoice"], csv_format)
+    return _load_kind(spark, stage_dir, output_dir, FILE_KINDS["invoice"], csv_format)
 
 
 def _load_kind(

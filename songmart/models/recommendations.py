@@ -8,7 +8,7 @@ more tracks of no genre in particular, which is what guides those who have littl
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import is_before
@@ -38,7 +38,7 @@ def track_recommendations(
     scratch = Scratch(spark)
     bought = sold_lines(shop, "customer_id", "track_id", "genre_id").distinct()
     libraries = scratch.keep(bought.toDF("owner", "item", "genre"))
-    return _suggest(libraries, count, scratch).select(
+    return _suggest(libraries, ["genre"], count, scratch).select(
         F.col("owner").alias("customer_id"), "position", F.col("item").alias("track_id")
     )
 
@@ -55,18 +55,13 @@ def playlist_continuation(spark: SparkSession, data_dir: str, count: int = 10) -
     roots = linked.select("root").distinct().select(F.col("root").alias("node"), "root")
     circles = stack([linked, roots]).toDF("owner", "related")
     playlists = lookup(listed.toDF("owner", "item", "genre"), circles, "owner", "left")
-    suggestions = _suggest(playlists, count, scratch)
+    suggestions = _suggest(playlists, ["related", "genre"], count, scratch)
     return suggestions.toDF("playlist_id", "position", "track_id", "reason", "score")
 
 
-def _suggest(held: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """`held` has `owner`, `item`, and the shelf of each kind in a column named for the kind."""
-    everything = held.withColumn("popular", F.lit(0).cast("long"))
-    holdings = everything.unpivot(["owner", "item"], None, "kind", "shelf").dropna()
-    return best_unowned(holdings, _weight(), count, scratch)
-
-
-def _weight() -> Column:
-    kind, held = F.col("kind"), F.col("held")
-    by_kind = F.when(kind == "popular", POPULAR_WEIGHT).when(kind == "related", RELATED_FACTOR * held)
-    return by_kind.otherwise(held)
+def _suggest(holdings: DataFrame, kinds: list[str], count: int, scratch: Scratch) -> DataFrame:
+    """The best from the shelves in the columns `kinds`, and from one that holds everything."""
+    held = F.col("held")
+    weights = {"related": RELATED_FACTOR * held, "genre": held, "popular": F.lit(POPULAR_WEIGHT)}
+    chosen = {kind: weights[kind] for kind in [*kinds, "popular"]}
+    return best_unowned(holdings.withColumn("popular", F.lit(0)), chosen, count, scratch)

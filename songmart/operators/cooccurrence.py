@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import stack
+from songmart.operators.frames import spread, stack
 from songmart.operators.joins import lookup
 from songmart.operators.ranking import top_per_group
 from songmart.storage.scratch import Scratch
@@ -86,10 +86,9 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.col("blocks") - 1)))
         .select("basket", "block", F.col("items").alias("visitors"))
     )
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = lookup(visits, blocks, ["basket", "block"])
     return (
-        lookup(visits, blocks, ["basket", "block"])
-        .repartition(tasks, "basket", "block", F.get("visitors", 0))
+        spread(met, "basket", "block", F.get("visitors", 0))
         .select(F.explode("visitors").alias("visitor"), "items")
         .select("visitor", F.explode("items").alias("item"))
         .select(F.least("visitor", "item").alias("a"), F.greatest("visitor", "item").alias("b"))

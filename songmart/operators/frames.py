@@ -1,10 +1,10 @@
-"""Small helpers for putting DataFrames together and for taking short lists out of them."""
+"""Small helpers that put DataFrames together, spread them out, or take short lists from them."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -13,6 +13,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal the rows out to all shuffle partitions, ahead of a step that does much work for each.
+
+    Adaptive execution goes by bytes, and would hand such rows to just a few tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def listed(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows that the code itself lists, such as the declared columns; there must be at least one.
 
@@ -23,6 +32,12 @@ def listed(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFr
     return spark.createDataFrame(pa.table(columns, fields.names), fields)
 
 
+def digest(rows: DataFrame) -> str:
+    """Sixteen hexadecimal digits that stand for these distinct rows, in whatever order."""
+    combined = rows.selectExpr("bit_xor(xxhash64(*))").first()[0] or 0
+    return f"{combined % 2**64:016x}"
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All `rows`. More than `limit` of them is an error, raised before they use up the memory."""
     found = rows.limit(limit + 1).collect()

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import stack
+from songmart.operators.frames import spread, stack
 from songmart.operators.graphs import connected_components
 from songmart.operators.joins import TILE_ROWS, fan_out, lookup
 from songmart.storage.scratch import Scratch
@@ -149,13 +149,13 @@ class SimilarSets:
         return _ordered(passed, "owner", "other_owner")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are similar, by the exact overlap of all their slices."""
+        """The candidates that are similar, each once, by the exact overlap of all their slices."""
 
         def side(name: str) -> DataFrame:
             slices = self._slices.select("owner", "slices", "slice", "size", "items")
             return slices.toDF(name, "slices", "slice", f"size_{name}", f"items_{name}")
 
-        with_a = lookup(candidates, side("a"), ["a", "slices"])
+        with_a = lookup(spread(candidates, "a", "b").distinct(), side("a"), ["a", "slices"])
         return (
             lookup(with_a, side("b"), ["b", "slices", "slice"])
             .groupBy("a", "b", (F.col("size_a") + F.col("size_b")).alias("both"))
@@ -181,7 +181,7 @@ def _random_owner() -> Column:
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     a, b = F.least(one, other), F.greatest(one, other)
-    return pairs.select(a.alias("a"), b.alias("b"), "slices").distinct()
+    return pairs.select(a.alias("a"), b.alias("b"), "slices")
 
 
 def _is_share(part: Column, whole: Column, share: Fraction) -> Column:

@@ -1,8 +1,11 @@
 """The exact best items for each owner, without scoring every owner against every item."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songmart.operators.frames import spread
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
 from songmart.operators.ranking import top_per_group
@@ -14,30 +17,54 @@ _SHELF = ("kind", "shelf")
 _STRETCH = 4096
 
 
-def best_unowned(holdings: DataFrame, weight: Column, count: int, scratch: Scratch) -> DataFrame:
+def best_unowned(
+    holdings: DataFrame, weights: Mapping[str, Column], count: int, scratch: Scratch
+) -> DataFrame:
     """Each owner's `count` best items that they lack: `(owner, position, item, kind, score)`.
 
-    `holdings(owner, item, kind, shelf)` sorts what the owners have onto shelves, such as one per
-    genre; an item may lie on one shelf of each `kind`. An owner looks at the shelves that they
-    have something on. An item scores its share of the shelf's holdings times the owner's `weight`
-    for the shelf, an expression of `kind` and of `held`, their number of items there. The best
-    shelf counts, and ties go to the lowest item.
+    The distinct, stored `holdings(owner, item, ...)` sort what the owners have onto shelves, such
+    as one per genre. Each key of `weights` is a kind of shelf, and the column of that name says
+    on which one a holding lies, if any. An owner looks at the shelves that they have something on.
+    An item scores its share of the shelf's holdings times the weight of the kind, an expression
+    of `held`, the owner's number of items there. The best shelf counts; ties go to the lowest item.
 
     Shelves are sorted by popularity, so an owner has to walk each only until `count` new items
     have come up. Nothing behind that point could be among their best.
     """
-    stock = holdings.groupBy(*_SHELF, "item").agg(F.count("*").alias("holders"))
+    shelved = holdings.select("owner", "item", F.posexplode(F.array(*weights)).alias(*_SHELF))
+    stock = _stock(shelved.dropna(), scratch)
+    walks = _walks(shelved, stock, F.array(*weights.values())[F.col("kind")], count)
+
+    score = F.col("worth") * F.col("holders")
+    by_kind = [F.max(F.when(F.col("kind") == no, score)).alias(k) for no, k in enumerate(weights)]
+    offers = (
+        lookup(_places(walks), stock.select("place", "kind", "item", "holders"), "place")
+        .join(holdings.select("owner", "item"), ["owner", "item"], "left_anti")
+        .groupBy("owner", "item")
+        .agg(F.max(score).alias("score"), *by_kind)
+    )
+    best = top_per_group(offers, ["owner"], [F.desc("score"), "item"], count)
+    kind = F.coalesce(*(F.when(F.col(name) == F.col("score"), name) for name in weights))
+    return best.select("owner", "position", "item", kind.alias("kind"), "score")
+
+
+def _stock(shelved: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each shelf's items by their `holders`, at a `place` between the shelf's `first` and `last`."""
+    stock = shelved.groupBy(*_SHELF, "item").agg(F.count("*").alias("holders"))
     stock = number_rows(stock, [*_SHELF, F.desc("holders"), "item"], "place", scratch)
     shelves = stock.groupBy(*_SHELF).agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.sum("holders").alias("total")
     )
-    stock = scratch.keep(lookup(stock, shelves, _SHELF))
+    return scratch.keep(lookup(stock, shelves, _SHELF))
+
 
+def _walks(shelved: DataFrame, stock: DataFrame, weight: Column, count: int) -> DataFrame:
+    """How far each owner has to walk each of their shelves, and what a holder is `worth` there."""
     # Most owners have few of a shelf's front items, and find enough there.
     at_front = F.col("place") < F.col("first") + 2 * count
     in_the_way = F.when(F.col("at_front") <= count, F.col("at_front")).otherwise(F.col("held"))
-    walks = (
-        lookup(holdings, stock, [*_SHELF, "item"])
+    return (
+        lookup(shelved, stock, [*_SHELF, "item"])
         .groupBy("owner", "kind", "first", "last", "total")
         .agg(F.count("*").alias("held"), F.count_if(at_front).alias("at_front"))
         .select(
@@ -47,21 +74,11 @@ def best_unowned(holdings: DataFrame, weight: Column, count: int, scratch: Scrat
             F.least("last", F.col("first") + in_the_way + count - 1).alias("last"),
         )
     )
-    offer = F.struct((F.col("worth") * F.col("holders")).alias("score"), "kind")
-    offers = (
-        lookup(_places(walks), stock.select("place", "kind", "item", "holders"), "place")
-        .groupBy("owner", "item")
-        .agg(F.max(offer).alias("best"))
-        .join(holdings, ["owner", "item"], "left_anti")
-        .select("owner", "item", "best.*")
-    )
-    best = top_per_group(offers, ["owner"], [F.desc("score"), "item"], count)
-    return best.select("owner", "position", "item", "kind", "score")
 
 
 def _places(walks: DataFrame) -> DataFrame:
     """One row for each `place` from a walk's `first` to its `last`."""
     starts = F.sequence("first", "last", F.lit(_STRETCH))
-    stretches = walks.withColumn("first", F.explode(starts)).repartition("owner", "first")
+    stretches = spread(walks.withColumn("first", F.explode(starts)), "owner", "first")
     end = F.least("last", F.col("first") + _STRETCH - 1)
     return stretches.select("owner", "worth", F.explode(F.sequence("first", end)).alias("place"))

@@ -4,7 +4,7 @@ SELECT DISTINCT
     i.customer_id, i.invoice_date, year(i.invoice_date) AS year,
     i.billing_address, i.billing_city, i.billing_state, i.billing_country,
     c.country AS nationality, e.employee_id,
-    t.track_name, t.composer, t.album_id, g.genre_id, g.genre_name
+    t.track_name, t.composer, t.album_id, t.media_type_id, g.genre_id, g.genre_name
 FROM invoice_lines l
 JOIN invoices i ON i.invoice_id = l.invoice_id
 JOIN shop_customers c ON c.customer_id = i.customer_id

@@ -79,7 +79,7 @@ def text_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_token_report(
-    spark: SparkSession, data_dir: str, csv_format: CsvFormat = STANDARD_FORMAT
+    spark: SparkSession, stage_dir: str, csv_format: CsvFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """How the CSV files spell a missing value in each column.
 
@@ -93,7 +93,7 @@ def null_token_report(
     )
     field, words = F.col("field"), csv_format.null_words
     spellings = (
-        read_stage(spark, data_dir, Scratch(spark))
+        read_stage(spark, stage_dir, Scratch(spark))
         .where(is_record() & has_all_fields())
         .select("file_kind", F.posexplode(fields()).alias("column_no", "field"))
         .groupBy("file_kind", "column_no")

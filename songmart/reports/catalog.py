@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.bitmaps import id_bit, id_block
+from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.money import or_zero
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import cumulative_counts
@@ -68,17 +68,12 @@ def whole_album_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("track_count") >= 2)
         .join(shop.unique("albums"), "album_id", "left_semi")
     )
-    # An album's tracks mostly have neighbouring ids, so what an invoice has of it is one row.
-    bought = Scratch(spark).keep(
-        sold_lines(shop, "invoice_id", "customer_id", "album_id", "track_id")
-        .groupBy("invoice_id", "customer_id", "album_id", id_block("track_id").alias("block"))
-        .agg(F.bit_or(id_bit("track_id")).alias("tracks"))
-    )
+    sold = sold_lines(shop, "invoice_id", "customer_id", "album_id", "track_id")
 
     def complete_sets(owner: str, name: str) -> DataFrame:
         return (
-            bought.groupBy(owner, "album_id", "block")
-            .agg(F.bit_count(F.bit_or("tracks")).alias("track_count"))
+            sold.groupBy(owner, "album_id", id_block("track_id"))
+            .agg(distinct_in_block("track_id").alias("track_count"))
             .groupBy(owner, "album_id")
             .agg(*summed("track_count"))
             .groupBy("album_id", "track_count")

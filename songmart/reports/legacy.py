@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.money import line_amount
+from songmart.functions.money import line_amount, ratio
+from songmart.operators.joins import join_matching_nulls
 from songmart.periods import AS_OF
 from songmart.plans import views
 from songmart.plans.multiplied import MultipliedStar
 from songmart.plans.sales import PRICING, SALE_KEY
+from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
 
@@ -53,3 +55,17 @@ def composer_performance_as_written(spark: SparkSession, data_dir: str) -> DataF
 def genre_yearly_revenue_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy revenue by genre and year."""
     return views.genre_yearly_revenue(MultipliedStar(Shop.open(spark, data_dir)))
+
+
+def legacy_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's true sales and revenue next to the legacy figures.
+
+    `inflation` is how many legacy rows there are to a sale. It differs from year to year, so the
+    legacy dashboards got the trend wrong as well as the level. Undated sales have a null year.
+    """
+    shop = Shop.open(spark, data_dir)
+    figures = ("year", "sale_count", "revenue")
+    true = LiveStar(shop).totals("year").select(*figures)
+    legacy = MultipliedStar(shop).totals("year").select(*figures)
+    both = join_matching_nulls(true, legacy.toDF("year", "legacy_rows", "legacy_revenue"), ["year"])
+    return both.withColumn("inflation", ratio("legacy_rows", "sale_count"))

@@ -4,6 +4,8 @@ Sales are always summed to the finest grain first. Only these totals are copied
 levels, so the number of levels never multiplies the sales.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,24 @@ def additive_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def additive_rollup(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("year", "media_type_id")
+) -> DataFrame:
+    """Sales by any attributes of one's choice, with subtotals and a grand total.
+
+    `by` takes the columns that `songmart.plans.sales` lists, the coarsest first. A row is broken
+    down by the first `depth` of them, and sums over the rest.
+    """
+    totals = ("sale_count", "units", "revenue")
+    depth = len(by) - F.bit_count(F.grouping_id())
+    return (
+        sales_totals(Shop.open(spark, data_dir), *by)
+        .rollup(*by)
+        .agg(depth.alias("depth"), *summed(*totals))
+        .select("depth", *by, *totals)
+    )
+
+
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated sales by day, month, quarter, year and decade, with exact invoices and customers."""
     totals = ("sale_count", "invoice_count", "units", "revenue")

@@ -10,17 +10,34 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-# Split a hot join key even when the next step then needs a shuffle of its own. Without this,
-# adaptive execution leaves the skew in place wherever an aggregate reuses the join's partitions.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# What the joins count on. Every job sets these, unless the owner of the session has.
+JOIN_SETTINGS = {
+    # Split a hot join key even when the next step then needs a shuffle of its own. Without this,
+    # adaptive execution leaves the skew in place wherever an aggregate reuses the partitions.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash instead of sorting where every partition of one side measures under this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    **SKEW_SETTINGS,
+}
+
+# For one machine and small files: split them over all cores, and keep memory cheap to get.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -30,7 +47,8 @@ def build_session(
     """Start a session: on this machine with `cores` threads, or wherever spark-submit points."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -64,8 +64,7 @@ def _of_type(field: Field) -> str:
         T.DecimalType: _MONEY,
         T.TimestampNTZType: _TIMESTAMP,
     }
-    is_text = isinstance(field.type, T.StringType)
-    return ANY_FIELD if is_text else _bare_or_quoted(notations[type(field.type)])
+    return ANY_FIELD if field.is_text else _bare_or_quoted(notations[type(field.type)])
 
 
 def _short_text(length: int) -> str:

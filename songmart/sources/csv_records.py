@@ -18,13 +18,14 @@ from songmart.sources import csv_patterns
 from songmart.sources.schemas import FILE_KINDS, SourceTable
 
 FILE = ("file_kind", "file_no")
+PLACE = ("file_no", "line_no")
 HEADER_LINE = 1
 
-# The value of the field `{0}`, given the array `missing` of the ways to write that there is none.
-_UNQUOTED = """CASE
-    WHEN array_contains(missing, {0}) THEN NULL
-    WHEN startswith({0}, '"') THEN replace(substr({0}, 2, length({0}) - 2), '""', '"')
-    ELSE {0} END"""
+# A `field` without its quotes. Only text can hold a quote, or be empty and yet not missing.
+_UNQUOTED_TEXT = """CASE
+    WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+    WHEN {field} != '' THEN {field} END"""
+_UNQUOTED_VALUE = """CASE WHEN {field} != '' THEN replace({field}, '"') END"""
 
 
 @dataclass(frozen=True)
@@ -94,15 +95,20 @@ def typed_records(
     lines: DataFrame, table: SourceTable, csv_format: CsvFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """The rows of `table`, behind `file_no` and `line_no`, from lines known to be well-formed."""
-    values = (
-        f"try_cast({_UNQUOTED.format(f'get(fields, {index})')} AS {field.type.simpleString()})"
-        for index, field in enumerate(table.fields)
-    )
+    unquoted, values = [], []
+    for field in table.fields:
+        template = _UNQUOTED_TEXT if field.is_text else _UNQUOTED_VALUE
+        unquoted.append(f"{template.format(field=field.name)} AS {field.name}")
+        value = f"CASE WHEN NOT {field.name} <=> null_token THEN {field.name} END"
+        values.append(f"try_cast({value} AS {field.type.simpleString()}) AS {field.name}")
+    written = (f"get(fields, {index}) AS {name}" for index, name in enumerate(table.columns))
     return (
         lines.where((F.col("file_kind") == table.file_kind) & is_record())
-        .withColumns({"fields": fields(), "missing": F.lit(["", *csv_format.null_words])})
-        .selectExpr("file_no", "line_no", *values)
-        .toDF("file_no", "line_no", *table.columns)
+        .withColumn("fields", fields())
+        .selectExpr(*PLACE, *written)
+        .selectExpr(*PLACE, *unquoted)
+        .withColumn("null_token", F.lit(csv_format.null_token))
+        .selectExpr(*PLACE, *values)
     )
 
 

@@ -13,6 +13,10 @@ class Field:
     type: T.DataType
     max_length: int | None = None
 
+    @property
+    def is_text(self) -> bool:
+        return isinstance(self.type, T.StringType)
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -29,7 +33,7 @@ class SourceTable:
 
     @property
     def text_fields(self) -> list[Field]:
-        return [field for field in self.fields if field.max_length is not None]
+        return [field for field in self.fields if field.is_text]
 
     @property
     def key(self) -> list[str]:

@@ -5,7 +5,8 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from songmart.session import SKEW_SETTINGS, apply_defaults
+from songmart.operators.joins import lookup
+from songmart.session import JOIN_SETTINGS, apply_defaults
 from songmart.sources.schemas import TABLES
 
 
@@ -19,7 +20,7 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        apply_defaults(spark, SKEW_SETTINGS)
+        apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
         self._open_table = cache(open_table)
 
@@ -33,9 +34,17 @@ class Shop:
         return cls(spark, open_table)
 
     def with_tables(self, **tables: DataFrame) -> "Shop":
-        """The same shop with some tables swapped, such as a micro-batch for the invoice lines."""
+        """The same shop with some tables swapped."""
         return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def with_lines(self, lines: DataFrame) -> "Shop":
+        """The same shop with only these invoice lines, such as a micro-batch, and their invoices.
+
+        If the lines are few, Spark broadcasts their ids, and no other invoice is ever shuffled.
+        """
+        invoices = lookup(self.table("invoices"), lines.select("invoice_id").distinct(), "invoice_id")
+        return self.with_tables(invoice_lines=lines, invoices=invoices)
+
     def with_invoices_where(self, condition: Column) -> "Shop":
         """The same shop with only these invoices, and so with only their sales."""
         return self.with_tables(invoices=self.table("invoices").where(condition))

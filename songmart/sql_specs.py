@@ -10,6 +10,11 @@ from string import Template
 _PACKAGE = Path(__file__).parent
 
 
+def has_sql_spec(name: str) -> bool:
+    """Whether this package has a statement called `name`. Estimates and models have none."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def sql_spec(name: str, *other_folders: Path) -> str:
     """The statement called `name`, from this package or from `other_folders`."""
     found = (path for root in (*other_folders, _PACKAGE) for path in root.glob(f"*/sql/{name}.sql"))

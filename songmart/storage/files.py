@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+
+from songmart.operators.frames import digest
 
 
 def locate(spark: SparkSession, path: str):
@@ -35,5 +36,4 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files under `paths`. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    digest = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{(digest or 0) % 2**64:016x}"
+    return digest(listing.select("path", "length", "modificationTime"))

@@ -75,6 +75,11 @@ class Table:
         untouched = join_matching_nulls(self._load(base), changes, self.key, "left_anti")
         return stack([untouched, changes])
 
+    def next_number(self, column: str) -> int:
+        """The next free value of a surrogate key that counts from 1."""
+        highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        return (highest or 0) + 1
+
     def superseded(self) -> list[str]:
         """The folders from before the last full write, which a retention policy may remove."""
         oldest = min((version.number for version in self._current()), default=0)

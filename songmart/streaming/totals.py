@@ -56,7 +56,7 @@ def start_genre_yearly_revenue(
     table = genre_yearly_revenue(shop.spark, output_dir)
 
     def apply(batch: Batch) -> None:
-        added = views.genre_yearly_revenue(LiveStar(shop.with_tables(invoice_lines=batch.rows)))
+        added = views.genre_yearly_revenue(LiveStar(shop.with_lines(batch.rows)))
         both = stack([table.read(before=batch.label, like=added), added])
         table.replace(both.groupBy(*table.key).agg(*summed("total_revenue")), batch.label)
 
@@ -80,7 +80,7 @@ def start_customer_engagement(
     libraries = table_in(shop.spark, output_dir, "customer_tracks", ["customer_id", "track_id"])
 
     def apply(batch: Batch) -> None:
-        of_batch = shop.with_tables(invoice_lines=batch.rows)
+        of_batch = shop.with_lines(batch.rows)
         sold = sales(of_batch, *libraries.key, "invoice_date", *PRICING)
         sold = batch.scratch.keep(sold.drop("invoice_id", "invoice_line_id"))
         bought = sold.select(*libraries.key).distinct()

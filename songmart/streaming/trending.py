@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songmart.operators.frames import stack
+from songmart.operators.joins import lookup
 from songmart.operators.ranking import top_per_group
 from songmart.plans.sales import sale_counts, summed
 from songmart.sources.shop import Shop
@@ -33,22 +33,54 @@ def start_trending_tracks(
     charts = trending_tracks(shop.spark, output_dir)
     weekly = table_in(shop.spark, output_dir, "weekly_track_sales")
 
-    def in_windows(counts: DataFrame) -> DataFrame:
-        starts = F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
-        return counts.withColumn("window_start", F.explode(starts))
+    def ranked(windowed: DataFrame) -> DataFrame:
+        totals = windowed.groupBy("window_start", "track_id").agg(*summed("sale_count"))
+        best = top_per_group(totals, ["window_start"], [F.desc("sale_count"), "track_id"], count)
+        return best.select(*charts.key, "track_id", "sale_count")
 
     def apply(batch: Batch) -> None:
-        counts = sale_counts(shop.with_tables(invoice_lines=batch.rows), "track_id", "week")
-        added = weekly.append(counts.where(F.col("week").isNotNull()), batch.label)
-        touched = in_windows(added.select("week").distinct()).select("window_start").distinct()
-        # One row per week of the calendar at most.
-        totals = (
-            in_windows(weekly.read())
-            .join(F.broadcast(touched), "window_start", "left_semi")
-            .groupBy("window_start", "track_id")
-            .agg(*summed("sale_count"))
-        )
-        best = top_per_group(totals, ["window_start"], [F.desc("sale_count"), "track_id"], count)
-        charts.upsert(best.select(*charts.key, "track_id", "sale_count"), batch.label)
+        counts = sale_counts(shop.with_lines(batch.rows), "track_id", "week")
+        added = weekly.append(counts.dropna(subset="week"), batch.label)
+        stored = weekly.read()
+        windowed = _in_windows(stored, weeks)
+        if charts.exists():
+            bars = _bars(added, charts.read().where(F.col("position") == count), weeks)
+            contenders = batch.scratch.keep(_contenders(stored, bars, weeks))
+            windowed = lookup(windowed, contenders, ["window_start", "track_id"])
+        charts.upsert(ranked(windowed), batch.label)
 
     return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(charts), every)
+
+
+def _in_windows(rows: DataFrame, weeks: int) -> DataFrame:
+    """Each row once for every `window_start` whose window holds its `week`."""
+    starts = F.array(*(F.date_sub("week", 7 * back) for back in range(weeks)))
+    return rows.withColumn("window_start", F.explode(starts))
+
+
+def _bars(added: DataFrame, last_places: DataFrame, weeks: int) -> DataFrame:
+    """Each `week` of the windows that got new sales, with the `bar` to reach in that window.
+
+    Counts only grow, so a track needs at least what the last place of a full chart already has.
+    """
+    touched = _in_windows(added.select("week").distinct(), weeks).select("window_start").distinct()
+    mondays = F.array(*(F.date_add("window_start", 7 * ahead) for ahead in range(weeks)))
+    return touched.join(last_places, "window_start", "left").select(
+        "window_start",
+        F.explode(mondays).alias("week"),
+        F.coalesce("sale_count", F.lit(0)).alias("bar"),
+    )
+
+
+def _contenders(stored: DataFrame, bars: DataFrame, weeks: int) -> DataFrame:
+    """The tracks that may reach a window's bar, since they make their share of it in some week."""
+    # The calendar bounds both broadcasts: `weeks` rows per week at most.
+    return (
+        stored.join(F.broadcast(bars), "week", "left_semi")
+        .groupBy("week", "track_id")
+        .agg(*summed("sale_count"))
+        .join(F.broadcast(bars), "week")
+        .where(F.col("sale_count") * weeks >= F.col("bar"))
+        .select("window_start", "track_id")
+        .distinct()
+    )
