@@ -24,14 +24,16 @@ def or_zero(amount: str | Column) -> Column:
 def rounded_mean(total: Column, count: Column) -> Column:
     """`total / count` to the cent, halves away from zero; null if `count` is null or 0.
 
-    Dividing decimals rounds at the sixth place, and rounding that again can be a cent off.
-    So the division is done in whole cents and the remainder decides.
+    Dividing decimals rounds at the sixth place, and rounding that again can be a cent off. So
+    only exact divisions are made, of thousands and then of cents, and the remainder decides.
     """
     count = F.nullif(count.cast(LARGE_COUNT), F.lit(0))
-    cents = (F.abs(total) * 100).cast(LARGE_COUNT)
-    remainder = cents % count
-    rounded = (cents - remainder) / count + (remainder >= count - remainder).cast("int")
-    return (F.when(total < 0, -rounded).otherwise(rounded) / 100).cast(MONEY)
+    rest = total % (count * 1000)
+    thousands = ((total - rest) / (count * 1000)).cast(LARGE_COUNT)
+    remainder = rest * 100 % count
+    rounding = F.when(2 * F.abs(remainder) >= count, F.signum(total).cast("int")).otherwise(0)
+    cents = (rest * 100 - remainder) / count + rounding
+    return (thousands * 1000).cast(MONEY) + (cents / 100).cast(MONEY)
 
 
 def ratio(part: str | Column, whole: str | Column) -> Column:

@@ -21,7 +21,7 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 def latest_album_updates(updates: DataFrame) -> DataFrame:
     """Each album's newest update, with the columns of the dimension and of `UPDATE_ORDER`."""
-    versions = updates.select(
+    versions = updates.dropna(subset="album_id").select(
         "album_id", F.col("title").alias("album_title"), "artist_id", *UPDATE_ORDER
     )
     return first_per_group(versions, ["album_id"], [F.desc(name) for name in UPDATE_ORDER])

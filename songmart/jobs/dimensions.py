@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from songmart.periods import AS_OF
-from songmart.plans import dimensions
-from songmart.plans.fact import fact_rows
+from songmart.plans.dimensions import build_dimension
+from songmart.plans.fact import NUMBERED_DIMENSIONS, fact_rows
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import table_in
@@ -72,8 +72,11 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Store the sales fact: one numbered row per sale, with a key into each dimension."""
     shop = Shop.open(spark, data_dir)
     with Scratch(spark) as scratch:
-        addresses = dimensions.addresses(shop, scratch)
-        rows = fact_rows(shop, dimensions.dates(shop), dimensions.times(shop), addresses, scratch)
+
+        def keys(name: str) -> DataFrame:
+            return scratch.keep(build_dimension(name, shop, scratch=scratch))
+
+        rows = fact_rows(shop, *run_together(spark, keys, NUMBERED_DIMENSIONS), scratch)
         return table_in(spark, output_dir, "fact_sales").replace(rows)
 
 
@@ -81,5 +84,5 @@ def _store(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, as_of: date = AS_OF
 ) -> DataFrame:
     with Scratch(spark) as scratch:
-        rows = dimensions.build_dimension(name, Shop.open(spark, data_dir), as_of, scratch)
+        rows = build_dimension(name, Shop.open(spark, data_dir), as_of, scratch)
         return table_in(spark, output_dir, name).replace(rows)

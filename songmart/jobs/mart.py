@@ -11,7 +11,7 @@ from songmart.operators.frames import listed, stack
 from songmart.operators.joins import lookup
 from songmart.periods import AS_OF
 from songmart.plans.dimensions import DIMENSION_KEYS, build_dimension
-from songmart.plans.fact import fact_rows
+from songmart.plans.fact import NUMBERED_DIMENSIONS, fact_rows
 from songmart.plans.sales import summed
 from songmart.plans.star import StoredStar
 from songmart.plans.views import VIEWS, publish_view
@@ -23,9 +23,6 @@ from songmart.storage.scratch import Scratch, output_folder
 
 MART_TABLES = (*DIMENSION_KEYS, "fact_sales")
 
-# The dimensions whose surrogate keys the fact looks up.
-_NUMBERED_DIMENSIONS = ("dim_date", "dim_time", "dim_addresses")
-
 _SOURCE_TABLES = (
     "invoice_lines",
     "invoices",
@@ -56,7 +53,7 @@ class MartBuild:
 
     def finish(self) -> Release:
         """Write all tables that are still missing, and publish the mart."""
-        independent = [name for name in MART_TABLES if name not in _NUMBERED_DIMENSIONS]
+        independent = [name for name in MART_TABLES if name not in NUMBERED_DIMENSIONS]
         run_together(self.shop.spark, self._write_table, independent)
         self.release.publish()
         return self.release
@@ -71,7 +68,7 @@ class MartBuild:
             )
 
     def _write_fact(self) -> DataFrame:
-        keys = run_together(self.shop.spark, self._write_dimension, _NUMBERED_DIMENSIONS)
+        keys = run_together(self.shop.spark, self._write_dimension, NUMBERED_DIMENSIONS)
         with Scratch(self.shop.spark) as staging:
             return self.release.write("fact_sales", lambda: fact_rows(self.shop, *keys, staging))
 
@@ -102,6 +99,25 @@ def publish_views(mart: Release) -> None:
         publish_view(StoredStar(mart), name)
 
 
+def publish_to_catalog(spark: SparkSession, mart_dir: str, database: str = "analysis") -> DataFrame:
+    """Point lasting views in the catalog's `database` at the newest finished mart; list them.
+
+    A finished mart never changes, so the five analysis views are computed once and stored with
+    it. A dashboard that reads them never scans the fact.
+    """
+    if not database.isidentifier():
+        raise ValueError(f"Not a plain database name: {database!r}")
+    mart = open_mart(spark, mart_dir)
+    star = StoredStar(mart)
+    run_together(spark, lambda name: mart.write(name, lambda: VIEWS[name].rows(star)), VIEWS)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in (*MART_TABLES, *VIEWS):
+        order = f"ORDER BY {VIEWS[name].order_by}" if name in VIEWS else ""
+        stored = f"SELECT * FROM parquet.`{mart.location(name)}` {order}"
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {stored}")
+    return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").drop("isTemporary")
+
+
 def query_mart(spark: SparkSession, mart_dir: str, statement: str) -> DataFrame:
     """Run a SQL statement on the tables and the five views of the newest finished mart."""
     publish_views(open_mart(spark, mart_dir))

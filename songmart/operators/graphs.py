@@ -45,7 +45,7 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str], scratch: Scratch) ->
         nodes.select("node", F.col("parent").alias("above"), F.col("node").alias("lowest"), *values)
     )
     state = own
-    for _ in range(own.count().bit_length()):
+    for _ in range((own.count() - 1).bit_length()):
         onward = state.select(
             F.col("node").alias("above"),
             F.col("above").alias("next_above"),

@@ -59,32 +59,47 @@ class SimilarSets:
     def groups(self) -> DataFrame:
         """Owners that are connected through similar pairs, as `connected_components` gives them.
 
-        A crowd of near copies has far too many pairs to list. So the holders of a crowded item
-        are first compared with just one of them, and those that this connects are not compared
-        with each other again.
+        A crowd of copies has far too many pairs to list. So where an item is crowded, equal sets
+        are folded into one and near copies are linked through a few of them. The members of the
+        crowd that this connects are then not compared with each other at all.
         """
         prefixes = self._prefixes()
-        crowded = self.scratch.keep(
-            prefixes.groupBy(*_MEETING)
-            .agg(F.count("*").alias("holders"), _random_owner().alias("pivot"))
-            .where(F.col("holders") > self.tile_rows)
-            .drop("holders")
-        )
-        if crowded.isEmpty():
+        if self._pivots(prefixes).isEmpty():
             return connected_components(self.pairs(), self.scratch)
 
-        prefixes = lookup(prefixes, crowded, _MEETING, "left")
-        to_pivots = _ordered(prefixes.where(F.col("owner") != F.col("pivot")), "owner", "pivot")
-        crowds = connected_components(self._verified(to_pivots), self.scratch)
-        for column in ("owner", "pivot"):
-            prefixes = lookup(prefixes, crowds.toDF(column, f"{column}_root"), column, "left")
-        in_crowd = F.coalesce("owner_root", "owner").eqNullSafe(F.coalesce("pivot_root", "pivot"))
-        members = prefixes.withColumn("in_crowd", in_crowd)
-        skips_crowd = F.col("in_crowd") | F.col("pivot").isNull()
-        sought = F.when(skips_crowd, F.lit([False])).otherwise(F.lit([False, True]))
+        copies = self.scratch.keep(self._equal_sets())
+        prefixes = lookup(prefixes, copies.select(F.col("b").alias("owner")), "owner", "left_anti")
+        pivots = self.scratch.keep(self._pivots(prefixes))
+        met = lookup(prefixes, pivots, _MEETING).withColumn("pivot", F.explode("pivots"))
+        crowds = connected_components(self._verified(_ordered(met, "owner", "pivot")), self.scratch)
+
+        members = self.scratch.keep(_with_crowds(prefixes, pivots.select(*_MEETING), crowds))
+        sought = F.when(F.col("is_outsider"), F.lit([False, True])).otherwise(F.lit([False]))
         seekers = members.withColumn("in_crowd", F.explode(sought))
         others = self._verified(self._candidates(seekers, members, (*_MEETING, "in_crowd")))
-        return connected_components(stack([crowds.toDF("a", "b"), others]), self.scratch)
+        return connected_components(stack([copies, crowds.toDF("a", "b"), others]), self.scratch)
+
+    def _equal_sets(self) -> DataFrame:
+        """Each owner `b` whose set is also that of a lower owner, with the lowest of these as `a`."""
+        whole = self._slices.where(F.col("slices") == 1).select(F.col("owner").alias("b"), "items")
+        lowest = whole.groupBy("items").agg(F.min("b").alias("a"))
+        return lookup(whole, lowest, "items").where(F.col("a") < F.col("b")).select("a", "b")
+
+    def _pivots(self, prefixes: DataFrame) -> DataFrame:
+        """For each crowded item, two holders that many of the others are likely to be similar to.
+
+        One has the smallest set. The other is picked by a hash, so most likely from the majority.
+        """
+        pivots = (
+            F.min_by("owner", F.when(F.col("is_own_cut"), order))
+            for order in (F.col("length"), F.xxhash64("owner", "item"))
+        )
+        return (
+            prefixes.groupBy(*_MEETING)
+            .agg(F.count("*").alias("holders"), F.array_compact(F.array(*pivots)).alias("pivots"))
+            .where(F.col("holders") > self.tile_rows)
+            .drop("holders")
+        )
 
     def _cut(self, entries: DataFrame, min_size: int, slice_items: int) -> DataFrame:
         """Slices with their `items` in order of rarity.
@@ -174,9 +189,19 @@ def _signature() -> list[Column]:
     ]
 
 
-def _random_owner() -> Column:
-    """An owner that is in its own cut, picked by a hash so that every run picks the same."""
-    return F.min_by("owner", F.when(F.col("is_own_cut"), F.xxhash64("owner", "item")))
+def _with_crowds(prefixes: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark the holders of `crowded` items: `in_crowd` if they have the commonest root among them."""
+    rooted = lookup(prefixes, roots.toDF("owner", "root"), "owner", "left")
+    commonest = (
+        lookup(rooted.dropna(subset="root"), crowded, _MEETING)
+        .groupBy(*_MEETING, "root")
+        .count()
+        .groupBy(*_MEETING)
+        .agg(F.max(F.struct("count", "root"))["root"].alias("crowd"))
+    )
+    has_crowd, is_same = F.col("crowd").isNotNull(), F.col("root").eqNullSafe(F.col("crowd"))
+    marks = {"in_crowd": has_crowd & is_same, "is_outsider": has_crowd & ~is_same}
+    return lookup(rooted, commonest, _MEETING, "left").withColumns(marks).drop("root", "crowd")
 
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -11,6 +11,9 @@ from songmart.plans.sales import SALE_KEY, with_customer, with_invoice, with_tra
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
+# The dimensions whose surrogate keys the fact looks up, in the order that `fact_rows` takes them.
+NUMBERED_DIMENSIONS = ("dim_date", "dim_time", "dim_addresses")
+
 _INVOICE_KEYS = ("date_id", "time_id", "customer_id", "employee_id", "address_id")
 
 

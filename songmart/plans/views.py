@@ -4,6 +4,7 @@ Names compare exactly, and a null name is a group like any other. Sums skip null
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,12 @@ from songmart.plans.star import Star
 
 
 def genre_track_sales(star: Star) -> DataFrame:
-    """Units and revenue by genre name and track name, highest revenue first."""
+    """Units and revenue by genre name and track name."""
     sold = star.totals("track_id").join(star.tracks("track_name", "genre_id"), "track_id")
     return (
         with_genre(star, sold)
         .groupBy("genre", F.col("track_name").alias("track"))
         .agg(F.sum("units").alias("total_sales"), money_sum("revenue").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"))
     )
 
 
@@ -43,12 +43,11 @@ def employee_performance(star: Star, with_source_id: bool = False) -> DataFrame:
             F.col("revenue").alias("total_revenue"),
             *source_id,
         )
-        .orderBy("employee_id")
     )
 
 
 def customer_engagement(star: Star) -> DataFrame:
-    """Sales and spending of each customer who bought anything, highest spending first."""
+    """Sales and spending of each customer who bought anything."""
     return (
         star.totals("customer_id")
         .join(star.dimension("dim_customers"), "customer_id")
@@ -58,12 +57,11 @@ def customer_engagement(star: Star) -> DataFrame:
             F.col("sale_count").alias("total_purchases"),
             F.col("revenue").alias("total_spending"),
         )
-        .orderBy(F.desc("total_spending"))
     )
 
 
 def composer_performance(star: Star) -> DataFrame:
-    """Sales, revenue and mean revenue per sale of each composer, highest revenue first.
+    """Sales, revenue and mean revenue per sale of each composer.
 
     A composer is the track's whole author text; a list of names is not split.
     """
@@ -77,19 +75,13 @@ def composer_performance(star: Star) -> DataFrame:
             money_sum("revenue").alias("total_revenue"),
             rounded_mean(F.sum("revenue"), F.sum("priced_count")).alias("avg_revenue_per_track"),
         )
-        .orderBy(F.desc("total_revenue"))
     )
 
 
 def genre_yearly_revenue(star: Star) -> DataFrame:
-    """Revenue of dated sales by genre name and year; by year, then highest revenue first."""
-    dated = star.totals("genre_id", "year").where(F.col("year").isNotNull())
-    return (
-        with_genre(star, dated)
-        .groupBy("genre", "year")
-        .agg(money_sum("revenue").alias("total_revenue"))
-        .orderBy("year", F.desc("total_revenue"))
-    )
+    """Revenue of dated sales by genre name and year."""
+    dated = with_genre(star, star.totals("genre_id", "year").where(F.col("year").isNotNull()))
+    return dated.groupBy("genre", "year").agg(money_sum("revenue").alias("total_revenue"))
 
 
 def numbered_staff(star: Star) -> DataFrame:
@@ -104,18 +96,27 @@ def with_genre(star: Star, totals: DataFrame) -> DataFrame:
     return lookup(totals, names, "genre_id")
 
 
+class View(NamedTuple):
+    """How a view's `rows` are made, and the SQL that puts them in the dashboard's order."""
+
+    rows: Callable[[Star], DataFrame]
+    order_by: str
+
+
 # The views under the names that SQL users read them by.
-VIEWS: dict[str, Callable[[Star], DataFrame]] = {
-    "genre_track_sales_stats": genre_track_sales,
-    "employee_performance_stats": employee_performance,
-    "customer_engagement_stats": customer_engagement,
-    "composer_performance_stats": composer_performance,
-    "genre_yearly_revenue_stats": genre_yearly_revenue,
+VIEWS = {
+    "genre_track_sales_stats": View(genre_track_sales, "total_revenue DESC"),
+    "employee_performance_stats": View(employee_performance, "employee_id"),
+    "customer_engagement_stats": View(customer_engagement, "total_spending DESC"),
+    "composer_performance_stats": View(composer_performance, "total_revenue DESC"),
+    "genre_yearly_revenue_stats": View(genre_yearly_revenue, "year, total_revenue DESC"),
 }
 
 
 def publish_view(star: Star, name: str) -> DataFrame:
     """Create or replace the session's view `name`, and return its rows."""
-    rows = VIEWS[name](star)
-    rows.createOrReplaceTempView(name)
-    return rows
+    view = VIEWS[name]
+    rows = view.rows(star)
+    ordered = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {view.order_by}", rows=rows)
+    ordered.createOrReplaceTempView(name)
+    return ordered

@@ -23,7 +23,7 @@ _AS_NUMBER = {
     T.LongType: "{}",
     T.IntegerType: "{}",
     T.DecimalType: "{} * 100",
-    T.TimestampNTZType: "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
+    T.TimestampNTZType: "CAST({} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000",
 }
 
 

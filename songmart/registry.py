@@ -39,6 +39,7 @@ TOPICS: dict[str, tuple[Callable, ...]] = {
     "Build the star schema": (
         mart.build_star_mart,
         mart.publish_analysis_views,
+        mart.publish_to_catalog,
         mart.query_mart,
         dimensions.dim_albums,
         dimensions.dim_artist,

@@ -11,7 +11,7 @@ from songmart.sources.shop import Shop
 
 
 def genre_track_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and revenue by genre and track name."""
+    """Units and revenue by genre and track name, highest revenue first."""
     return publish_view(LiveStar(Shop.open(spark, data_dir)), "genre_track_sales_stats")
 
 
@@ -23,15 +23,15 @@ def employee_performance_stats(
 
 
 def customer_engagement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and spending of each customer."""
+    """Purchases and spending of each customer, highest spending first."""
     return publish_view(LiveStar(Shop.open(spark, data_dir)), "customer_engagement_stats")
 
 
 def composer_performance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks sold, revenue and average revenue of each composer."""
+    """Tracks sold, revenue and average revenue of each composer, highest revenue first."""
     return publish_view(LiveStar(Shop.open(spark, data_dir)), "composer_performance_stats")
 
 
 def genre_yearly_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by genre and year."""
+    """Revenue by genre and year; by year, then highest revenue first."""
     return publish_view(LiveStar(Shop.open(spark, data_dir)), "genre_yearly_revenue_stats")

@@ -41,9 +41,16 @@ class Release:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        """The table `name` as stored."""
         if name not in self._opened:
             self._opened[name] = Table(self.spark, f"{self.path}/{name}").read()
         return self._opened[name]
 
+    def location(self, name: str) -> str:
+        """The folder with the Parquet files of the table `name`, for readers outside this library."""
+        (folder,) = Table(self.spark, f"{self.path}/{name}").current_folders()
+        return folder
+
     def publish(self) -> None:
+        """Make this the release that readers get."""
         touch(self.spark, f"{self.path}/{FINISHED_MARK}")

@@ -80,6 +80,10 @@ class Table:
         highest = self.read().agg(F.max(column)).first()[0] if self.exists() else None
         return (highest or 0) + 1
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now, newest first."""
+        return [version.path for version in self._current()]
+
     def superseded(self) -> list[str]:
         """The folders from before the last full write, which a retention policy may remove."""
         oldest = min((version.number for version in self._current()), default=0)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songmart.functions.calendar import day_of
-from songmart.functions.money import MONEY, line_amount, money_sum
-from songmart.operators.changes import unseen
+from songmart.functions.money import line_amount, money_sum
+from songmart.operators.changes import affected, unseen
 from songmart.operators.frames import stack
 from songmart.plans import views
-from songmart.plans.sales import PRICING, sales, summed
+from songmart.plans.sales import PRICING, summed, tallied_sales
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 from songmart.storage.table import Table, table_in
@@ -80,26 +80,36 @@ def start_customer_engagement(
     libraries = table_in(shop.spark, output_dir, "customer_tracks", ["customer_id", "track_id"])
 
     def apply(batch: Batch) -> None:
-        of_batch = shop.with_lines(batch.rows)
-        sold = sales(of_batch, *libraries.key, "invoice_date", *PRICING)
-        sold = batch.scratch.keep(sold.drop("invoice_id", "invoice_line_id"))
-        bought = sold.select(*libraries.key).distinct()
-        owned = libraries.read(before=batch.label, like=bought)
-        new_tracks = libraries.append(unseen(bought, owned, libraries.key), batch.label)
-        purchases = sold.select(
-            "customer_id",
-            F.lit(1).cast("long").alias("total_purchases"),
-            line_amount().cast(MONEY).alias("total_spending"),
-            F.lit(0).cast("long").alias("distinct_tracks"),
-            F.col("invoice_date").alias("first_purchase"),
-            F.col("invoice_date").alias("last_purchase"),
-        )
-        additions = new_tracks.select("customer_id", F.lit(1).alias("distinct_tracks"))
-        aggregates = [
+        sold = tallied_sales(shop.with_lines(batch.rows), *libraries.key, "invoice_date", *PRICING)
+        bought = batch.scratch.keep(_by_customer_and_track(sold))
+        tracks = bought.select(*libraries.key)
+        owned = libraries.read(before=batch.label, like=tracks)
+        new_tracks = libraries.append(unseen(tracks, owned, libraries.key), batch.label)
+        added = _profiles(bought, new_tracks.withColumn("distinct_tracks", F.lit(1)))
+        stored = profiles.read(before=batch.label, like=added)
+        buyers = bought.select(*profiles.key).distinct()
+        profiles.upsert(_profiles(affected(stored, buyers, profiles.key), added), batch.label)
+
+    return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(profiles), every)
+
+
+def _by_customer_and_track(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("customer_id", "track_id").agg(
+        F.sum("sales").alias("total_purchases"),
+        money_sum(F.col("sales") * line_amount()).alias("total_spending"),
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+    )
+
+
+def _profiles(*parts: DataFrame) -> DataFrame:
+    """One profile per customer from parts of profiles, each with any of their columns."""
+    return (
+        stack(parts)
+        .groupBy("customer_id")
+        .agg(
             *summed("total_purchases", "total_spending", "distinct_tracks"),
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
-        ]
-        batch.add_to(profiles, stack([purchases, additions]), aggregates)
-
-    return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(profiles), every)
+        )
+    )

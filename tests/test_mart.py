@@ -53,6 +53,15 @@ def test_views_come_in_the_order_of_the_dashboard(sql_user, view, order):
     assert len(ranks) > 2 and ranks == sorted(ranks)
 
 
+def test_catalog_views_outlast_the_session_that_published_them(spark, mart_dir, odd_dir):
+    for _ in range(2):
+        published = mart.publish_to_catalog(spark.newSession(), mart_dir)
+    assert published.count() == len(mart.MART_TABLES) + len(views.VIEWS)
+    for name in ("fact_sales", "composer_performance_stats"):
+        rows = spark.newSession().table(f"analysis.{name}")
+        assert_matches_sql(rows.toArrow(), sql_spec(name), odd_dir)
+
+
 def test_employee_view_can_show_the_source_id(spark, mart_dir):
     staff = views.employee_performance(StoredStar(mart.open_mart(spark, mart_dir)), True).collect()
     assert (staff[0].employee_id, staff[0].source_employee_id) == (1, -(2**63))
