@@ -1,6 +1,6 @@
 """The data behind the dashboard's charts, as one table for the chart tool."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.functions.money import MONEY
@@ -59,7 +59,9 @@ def _catalog_charts(star: Star, by_track: DataFrame) -> list[DataFrame]:
     return [
         _charts(genres, "genre", genre_units="units"),
         _charts(genre_years, "genre", genre_year_revenue="revenue"),
-        _charts(composers, "composer", composer_tracks_sold="sale_count", composer_revenue="revenue"),
+        _charts(
+            composers, "composer", composer_tracks_sold="sale_count", composer_revenue="revenue"
+        ),
     ]
 
 

@@ -7,7 +7,7 @@ from songmart.functions.calendar import is_in_years
 from songmart.functions.money import line_amount, money_sum
 from songmart.operators.changes import unseen_ids
 from songmart.operators.numbering import number_rows
-from songmart.plans.sales import PRICING, SALE_KEY, sales
+from songmart.plans.sales import PRICING, SALE_KEY, purchases, sales, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import Table
@@ -22,10 +22,11 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     repeated, nothing is left to add.
     """
     fact = Table(shop.spark, fact_dir)
+    lines = shop.lines()
     if fact.exists():
-        new_lines = unseen_ids(shop.table("invoice_lines"), fact.read(), "invoice_line_id")
-        shop = shop.with_tables(invoice_lines=new_lines)
-    new_sales = sales(shop, "customer_id", "track_id", *PRICING)
+        lines = unseen_ids(lines, fact.read(), "invoice_line_id")
+    billed = with_invoice(with_track(lines, shop), shop, purchases(shop, "customer_id"))
+    new_sales = billed.drop("stored_rows").distinct().drop("salt")
     with Scratch(shop.spark) as scratch:
         added = number_rows(new_sales, SALE_KEY, "sales_id", scratch, fact.next_number("sales_id"))
         fact.append(

@@ -40,7 +40,7 @@ _OVERWRITTEN_TABLES = ("albums", "employees")
 
 def judge_files(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> DataFrame:
     """Each file's `status`: 'loaded' with a right header and no bad record, else 'refused'."""
-    is_right = F.when(is_record(), is_well_formed(csv_format)).otherwise(is_right_header(csv_format))
+    is_right = is_right_header(csv_format) | (is_record() & is_well_formed(csv_format))
     is_bad_record = is_record() & ~F.col("is_right")
     has_header = F.bool_or(~is_record() & F.col("is_right"))
     first_bad_line = F.least(

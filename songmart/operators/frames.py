@@ -18,8 +18,12 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution goes by bytes, and would hand such rows to just a few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of `rows` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def listed(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -80,7 +80,7 @@ class SimilarSets:
         return connected_components(stack([copies, crowds.toDF("a", "b"), others]), self.scratch)
 
     def _equal_sets(self) -> DataFrame:
-        """Each owner `b` whose set is also that of a lower owner, with the lowest of these as `a`."""
+        """Each owner `b` whose set a lower owner has too, with the lowest of these as `a`."""
         whole = self._slices.where(F.col("slices") == 1).select(F.col("owner").alias("b"), "items")
         lowest = whole.groupBy("items").agg(F.min("b").alias("a"))
         return lookup(whole, lowest, "items").where(F.col("a") < F.col("b")).select("a", "b")
@@ -190,7 +190,7 @@ def _signature() -> list[Column]:
 
 
 def _with_crowds(prefixes: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """Mark the holders of `crowded` items: `in_crowd` if they have the commonest root among them."""
+    """Mark the holders of `crowded` items: `in_crowd` if theirs is the commonest root."""
     rooted = lookup(prefixes, roots.toDF("owner", "root"), "owner", "left")
     commonest = (
         lookup(rooted.dropna(subset="root"), crowded, _MEETING)

@@ -49,7 +49,7 @@ def best_unowned(
 
 
 def _stock(shelved: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each shelf's items by their `holders`, at a `place` between the shelf's `first` and `last`."""
+    """Each shelf's items by their `holders`, at a `place` from its `first` to its `last`."""
     stock = shelved.groupBy(*_SHELF, "item").agg(F.count("*").alias("holders"))
     stock = number_rows(stock, [*_SHELF, F.desc("holders"), "item"], "place", scratch)
     shelves = stock.groupBy(*_SHELF).agg(

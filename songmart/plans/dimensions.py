@@ -97,8 +97,8 @@ def employee_columns(as_of: date) -> list[str | Column]:
 
 def track_genres(shop: Shop) -> DataFrame:
     """The bridge: each track whose genre exists, with both ids."""
-    known = lookup(shop.table("tracks"), shop.unique("genres"), "genre_id")
-    return known.select("track_id", "genre_id").distinct()
+    known = lookup(shop.unique("tracks", "genre_id"), shop.unique("genres"), "genre_id")
+    return known.select("track_id", "genre_id")
 
 
 def tracks(shop: Shop) -> DataFrame:

@@ -7,7 +7,7 @@ from songmart.functions.money import line_amount
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
 from songmart.plans.dimensions import time_columns
-from songmart.plans.sales import SALE_KEY, with_customer, with_invoice, with_track
+from songmart.plans.sales import SALE_KEY, purchases, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
@@ -30,7 +30,8 @@ def fact_rows(
     in. Each lookup finds at most one row, so no line is ever multiplied.
     """
     invoices = _keyed_invoices(shop, dim_date, dim_time, dim_addresses)
-    sales = with_invoice(with_track(shop.table("invoice_lines"), shop), invoices).distinct()
+    lines = with_track(shop.lines().drop("stored_rows"), shop)
+    sales = with_invoice(lines, shop, invoices).distinct().drop("salt")
     return number_rows(sales, SALE_KEY, "sales_id", scratch).select(
         "sales_id",
         "quantity",
@@ -49,9 +50,9 @@ def _keyed_invoices(
     streets = dim_addresses.groupBy(F.col("street").alias("billing_address")).agg(
         F.min("address_id").alias("address_id")
     )
-    invoices = shop.table("invoices").select("*", *time_columns("invoice_date"))
+    invoices = purchases(shop, "customer_id", "employee_id", "invoice_date", "billing_address")
+    invoices = invoices.select("*", *time_columns("invoice_date"))
     invoices = lookup(invoices, streets, "billing_address", "left")
     invoices = lookup(invoices, days, "purchase_date", "left")
     invoices = lookup(invoices, dim_time, ["purchase_date", "hour", "minute", "second"], "left")
-    invoices = with_customer(invoices, shop, "employee_id")
-    return invoices.select("invoice_id", *_INVOICE_KEYS).distinct()
+    return invoices.select("invoice_id", *_INVOICE_KEYS)

@@ -7,7 +7,7 @@ figures needs the same multiples, but the rows themselves would run to trillions
 line carries its number of `sales`, the product of the matches that each join would have found.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songmart.functions.calendar import day_of, second_of_day
@@ -26,54 +26,59 @@ class MultipliedStar(LiveStar):
 
     def facts(self, *columns: str) -> DataFrame:
         of_track = ["genre_id"] if "genre_id" in columns else []
-        lines = lookup(self.shop.table("invoice_lines"), self._track_rows(*of_track), "track_id")
-        billed = self._billed(with_known_genre(lines, self.shop), *columns)
-        return billed.withColumn("sales", F.col("sales") * F.col("track_rows"))
+        lines = lookup(self.shop.lines(), self._track_rows(*of_track), "track_id")
+        line_copies = F.col("stored_rows") * F.col("track_rows").cast(LARGE_COUNT)
+        return self._billed(with_known_genre(lines, self.shop), line_copies, *columns)
 
     def totals(self, *grain: str) -> DataFrame:
         if grain != ("track_id",):
             return self.facts(*grain).groupBy(*grain).agg(*measures())
-        totals = self._billed(self.shop.table("invoice_lines")).groupBy(*grain).agg(*measures())
+        lines = self._billed(self.shop.lines(), F.col("stored_rows"))
+        totals = lines.groupBy(*grain).agg(*measures())
         return totals.join(self._track_rows(), "track_id").select(
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
 
-    def _billed(self, lines: DataFrame, *columns: str) -> DataFrame:
-        """Lines with their `sales` from every join but the one to the track."""
+    def _billed(self, lines: DataFrame, line_copies: Column, *columns: str) -> DataFrame:
+        """The lines that have an invoice, with `sales` from its copies and their own."""
         of_invoice = [column for column in columns if column in _INVOICE_COLUMNS]
-        return with_invoice(lines, _weighted_invoices(self.shop, *of_invoice))
+        billed = with_invoice(lines, self.shop, _weighted_invoices(self.shop, *of_invoice))
+        return billed.withColumn("sales", F.col("invoice_copies") * line_copies)
 
     def _track_rows(self, *columns: str) -> DataFrame:
         return _count_rows(self.shop.table("tracks"), "track_rows", "track_id", *columns)
 
 
 def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
-    """Each invoice of an existing customer once, with the factor `sales` that its lines share."""
-    stored = shop.table("invoices").withColumns(
-        {"day": day_of("invoice_date"), "clock": second_of_day("invoice_date")}
+    """Each invoice of an existing customer once, with the `invoice_copies` that its lines share."""
+    stored = shop.table("invoices").select(
+        "invoice_id",
+        "customer_id",
+        F.col("billing_address").alias("street"),
+        day_of("invoice_date").alias("day"),
+        second_of_day("invoice_date").alias("clock"),
     )
-    staff = shop.table("employees").withColumn("billing_address", street_of("address"))
+    staff = shop.table("employees").withColumn("street", street_of("address"))
     customers = shop.table("shop_customers").withColumnRenamed("support_rep_id", "employee_id")
 
-    # The calendar bounds both broadcasts: one row per day, and 86,400 seconds in a day.
-    invoices = stored.join(F.broadcast(_count_rows(stored, "day_rows", "day")), "day", "left")
-    clocks = _count_rows(stored, "clock_rows", "clock")
-    invoices = invoices.join(F.broadcast(clocks), "clock", "left")
-    streets = _count_rows(staff, "street_rows", "billing_address")
-    invoices = lookup(invoices, streets, "billing_address", "left")
+    invoices = _count_rows(stored, "invoice_rows", *stored.columns)
     buyers = _count_rows(customers, "customer_rows", "customer_id", "employee_id")
     invoices = lookup(invoices, buyers, "customer_id")
-    invoices = lookup(invoices, _count_rows(staff, "rep_rows", "employee_id"), "employee_id", "left")
-
-    weight = F.col("customer_rows").cast(LARGE_COUNT)
-    for outer_join in ("rep_rows", "street_rows", "day_rows", "clock_rows"):
-        weight *= F.coalesce(outer_join, F.lit(1))
-    known_employee = F.when(F.col("rep_rows").isNotNull(), F.col("employee_id"))
-    return (
-        invoices.withColumns({"year": F.year("day"), "employee_id": known_employee})
-        .groupBy("invoice_id", *columns)
-        .agg(F.sum(weight).alias("sales"))
-    )
+    copies = F.col("invoice_rows").cast(LARGE_COUNT) * F.col("customer_rows")
+    outer_joins = {
+        "employee_id": _count_rows(staff, "employee_id_rows", "employee_id"),
+        "street": _count_rows(staff, "street_rows", "street"),
+        # The calendar bounds both broadcasts: one row per day, and 86,400 seconds in a day.
+        "day": F.broadcast(_count_rows(stored, "day_rows", "day")),
+        "clock": F.broadcast(_count_rows(stored, "clock_rows", "clock")),
+    }
+    for key, matches in outer_joins.items():
+        invoices = lookup(invoices, matches, key, "left")
+        copies *= F.coalesce(f"{key}_rows", F.lit(1))
+
+    known_employee = F.when(F.col("employee_id_rows").isNotNull(), F.col("employee_id"))
+    invoices = invoices.withColumns({"year": F.year("day"), "employee_id": known_employee})
+    return invoices.select("invoice_id", *columns, copies.alias("invoice_copies"))
 
 
 def _count_rows(rows: DataFrame, name: str, *columns: str) -> DataFrame:

@@ -30,4 +30,4 @@ def similar_playlists(listed: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _on_known_playlists(shop: Shop) -> DataFrame:
-    return lookup(shop.table("playlist_tracks"), shop.unique("playlists"), "playlist_id").distinct()
+    return lookup(shop.unique("playlist_tracks"), shop.unique("playlists"), "playlist_id")

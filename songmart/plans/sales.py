@@ -17,12 +17,16 @@ from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.calendar import day_of, month_number, week_of
 from songmart.functions.money import money_sum
 from songmart.operators.joins import lookup, null_if_unknown
+from songmart.operators.salting import salted_lookup
 from songmart.sources.schemas import TABLES
 from songmart.sources.shop import Shop
 
 # What identifies a sale, in the order in which the fact numbers them.
 SALE_KEY = ("invoice_id", "invoice_line_id")
 
+# The same, with all that `with_invoice` partitions by. Grouping by it folds copies in place.
+COPY_KEY = (*SALE_KEY, "salt")
+
 # What a sale's amount is made from.
 PRICING = ("quantity", "unit_price")
 
@@ -36,18 +40,18 @@ _PERIODS = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.
 
 def sold_lines(shop: Shop, *columns: str) -> DataFrame:
     """The sales with copies left in, for callers that reduce them to a set anyway."""
-    lines = with_track(shop.table("invoice_lines"), shop, *_among(columns, _TRACK_COLUMNS))
+    lines = with_track(shop.lines(), shop, *_among(columns, _TRACK_COLUMNS))
     return _billed(lines, shop, columns)
 
 
 def sales(shop: Shop, *columns: str) -> DataFrame:
     """Each sale once, with its `SALE_KEY` and `columns`."""
-    return sold_lines(shop, *SALE_KEY, *columns).distinct()
+    return sold_lines(shop, *COPY_KEY, *columns).distinct().drop("salt")
 
 
 def tallied_sales(shop: Shop, *columns: str) -> DataFrame:
-    """Rows of `columns` that each stand for a number of `sales`, and together for each sale once."""
-    return tallied(sold_lines(shop, *SALE_KEY, *columns))
+    """Rows of `columns` that each stand for a number of `sales`; no sale is in two of them."""
+    return tallied(sold_lines(shop, *COPY_KEY, *columns))
 
 
 def tallied(lines: DataFrame) -> DataFrame:
@@ -91,9 +95,15 @@ def catalog(shop: Shop, *columns: str) -> DataFrame:
 def purchases(shop: Shop, *columns: str) -> DataFrame:
     """Each invoice of an existing customer once, with `invoice_id` and `columns`."""
     periods = {name: _PERIODS[name]("invoice_date") for name in _among(columns, _PERIODS)}
-    invoices = shop.table("invoices").withColumns(periods)
+    own = [name for name in columns if name not in ("customer_id", *_CUSTOMER_COLUMNS)]
+    stored = shop.table("invoices").withColumns(periods)
+    invoices = stored.select("invoice_id", "customer_id", *own).distinct()
+    if shop.is_batch:
+        # Spark broadcasts the ids of a small batch, and then no other invoice is ever shuffled.
+        billed = shop.table("invoice_lines").select("invoice_id").distinct()
+        invoices = lookup(invoices, billed, "invoice_id")
     known = with_customer(invoices, shop, *_among(columns, _CUSTOMER_COLUMNS))
-    return known.select("invoice_id", *columns).distinct()
+    return known.select("invoice_id", *columns)
 
 
 def with_track(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
@@ -117,14 +127,17 @@ def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return null_if_unknown(known, shop.unique("employees"), "employee_id")
 
 
-def with_invoice(lines: DataFrame, invoices: DataFrame, how: str = "inner") -> DataFrame:
+def with_invoice(
+    lines: DataFrame, shop: Shop, invoices: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Join lines to `invoices`, which have one row per id, and leave them partitioned by invoice.
 
     The lines need a shuffle in any case to lose their copies. Copies share an invoice, so this
     one shuffle serves the join, their removal and any total per invoice. Each task hashes only
-    its even share of the invoices, and the lines are not sorted.
+    its even share of the invoices, and the lines are not sorted. A hot invoice is salted.
     """
-    return lookup(lines, invoices.hint("shuffle_hash"), "invoice_id", how)
+    hashed = invoices.hint("shuffle_hash")
+    return salted_lookup(lines, hashed, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
 
 
 def _aggregated(
@@ -135,16 +148,16 @@ def _aggregated(
         return tallied_sales(shop, *grain, *inputs).groupBy(*grain).agg(*aggregates)
     of_track = _among(grain, _TRACK_COLUMNS)
     own = [column for column in grain if column not in of_track]
-    lines = tallied(_billed(shop.table("invoice_lines"), shop, [*SALE_KEY, *own, *inputs]))
+    lines = tallied(_billed(shop.lines(), shop, [*COPY_KEY, *own, *inputs]))
     return with_track(lines.groupBy(*own).agg(*aggregates), shop, *of_track)
 
 
 def _billed(lines: DataFrame, shop: Shop, columns: Sequence[str]) -> DataFrame:
     """`columns` of the lines that are on an invoice of an existing customer."""
     wanted = list(dict.fromkeys(columns))
-    of_line = (*TABLES["invoice_lines"].columns, *_TRACK_COLUMNS)
+    of_line = (*TABLES["invoice_lines"].columns, *COPY_KEY, *_TRACK_COLUMNS)
     of_invoice = [name for name in wanted if name not in of_line]
-    return with_invoice(lines, purchases(shop, *of_invoice)).select(*wanted)
+    return with_invoice(lines, shop, purchases(shop, *of_invoice)).select(*wanted)
 
 
 def _among(columns: Sequence[str], allowed: Container[str]) -> list[str]:

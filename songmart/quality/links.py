@@ -97,7 +97,7 @@ def dropped_lines(shop: Shop) -> DataFrame:
         "customer_id",
         "left",
     )
-    lines = lookup(shop.table("invoice_lines"), present("tracks", "has_track"), "track_id", "left")
+    lines = lookup(shop.lines(), present("tracks", "has_track"), "track_id", "left")
     reason = (
         F.when(F.col("has_invoice").isNull(), "no_invoice")
         .when(F.col("has_customer").isNull(), "no_customer")

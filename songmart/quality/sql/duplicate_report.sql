@@ -7,7 +7,8 @@ WITH ids(table_name, row_count, versions) AS (
     UNION ALL
     SELECT 'genres', count(*), count(DISTINCT t) FROM genres t GROUP BY genre_id
     UNION ALL
-    SELECT 'invoice_lines', count(*), count(DISTINCT t) FROM invoice_lines t GROUP BY invoice_line_id
+    SELECT 'invoice_lines', count(*), count(DISTINCT t)
+    FROM invoice_lines t GROUP BY invoice_line_id
     UNION ALL
     SELECT 'invoices', count(*), count(DISTINCT t) FROM invoices t GROUP BY invoice_id
     UNION ALL

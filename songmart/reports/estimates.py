@@ -42,10 +42,11 @@ def approx_distinct_buyers(
     The yearly sketches are stored, and all figures are read from them without touching a sale.
     """
     sketches = table_in(spark, output_dir, "buyer_sketches")
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.replace(buyer_sketches(Shop.open(spark, data_dir)))
         .groupingSets([["genre_id", "year"], ["genre_id"]], "genre_id", "year")
-        .agg(*summed("sale_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
+        .agg(*summed("sale_count"), buyers.alias("buyers"))
     )
 
 

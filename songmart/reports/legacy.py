@@ -14,7 +14,7 @@ from songmart.operators.joins import join_matching_nulls
 from songmart.periods import AS_OF
 from songmart.plans import views
 from songmart.plans.multiplied import MultipliedStar
-from songmart.plans.sales import PRICING, SALE_KEY
+from songmart.plans.sales import COPY_KEY, PRICING
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
@@ -24,7 +24,7 @@ def fact_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         MultipliedStar(Shop.open(spark, data_dir))
         .facts()
-        .groupBy(*SALE_KEY, *PRICING)
+        .groupBy(*COPY_KEY, *PRICING)
         .agg(F.sum("sales").alias("copies"))
         .select("invoice_line_id", line_amount().alias("total"), "copies")
     )

@@ -6,6 +6,6 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT composer, sold::DECIMAL(38, 0) AS total_tracks_sold, revenue AS total_revenue,
-    (sign(revenue) * ((abs(revenue * 200)::HUGEINT + priced) // (2 * priced)))::DECIMAL(36, 0) * 0.01
-        AS avg_revenue_per_track
+    (sign(revenue) * ((abs(revenue * 200)::HUGEINT + priced) // (2 * priced)))::DECIMAL(36, 0)
+        * 0.01 AS avg_revenue_per_track
 FROM totals

@@ -6,7 +6,8 @@ WITH RECURSIVE listed AS (${playlist_entries}), start AS (
     UNION ALL
     SELECT step + 1, track_id, playlist_count, 0.15 * even_share + 0.85 * sum(relayed)
     FROM (
-        SELECT step, track_id, avg(score / playlist_count) OVER (PARTITION BY playlist_id) AS relayed
+        SELECT step, track_id,
+            avg(score / playlist_count) OVER (PARTITION BY playlist_id) AS relayed
         FROM walk JOIN listed USING (track_id)
         WHERE step < 20
     ) JOIN start USING (track_id)

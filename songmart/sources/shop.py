@@ -1,11 +1,12 @@
 """One consistent reading of the shop's source tables."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from songmart.operators.joins import lookup
+from songmart.operators.salting import hot_keys
 from songmart.session import JOIN_SETTINGS, apply_defaults
 from songmart.sources.schemas import TABLES
 
@@ -22,6 +23,7 @@ class Shop:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
+        self.is_batch = False
         self._open_table = cache(open_table)
 
     @classmethod
@@ -37,13 +39,11 @@ class Shop:
         """The same shop with some tables swapped."""
         return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
-    def with_lines(self, lines: DataFrame) -> "Shop":
-        """The same shop with only these invoice lines, such as a micro-batch, and their invoices.
-
-        If the lines are few, Spark broadcasts their ids, and no other invoice is ever shuffled.
-        """
-        invoices = lookup(self.table("invoices"), lines.select("invoice_id").distinct(), "invoice_id")
-        return self.with_tables(invoice_lines=lines, invoices=invoices)
+    def with_batch(self, lines: DataFrame) -> "Shop":
+        """The same shop with a batch of invoice lines, which concern only some of the invoices."""
+        shop = self.with_tables(invoice_lines=lines)
+        shop.is_batch = True
+        return shop
 
     def with_invoices_where(self, condition: Column) -> "Shop":
         """The same shop with only these invoices, and so with only their sales."""
@@ -56,3 +56,19 @@ class Shop:
     def unique(self, name: str, *columns: str) -> DataFrame:
         """The table's key and `columns`, each row once. Copies are folded before the shuffle."""
         return self.table(name).select(*TABLES[name].key, *columns).distinct()
+
+    def lines(self) -> DataFrame:
+        """The invoice lines, fit to be shuffled. Each row stands for a number of `stored_rows`.
+
+        Copies are mostly left in, since joining the invoices gathers them at no extra cost. But if
+        one line has enough of them to swamp a task, they are folded first.
+        """
+        stored = self.table("invoice_lines")
+        if self.hot_invoices and hot_keys(stored, "invoice_line_id"):
+            return stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
+        return stored.withColumn("stored_rows", F.lit(1))
+
+    @cached_property
+    def hot_invoices(self) -> list[int | None]:
+        """The invoice ids that are on very many lines. Finding them scans that one column."""
+        return hot_keys(self.table("invoice_lines"), "invoice_id")

@@ -22,4 +22,5 @@ def sql_spec(name: str, *other_folders: Path) -> str:
     if path is None:
         raise FileNotFoundError(f"There is no {name}.sql")
     text = Template(path.read_text(encoding="utf-8"))
-    return text.substitute({part: sql_spec(part, *other_folders) for part in text.get_identifiers()})
+    parts = {part: sql_spec(part, *other_folders) for part in text.get_identifiers()}
+    return text.substitute(parts)

@@ -47,7 +47,7 @@ class Release:
         return self._opened[name]
 
     def location(self, name: str) -> str:
-        """The folder with the Parquet files of the table `name`, for readers outside this library."""
+        """The folder with the Parquet files of the table `name`, for other readers."""
         (folder,) = Table(self.spark, f"{self.path}/{name}").current_folders()
         return folder
 

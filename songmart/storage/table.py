@@ -10,7 +10,7 @@ from songmart.operators.frames import stack
 from songmart.operators.joins import join_matching_nulls
 from songmart.operators.ranking import first_per_group
 from songmart.storage.scratch import output_folder
-from songmart.storage.versions import Version, is_finished, list_versions, next_version
+from songmart.storage.versions import MARK_OPTION, Version, is_finished, list_versions, next_version
 
 # Upserts are folded into a full copy once this many have piled up, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
@@ -96,8 +96,7 @@ class Table:
         version = self._labelled(label)
         if version is None:
             version = next_version(self.spark, self.path, mode, label)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(version.path, partitionBy=partition_by)
+            rows.write.option(MARK_OPTION, True).parquet(version.path, partitionBy=partition_by)
         return self._load([version]).select(*rows.columns)
 
     def _labelled(self, label: str | None) -> Version | None:

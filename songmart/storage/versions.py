@@ -14,6 +14,9 @@ from songmart.storage.files import exists, list_names
 
 FINISHED_MARK = "_SUCCESS"
 
+# The writer option that says whether Spark leaves that file when it commits a write.
+MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _NAME = re.compile(r"(\d+)\.([a-z]+)(?:\.([\w-]+))?")
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.storage.files import touch
-from songmart.storage.versions import FINISHED_MARK, is_finished, list_versions, next_version
+from songmart.storage.versions import (
+    FINISHED_MARK,
+    MARK_OPTION,
+    is_finished,
+    list_versions,
+    next_version,
+)
 
 
 class YearlyTable:
@@ -26,8 +32,7 @@ class YearlyTable:
         entry = next_version(self.spark, self._log, "replace", label)
         numbered = rows.withColumn("write", F.lit(entry.number))
         # The entry claims the number, and records the columns in case there are no rows.
-        columns = numbered.limit(0).write
-        columns.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(entry.path)
+        numbered.limit(0).write.option(MARK_OPTION, False).parquet(entry.path)
         numbered.write.mode("append").partitionBy("year", "write").parquet(self._rows)
         touch(self.spark, f"{entry.path}/{FINISHED_MARK}")
 

@@ -31,7 +31,8 @@ def start_daily_billing(
     """
     table = daily_billing(invoices.sparkSession, output_dir)
     changed_days = (
-        invoices.select("invoice_id", day_of("invoice_date").alias("day"), "billing_country", "total")
+        invoices.withColumn("day", day_of("invoice_date"))
+        .select("invoice_id", *table.key, "total")
         .where(F.col("day").isNotNull())
         .dropDuplicates(["invoice_id"])
         .groupBy(*table.key)
@@ -56,7 +57,7 @@ def start_genre_yearly_revenue(
     table = genre_yearly_revenue(shop.spark, output_dir)
 
     def apply(batch: Batch) -> None:
-        added = views.genre_yearly_revenue(LiveStar(shop.with_lines(batch.rows)))
+        added = views.genre_yearly_revenue(LiveStar(shop.with_batch(batch.rows)))
         both = stack([table.read(before=batch.label, like=added), added])
         table.replace(both.groupBy(*table.key).agg(*summed("total_revenue")), batch.label)
 
@@ -80,7 +81,7 @@ def start_customer_engagement(
     libraries = table_in(shop.spark, output_dir, "customer_tracks", ["customer_id", "track_id"])
 
     def apply(batch: Batch) -> None:
-        sold = tallied_sales(shop.with_lines(batch.rows), *libraries.key, "invoice_date", *PRICING)
+        sold = tallied_sales(shop.with_batch(batch.rows), *libraries.key, "invoice_date", *PRICING)
         bought = batch.scratch.keep(_by_customer_and_track(sold))
         tracks = bought.select(*libraries.key)
         owned = libraries.read(before=batch.label, like=tracks)

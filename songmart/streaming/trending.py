@@ -39,7 +39,7 @@ def start_trending_tracks(
         return best.select(*charts.key, "track_id", "sale_count")
 
     def apply(batch: Batch) -> None:
-        counts = sale_counts(shop.with_lines(batch.rows), "track_id", "week")
+        counts = sale_counts(shop.with_batch(batch.rows), "track_id", "week")
         added = weekly.append(counts.dropna(subset="week"), batch.label)
         stored = weekly.read()
         windowed = _in_windows(stored, weeks)

@@ -11,7 +11,7 @@ from tests.support.shops import write_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session. Its zone has daylight saving, so that any result which depends on it is wrong."""
+    """The session. Its zone has daylight saving, which shows up any result that depends on it."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -41,7 +41,8 @@ _TARGETS = {
 _EXTREME_IDS = [-(2**63), 2**63 - 1, 0, -1, 2**40]
 _UNKNOWN_IDS = [777_777, -777_777]
 
-_TEXTS = ["Rock", "rock", "Rock ", "", "NULL", "é", "é", "\U0001f3b5", "Ａ", "x" * 230]
+_NOTE = "\U0001f3b5"
+_TEXTS = ["Rock", "rock", "Rock ", "", "NULL", "\u00e9", "e\u0301", _NOTE, "\uff21", "x" * 230]
 _ADDRESSES = ["12", "12 Elm Row", "12 Oak Way", " 7 Mill End", "", "Quay", "Quay 9"]
 _TIMES = [
     datetime(1500, 2, 28, 23, 59, 59),
@@ -71,11 +72,16 @@ _WRITTEN = {
         ["1.999", '"1,5"', "123456789", ".5", "1.", "NaN"],
     ),
     T.TimestampNTZType: (
-        ["2021-03-14 02:30:00", '"2024-02-29 23:59:59"', "2000-02-29 00:00:00", "0001-01-01 00:00:00"],
+        [
+            "2021-03-14 02:30:00",
+            '"2024-02-29 23:59:59"',
+            "2000-02-29 00:00:00",
+            "0001-01-01 00:00:00",
+        ],
         ["1900-02-29 00:00:00", "2021-01-01 24:00:00", "0000-01-01 00:00:00", "2021-01-01"],
     ),
     T.StringType: (
-        ["0171", " a ", '"a,b"', '"a ""b"""', '""', '""""', "a\\", '"a\\"', "\U0001f3b5" * 10, "null"],
+        ["0171", " a ", '"a,b"', '"a ""b"""', '""', '""""', "a\\", '"a\\"', _NOTE * 10, "null"],
         ['a"b', '"a', '"a"b', ' "a"', "y" * 221, '"' + '""' * 221 + '"', "a,b"],
     ),
 }

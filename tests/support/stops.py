@@ -5,6 +5,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from songmart.storage.versions import MARK_OPTION
+
 
 @contextmanager
 def stopping_at(table: str):
@@ -14,7 +16,7 @@ def stopping_at(table: str):
     def write_or_stop(writer, path, **options):
         if f"/{table}/" not in path:
             return write(writer, path, **options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.option(MARK_OPTION, False)
         write(writer, path, **options)
         raise OSError("stopped by the test")
 

@@ -34,7 +34,7 @@ def accepted(spark, kind, records):
 
 def test_text_comes_back_exactly_as_it_was_quoted(spark):
     chance = random.Random(3)
-    alphabet = ['"', ",", " ", "\\", "\n", "\r", "\t", "\0", "﻿", "￿", "\U0001f3b5", "#", "0"]
+    alphabet = '", \\\n\r\t\0\ufeff\uffff\U0001f3b5#0'
     names = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(500)]
     records = ['{},"{}"'.format(no, name.replace('"', '""')) for no, name in enumerate(names)]
     read = accepted(spark, "artist", records)
@@ -61,23 +61,25 @@ def test_other_null_tokens(spark, token, expected):
     assert rows_of(good.select("artist_id", "artist_name")) == expected
 
 
-def test_integers_fit_up_to_the_ends_of_their_range(spark):
+@pytest.mark.parametrize(
+    "record, column, limit",
+    [("{:025d},1,1,1,1", "invoice_line_id", 2**63), ("1,1,1,1,{}", "quantity", 2**31)],
+)
+def test_integers_fit_up_to_the_ends_of_their_range(spark, record, column, limit):
     offsets = [0, *(sign * 10**power for power in range(19) for sign in (1, -1))]
-    numbers = [end + offset for end in (2**31, -(2**31), 2**63, -(2**63)) for offset in offsets]
-    ids = accepted(spark, "invoiceline", [f"{number:025d},1,1,1,1" for number in numbers])
-    quantities = accepted(spark, "invoiceline", [f"1,1,1,1,{number}" for number in numbers])
-    assert {r.invoice_line_id for r in ids.values()} == {n for n in numbers if -(2**63) <= n < 2**63}
-    assert {r.quantity for r in quantities.values()} == {n for n in numbers if -(2**31) <= n < 2**31}
+    numbers = [end + offset for end in (limit, 0, -limit) for offset in offsets]
+    read = accepted(spark, "invoiceline", [record.format(number) for number in numbers])
+    assert {row[column] for row in read.values()} == {n for n in numbers if -limit <= n < limit}
 
 
 def test_only_real_days_are_timestamps(spark):
-    leap_days = [f"{year:04d}-02-29" for year in range(2500)]
-    all_days = [f"2023-{month:02d}-{day:02d}" for month in range(14) for day in range(33)]
+    days = [f"{year:04d}-02-29" for year in range(2500)]
+    days += [f"2023-{month:02d}-{day:02d}" for month in range(14) for day in range(33)]
     real = set()
-    for day in leap_days + all_days:
+    for day in days:
         with contextlib.suppress(ValueError):
             real.add(date.fromisoformat(day))
-    read = accepted(spark, "invoice", [f"1,1,{day} 02:30:00,,,,,,1" for day in leap_days + all_days])
+    read = accepted(spark, "invoice", [f"1,1,{day} 02:30:00,,,,,,1" for day in days])
     assert {row.invoice_date.date() for row in read.values()} == real
 
 

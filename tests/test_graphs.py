@@ -37,7 +37,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         {node: node + 1 if node < 32 else None for node in range(33)},
         {node: (node + 1) % 16 for node in range(16)},
         {0: 0, 1: 0, 2: 1, 3: 4, 4: 5, 5: 3, -6: 5, 7: -6, 8: None, 9: 8},
-        {**{node: (node + 1) % 11 for node in range(11)}, **{node: node - 1 for node in range(11, 20)}},
+        {node: node - 1 if node else 10 for node in range(20)},
     ],
     ids=["chain", "ring", "mixed", "ring with a tail"],
 )
@@ -50,9 +50,9 @@ def test_subtree_totals_count_each_member_once(spark, parents):
             expected[node] += 2 ** abs(member)
             node = parents[node]
     rows = [(node, parent, 2 ** abs(node)) for node, parent in parents.items()]
+    nodes = listed(spark, rows, "node long, parent long, value long")
     with Scratch(spark) as scratch:
-        totals = subtree_totals(listed(spark, rows, "node long, parent long, v long"), ["v"], scratch)
-        assert rows_of(totals) == sorted(expected.items())
+        assert rows_of(subtree_totals(nodes, ["value"], scratch)) == sorted(expected.items())
 
 
 def test_walk_scores_follow_the_walk(spark):
@@ -67,8 +67,8 @@ def test_walk_scores_follow_the_walk(spark):
         scores = dict.fromkeys(degrees, restart / len(degrees))
         for group, item in entries:
             scores[item] += (1 - restart) * fmean(sent[group])
+    graph = listed(spark, entries, "group long, item long")
     with Scratch(spark) as scratch:
-        found = walk_scores(listed(spark, entries, "group long, item long"), steps, restart, scratch)
-        rows = found.collect()
+        rows = walk_scores(graph, steps, restart, scratch).collect()
     assert {row.item: row.degree for row in rows} == degrees
     assert {row.item: row.score for row in rows} == pytest.approx(scores, rel=1e-12)

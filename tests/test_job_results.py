@@ -15,7 +15,8 @@ SHOPS = ("sample_dir", "odd_dir", "empty_dir")
 def results(request, spark):
     """The selected jobs, started ahead of their tests. Each is too small to fill the machine."""
     folders = {shop: request.getfixturevalue(shop) for shop in SHOPS}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
 
     def run(job: str, shop: str):
         return JOBS[job](spark.newSession(), folders[shop]).toArrow()

@@ -106,7 +106,8 @@ def test_stopped_rebuild_stays_hidden_and_is_completed(spark, odd_dir, empty_dir
         SELECT year, count(*) AS sale_count, count(*) AS distinct_ids,
             sum(quantity) AS units, sum(amount) AS revenue
         FROM ({sql_spec("sales")}) GROUP BY year"""
-    assert_matches_sql(mart.control_totals(mart.open_mart(spark, folder)).toArrow(), totals, odd_dir)
+    stored = mart.control_totals(mart.open_mart(spark, folder))
+    assert_matches_sql(stored.toArrow(), totals, odd_dir)
 
 
 def test_export_gets_a_new_version_when_a_file_changes(spark, tmp_path):

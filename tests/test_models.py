@@ -140,7 +140,9 @@ def test_return_scores_rank_well_and_are_calibrated(spark, training_dir):
     assert ((rows.score - rows.returned) ** 2).mean() < rows.returned.var(ddof=0)
 
 
-@pytest.mark.parametrize("model", [track_recommendations, genre_sales_forecast, customer_return_score])
+@pytest.mark.parametrize(
+    "model", [track_recommendations, genre_sales_forecast, customer_return_score]
+)
 def test_sales_of_the_predicted_year_have_no_say(spark, odd_dir, tmp_path, model):
     tables = odd_tables()
     tables["invoices"] = [

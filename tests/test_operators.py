@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from songmart.operators import changes
@@ -11,6 +12,7 @@ from songmart.operators.frames import digest, listed
 from songmart.operators.joins import fan_out, join_matching_nulls, null_if_unknown
 from songmart.operators.numbering import cumulative_counts, number_rows, number_values
 from songmart.operators.ranking import top_per_group
+from songmart.operators.salting import hot_keys, salted_lookup
 from songmart.storage.scratch import Scratch
 from tests.support.shops import rows_of
 
@@ -59,6 +61,17 @@ def test_fan_out_equals_a_plain_join(spark):
     assert rows_of(tiled) == rows_of(rows.join(members, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_lookup_equals_a_plain_join(spark, how):
+    keys = [7] * 300 + [None] * 200 + list(range(20))
+    rows = listed(spark, enumerate(keys), "row int, key int")
+    names = listed(spark, [(7, "hot"), (8, "cold")], "key int, name string")
+    hot = hot_keys(rows, "key", hot_rows=100)
+    assert hot == [7, None]
+    salted = salted_lookup(rows, names, "key", hot, "row", how)
+    assert rows_of(salted.drop("salt")) == rows_of(rows.join(names, "key", how))
+
+
 def test_null_matches_null_only_where_asked(spark):
     rows = listed(spark, [(1, "a"), (2, "b"), (None, "c")], "key int, name string")
     known = listed(spark, [(1,), (None,)], "key int")
@@ -67,8 +80,9 @@ def test_null_matches_null_only_where_asked(spark):
 
 
 def test_rules_for_changing_a_stored_table(spark):
-    stored = listed(spark, [(1, 5), (2, None), (3, 5), (4, None), (6, 5)], "key int, value int")
-    incoming = listed(spark, [(1, 5), (2, None), (3, None), (4, 1), (5, None)], "key int, value int")
+    columns = "key int, value int"
+    stored = listed(spark, [(1, 5), (2, None), (3, 5), (4, None), (6, 5)], columns)
+    incoming = listed(spark, [(1, 5), (2, None), (3, None), (4, 1), (5, None)], columns)
     assert rows_of(changes.unseen(incoming, stored, ["key"])) == [(5, None)]
     assert rows_of(changes.changed(incoming, stored, ["key"])) == [(3, None), (4, 1), (5, None)]
     assert rows_of(changes.newer(incoming, stored, ["key"], ["value"])) == [(4, 1), (5, None)]
@@ -77,7 +91,8 @@ def test_rules_for_changing_a_stored_table(spark):
 def test_unseen_ids_tell_neighbours_apart(spark):
     stored = [*range(-100, 100, 3), 2**63 - 1]
     offered = [*range(-200, 200), 0, 2, 2**63 - 1, 2**63 - 2, -(2**63)]
-    new = changes.unseen_ids(*(listed(spark, zip(ids), "id long") for ids in (offered, stored)), "id")
+    frames = (listed(spark, zip(ids), "id long") for ids in (offered, stored))
+    new = changes.unseen_ids(*frames, "id")
     assert rows_of(new) == sorted((number,) for number in offered if number not in stored)
 
 

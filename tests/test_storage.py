@@ -23,7 +23,8 @@ def pairs(spark):
 def breaking(spark):
     """Rows whose computation fails after the first of them are written."""
     value = F.when(F.col("id") < 3, "half").otherwise(F.raise_error("stopped"))
-    return spark.range(4, numPartitions=4).select(F.col("id").cast("int").alias("key"), value.alias("value"))
+    rows = spark.range(4, numPartitions=4).select(F.col("id").cast("int"), value)
+    return rows.toDF("key", "value")
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path, pairs, breaking):

@@ -1,4 +1,4 @@
-"""Streaming jobs end with the batch result, whatever the order of arrival and wherever they stop."""
+"""Streaming jobs end with the batch result, in any order of arrival and wherever they stop."""
 
 from collections.abc import Callable
 
@@ -40,7 +40,8 @@ class Arrivals:
         rows = odd_tables()
         for wave in range(WAVES):
             for table in self._tables:
-                write_table(self._folder / table / f"{wave}.parquet", table, rows[table][wave::WAVES])
+                path = self._folder / table / f"{wave}.parquet"
+                write_table(path, table, rows[table][wave::WAVES])
             if wave == 1:
                 with stopping_at(stop_at):
                     start().awaitTermination()
@@ -127,7 +128,8 @@ def test_old_album_change_never_overwrites_a_newer_one(spark, arrivals, odd_dir)
     )
     expected = f"SELECT * EXCLUDE outcome FROM ({sql_spec('albums_scd1_merge')})"
     stored = albums.streamed_albums(spark, arrivals.output_dir).read()
-    assert_matches_sql(stored.drop("last_changed_at", "last_update_id").toArrow(), expected, odd_dir)
+    values = stored.drop("last_changed_at", "last_update_id")
+    assert_matches_sql(values.toArrow(), expected, odd_dir)
 
 
 def test_each_csv_record_is_ingested_once(spark, tmp_path):
