@@ -27,7 +27,7 @@ _HELP = {
     "mart_dir": "folder of a built mart",
     "fact_dir": "folder of the stored fact",
     "output_dir": "folder that keeps the job's tables from run to run",
-    "as_of": "day on which ages and recency are measured",
+    "as_of": "day on which ages and recency are measured, or 'today'",
     "years": "one year, or a span such as 2021-2025",
     "every": "keep running at this interval, such as '1 minute', instead of stopping when done",
     **{name: f"folder in which Parquet files of {table} land" for name, table in _STREAMS.items()},
@@ -104,7 +104,7 @@ def _converter(annotation) -> Callable[[str], object]:
         int: int,
         float: float,
         Fraction: Fraction,
-        date: date.fromisoformat,
+        date: lambda day: date.today() if day == "today" else date.fromisoformat(day),
         range: _years,
         Sequence[str]: lambda names: names.split(","),
     }

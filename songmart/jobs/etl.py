@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songmart.jobs.mart import MartBuild, publish_views
+from songmart.jobs.mart import SOURCE_TABLES, MartBuild, publish_views
 from songmart.jobs.staging import FILE_VERDICTS, load_sound_files, staged_shop, staged_version
 from songmart.periods import AS_OF
 from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
@@ -28,14 +28,14 @@ def run_etl(
     """Rebuild the mart in `mart_dir` from the sound files in `stage_dir`, and publish its views.
 
     Any other file loads nothing, and is listed in the mart's table `refused_files`. The staging
-    tables are dropped once the mart is written. After a stop, run the job again: if the stage is
-    unchanged, it writes only the mart tables that are missing.
+    tables are dropped once the mart is written. After a stop, run the job again: if the same
+    files load, it writes only the mart tables that are missing.
     """
     with Scratch(spark) as scratch:
         lines = read_stage(spark, stage_dir, scratch)
         staging = load_sound_files(lines, scratch.new_path("staging"), csv_format)
         version = staged_version(staging, csv_format)
-        build = MartBuild(staged_shop(staging), mart_dir, version, as_of)
+        build = MartBuild(staged_shop(staging, SOURCE_TABLES, scratch), mart_dir, version, as_of)
         refused = build.release.write(
             REFUSED_FILES, lambda: staging.read(FILE_VERDICTS).where("status = 'refused'")
         )

@@ -45,11 +45,14 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
 def load_years(shop: Shop, fact_dir: str, load_no: int, years: range | None = None) -> DataFrame:
     """Rebuild `years` of the fact in `fact_dir`, or else all of it, and return the whole fact.
 
-    The years' bounds are pushed down to the scan of the invoices, and the files of all other
-    years stay as they are.
+    The years' bounds are pushed down to the scan of the invoices, and the bounds of their ids to
+    the scan of the lines. The files of all other years stay as they are.
     """
     if years is not None:
-        shop = shop.with_invoices_where(is_in_years("invoice_date", years))
+        invoices = shop.table("invoices").where(is_in_years("invoice_date", years))
+        lowest, highest = invoices.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+        lines = shop.table("invoice_lines").where(F.col("invoice_id").between(lowest, highest))
+        shop = shop.with_tables(invoices=invoices, invoice_lines=lines)
     rows = sales(shop, "invoice_date", "year", "customer_id", "track_id", *PRICING)
     fact = YearlyTable(shop.spark, fact_dir)
     fact.replace(rows.withColumn("load_no", F.lit(load_no)), years)

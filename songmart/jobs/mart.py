@@ -23,7 +23,7 @@ from songmart.storage.scratch import Scratch, output_folder
 
 MART_TABLES = (*DIMENSION_KEYS, "fact_sales")
 
-_SOURCE_TABLES = (
+SOURCE_TABLES = (
     "invoice_lines",
     "invoices",
     "shop_customers",
@@ -75,7 +75,7 @@ class MartBuild:
 
 def export_version(spark: SparkSession, data_dir: str) -> str:
     """A name for the state of the export's files, which changes when any of them does."""
-    return fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in _SOURCE_TABLES])
+    return fingerprint(spark, [f"{data_dir}/{name}.parquet" for name in SOURCE_TABLES])
 
 
 def build_from_export(

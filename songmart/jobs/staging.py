@@ -5,6 +5,8 @@ load takes every good record and sets the others aside in a quarantine. Under bo
 keep their `file_no` and `line_no`, and repeated records and null ids are no faults.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from songmart.session import run_together
 from songmart.sources.csv_records import (
     FILE,
     HEADER_LINE,
+    PLACE,
     STANDARD_FORMAT,
     CsvFormat,
     bad_records,
@@ -116,19 +119,18 @@ def staged_version(staging: Release, csv_format: CsvFormat) -> str:
     return digest(loaded.select(*FILE, "checksum", F.lit(csv_format.null_token)))
 
 
-def staged_shop(staging: Release) -> Shop:
-    """The staging tables with one row per id, ready for the mart. Rows without an id drop out."""
+def staged_shop(staging: Release, names: Sequence[str], scratch: Scratch) -> Shop:
+    """These staging tables with one row per id, ready for the mart. Rows without an id drop out."""
 
-    def open_table(name: str) -> DataFrame:
+    def settle(name: str) -> DataFrame:
         table = TABLES[name]
         direction = F.desc if name in _OVERWRITTEN_TABLES else F.asc
         identified = staging.read(name).dropna(subset=table.key)
-        winners = first_per_group(
-            identified, table.key, [direction("file_no"), direction("line_no")]
-        )
-        return winners.select(*table.columns)
+        winners = first_per_group(identified, table.key, [direction(part) for part in PLACE])
+        return scratch.keep(winners.select(*table.columns))
 
-    return Shop(staging.spark, open_table)
+    settled = dict(zip(names, run_together(staging.spark, settle, names)))
+    return Shop(staging.spark, lambda name: settled[name])
 
 
 def load_staging(

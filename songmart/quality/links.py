@@ -5,10 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.money import line_amount
 from songmart.functions.text import street_of
 from songmart.operators.frames import listed, stack
-from songmart.operators.joins import join_matching_nulls, lookup
+from songmart.operators.joins import lookup
+from songmart.plans.sales import with_invoice
 from songmart.sources.schemas import TABLES
 from songmart.sources.shop import Shop
 from songmart.storage.table import table_in
@@ -21,12 +23,11 @@ class Link(NamedTuple):
     column: str
     target: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.table}.{self.column}"
 
+# The fact looks an invoice's billing address up among the streets of the employees.
+ADDRESS_LINK = Link("invoices", "billing_address", "employees")
 
-ID_LINKS = (
+LINKS = (
     Link("albums", "artist_id", "artists"),
     Link("tracks", "album_id", "albums"),
     Link("tracks", "genre_id", "genres"),
@@ -37,52 +38,50 @@ ID_LINKS = (
     Link("invoice_lines", "track_id", "tracks"),
     Link("playlist_tracks", "playlist_id", "playlists"),
     Link("playlist_tracks", "track_id", "tracks"),
+    ADDRESS_LINK,
 )
 
-# The fact looks an invoice's billing address up among the streets of the employees.
-ADDRESS_LINK = Link("invoices", "billing_address", "streets")
-
 
 def fk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the staging tables: rows without a key, matched, and orphaned.
 
-    Rows are counted per key before the keys are looked up, so a popular key is one row in the
-    join, and all links share that join.
+    The keys in use and the keys that exist meet in one aggregate for all links. So there is no
+    join for a popular key to skew.
     """
     shop = Shop.open(spark, data_dir)
-    links = (*ID_LINKS, ADDRESS_LINK)
-    key = ["link_no", "id", "text"]
-
-    def keyed(rows: DataFrame, link: Link, value) -> DataFrame:
-        slot = "text" if link is ADDRESS_LINK else "id"
-        return rows.select(F.lit(links.index(link)).alias("link_no"), value.alias(slot))
-
-    def uses(link: Link) -> DataFrame:
-        columns = [other.column for other in links if other.table == link.table]
-        rows = shop.unique(link.table, *(c for c in columns if c not in TABLES[link.table].key))
-        return keyed(rows, link, F.col(link.column))
-
-    def targets(link: Link) -> DataFrame:
-        if link is ADDRESS_LINK:
-            return keyed(shop.table("employees"), link, street_of("address"))
-        return keyed(shop.table(link.target), link, F.col(TABLES[link.target].key[0]))
-
-    wanted = stack(map(uses, links)).groupBy(*key).count()
-    present = stack(map(targets, links)).distinct().withColumn("is_present", F.lit(True))
-    has_key = F.col("id").isNotNull() | F.col("text").isNotNull()
-    is_present, count = F.col("is_present").isNotNull(), F.col("count")
+    ends = (_ends(shop, link).withColumn("link_no", F.lit(no)) for no, link in enumerate(LINKS))
+    uses, has_key = F.col("uses"), F.col("id").isNotNull() | F.col("text").isNotNull()
     coverage = (
-        join_matching_nulls(wanted, present, key, "left")
+        stack(ends)
+        .groupBy("link_no", "id", "text")
+        .agg(F.sum("uses").alias("uses"), F.bool_or(uses.isNull()).alias("exists"))
         .groupBy("link_no")
         .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(~has_key, count)).alias("null_keys"),
-            F.sum(F.when(has_key & is_present, count)).alias("matched"),
-            F.sum(F.when(has_key & ~is_present, count)).alias("orphans"),
+            F.sum(uses).alias("row_count"),
+            F.sum(F.when(~has_key, uses)).alias("null_keys"),
+            F.sum(F.when(has_key & F.col("exists"), uses)).alias("matched"),
+            F.sum(F.when(has_key & ~F.col("exists"), uses)).alias("orphans"),
         )
     )
-    names = listed(spark, enumerate(link.name for link in links), "link_no int, link string")
-    return names.join(coverage, "link_no", "left").drop("link_no").fillna(0)
+    names = enumerate(f"{link.table}.{link.column}" for link in LINKS)
+    declared = listed(spark, names, "link_no int, link string")
+    return declared.join(coverage, "link_no", "left").drop("link_no").fillna(0)
+
+
+def _ends(shop: Shop, link: Link) -> DataFrame:
+    """The link's keys as `id` or `text`: with their number of `uses`, or without if they exist."""
+    table, target = TABLES[link.table], TABLES[link.target]
+    row_id = next(column for column in table.key if column != link.column)
+    if link == ADDRESS_LINK:
+        slot, existing = "text", street_of("address")
+    else:
+        slot, existing = "id", F.col(target.key[0])
+    used = (
+        shop.table(table.name)
+        .groupBy(F.col(link.column).alias(slot), id_block(row_id))
+        .agg(distinct_in_block(row_id).alias("uses"))
+    )
+    return stack([used.select(slot, "uses"), shop.table(target.name).select(existing.alias(slot))])
 
 
 def dropped_lines(shop: Shop) -> DataFrame:
@@ -104,7 +103,7 @@ def dropped_lines(shop: Shop) -> DataFrame:
         .when(F.col("has_track").isNull(), "no_track")
     )
     return (
-        lookup(lines, invoices, "invoice_id", "left")
+        with_invoice(lines, shop, invoices, "left")
         .select(
             "invoice_line_id",
             "invoice_id",

@@ -23,7 +23,7 @@ class Shop:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
-        self.is_batch = False
+        self.is_sparse = False
         self._open_table = cache(open_table)
 
     @classmethod
@@ -40,9 +40,9 @@ class Shop:
         return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
     def with_batch(self, lines: DataFrame) -> "Shop":
-        """The same shop with a batch of invoice lines, which concern only some of the invoices."""
+        """The same shop with a stored batch of lines. It `is_sparse` if most invoices have none."""
         shop = self.with_tables(invoice_lines=lines)
-        shop.is_batch = True
+        shop.is_sparse = 2 * lines.count() < self._invoice_count
         return shop
 
     def with_invoices_where(self, condition: Column) -> "Shop":
@@ -72,3 +72,7 @@ class Shop:
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""
         return hot_keys(self.table("invoice_lines"), "invoice_id")
+
+    @cached_property
+    def _invoice_count(self) -> int:
+        return self.table("invoices").count()

@@ -21,7 +21,7 @@ from songmart.storage.scratch import Scratch
 NUMBERED_LINES = "csv_lines.parquet"
 
 _CSV_FILES = "*.csv*"
-_FILE_NAME = r"\b([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?(?:/[^/]+)?$"
+_FILE_NAME = r"\b([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?$"
 _LINES = TABLES["csv_lines"]
 
 
@@ -70,11 +70,14 @@ def number_lines(raw: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    """Lines with their file, and with the `part` and the block of it from which they were read."""
     part = F.substring_index("_metadata.file_path", "/", -2)
-    number = F.regexp_extract(part, _FILE_NAME, 2)
+    folder = F.substring_index(part, "/", 1)
+    name = F.when(folder.endswith(".csv"), folder).otherwise(F.col("_metadata.file_name"))
+    number = F.nullif(F.regexp_extract(name, _FILE_NAME, 2), F.lit(""))
     return text.select(
-        F.regexp_extract(part, _FILE_NAME, 1).alias("file_kind"),
-        F.when(number == "", 1).otherwise(number.cast("long")).alias("file_no"),
+        F.regexp_extract(name, _FILE_NAME, 1).alias("file_kind"),
+        F.coalesce(number.cast("long"), F.lit(1)).alias("file_no"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line_text"),
         part.alias("part"),

@@ -9,6 +9,9 @@ from songmart.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Intermediate rows are mostly ids. As deltas they are smaller and quicker than in a dictionary.
+_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`.
@@ -57,7 +60,7 @@ class Scratch:
         true size of the rows when it decides what to broadcast.
         """
         path = self.new_path()
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.options(**_ENCODING).parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
