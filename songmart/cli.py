@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
@@ -37,6 +38,8 @@ _HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that `argv` names, then show or save the rows that it returns."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("songmart").setLevel(logging.INFO)
     spark = build_session(f"songmart {options.job}", options.cores)
     job = JOBS[options.job]
     result = job(**{name: _argument(name, options, spark) for name in _parameters(job)})

@@ -26,6 +26,12 @@ def whole_second(timestamp: str) -> Column:
     )
 
 
+def time_on(day: str, hour: str, minute: str, second: str) -> Column:
+    """The wall-clock time that has these parts."""
+    midnight = F.col(day).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), hour, minute, second)
+
+
 def second_of_day(timestamp: str) -> Column:
     """0 at midnight, up to 86399."""
     return F.hour(timestamp) * 3600 + F.minute(timestamp) * 60 + F.second(timestamp)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.calendar import day_of
+from songmart.functions.calendar import day_of, time_on
 from songmart.operators.changes import newer, unseen
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
@@ -65,10 +65,10 @@ def apply_invoice_times(dates: Table, times: Table, records: DataFrame) -> None:
     """
     dated = records.dropna(subset="invoice_date")
     days = dated.select(day_of("invoice_date").alias("date"), "file_no")
-    moments = dated.select(F.col("invoice_date").alias("invoice_time"), "file_no")
+    seconds = dated.select(*dimensions.time_columns("invoice_date"), "file_no")
     extensions = [
         partial(_extend, dates, days, "date_id", dimensions.date_columns("date")),
-        partial(_extend, times, moments, "time_id", dimensions.time_columns("invoice_time")),
+        partial(_extend, times, seconds, "time_id", []),
     ]
     run_together(records.sparkSession, operator.call, extensions)
 
@@ -110,12 +110,13 @@ def calendar_scd0_deliveries(
     """Extend the stored date and time dimensions from the stage's invoice files."""
     folder = output_folder(spark, output_dir)
     dates = table_in(spark, folder, "dim_date", ["date"])
-    times = table_in(spark, folder, "dim_time", ["invoice_time"])
+    times = table_in(spark, folder, "dim_time", dimensions.TIME_PARTS)
     for records in _loads(spark, stage_dir, "invoice", ["invoice_date"], csv_format):
         apply_invoice_times(dates, times, records)
     days = dates.read().select(F.col("date").alias("purchase_date"), "date_id")
+    invoice_time = time_on("purchase_date", "hour", "minute", "second").alias("invoice_time")
     return lookup(times.read(), days, "purchase_date").select(
-        "time_id", "invoice_time", "date_id", "first_file_no"
+        "time_id", invoice_time, "date_id", "first_file_no"
     )
 
 
@@ -134,7 +135,8 @@ def _loads(
 ) -> Iterator[DataFrame]:
     """The good records of one kind, checked once, in up to `LOADS` runs of consecutive files."""
     with Scratch(spark) as scratch:
-        good = good_records(read_stage(spark, stage_dir, scratch), FILE_KINDS[kind], csv_format)
+        lines = read_stage(spark, stage_dir, scratch, kind)
+        good = good_records(lines, FILE_KINDS[kind], csv_format)
         records = scratch.keep(good.select("file_no", "line_no", *columns))
         lowest, highest = records.agg(F.min("file_no"), F.max("file_no")).fillna(0).first()
         step = (highest - lowest) // LOADS + 1

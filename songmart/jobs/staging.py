@@ -186,5 +186,6 @@ def _load_kind(
     csv_format: CsvFormat,
 ) -> DataFrame:
     with Scratch(spark) as scratch:
-        rows = good_records(read_stage(spark, stage_dir, scratch), table, csv_format)
+        lines = read_stage(spark, stage_dir, scratch, table.file_kind)
+        rows = good_records(lines, table, csv_format)
         return table_in(spark, output_dir, table.name).replace(rows)

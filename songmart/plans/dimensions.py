@@ -31,6 +31,9 @@ DIMENSION_KEYS = {
     "dim_date": "date_id",
 }
 
+# What tells the rows of the time dimension apart, in the order of time.
+TIME_PARTS = ("purchase_date", "hour", "minute", "second")
+
 
 def build_dimension(
     name: str, shop: Shop, as_of: date = AS_OF, scratch: Scratch | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from songmart.functions.money import line_amount
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
-from songmart.plans.dimensions import time_columns
+from songmart.plans.dimensions import TIME_PARTS, time_columns
 from songmart.plans.sales import SALE_KEY, purchases, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
@@ -54,5 +54,5 @@ def _keyed_invoices(
     invoices = invoices.select("*", *time_columns("invoice_date"))
     invoices = lookup(invoices, streets, "billing_address", "left")
     invoices = lookup(invoices, days, "purchase_date", "left")
-    invoices = lookup(invoices, dim_time, ["purchase_date", "hour", "minute", "second"], "left")
+    invoices = lookup(invoices, dim_time, TIME_PARTS, "left")
     return invoices.select("invoice_id", *_INVOICE_KEYS)

@@ -36,8 +36,7 @@ LOCAL_SETTINGS = {
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
     ),
     "spark.buffer.pageSize": "4m",
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

@@ -18,12 +18,15 @@ class Shop:
     column may be null, and an id in another table may point nowhere.
 
     Each table is opened once, so all plans made from one `Shop` see the same files.
+    `is_sparse` tells them that most invoices have no line here, and are worth leaving out early.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], is_sparse: bool = False
+    ):
         apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
-        self.is_sparse = False
+        self.is_sparse = is_sparse
         self._open_table = cache(open_table)
 
     @classmethod
@@ -35,15 +38,18 @@ class Shop:
 
         return cls(spark, open_table)
 
-    def with_tables(self, **tables: DataFrame) -> "Shop":
+    def with_tables(self, is_sparse: bool = False, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped."""
-        return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+        def open_table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return Shop(self.spark, open_table, is_sparse)
 
     def with_batch(self, lines: DataFrame) -> "Shop":
-        """The same shop with a stored batch of lines. It `is_sparse` if most invoices have none."""
-        shop = self.with_tables(invoice_lines=lines)
-        shop.is_sparse = 2 * lines.count() < self._invoice_count
-        return shop
+        """The same shop with only this stored batch of invoice lines."""
+        is_sparse = 2 * lines.count() < self._invoice_count
+        return self.with_tables(is_sparse, invoice_lines=lines)
 
     def with_invoices_where(self, condition: Column) -> "Shop":
         """The same shop with only these invoices, and so with only their sales."""

@@ -15,7 +15,7 @@ from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
 from songmart.sources.csv_records import FILE
 from songmart.sources.schemas import FILE_KINDS, TABLES
-from songmart.storage.files import exists
+from songmart.storage.files import exists, read_parquet
 from songmart.storage.scratch import Scratch
 
 NUMBERED_LINES = "csv_lines.parquet"
@@ -25,17 +25,24 @@ _FILE_NAME = r"\b([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?$"
 _LINES = TABLES["csv_lines"]
 
 
-def read_stage(spark: SparkSession, stage_dir: str, scratch: Scratch) -> DataFrame:
-    """Every line of the files in the stage, as `(file_kind, file_no, line_no, line_text)`."""
-    found = []
-    if exists(spark, f"{stage_dir}/{_CSV_FILES}"):
-        text = spark.read.text(f"{stage_dir}/{_CSV_FILES}", recursiveFileLookup=True)
-        found.append(number_lines(_with_origin(text), scratch))
-    if exists(spark, f"{stage_dir}/{NUMBERED_LINES}"):
-        found.append(spark.read.schema(_LINES.schema).parquet(f"{stage_dir}/{NUMBERED_LINES}"))
-    if not found:
+def read_stage(
+    spark: SparkSession, stage_dir: str, scratch: Scratch, kind: str | None = None
+) -> DataFrame:
+    """The lines of the stage's files, as `(file_kind, file_no, line_no, line_text)`.
+
+    Given a `kind`, no file of another kind is opened. A stage without any file is taken for a
+    mistake, since a load from it would replace the tables with empty ones.
+    """
+    numbered = f"{stage_dir}/{NUMBERED_LINES}"
+    numbered_paths = [numbered] if exists(spark, numbered) else []
+    if not numbered_paths and not exists(spark, f"{stage_dir}/{_CSV_FILES}"):
         raise FileNotFoundError(f"No CSV files in {stage_dir}")
-    return stack(found)
+    lines = read_parquet(spark, numbered_paths, _LINES.schema)
+    files = f"{stage_dir}/{_CSV_FILES}" if kind is None else f"{stage_dir}/*{kind}[._-]*"
+    if exists(spark, files):
+        text = spark.read.text(files, recursiveFileLookup=True)
+        lines = lines.unionByName(number_lines(_with_origin(text), scratch))
+    return lines if kind is None else lines.where(F.col("file_kind") == kind)
 
 
 def watch_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -55,8 +62,8 @@ def number_lines(raw: DataFrame, scratch: Scratch) -> DataFrame:
     plus the length of the earlier blocks, so only one row per block is ever shuffled.
     """
     block = ["file_kind", "part", "block_start"]
-    placed = scratch.keep(raw.withColumn("place", F.monotonically_increasing_id()), "file_kind")
-    placed = placed.where(F.col("file_kind").isin(*FILE_KINDS))
+    known = raw.where(F.col("file_kind").isin(*FILE_KINDS))
+    placed = scratch.keep(known.withColumn("place", F.monotonically_increasing_id()), "file_kind")
     earlier = Window.partitionBy(*FILE).orderBy("part", "block_start")
     first_line = F.sum("lines").over(earlier) - F.col("lines") + 1
     shifts = scratch.keep(

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from songmart.operators.frames import digest
 
@@ -33,6 +34,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+    """The rows under `paths`. Given a `schema`, no file is opened for it, and there may be none."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files under `paths`. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -1,5 +1,6 @@
 """Several tables that readers see together or not at all."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from songmart.storage.files import touch
 from songmart.storage.table import Table
 from songmart.storage.versions import FINISHED_MARK, is_finished, list_versions, next_version
 
+log = logging.getLogger(__name__)
+
 
 class Release:
     """One numbered folder of tables. It replaces the release before it once it is published."""
@@ -22,6 +25,7 @@ class Release:
         """A new release in `folder`, or the last one if it stopped early with the same `label`."""
         for last in list_versions(spark, folder)[:1]:
             if label is not None and last.label == label and not is_finished(spark, last):
+                log.info("Resuming %s", last.path)
                 return cls(spark, last.path)
         return cls(spark, next_version(spark, folder, "release", label).path)
 
@@ -54,3 +58,4 @@ class Release:
     def publish(self) -> None:
         """Make this the release that readers get."""
         touch(self.spark, f"{self.path}/{FINISHED_MARK}")
+        log.info("Published %s", self.path)

@@ -9,8 +9,9 @@ from songmart.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Intermediate rows are mostly ids. As deltas they are smaller and quicker than in a dictionary.
-_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# Intermediate rows are mostly ids, for which building a dictionary is wasted time. Without one,
+# the size of the files also tells the planner better what a broadcast would cost.
+_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Parquet tables that change all at once or not at all."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql.types import StructType
 from songmart.operators.frames import stack
 from songmart.operators.joins import join_matching_nulls
 from songmart.operators.ranking import first_per_group
+from songmart.storage.files import read_parquet
 from songmart.storage.scratch import output_folder
 from songmart.storage.versions import MARK_OPTION, Version, is_finished, list_versions, next_version
 
 # Upserts are folded into a full copy once this many have piled up, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """A folder of Parquet versions: the last full write, and the changes made since.
@@ -53,6 +57,7 @@ class Table:
         self.replace(self.read())
 
     def exists(self) -> bool:
+        """Whether any write has been finished."""
         return bool(self._current())
 
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -97,6 +102,7 @@ class Table:
         if version is None:
             version = next_version(self.spark, self.path, mode, label)
             rows.write.option(MARK_OPTION, True).parquet(version.path, partitionBy=partition_by)
+            log.info("Wrote %s", version.path)
         return self._load([version]).select(*rows.columns)
 
     def _labelled(self, label: str | None) -> Version | None:
@@ -116,10 +122,9 @@ class Table:
         return current
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(*(version.path for version in versions))
+        rows = read_parquet(self.spark, [version.path for version in versions], self._schema)
         self._schema = rows.schema
-        return rows if versions else rows.limit(0)
+        return rows
 
     def _newest_rows(self, upserts: Sequence[Version]) -> DataFrame:
         if len(upserts) == 1:

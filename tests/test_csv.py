@@ -135,6 +135,13 @@ def test_lines_are_numbered_across_blocks_parts_and_compression(spark, tmp_path)
         assert rows_of(counts) == [("album", 1, 5000, 0), ("album", 2, 30, 0), ("track", 7, 20, 0)]
 
 
+def test_loading_one_kind_opens_no_other_file(spark, tmp_path):
+    stage_dir = deliver(tmp_path, "invoice", 1, "7,,,,,,,,")
+    (tmp_path / "invoiceline-1.csv.gz").write_text("not an archive")
+    assert rows_of(staging.load_invoice_files(spark, stage_dir).select("invoice_id")) == [(7,)]
+    assert staging.load_customer_files(spark, stage_dir).isEmpty()
+
+
 def test_stage_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         staging.load_staging(spark, str(tmp_path))

@@ -5,12 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from songmart.functions.calendar import is_before
-from songmart.jobs import catalog_merges, dashboard, deliveries, fact_loads
+from songmart.jobs import catalog_merges, dashboard, deliveries, dimensions, fact_loads
 from songmart.plans.dimensions import build_dimension
 from songmart.sources.shop import Shop
 from songmart.sql_specs import sql_spec
 from songmart.storage.table import Table
-from tests.support.shops import deliver, files_in, rows_of
+from tests.support.shops import deliver, files_in, rows_of, write_export
 from tests.support.sql import assert_matches_sql
 from tests.support.stops import stopping_at
 
@@ -65,6 +65,17 @@ def test_calendar_keys_never_change_or_skip(spark, tmp_path):
     assert rows_of(times) == [(1, noon, 1, 1), (2, earlier, 2, 2), (3, morning, 1, 2)]
 
 
+def test_deliveries_extend_the_calendar_that_an_export_gave(spark, tmp_path):
+    known, new = datetime(2021, 3, 14, 2, 30, 5), datetime(2021, 3, 14, 1)
+    data_dir = write_export(tmp_path, invoices=[{"invoice_id": 1, "invoice_date": known}])
+    stage_dir = deliver(tmp_path / "stage", "invoice", 4, f"1,1,{known},,,,,,", f"2,1,{new},,,,,,")
+    output_dir = str(tmp_path / "output")
+    dimensions.dim_date(spark, data_dir, output_dir)
+    dimensions.dim_time(spark, data_dir, output_dir)
+    times = deliveries.calendar_scd0_deliveries(spark, stage_dir, output_dir)
+    assert rows_of(times) == [(1, known, 1, None), (2, new, 1, 4)]
+
+
 def test_appended_sales_continue_the_numbering(spark, odd_dir, tmp_path):
     shop, fact_dir = Shop.open(spark, odd_dir), str(tmp_path / "fact")
     history = shop.with_invoices_where(is_before("invoice_date", date(2023, 1, 1)))
