@@ -27,6 +27,9 @@ _HELP = {
     "stage_dir": "folder into which the CSV files are delivered",
     "mart_dir": "folder of a built mart",
     "fact_dir": "folder of the stored fact",
+    "table_dir": "folder of a stored table",
+    "load_no": "number that marks the rows which this load writes",
+    "by": "column names, separated by commas",
     "output_dir": "folder that keeps the job's tables from run to run",
     "as_of": "day on which ages and recency are measured, or 'today'",
     "years": "one year, or a span such as 2021-2025",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from songmart.functions.calendar import is_in_years
 from songmart.functions.money import line_amount, money_sum
 from songmart.operators.changes import unseen_ids
-from songmart.operators.numbering import number_rows
+from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.sales import PRICING, SALE_KEY, purchases, sales, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
@@ -26,9 +26,10 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     if fact.exists():
         lines = unseen_ids(lines, fact.read(), "invoice_line_id")
     billed = with_invoice(with_track(lines, shop), shop, purchases(shop, "customer_id"))
-    new_sales = billed.drop("stored_rows").distinct().drop("salt")
+    new_sales = billed.select(*SALE_KEY, *PRICING, "customer_id", "track_id")
+    first_id = fact.next_number("sales_id")
     with Scratch(shop.spark) as scratch:
-        added = number_rows(new_sales, SALE_KEY, "sales_id", scratch, fact.next_number("sales_id"))
+        added = number_distinct_rows(new_sales, SALE_KEY, "sales_id", scratch, first_id)
         fact.append(
             added.select(
                 "sales_id",

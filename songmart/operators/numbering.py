@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songmart.operators.joins import join_matching_nulls
+from songmart.operators.ranking import one_per_key
 from songmart.storage.scratch import Scratch
 
 # `monotonically_increasing_id` has the partition in its high bits and the row in this many below.
@@ -30,13 +31,18 @@ def number_rows(
     `order` must tell any two rows apart. Then a task that is run again after the loss of an
     executor gives the same numbers.
     """
-    placed = scratch.keep(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[partition]
-    place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return placed.select((start + place).alias(name), *rows.columns)
+    return _numbered(rows.orderBy(*order), name, scratch, first)
+
+
+def number_distinct_rows(
+    rows: DataFrame, key: Sequence[str], name: str, scratch: Scratch, first: int = 1
+) -> DataFrame:
+    """Like `number_rows` in the order of `key`, but of the few rows that share one, only one stays.
+
+    The sort puts them next to each other, so dropping them takes no shuffle or hash table.
+    """
+    once = one_per_key(rows.repartitionByRange(*key), key)
+    return _numbered(once.sortWithinPartitions(*key), name, scratch, first)
 
 
 def number_values(rows: DataFrame, value: str, bucket: Column, name: str) -> DataFrame:
@@ -60,6 +66,17 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     return _running_total(histogram, by, value, F.floor(F.col(value) / _VALUE_RANGE), "ties")
 
 
+def _numbered(in_order: DataFrame, name: str, scratch: Scratch, first: int) -> DataFrame:
+    """Number rows that are sorted within partitions, which in turn follow each other."""
+    placed = scratch.keep(in_order.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[partition]
+    place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+    return placed.select((start + place).alias(name), *in_order.columns)
+
+
 def _running_total(
     rows: DataFrame, by: Sequence[str], value: str, bucket: Column, weight: str
 ) -> DataFrame:

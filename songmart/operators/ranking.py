@@ -26,6 +26,14 @@ def first_per_group(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the copies that share a `key`, for rows that are partitioned by that key already.
+
+    There it takes one sort, which spills gracefully, where `distinct` fills two hash tables.
+    """
+    return first_per_group(rows, key, [F.lit(0)])
+
+
 def top(rows: DataFrame, order: Sequence[str | Column], count: int) -> DataFrame:
     """The first `count` rows, with their `position` from 1. Only these few meet in one task."""
     best = rows.orderBy(*order).limit(count)

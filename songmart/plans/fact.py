@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from songmart.functions.money import line_amount
 from songmart.operators.joins import lookup
-from songmart.operators.numbering import number_rows
+from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.dimensions import TIME_PARTS, time_columns
-from songmart.plans.sales import SALE_KEY, purchases, with_invoice, with_track
+from songmart.plans.sales import PRICING, SALE_KEY, purchases, with_invoice, with_track
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
@@ -30,15 +30,10 @@ def fact_rows(
     in. Each lookup finds at most one row, so no line is ever multiplied.
     """
     invoices = _keyed_invoices(shop, dim_date, dim_time, dim_addresses)
-    lines = with_track(shop.lines().drop("stored_rows"), shop)
-    sales = with_invoice(lines, shop, invoices).distinct().drop("salt")
-    return number_rows(sales, SALE_KEY, "sales_id", scratch).select(
-        "sales_id",
-        "quantity",
-        "unit_price",
-        line_amount().alias("total"),
-        *_INVOICE_KEYS,
-        "track_id",
+    billed = with_invoice(with_track(shop.lines(), shop), shop, invoices)
+    sales = billed.select(*SALE_KEY, *PRICING, *_INVOICE_KEYS, "track_id")
+    return number_distinct_rows(sales, SALE_KEY, "sales_id", scratch).select(
+        "sales_id", *PRICING, line_amount().alias("total"), *_INVOICE_KEYS, "track_id"
     )
 
 

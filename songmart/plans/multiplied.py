@@ -4,7 +4,7 @@ The legacy load joined the source tables without removing copies, and matched ea
 every invoice of the same day and to every invoice with the same time of day. So it stored each
 line many times, and the dashboards built on it show inflated figures. Reconciling with those
 figures needs the same multiples, but the rows themselves would run to trillions. Here each stored
-line carries its number of `sales`, the product of the matches that each join would have found.
+line carries its number of `copies`, the product of the matches that each join would have found.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,20 +30,23 @@ class MultipliedStar(LiveStar):
         line_copies = F.col("stored_rows") * F.col("track_rows").cast(LARGE_COUNT)
         return self._billed(with_known_genre(lines, self.shop), line_copies, *columns)
 
+    def measures(self) -> list[Column]:
+        return measures(weight=F.col("copies"))
+
     def totals(self, *grain: str) -> DataFrame:
         if grain != ("track_id",):
-            return self.facts(*grain).groupBy(*grain).agg(*measures())
+            return self.facts(*grain).groupBy(*grain).agg(*self.measures())
         lines = self._billed(self.shop.lines(), F.col("stored_rows"))
-        totals = lines.groupBy(*grain).agg(*measures())
+        totals = lines.groupBy(*grain).agg(*self.measures())
         return totals.join(self._track_rows(), "track_id").select(
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
 
     def _billed(self, lines: DataFrame, line_copies: Column, *columns: str) -> DataFrame:
-        """The lines that have an invoice, with `sales` from its copies and their own."""
+        """The lines that have an invoice, with `copies` for its rows and their own."""
         of_invoice = [column for column in columns if column in _INVOICE_COLUMNS]
         billed = with_invoice(lines, self.shop, _weighted_invoices(self.shop, *of_invoice))
-        return billed.withColumn("sales", F.col("invoice_copies") * line_copies)
+        return billed.withColumn("copies", F.col("invoice_copies") * line_copies)
 
     def _track_rows(self, *columns: str) -> DataFrame:
         return _count_rows(self.shop.table("tracks"), "track_rows", "track_id", *columns)

@@ -13,10 +13,10 @@ from collections.abc import Container, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.calendar import day_of, month_number, week_of
 from songmart.functions.money import money_sum
 from songmart.operators.joins import lookup, null_if_unknown
+from songmart.operators.ranking import one_per_key
 from songmart.operators.salting import salted_lookup
 from songmart.sources.schemas import TABLES
 from songmart.sources.shop import Shop
@@ -24,8 +24,8 @@ from songmart.sources.shop import Shop
 # What identifies a sale, in the order in which the fact numbers them.
 SALE_KEY = ("invoice_id", "invoice_line_id")
 
-# The same, with all that `with_invoice` partitions by. Grouping by it folds copies in place.
-COPY_KEY = (*SALE_KEY, "salt")
+# What the copies of a line share: its id, and all that `with_invoice` partitions by.
+COPY_KEY = ("invoice_line_id", "invoice_id", "salt")
 
 # What a sale's amount is made from.
 PRICING = ("quantity", "unit_price")
@@ -46,39 +46,35 @@ def sold_lines(shop: Shop, *columns: str) -> DataFrame:
 
 def sales(shop: Shop, *columns: str) -> DataFrame:
     """Each sale once, with its `SALE_KEY` and `columns`."""
-    return sold_lines(shop, *COPY_KEY, *columns).distinct().drop("salt")
-
-
-def tallied_sales(shop: Shop, *columns: str) -> DataFrame:
-    """Rows of `columns` that each stand for a number of `sales`; no sale is in two of them."""
-    return tallied(sold_lines(shop, *COPY_KEY, *columns))
-
-
-def tallied(lines: DataFrame) -> DataFrame:
-    """Fold the lines of an invoice that differ only in their id, counting each id once."""
-    alike = [column for column in lines.columns if column != "invoice_line_id"]
-    blocks = lines.groupBy(*alike, id_block("invoice_line_id"))
-    return blocks.agg(distinct_in_block("invoice_line_id").alias("sales")).select(*alike, "sales")
+    return without_copies(sold_lines(shop, *COPY_KEY, *columns))
 
 
 def sales_totals(shop: Shop, *grain: str) -> DataFrame:
-    """`MEASURES` for each combination of the `grain` columns that has a sale."""
-    return _aggregated(shop, grain, PRICING, measures())
+    """`MEASURES` for each combination of the `grain` columns that has a sale.
+
+    Totals by track meet the catalog only once they are summed, when no track is hot any more.
+    """
+    if "track_id" not in grain:
+        return sales(shop, *grain, *PRICING).groupBy(*grain).agg(*measures())
+    of_track = _among(grain, _TRACK_COLUMNS)
+    own = [column for column in grain if column not in of_track]
+    lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, *own, *PRICING]))
+    return with_track(lines.groupBy(*own).agg(*measures()), shop, *of_track)
 
 
 def sale_counts(shop: Shop, *grain: str) -> DataFrame:
     """Just the `sale_count` of `sales_totals`, which saves reading quantities and prices."""
-    return _aggregated(shop, grain, (), [F.sum("sales").alias("sale_count")])
+    return sales_totals(shop, *grain).select(*grain, "sale_count")
 
 
-def measures() -> list[Column]:
-    """Aggregates that give `MEASURES` from rows that have `PRICING` and a number of `sales`."""
-    count, quantity, price = F.col("sales"), F.col("quantity"), F.col("unit_price")
+def measures(weight: Column | int = 1) -> list[Column]:
+    """Aggregates that give `MEASURES` from rows with `PRICING`, each counted `weight` times."""
+    quantity, price = F.col("quantity"), F.col("unit_price")
     return [
-        F.sum(count).alias("sale_count"),
-        F.sum(F.when(quantity.isNotNull() & price.isNotNull(), count)).alias("priced_count"),
-        F.sum(count * quantity).alias("units"),
-        money_sum(count * quantity * price).alias("revenue"),
+        F.sum(F.lit(weight)).alias("sale_count"),
+        F.sum(F.when(quantity.isNotNull() & price.isNotNull(), weight)).alias("priced_count"),
+        F.sum(weight * quantity).alias("units"),
+        money_sum(weight * quantity * price).alias("revenue"),
     ]
 
 
@@ -134,22 +130,15 @@ def with_invoice(
 
     The lines need a shuffle in any case to lose their copies. Copies share an invoice, so this
     one shuffle serves the join, their removal and any total per invoice. Each task hashes only
-    its even share of the invoices, and the lines are not sorted. A hot invoice is salted.
+    its even share of the invoices, so the join sorts nothing. A hot invoice is salted.
     """
     hashed = invoices.hint("shuffle_hash")
     return salted_lookup(lines, hashed, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
 
 
-def _aggregated(
-    shop: Shop, grain: Sequence[str], inputs: Sequence[str], aggregates: Sequence[Column]
-) -> DataFrame:
-    """Totals by track meet the catalog only once they are summed, when no track is hot any more."""
-    if "track_id" not in grain:
-        return tallied_sales(shop, *grain, *inputs).groupBy(*grain).agg(*aggregates)
-    of_track = _among(grain, _TRACK_COLUMNS)
-    own = [column for column in grain if column not in of_track]
-    lines = tallied(_billed(shop.lines(), shop, [*COPY_KEY, *own, *inputs]))
-    return with_track(lines.groupBy(*own).agg(*aggregates), shop, *of_track)
+def without_copies(billed_lines: DataFrame) -> DataFrame:
+    """Each line that `with_invoice` gave once. This needs no further shuffle."""
+    return one_per_key(billed_lines, COPY_KEY).drop("salt")
 
 
 def _billed(lines: DataFrame, shop: Shop, columns: Sequence[str]) -> DataFrame:

@@ -3,13 +3,12 @@
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from songmart.operators.joins import lookup
 from songmart.periods import AS_OF
 from songmart.plans.dimensions import build_dimension
-from songmart.plans.sales import PRICING, catalog, measures, sales_totals, tallied_sales
+from songmart.plans.sales import PRICING, catalog, measures, sales, sales_totals
 from songmart.sources.shop import Shop
 from songmart.storage.release import Release
 
@@ -27,18 +26,22 @@ class Star(ABC):
 
     @abstractmethod
     def facts(self, *columns: str) -> DataFrame:
-        """The rows to sum: a `quantity` and `unit_price`, and the number of `sales` that have them.
+        """The rows to sum, with their `quantity`, `unit_price` and `columns`.
 
         `columns` are any of `track_id`, `genre_id`, `customer_id`, `employee_id` and `year`.
         """
 
+    def measures(self) -> list[Column]:
+        """The aggregates that turn `facts` into the additive measures."""
+        return measures()
+
     def totals(self, *grain: str) -> DataFrame:
         """The additive measures for each combination of the `grain` columns.
 
         Views join names and other wide columns to these totals and not to single sales. A best
         seller is then one row, so it can't skew a join.
         """
-        return self.facts(*grain).groupBy(*grain).agg(*measures())
+        return self.facts(*grain).groupBy(*grain).agg(*self.measures())
 
 
 class LiveStar(Star):
@@ -55,7 +58,7 @@ class LiveStar(Star):
         return catalog(self.shop, *columns)
 
     def facts(self, *columns: str) -> DataFrame:
-        return tallied_sales(self.shop, *columns, *PRICING)
+        return sales(self.shop, *columns, *PRICING)
 
     def totals(self, *grain: str) -> DataFrame:
         return sales_totals(self.shop, *grain)
@@ -82,4 +85,4 @@ class StoredStar(Star):
             facts = lookup(facts, self.dimension("dim_date"), "date_id", "left")
         if "genre_id" in columns:
             facts = lookup(facts, self.dimension("dim_track_genre"), "track_id", "left")
-        return facts.select(*columns, *PRICING, F.lit(1).alias("sales"))
+        return facts.select(*columns, *PRICING)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.functions.money import MONEY, or_zero
-from songmart.plans.sales import COPY_KEY, PRICING, measures, tallied, with_invoice
+from songmart.plans.sales import measures, with_invoice, without_copies
 from songmart.sources.shop import Shop
 
 
@@ -15,8 +15,8 @@ def invoice_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """
     shop = Shop.open(spark, data_dir)
     invoices = shop.unique("invoices", "total")
-    lines = with_invoice(shop.lines(), shop, invoices).select(*COPY_KEY, *PRICING)
-    billed = tallied(lines).groupBy("invoice_id").agg(*measures())
+    lines = without_copies(with_invoice(shop.lines(), shop, invoices))
+    billed = lines.groupBy("invoice_id").agg(*measures())
     recorded, lines_total = F.col("total"), or_zero("revenue")
     return (
         invoices.join(billed, "invoice_id", "left")

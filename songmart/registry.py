@@ -9,6 +9,7 @@ from songmart.jobs import (
     dimensions,
     etl,
     fact_loads,
+    maintenance,
     mart,
     staging,
 )
@@ -61,6 +62,8 @@ TOPICS: dict[str, tuple[Callable, ...]] = {
         deliveries.calendar_scd0_deliveries,
         fact_loads.append_new_sales,
         fact_loads.load_years,
+        maintenance.compact_table,
+        maintenance.superseded_folders,
     ),
     "Follow streams": (
         ingest.start_csv_ingest,

@@ -25,7 +25,7 @@ def fact_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
         MultipliedStar(Shop.open(spark, data_dir))
         .facts()
         .groupBy(*COPY_KEY, *PRICING)
-        .agg(F.sum("sales").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .select("invoice_line_id", line_amount().alias("total"), "copies")
     )
 

@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same everywhere."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether there is a file or folder of this name, which may hold wildcards."""
     file_system, location = locate(spark, pattern)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songmart.storage.files import touch
+from songmart.storage.files import qualified, touch
 from songmart.storage.table import Table
 from songmart.storage.versions import FINISHED_MARK, is_finished, list_versions, next_version
 
@@ -53,7 +53,7 @@ class Release:
     def location(self, name: str) -> str:
         """The folder with the Parquet files of the table `name`, for other readers."""
         (folder,) = Table(self.spark, f"{self.path}/{name}").current_folders()
-        return folder
+        return qualified(self.spark, folder)
 
     def publish(self) -> None:
         """Make this the release that readers get."""

@@ -12,7 +12,14 @@ from songmart.operators.joins import join_matching_nulls
 from songmart.operators.ranking import first_per_group
 from songmart.storage.files import read_parquet
 from songmart.storage.scratch import output_folder
-from songmart.storage.versions import MARK_OPTION, Version, is_finished, list_versions, next_version
+from songmart.storage.versions import (
+    FULL_WRITES,
+    MARK_OPTION,
+    Version,
+    is_finished,
+    list_versions,
+    next_version,
+)
 
 # Upserts are folded into a full copy once this many have piled up, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
@@ -74,6 +81,8 @@ class Table:
         upserts = [version for version in current if version.mode == "upsert"]
         if not upserts:
             return self._load(base)
+        if not self.key:
+            raise ValueError(f"{self.path} holds upserts, so reading it needs its key")
         changes = self._newest_rows(upserts)
         if not base:
             return changes
@@ -89,11 +98,6 @@ class Table:
         """The folders that make up the table now, newest first."""
         return [version.path for version in self._current()]
 
-    def superseded(self) -> list[str]:
-        """The folders from before the last full write, which a retention policy may remove."""
-        oldest = min((version.number for version in self._current()), default=0)
-        return [v.path for v in list_versions(self.spark, self.path) if v.number < oldest]
-
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, partition_by: str | None = None
     ) -> DataFrame:
@@ -117,7 +121,7 @@ class Table:
             is_earlier = limit is None or version.number < limit.number
             if is_earlier and is_finished(self.spark, version):
                 current.append(version)
-                if version.mode == "replace":
+                if version.mode in FULL_WRITES:
                     break
         return current
 

@@ -17,6 +17,9 @@ FINISHED_MARK = "_SUCCESS"
 # The writer option that says whether Spark leaves that file when it commits a write.
 MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The modes of a version that holds everything. The others, "append" and "upsert", hold changes.
+FULL_WRITES = ("replace", "release")
+
 _NAME = re.compile(r"(\d+)\.([a-z]+)(?:\.([\w-]+))?")
 
 
@@ -47,4 +50,15 @@ def next_version(spark: SparkSession, folder: str, mode: str, label: str | None)
 
 
 def is_finished(spark: SparkSession, version: Version) -> bool:
+    """Whether the write was completed. The folder of any other is ignored."""
     return exists(spark, f"{version.path}/{FINISHED_MARK}")
+
+
+def superseded(spark: SparkSession, folder: str) -> list[Version]:
+    """The versions from before the last two full writes.
+
+    The last but one is still needed by readers that are under way, and by a repeated batch.
+    """
+    versions = list_versions(spark, folder)
+    full = [v for v in versions if v.mode in FULL_WRITES and is_finished(spark, v)]
+    return [v for v in versions if len(full) > 1 and v.number < full[1].number]

@@ -9,7 +9,7 @@ from songmart.functions.money import line_amount, money_sum
 from songmart.operators.changes import affected, unseen
 from songmart.operators.frames import stack
 from songmart.plans import views
-from songmart.plans.sales import PRICING, summed, tallied_sales
+from songmart.plans.sales import PRICING, sales, summed
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 from songmart.storage.table import Table, table_in
@@ -81,7 +81,7 @@ def start_customer_engagement(
     libraries = table_in(shop.spark, output_dir, "customer_tracks", ["customer_id", "track_id"])
 
     def apply(batch: Batch) -> None:
-        sold = tallied_sales(shop.with_batch(batch.rows), *libraries.key, "invoice_date", *PRICING)
+        sold = sales(shop.with_batch(batch.rows), *libraries.key, "invoice_date", *PRICING)
         bought = batch.scratch.keep(_by_customer_and_track(sold))
         tracks = bought.select(*libraries.key)
         owned = libraries.read(before=batch.label, like=tracks)
@@ -96,8 +96,8 @@ def start_customer_engagement(
 
 def _by_customer_and_track(sold: DataFrame) -> DataFrame:
     return sold.groupBy("customer_id", "track_id").agg(
-        F.sum("sales").alias("total_purchases"),
-        money_sum(F.col("sales") * line_amount()).alias("total_spending"),
+        F.count("*").alias("total_purchases"),
+        money_sum(line_amount()).alias("total_spending"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     )

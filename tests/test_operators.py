@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from songmart.operators import changes
 from songmart.operators.frames import digest, listed
 from songmart.operators.joins import fan_out, join_matching_nulls, null_if_unknown
-from songmart.operators.numbering import cumulative_counts, number_rows, number_values
+from songmart.operators.numbering import (
+    cumulative_counts,
+    number_distinct_rows,
+    number_rows,
+    number_values,
+)
 from songmart.operators.ranking import top_per_group
 from songmart.operators.salting import hot_keys, salted_lookup
 from songmart.storage.scratch import Scratch
@@ -29,6 +34,16 @@ def test_rows_are_numbered_without_gaps_across_partitions(large_scale):
     assert hot_files > 1
 
 
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_copies_get_one_number(request, session):
+    spark = request.getfixturevalue(session)
+    rows = [(number % 7 - 3, number % 1100) for number in range(12_000)]
+    frame = listed(spark, rows, "key long, part long")
+    with Scratch(spark) as scratch:
+        found = rows_of(number_distinct_rows(frame, ["key", "part"], "id", scratch))
+    assert found == [(number, *row) for number, row in enumerate(sorted(set(rows)), 1)]
+
+
 def test_values_are_numbered_across_buckets_with_null_last(spark):
     values = [5, -300, None, 12, 1000, -1, 999]
     frame = listed(spark, zip(values), "value long")

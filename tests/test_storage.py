@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from songmart.jobs.maintenance import compact_table, superseded_folders
 from songmart.operators.frames import listed
 from songmart.storage.release import Release
 from songmart.storage.scratch import Scratch, shared_folder
@@ -42,7 +43,17 @@ def test_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path, pair
     before = table.replace(pairs((1, "old")))
     table.replace(before.withColumn("value", F.upper("value")))
     assert (rows_of(before), rows_of(table.read())) == ([(1, "old")], [(1, "OLD")])
-    assert table.superseded() == [f"{tmp_path}/000001.replace"]
+
+
+def test_folders_are_superseded_after_two_full_writes(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path))
+    table.append(pairs((1, "a")))
+    table.append(pairs((2, "b")))
+    compact_table(spark, table.path)
+    assert superseded_folders(spark, table.path).isEmpty()
+    assert rows_of(compact_table(spark, table.path)) == [(1, "a"), (2, "b")]
+    appended = [(f"{tmp_path}/00000{number}.append",) for number in (1, 2)]
+    assert rows_of(superseded_folders(spark, table.path)) == appended
 
 
 def test_labelled_write_happens_once(spark, tmp_path, pairs):
@@ -60,8 +71,10 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path, pairs):
     table.replace(pairs((1, "kept"), (None, "first")))
     for number in range(MAX_PENDING_UPSERTS + 2):
         table.upsert(pairs((None, str(number)), (2, None)))
-    assert table.superseded()
+    assert len(table.current_folders()) < MAX_PENDING_UPSERTS
     assert rows_of(table.read()) == [(None, str(number)), (1, "kept"), (2, None)]
+    with pytest.raises(ValueError, match="needs its key"):
+        Table(spark, table.path).read()
 
 
 def test_table_that_was_never_written_cannot_be_read(spark, tmp_path):
