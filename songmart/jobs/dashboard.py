@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.functions.money import MONEY
+from songmart.jobs.mart import open_mart
 from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
 from songmart.plans.sales import summed
-from songmart.plans.star import LiveStar, Star
+from songmart.plans.star import LiveStar, Star, StoredStar
 from songmart.plans.views import numbered_staff, with_genre
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
@@ -34,6 +35,12 @@ def dashboard_refresh(
     return refresh_charts(star, table_in(spark, output_dir, "dashboard"))
 
 
+def dashboard_from_mart(spark: SparkSession, mart_dir: str, output_dir: str) -> DataFrame:
+    """Refresh the same chart data from the newest finished mart instead of an export."""
+    star = StoredStar(open_mart(spark, mart_dir))
+    return refresh_charts(star, table_in(spark, output_dir, "dashboard"))
+
+
 def _totals(star: Star, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The measures by track and year, and by customer and their employee."""
     grains = [["track_id", "genre_id", "year"], ["customer_id", "employee_id"]]

@@ -94,10 +94,6 @@ def purchases(shop: Shop, *columns: str) -> DataFrame:
     own = [name for name in columns if name not in ("customer_id", *_CUSTOMER_COLUMNS)]
     stored = shop.table("invoices").withColumns(periods)
     invoices = stored.select("invoice_id", "customer_id", *own).distinct()
-    if shop.is_sparse:
-        # Spark broadcasts the ids of a small batch, and then no other invoice is ever shuffled.
-        billed = shop.table("invoice_lines").select("invoice_id").distinct()
-        invoices = lookup(invoices, billed, "invoice_id")
     known = with_customer(invoices, shop, *_among(columns, _CUSTOMER_COLUMNS))
     return known.select("invoice_id", *columns)
 

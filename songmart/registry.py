@@ -91,6 +91,7 @@ TOPICS: dict[str, tuple[Callable, ...]] = {
         analysis.composer_performance_stats,
         analysis.genre_yearly_revenue_stats,
         dashboard.dashboard_refresh,
+        dashboard.dashboard_from_mart,
         charts.top_genres,
         charts.top_composers,
         charts.purchase_range,

@@ -10,6 +10,9 @@ from songmart.operators.salting import hot_keys
 from songmart.session import JOIN_SETTINGS, apply_defaults
 from songmart.sources.schemas import TABLES
 
+# The ids of this many lines are small enough to broadcast.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 class Shop:
     """The source tables by name.
@@ -18,15 +21,11 @@ class Shop:
     column may be null, and an id in another table may point nowhere.
 
     Each table is opened once, so all plans made from one `Shop` see the same files.
-    `is_sparse` tells them that most invoices have no line here, and are worth leaving out early.
     """
 
-    def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], is_sparse: bool = False
-    ):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
-        self.is_sparse = is_sparse
         self._open_table = cache(open_table)
 
     @classmethod
@@ -38,18 +37,31 @@ class Shop:
 
         return cls(spark, open_table)
 
-    def with_tables(self, is_sparse: bool = False, **tables: DataFrame) -> "Shop":
+    def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped."""
-
-        def open_table(name: str) -> DataFrame:
-            return tables[name] if name in tables else self.table(name)
-
-        return Shop(self.spark, open_table, is_sparse)
+        return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
     def with_batch(self, lines: DataFrame) -> "Shop":
-        """The same shop with only this stored batch of invoice lines."""
-        is_sparse = 2 * lines.count() < self._invoice_count
-        return self.with_tables(is_sparse, invoice_lines=lines)
+        """The same shop with only this stored batch of invoice lines.
+
+        If they are few, and far fewer than the invoices, the ids that they need are broadcast to
+        the scans of the other tables. Only those rows are then shuffled, however large the tables.
+        """
+        line_count = lines.count()
+        if line_count > SMALL_BATCH_ROWS or 2 * line_count > self._invoice_count:
+            return self.with_tables(invoice_lines=lines)
+
+        def needed(name: str, rows: DataFrame) -> DataFrame:
+            key = TABLES[name].key
+            return self.table(name).join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+
+        invoices = needed("invoices", lines)
+        return self.with_tables(
+            invoice_lines=lines,
+            invoices=invoices,
+            tracks=needed("tracks", lines),
+            shop_customers=needed("shop_customers", invoices),
+        )
 
     def with_invoices_where(self, condition: Column) -> "Shop":
         """The same shop with only these invoices, and so with only their sales."""

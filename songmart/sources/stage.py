@@ -15,7 +15,7 @@ from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
 from songmart.sources.csv_records import FILE
 from songmart.sources.schemas import FILE_KINDS, TABLES
-from songmart.storage.files import exists, read_parquet
+from songmart.storage.files import exists, file_stream, read_parquet
 from songmart.storage.scratch import Scratch
 
 NUMBERED_LINES = "csv_lines.parquet"
@@ -50,8 +50,8 @@ def watch_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
 
     A file must appear whole, as it does when it is written elsewhere and then moved in.
     """
-    text = spark.readStream.text(f"{stage_dir}/{_CSV_FILES}", recursiveFileLookup=True)
-    numbered = spark.readStream.schema(_LINES.schema).parquet(f"{stage_dir}/{NUMBERED_LINES}*")
+    text = file_stream(spark).text(f"{stage_dir}/{_CSV_FILES}")
+    numbered = file_stream(spark).schema(_LINES.schema).parquet(f"{stage_dir}/{NUMBERED_LINES}*")
     return stack([_with_origin(text), numbered])
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from songmart.operators.frames import digest
@@ -47,6 +48,14 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files, at any depth and of any age.
+
+    Left alone, Spark would pass over a late file that is dated a week before the newest one.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files under `paths`. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from songmart.session import apply_defaults
 from songmart.sources.schemas import TABLES
+from songmart.storage.files import file_stream
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import Table
 
@@ -53,9 +54,8 @@ def watch(
     spark: SparkSession, table: str, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of `table` as a stream of the Parquet files that land anywhere under `folder`."""
-    reader = spark.readStream.schema(TABLES[table].schema)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return reader.parquet(folder)
+    reader = file_stream(spark).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.schema(TABLES[table].schema).parquet(folder)
 
 
 def start(

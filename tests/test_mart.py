@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from songmart.jobs import etl, mart
+from songmart.jobs import dashboard, etl, mart
 from songmart.operators.frames import listed
 from songmart.plans import views
 from songmart.plans.star import StoredStar
@@ -62,6 +62,11 @@ def test_catalog_views_outlast_the_session_that_published_them(spark, mart_dir,
         assert_matches_sql(rows.toArrow(), sql_spec(name), odd_dir)
 
 
+def test_stored_mart_gives_the_same_charts_as_its_source(spark, mart_dir, odd_dir, tmp_path):
+    charts = dashboard.dashboard_from_mart(spark, mart_dir, str(tmp_path))
+    assert_matches_sql(charts.toArrow(), sql_spec("dashboard_refresh"), odd_dir)
+
+
 def test_employee_view_can_show_the_source_id(spark, mart_dir):
     staff = views.employee_performance(StoredStar(mart.open_mart(spark, mart_dir)), True).collect()
     assert (staff[0].employee_id, staff[0].source_employee_id) == (1, -(2**63))

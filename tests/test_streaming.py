@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, in any order of arrival and wherever they stop."""
 
+import os
 from collections.abc import Callable
 
 import pytest
@@ -36,12 +37,17 @@ class Arrivals:
         return watch(self.spark, table, str(self._folder / table))
 
     def run(self, start: Callable[[], StreamingQuery], stop_at: str) -> None:
-        """Start the job anew for each wave. In the second, it is first stopped at a write."""
+        """Start the job anew for each wave.
+
+        In the second, it is first stopped at a write. The files of the last are dated long ago.
+        """
         rows = odd_tables()
         for wave in range(WAVES):
             for table in self._tables:
                 path = self._folder / table / f"{wave}.parquet"
                 write_table(path, table, rows[table][wave::WAVES])
+                if wave == WAVES - 1:
+                    os.utime(path, (0, 0))
             if wave == 1:
                 with stopping_at(stop_at):
                     start().awaitTermination()
@@ -67,6 +73,22 @@ def test_lines_wait_for_their_invoice(spark, arrivals, odd_dir):
     assert_matches_sql(stored.toArrow(), expected, odd_dir)
 
 
+def test_single_lines_find_their_invoice_among_many(spark, arrivals, tmp_path):
+    invoices, lines = arrivals.stream("invoices"), arrivals.stream("invoice_lines")
+    few = [{"invoice_line_id": number, "invoice_id": number, "track_id": 0} for number in (5, 50)]
+    waves = [
+        ("invoices", [{"invoice_id": number, "customer_id": 0} for number in range(20)]),
+        ("invoice_lines", few),
+        ("invoices", [{"invoice_id": 50, "customer_id": -1}]),
+    ]
+    for number, (table, rows) in enumerate(waves):
+        write_table(tmp_path / table / f"{number}.parquet", table, rows)
+        job = facts.start_fact_sales(invoices, lines, arrivals.shop, arrivals.output_dir)
+        job.awaitTermination()
+    stored = facts.streamed_sales(spark, arrivals.output_dir).read()
+    assert rows_of(stored.select("invoice_line_id", "customer_id")) == [(5, 0), (50, -1)]
+
+
 def test_yearly_genre_revenue_equals_the_batch_view(spark, arrivals, odd_dir):
     lines = arrivals.stream("invoice_lines")
     arrivals.run(
