@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def day_of(timestamp: str) -> Column:
+    """The calendar day."""
     return F.col(timestamp).cast("date")
 
 

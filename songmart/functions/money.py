@@ -18,6 +18,7 @@ def money_sum(amount: str | Column) -> Column:
 
 
 def or_zero(amount: str | Column) -> Column:
+    """The amount, or 0 where there was nothing to add up."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 
 

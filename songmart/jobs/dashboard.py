@@ -42,7 +42,7 @@ def dashboard_from_mart(spark: SparkSession, mart_dir: str, output_dir: str) ->
 
 
 def _totals(star: Star, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The measures by track and year, and by customer and their employee."""
+    """The measures by track, genre and year, and by customer and their employee."""
     grains = [["track_id", "genre_id", "year"], ["customer_id", "employee_id"]]
     columns = [column for grain in grains for column in grain]
     totals = (

@@ -5,10 +5,8 @@ are the same however the files are grouped, and applying a file again changes no
 a stop it is enough to offer the files once more.
 """
 
-import operator
 from collections.abc import Iterator
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +65,10 @@ def apply_invoice_times(dates: Table, times: Table, records: DataFrame) -> None:
     days = dated.select(day_of("invoice_date").alias("date"), "file_no")
     seconds = dated.select(*dimensions.time_columns("invoice_date"), "file_no")
     extensions = [
-        partial(_extend, dates, days, "date_id", dimensions.date_columns("date")),
-        partial(_extend, times, seconds, "time_id", []),
+        (dates, days, "date_id", dimensions.date_columns("date")),
+        (times, seconds, "time_id", []),
     ]
-    run_together(records.sparkSession, operator.call, extensions)
+    run_together(records.sparkSession, lambda arguments: _extend(*arguments), extensions)
 
 
 def customers_scd0_deliveries(

@@ -49,6 +49,7 @@ class MartBuild:
         self.release = Release.begin(shop.spark, mart_dir, f"{source_version}-{as_of}")
 
     def write_dimensions(self) -> None:
+        """Write just the dimensions, as a first step that a later `finish` takes over."""
         run_together(self.shop.spark, self._write_dimension, DIMENSION_KEYS)
 
     def finish(self) -> Release:

@@ -90,6 +90,7 @@ def employees(shop: Shop, as_of: date) -> DataFrame:
 
 
 def employee_columns(as_of: date) -> list[str | Column]:
+    """The dimension's columns from those of the source. Gender is a typed placeholder."""
     return [
         "employee_id",
         age_in_year("birth_date", as_of).alias("employee_age"),
@@ -135,6 +136,7 @@ def times(shop: Shop) -> DataFrame:
 
 
 def time_columns(timestamp: str) -> list[Column]:
+    """The `TIME_PARTS` of a time, in the order of the dimension's columns."""
     return [
         F.hour(timestamp).alias("hour"),
         F.minute(timestamp).alias("minute"),

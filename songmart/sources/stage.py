@@ -2,7 +2,8 @@
 
 A file is named for its kind and its number in the order of delivery, such as `invoice-12.csv`;
 `invoice.csv` is number 1. It may be compressed (`invoice-12.csv.gz`). A very large one may be a
-folder of that name with parts, which follow each other in the order of their names.
+folder of that name with parts, which follow each other in the order of their names; so may a
+partition folder that Spark wrote, such as `file=invoice-12.csv`. Any other name is passed over.
 
 The stage may also hold `csv_lines.parquet`, in which files are already cut into numbered lines.
 That is the form they have in the shop's export.
@@ -21,7 +22,7 @@ from songmart.storage.scratch import Scratch
 NUMBERED_LINES = "csv_lines.parquet"
 
 _CSV_FILES = "*.csv*"
-_FILE_NAME = r"\b([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?$"
+_FILE_NAME = r"^(?:\w+=)?([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?$"
 _LINES = TABLES["csv_lines"]
 
 

@@ -126,7 +126,8 @@ def test_lines_are_numbered_across_blocks_parts_and_compression(spark, tmp_path)
     (tmp_path / "track_7.csv").mkdir()
     (tmp_path / "track_7.csv" / "part-1").write_text(text(11, 20))
     (tmp_path / "track_7.csv" / "part-0").write_text(text(1, 10))
-    (tmp_path / "notes.csv").write_text(text(1, 3))
+    for stray in ("notes.csv", "old-album.csv", "album-3.csv.tmp"):
+        (tmp_path / stray).write_text(text(1, 3))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     with Scratch(session) as scratch:
