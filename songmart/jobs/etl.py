@@ -25,7 +25,7 @@ def run_etl(
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> Release:
-    """Rebuild the mart in `mart_dir` from the sound files in `stage_dir`, and publish its views.
+    """Rebuild the mart in `mart_dir` from the sound files in `stage_dir`.
 
     Any other file loads nothing, and is listed in the mart's table `refused_files`. The staging
     tables are dropped once the mart is written. After a stop, run the job again: if the same
@@ -42,7 +42,6 @@ def run_etl(
         mart = build.finish()
     if refused_count := refused.count():
         log.warning("%d files were refused, see %s/%s", refused_count, mart.path, REFUSED_FILES)
-    publish_views(mart)
     return mart
 
 
@@ -53,6 +52,6 @@ def etl_full_run(
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
-    """Run the whole job on a stage of CSV files, and read the published yearly genre revenue."""
-    run_etl(spark, stage_dir, output_folder(spark, output_dir), as_of, csv_format)
-    return spark.table("genre_yearly_revenue_stats")
+    """Go from CSV files to the mart and its five views, and read the yearly genre revenue."""
+    mart = run_etl(spark, stage_dir, output_folder(spark, output_dir), as_of, csv_format)
+    return publish_views(mart)["genre_yearly_revenue_stats"]

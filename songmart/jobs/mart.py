@@ -92,12 +92,14 @@ def open_mart(spark: SparkSession, mart_dir: str) -> Release:
     return Release.latest(spark, mart_dir)
 
 
-def publish_views(mart: Release) -> None:
-    """Let the session's SQL read the mart's tables and the five analysis views by name."""
+def publish_views(mart: Release) -> dict[str, DataFrame]:
+    """Let the session's SQL read the mart's tables and the five analysis views by name.
+
+    Returns each view as read by its name, which no later publishing changes.
+    """
     for name in MART_TABLES:
         mart.read(name).createOrReplaceTempView(name)
-    for name in VIEWS:
-        publish_view(StoredStar(mart), name)
+    return {name: publish_view(StoredStar(mart), name) for name in VIEWS}
 
 
 def publish_to_catalog(spark: SparkSession, mart_dir: str, database: str = "analysis") -> DataFrame:
@@ -163,14 +165,14 @@ def publish_analysis_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rebuild the mart and publish its five views; report the rows and revenue of each."""
-    publish_views(build_from_export(spark, data_dir, output_folder(spark, output_dir), as_of))
+    mart = build_from_export(spark, data_dir, output_folder(spark, output_dir), as_of)
 
-    def summary(view: str) -> DataFrame:
+    def summary(view: str, rows: DataFrame) -> DataFrame:
         revenue = "total_spending" if view == "customer_engagement_stats" else "total_revenue"
-        return spark.sql(f"SELECT {revenue} FROM {view}").agg(
+        return rows.agg(
             F.lit(view).alias("view_name"),
             F.count("*").alias("row_count"),
             or_zero(F.sum(revenue)).alias("revenue"),
         )
 
-    return stack(map(summary, VIEWS))
+    return stack(summary(view, rows) for view, rows in publish_views(mart).items())

@@ -3,6 +3,7 @@
 Names compare exactly, and a null name is a group like any other. Sums skip nulls.
 """
 
+import threading
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_values
 from songmart.plans.star import Star
 
+# Jobs that run side by side in one session publish their views under the same names.
+_PUBLISHING = threading.Lock()
+
 
 def genre_track_sales(star: Star) -> DataFrame:
     """Units and revenue by genre name and track name."""
@@ -114,9 +118,11 @@ VIEWS = {
 
 
 def publish_view(star: Star, name: str) -> DataFrame:
-    """Create or replace the session's view `name`, and return its rows."""
+    """Create or replace the session's view `name`, and return its rows as SQL reads them."""
     view = VIEWS[name]
     rows = view.rows(star)
-    ordered = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {view.order_by}", rows=rows)
-    ordered.createOrReplaceTempView(name)
-    return ordered
+    spark = rows.sparkSession
+    ordered = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {view.order_by}", rows=rows)
+    with _PUBLISHING:
+        ordered.createOrReplaceTempView(name)
+        return spark.sql(f"SELECT * FROM {name}")

@@ -67,6 +67,19 @@ def test_stored_mart_gives_the_same_charts_as_its_source(spark, mart_dir, odd_di
     assert_matches_sql(charts.toArrow(), sql_spec("dashboard_refresh"), odd_dir)
 
 
+def test_job_verifies_its_own_views_while_another_replaces_them(spark, odd_dir, monkeypatch):
+    session = spark.newSession()
+
+    def publish_and_be_overtaken(star, name):
+        rows = views.publish_view(star, name)
+        rows.limit(0).createOrReplaceTempView(name)
+        return rows
+
+    monkeypatch.setattr(mart, "publish_view", publish_and_be_overtaken)
+    summary = mart.publish_analysis_views(session, odd_dir)
+    assert_matches_sql(summary.toArrow(), sql_spec("publish_analysis_views"), odd_dir)
+
+
 def test_employee_view_can_show_the_source_id(spark, mart_dir):
     staff = views.employee_performance(StoredStar(mart.open_mart(spark, mart_dir)), True).collect()
     assert (staff[0].employee_id, staff[0].source_employee_id) == (1, -(2**63))
