@@ -24,8 +24,8 @@ from songmart.sources.shop import Shop
 # What identifies a sale, in the order in which the fact numbers them.
 SALE_KEY = ("invoice_id", "invoice_line_id")
 
-# What the copies of a line share: its id, and all that `with_invoice` partitions by.
-COPY_KEY = ("invoice_line_id", "invoice_id", "salt")
+# What the copies of a line share: all that `with_invoice` partitions and sorts by, and its id.
+COPY_KEY = ("invoice_id", "salt", "invoice_line_id")
 
 # What a sale's amount is made from.
 PRICING = ("quantity", "unit_price")
@@ -125,11 +125,9 @@ def with_invoice(
     """Join lines to `invoices`, which have one row per id, and leave them partitioned by invoice.
 
     The lines need a shuffle in any case to lose their copies. Copies share an invoice, so this
-    one shuffle serves the join, their removal and any total per invoice. Each task hashes only
-    its even share of the invoices, so the join sorts nothing. A hot invoice is salted.
+    one shuffle serves the join, their removal and any total per invoice. A hot invoice is salted.
     """
-    hashed = invoices.hint("shuffle_hash")
-    return salted_lookup(lines, hashed, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
+    return salted_lookup(lines, invoices, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
 
 
 def without_copies(billed_lines: DataFrame) -> DataFrame:

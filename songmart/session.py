@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-# What the joins count on. Every job sets these, unless the owner of the session has.
+# These let adaptive execution split hot join keys. No result depends on them, and no job sets them;
+# give them to a session of your own with `apply_defaults`.
 JOIN_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own. Without this,
     # adaptive execution leaves the skew in place wherever an aggregate reuses the partitions.
@@ -18,11 +19,10 @@ JOIN_SETTINGS = {
     # The rows of a hot key compress well, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Hash instead of sorting where every partition of one side measures under this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SESSION_SETTINGS = {
+    **JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

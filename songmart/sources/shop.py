@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.operators.salting import hot_keys
-from songmart.session import JOIN_SETTINGS, apply_defaults
 from songmart.sources.schemas import TABLES
 
 # The ids of this many lines are small enough to broadcast.
@@ -24,7 +23,6 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        apply_defaults(spark, JOIN_SETTINGS)
         self.spark = spark
         self._open_table = cache(open_table)
 
