@@ -12,21 +12,25 @@ from pyspark.sql import functions as F
 from songmart.operators.frames import shuffle_partitions
 from songmart.operators.joins import lookup
 
-# A key is hot from about this many rows.
+# A key is hot from about this many rows, if these are also this share of an average partition.
 HOT_ROWS = 100_000
-
-# Only the hottest keys are salted. Any others are left to adaptive execution.
-MAX_HOT_KEYS = 1000
+HOT_SHARE = 0.25
 
 # A key that is just hot shows up this often in the sample.
 _SAMPLE_HITS = 50
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """The values of `key` with about `hot_rows` rows or more. The sample guides only the plan."""
+    """All hot values of `key`, hottest first; null may be one. The sample guides only the plan.
+
+    By `HOT_SHARE`, there cannot be more than four of them to a shuffle partition.
+    """
     sample = rows.select(key).sample(fraction=min(_SAMPLE_HITS / hot_rows, 1.0), seed=0)
-    hot = sample.groupBy(key).count().where(F.col("count") >= _SAMPLE_HITS)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _SAMPLE_HITS)
+    if frequent.isEmpty():
+        return []
+    hot = frequent.where(F.col("count") >= HOT_SHARE * sample.count() / shuffle_partitions(rows))
+    return [row[key] for row in sorted(hot.collect(), key=lambda row: -row["count"])]
 
 
 def salted_lookup(
@@ -39,8 +43,9 @@ def salted_lookup(
     """
     if not hot:
         return lookup(rows, dimension, key, how).withColumn("salt", F.lit(0))
+    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(*hot))
     # With several salts to a partition, all partitions get about the same number of them.
-    salts = F.when(F.col(key).isin(*hot), 4 * shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash(row_id), salts))
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, repeated, [key, "salt"], how)
