@@ -12,9 +12,9 @@ from songmart.sources.shop import Shop
 MAX_GENRES = 10_000
 
 
-def genre_list(shop: Shop) -> list[Row]:
+def genre_list(shop: Shop, max_genres: int) -> list[Row]:
     """The `genre_id` and `genre_name` behind each entry of a vector."""
-    genres = collect_at_most(dimensions.genres(shop), MAX_GENRES, "genres")
+    genres = collect_at_most(dimensions.genres(shop), max_genres, "genres")
     return sorted(genres, key=lambda genre: genre.genre_id)
 
 

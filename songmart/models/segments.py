@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.models.genre_mix import genre_list, genre_vectors
+from songmart.models.genre_mix import MAX_GENRES, genre_list, genre_vectors
 from songmart.plans.sales import sale_counts
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
@@ -15,13 +15,22 @@ MAX_ITERATIONS = 200
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = 8,
+    seed: int = 1,
+    max_genres: int = MAX_GENRES,
 ) -> DataFrame:
-    """Cluster the customers with k-means, by the share of each genre in their sales."""
+    """Cluster the customers with k-means, by the share of each genre in their sales.
+
+    The model has a number for each segment and genre in one place, so more than `max_genres`
+    genres are refused.
+    """
     shop = Shop.open(spark, data_dir)
+    genres = genre_list(shop, max_genres)
     counts = sale_counts(shop, "customer_id", "genre_id").where(F.col("genre_id").isNotNull())
     profiles = Scratch(spark).keep(
-        genre_vectors(counts, "customer_id", "sale_count", genre_list(shop), as_shares=True)
+        genre_vectors(counts, "customer_id", "sale_count", genres, as_shares=True)
     )
     if profiles.isEmpty():
         return profiles.select("customer_id", "sale_count", F.lit(0).alias("segment"))

@@ -6,35 +6,33 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.models.genre_mix import genre_list, genre_vectors
+from songmart.models.genre_mix import MAX_GENRES, genre_list, genre_vectors
 from songmart.plans.playlists import entries
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
-# Online learning updates the themes this many times, each from a fresh draw of the playlists:
-# so large a part of them that all draws add up to their number, but never just a few.
+# The themes are updated this many times, each time from all playlists.
 UPDATES = 30
-MIN_DRAW = 500
 
 # A theme is named after the genres that have at least this share of it.
 NAMING_SHARE = 0.15
 
 
 def playlist_themes(
-    spark: SparkSession, data_dir: str, themes: int = 8, seed: int = 1
+    spark: SparkSession, data_dir: str, themes: int = 8, seed: int = 1, max_genres: int = MAX_GENRES
 ) -> DataFrame:
     """Find themes as blends of genres, and give each playlist its `weight` of every theme.
 
     The model is latent Dirichlet allocation, with a playlist as a document and the genres of its
     tracks as the words. A playlist's weights add up to 1; one without any genre has no rows.
-    Themes are numbered from 0, the most common first.
+    Themes are numbered from 0, the most common first. The model has a number for each theme and
+    genre in one place, so more than `max_genres` genres are refused.
     """
     shop = Shop.open(spark, data_dir)
-    genres = genre_list(shop)
+    genres = genre_list(shop, max_genres)
     counts = entries(shop, "genre_id").dropna().groupBy("playlist_id", "genre_id").count()
     playlists = Scratch(spark).keep(genre_vectors(counts, "playlist_id", "count", genres))
-    playlist_count = playlists.count()
-    if playlist_count == 0:
+    if playlists.isEmpty():
         columns = "playlist_id bigint, theme int, theme_name string, weight double"
         return spark.createDataFrame([], columns)
 
@@ -43,7 +41,7 @@ def playlist_themes(
         seed=seed,
         maxIter=UPDATES,
         learningOffset=1.0,
-        subsamplingRate=min(max(1 / UPDATES, MIN_DRAW / playlist_count), 1.0),
+        subsamplingRate=1.0,
     ).fit(playlists)
     blends = model.topicsMatrix().toArray().T
     described = (
