@@ -1,9 +1,13 @@
-"""The chance that a past buyer comes back."""
+"""The chance that a past buyer comes back.
+
+Each customer is taken to buy on random days at a steady rate of their own, until they leave for
+good, which also happens at a rate of their own. See Schmittlein et al., "Counting Your Customers"
+(1987). Being about rates, this speaks of a whole year ahead from a history of any length.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,19 @@ from songmart.plans.sales import sold_lines
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 
-# With fewer examples of either outcome, nothing is learned, and the score halves with each year
-# since the last purchase.
-MIN_EXAMPLES = 10
-REGULARIZATION = 0.001
+# The yearly rates that a customer may have.
+BUYING_RATES = np.geomspace(0.05, 400, 24)
+LEAVING_RATES = np.geomspace(0.02, 10, 10)
+
+# Before any sale is seen, the typical customer buys twice a year and stays for five years. That
+# belief is broad, and weighs as much as this many customers.
+TYPICAL_BUYING_RATE = 2
+TYPICAL_LEAVING_RATE = 0.2
+PRIOR_CUSTOMERS = 50
+
+_STEPS = 100
+_DAYS_PER_YEAR = 365
+_HISTORY = ("repeats", "active_days", "idle_days")
 
 
 def customer_return_score(
@@ -24,57 +37,80 @@ def customer_return_score(
 ) -> DataFrame:
     """For each buyer from before `year`: the chance that they buy in it, and whether they did.
 
-    A logistic regression learns from the same question one year earlier, whose answers were all
-    known when `year` began. So no sale of `year` or later has a say in any score.
+    How the two rates are spread is learned from all these buyers, in the same way for any number
+    of them and any length of history. No sale of `year` or later has a say in any score.
     """
     shop = Shop.open(spark, data_dir)
     shop = shop.with_invoices_where(is_before("invoice_date", date(year + 1, 1, 1)))
-    activity = Scratch(spark).keep(
-        sold_lines(shop, "invoice_id", "customer_id", "day")
+    start = F.lit(date(year, 1, 1))
+    past_day = F.when(F.col("day") < start, F.col("day"))
+    buyers = Scratch(spark).keep(
+        sold_lines(shop, "customer_id", "day")
         .distinct()
-        .groupBy("customer_id", F.year("day").alias("year"))
+        .groupBy("customer_id")
         .agg(
-            F.count("*").alias("invoices"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            (F.count(past_day) - 1).alias("repeats"),
+            F.datediff(F.max(past_day), F.min(past_day)).alias("active_days"),
+            F.datediff(start, F.max(past_day)).alias("idle_days"),
+            F.bool_or(F.col("day") >= start).alias("returned"),
         )
+        .where("repeats >= 0")
     )
-    score = _learn_score(_buyers_before(activity, year - 1))
-    return _buyers_before(activity, year).select(
-        "customer_id", F.round(score, 9).alias("score"), "returned"
-    )
+    score = _chance_of_return(_rate_shares(buyers))
+    return buyers.select("customer_id", F.round(score, 9).alias("score"), "returned")
 
 
-def _buyers_before(activity: DataFrame, year: int) -> DataFrame:
-    """What was known of each buyer when `year` began, and whether they `returned` during it."""
+def _rate_shares(buyers: DataFrame) -> np.ndarray:
+    """The share of customers with each buying and leaving rate, by expectation maximisation.
 
-    def past(column: str) -> Column:
-        return F.when(F.col("year") < year, F.col(column))
+    Like histories are first summed up in bins on a log scale, whose number the calendar bounds.
+    """
+    bins = (F.floor(4 * F.log2(F.col(name) + 1)) for name in _HISTORY)
+    summary = buyers.groupBy(*bins).agg(*map(F.avg, _HISTORY), F.count("*")).collect()
+    repeats, active, idle, counts = np.array(sorted(summary), float).reshape(-1, 7).T[3:]
+    active, idle = active[:, None] / _DAYS_PER_YEAR, idle[:, None] / _DAYS_PER_YEAR
 
-    start = F.lit(date(year, 1, 1))
-    recent = F.when(F.col("year") == year - 1, F.col("invoices")).otherwise(0)
-    buyers = activity.groupBy("customer_id").agg(
-        F.datediff(start, F.max(past("last_day"))).alias("idle_days"),
-        F.datediff(start, F.min(past("first_day"))).alias("known_days"),
-        F.sum(past("invoices")).alias("past_invoices"),
-        F.sum(recent).alias("recent_invoices"),
-        F.bool_or(F.col("year") == year).alias("returned"),
-    )
-    return buyers.where(F.col("past_invoices").isNotNull())
-
-
-def _learn_score(buyers: DataFrame) -> Column:
-    """An expression that gives the chance of a return from the columns of `_buyers_before`."""
-    idle_years = F.col("idle_days") / 365
-    outcomes = buyers.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    if min(outcomes) < MIN_EXAMPLES:
-        return F.pow(0.5, idle_years)
-    counts = ("idle_days", "known_days", "past_invoices", "recent_invoices")
-    features = [idle_years, *map(F.log1p, counts)]
-    examples = buyers.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("returned").cast("double").alias("label"),
+    buying, leaving = (grid.ravel() for grid in _rate_grid())
+    either = buying + leaving
+    until_last = repeats[:, None] * np.log(buying) - either * active
+    since_last = (leaving + buying * np.exp(-either * idle)) / either
+    likelihood = np.exp(until_last - until_last.max(axis=1, keepdims=True)) * since_last
+
+    prior = shares = np.outer(
+        _bell(BUYING_RATES, TYPICAL_BUYING_RATE, 1.5), _bell(LEAVING_RATES, TYPICAL_LEAVING_RATE, 1)
     )
-    model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    for _ in range(_STEPS):
+        pull = likelihood.T @ (counts / (likelihood @ shares.ravel()))
+        expected = shares * pull.reshape(shares.shape) + PRIOR_CUSTOMERS * prior
+        shares = np.outer(expected.sum(axis=1), expected.sum(axis=0)) / expected.sum() ** 2
+    return shares
+
+
+def _chance_of_return(shares: np.ndarray) -> Column:
+    """Over all rates, weighted by how well they fit a history: still there, and buys in a year."""
+    repeats = F.col("repeats")
+    active, idle = F.col("active_days") / _DAYS_PER_YEAR, F.col("idle_days") / _DAYS_PER_YEAR
+    columns = dict(zip(("buying", "leaving", "share"), (*_rate_grid(), shares)))
+    kinds = F.arrays_zip(*(F.lit(values.ravel()).alias(name) for name, values in columns.items()))
+    # Likelihoods are taken relative to that of the customer's own pace, or they would overflow.
+    pace = (repeats + 1) / (active + 1 / _DAYS_PER_YEAR)
+
+    def add(sums: Column, kind: Column) -> Column:
+        buying, leaving, either = kind["buying"], kind["leaving"], kind["buying"] + kind["leaving"]
+        until_last = F.exp(repeats * F.log(buying / pace) - (either - pace) * active)
+        weight, still_there = kind["share"] * until_last / either, buying * F.exp(-either * idle)
+        return F.array(
+            sums[0] - weight * still_there * F.expm1(-either),
+            sums[1] + weight * (still_there + leaving),
+        )
+
+    return F.aggregate(kinds, F.lit([0.0, 0.0]), add, lambda sums: sums[0] / sums[1])
+
+
+def _rate_grid() -> tuple[np.ndarray, np.ndarray]:
+    return np.meshgrid(BUYING_RATES, LEAVING_RATES, indexing="ij")
+
+
+def _bell(rates: np.ndarray, typical: float, spread: float) -> np.ndarray:
+    heights = np.exp(-((np.log(rates / typical) / spread) ** 2) / 2)
+    return heights / heights.sum()

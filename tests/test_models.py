@@ -127,13 +127,18 @@ def test_forecast_beats_repeating_the_year_before(spark, training_dir):
     assert error <= 0.95 * naive_error
 
 
-def test_return_scores_rank_well_and_are_calibrated(spark, training_dir):
+@pytest.mark.parametrize("since", [datetime.min, datetime(2024, 7, 1), datetime(2024, 10, 1)])
+def test_return_scores_rank_well_and_are_calibrated(spark, training_dir, tmp_path, since):
+    names = ("invoices", "invoice_lines", "shop_customers", "tracks")
+    tables = {name: pq.read_table(f"{training_dir}/{name}.parquet").to_pylist() for name in names}
+    recent = [row for row in tables["invoices"] if (row["invoice_date"] or datetime.min) >= since]
+    data_dir = write_export(tmp_path, **tables | {"invoices": recent})
     history = f"""
         SELECT customer_id, max(invoice_date) FILTER (year < 2025) AS latest,
             bool_or(year = 2025) AS came_back
         FROM ({SALES}) GROUP BY customer_id HAVING latest IS NOT NULL"""
-    scores = customer_return_score(spark, training_dir).toPandas()
-    rows = scores.merge(pd.DataFrame(run_sql(history, training_dir)), how="outer")
+    scores = customer_return_score(spark, data_dir).toPandas()
+    rows = scores.merge(pd.DataFrame(run_sql(history, data_dir)), how="outer")
     assert (rows.returned == rows.came_back).all() and rows.score.between(0, 1).all()
     by_recency = area_under_curve(rows.latest, rows.returned)
     assert area_under_curve(rows.score, rows.returned) >= by_recency - 0.03
