@@ -37,6 +37,9 @@ _TRACK_COLUMNS = ("album_id", "media_type_id", "genre_id")
 _CUSTOMER_COLUMNS = {"nationality": "country", "employee_id": "support_rep_id"}
 _PERIODS = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
 
+# These have so few values that totals by them and by track are still far fewer than the lines.
+_COARSE = {"year", "month_no", "employee_id"}
+
 
 def sold_lines(shop: Shop, *columns: str) -> DataFrame:
     """The sales with copies left in, for callers that reduce them to a set anyway."""
@@ -52,14 +55,16 @@ def sales(shop: Shop, *columns: str) -> DataFrame:
 def sales_totals(shop: Shop, *grain: str) -> DataFrame:
     """`MEASURES` for each combination of the `grain` columns that has a sale.
 
-    Totals by track meet the catalog only once they are summed, when no track is hot any more.
+    Where that makes them few, lines are summed by track before they meet the catalog. They are
+    then shuffled only once, and no track is hot any more.
     """
-    if "track_id" not in grain:
-        return sales(shop, *grain, *PRICING).groupBy(*grain).agg(*measures())
     of_track = _among(grain, _TRACK_COLUMNS)
-    own = [column for column in grain if column not in of_track]
-    lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, *own, *PRICING]))
-    return with_track(lines.groupBy(*own).agg(*measures()), shop, *of_track)
+    own = [column for column in grain if column not in ("track_id", *of_track)]
+    if "track_id" not in grain and not _COARSE.issuperset(own):
+        return sales(shop, *grain, *PRICING).groupBy(*grain).agg(*measures())
+    lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, "track_id", *own, *PRICING]))
+    by_track = with_track(lines.groupBy("track_id", *own).agg(*measures()), shop, *of_track)
+    return by_track if "track_id" in grain else by_track.groupBy(*grain).agg(*summed(*MEASURES))
 
 
 def sale_counts(shop: Shop, *grain: str) -> DataFrame:

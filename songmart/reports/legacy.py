@@ -9,25 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.money import line_amount, ratio
-from songmart.operators.joins import join_matching_nulls
+from songmart.functions.money import line_amount, money_sum, ratio
 from songmart.periods import AS_OF
 from songmart.plans import views
 from songmart.plans.multiplied import MultipliedStar
 from songmart.plans.sales import COPY_KEY, PRICING
-from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
 
 def fact_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy fact in compact form: each line's `total`, and how many `copies` it has."""
-    return (
-        MultipliedStar(Shop.open(spark, data_dir))
-        .facts()
-        .groupBy(*COPY_KEY, *PRICING)
-        .agg(F.sum("copies").alias("copies"))
-        .select("invoice_line_id", line_amount().alias("total"), "copies")
-    )
+    weighted = _weighted_sales(Shop.open(spark, data_dir))
+    return weighted.select("invoice_line_id", line_amount().alias("total"), "copies")
 
 
 def genre_track_sales_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +56,22 @@ def legacy_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     `inflation` is how many legacy rows there are to a sale. It differs from year to year, so the
     legacy dashboards got the trend wrong as well as the level. Undated sales have a null year.
     """
-    shop = Shop.open(spark, data_dir)
-    figures = ("year", "sale_count", "revenue")
-    true = LiveStar(shop).totals("year").select(*figures)
-    legacy = MultipliedStar(shop).totals("year").select(*figures)
-    both = join_matching_nulls(true, legacy.toDF("year", "legacy_rows", "legacy_revenue"), ["year"])
-    return both.withColumn("inflation", ratio("legacy_rows", "sale_count"))
+    return (
+        _weighted_sales(Shop.open(spark, data_dir), "year")
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("sale_count"),
+            money_sum(line_amount()).alias("revenue"),
+            F.sum("copies").alias("legacy_rows"),
+            money_sum(F.col("copies") * F.col("quantity") * F.col("unit_price")).alias(
+                "legacy_revenue"
+            ),
+        )
+        .withColumn("inflation", ratio("legacy_rows", "sale_count"))
+    )
+
+
+def _weighted_sales(shop: Shop, *columns: str) -> DataFrame:
+    """Each sale once, with `columns` and the `copies` that the legacy fact has of it."""
+    lines = MultipliedStar(shop).facts(*columns)
+    return lines.groupBy(*COPY_KEY, *PRICING, *columns).agg(F.sum("copies").alias("copies"))
