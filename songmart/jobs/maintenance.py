@@ -1,19 +1,34 @@
 """Housekeeping for stored tables. Nothing here removes a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from songmart.storage.release import Release
 from songmart.storage.table import Table
-from songmart.storage.versions import superseded
+from songmart.storage.versions import is_finished, list_versions, superseded
+from songmart.storage.yearly import YearlyTable
 
 
-def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rewrite a table that has had many appends as one folder, while no job is writing to it."""
-    table = Table(spark, table_dir)
+def compact_table(spark: SparkSession, table_dir: str, key: Sequence[str] = ()) -> DataFrame:
+    """Rewrite a table as one folder, while no job is writing to it. Upserts need their `key`."""
+    table = Table(spark, table_dir, key)
     table.compact()
     return table.read()
 
 
 def superseded_folders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List the old folders of a table or a mart that a retention policy may remove."""
-    folders = [(version.path,) for version in superseded(spark, table_dir)]
-    return spark.createDataFrame(folders, "folder string")
+    """List the old folders of a table or a mart that a retention policy may remove.
+
+    An old release of a mart is not listed while a newer one shares any of its tables.
+    """
+    old = superseded(spark, table_dir)
+    releases = (
+        Release(spark, version.path)
+        for version in list_versions(spark, table_dir)
+        if version.mode == "release" and version not in old and is_finished(spark, version)
+    )
+    needed = [folder for each in releases for name in each.names() for folder in each.folders(name)]
+    unused = [v.path for v in old if not any(path.startswith(f"{v.path}/") for path in needed)]
+    folders = [*unused, *YearlyTable(spark, table_dir).superseded()]
+    return spark.createDataFrame(zip(folders), "folder string")

@@ -1,5 +1,6 @@
 """Build the whole star schema as one release, and open it to SQL users."""
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,18 @@ from songmart.plans.dimensions import DIMENSION_KEYS, build_dimension
 from songmart.plans.fact import NUMBERED_DIMENSIONS, fact_rows
 from songmart.plans.sales import summed
 from songmart.plans.star import StoredStar
-from songmart.plans.views import VIEWS, publish_view
+from songmart.plans.views import PUBLISHING, VIEWS, publish_view
 from songmart.session import run_together
 from songmart.sources.shop import Shop
-from songmart.storage.files import fingerprint
+from songmart.storage.files import fingerprint, qualified
 from songmart.storage.release import Release
 from songmart.storage.scratch import Scratch, output_folder
 
 MART_TABLES = (*DIMENSION_KEYS, "fact_sales")
 
+# The folder of a mart that holds, for each release, the rows behind its lasting views.
+STORED_VIEWS = "views"
+
 SOURCE_TABLES = (
     "invoice_lines",
     "invoices",
@@ -46,7 +50,14 @@ class MartBuild:
     def __init__(self, shop: Shop, mart_dir: str, source_version: str, as_of: date = AS_OF):
         self.shop = shop
         self.as_of = as_of
-        self.release = Release.begin(shop.spark, mart_dir, f"{source_version}-{as_of}")
+        self.release = self.release_for(shop.spark, mart_dir, source_version, as_of)
+
+    @staticmethod
+    def release_for(
+        spark: SparkSession, mart_dir: str, source_version: str, as_of: date
+    ) -> Release:
+        """The unpublished release that a build from this source goes to."""
+        return Release.begin(spark, mart_dir, f"{source_version}-{as_of}")
 
     def write_dimensions(self) -> None:
         """Write just the dimensions, as a first step that a later `finish` takes over."""
@@ -70,8 +81,7 @@ class MartBuild:
 
     def _write_fact(self) -> DataFrame:
         keys = run_together(self.shop.spark, self._write_dimension, NUMBERED_DIMENSIONS)
-        with Scratch(self.shop.spark) as staging:
-            return self.release.write("fact_sales", lambda: fact_rows(self.shop, *keys, staging))
+        return self.release.write("fact_sales", lambda: fact_rows(self.shop, *keys))
 
 
 def export_version(spark: SparkSession, data_dir: str) -> str:
@@ -105,26 +115,34 @@ def publish_views(mart: Release) -> dict[str, DataFrame]:
 def publish_to_catalog(spark: SparkSession, mart_dir: str, database: str = "analysis") -> DataFrame:
     """Point lasting views in the catalog's `database` at the newest finished mart; list them.
 
-    A finished mart never changes, so the five analysis views are computed once and stored with
-    it. A dashboard that reads them never scans the fact.
+    A finished mart never changes, so the five analysis views are computed once and stored beside
+    it. A dashboard that reads them never scans the fact. No view is replaced until all five are
+    stored.
     """
     if not database.isidentifier():
         raise ValueError(f"Not a plain database name: {database!r}")
     mart = open_mart(spark, mart_dir)
+    results = Release(spark, f"{mart_dir}/{STORED_VIEWS}/{posixpath.basename(mart.path)}")
     star = StoredStar(mart)
-    run_together(spark, lambda name: mart.write(name, lambda: VIEWS[name].rows(star)), VIEWS)
+    run_together(spark, lambda name: results.write(name, lambda: VIEWS[name].rows(star)), VIEWS)
+
+    def replace_view(name: str) -> None:
+        if name in VIEWS:
+            rows = f"{_reading(results, name)} ORDER BY {VIEWS[name].order_by}"
+        else:
+            rows = _reading(mart, name)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in (*MART_TABLES, *VIEWS):
-        order = f"ORDER BY {VIEWS[name].order_by}" if name in VIEWS else ""
-        stored = f"SELECT * FROM parquet.`{mart.location(name)}` {order}"
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {stored}")
+    run_together(spark, replace_view, [*MART_TABLES, *VIEWS])
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").drop("isTemporary")
 
 
 def query_mart(spark: SparkSession, mart_dir: str, statement: str) -> DataFrame:
     """Run a SQL statement on the tables and the five views of the newest finished mart."""
-    publish_views(open_mart(spark, mart_dir))
-    return spark.sql(statement)
+    with PUBLISHING:
+        publish_views(open_mart(spark, mart_dir))
+        return spark.sql(statement)
 
 
 def row_counts(mart: Release) -> DataFrame:
@@ -176,3 +194,10 @@ def publish_analysis_views(
         )
 
     return stack(summary(view, rows) for view, rows in publish_views(mart).items())
+
+
+def _reading(release: Release, name: str) -> str:
+    """SQL that reads a stored table from its files, in any session."""
+    columns = ", ".join(release.read(name).columns)
+    folders = (qualified(release.spark, folder) for folder in release.folders(name))
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders)

@@ -16,7 +16,7 @@ from songmart.operators.numbering import number_values
 from songmart.plans.star import Star
 
 # Jobs that run side by side in one session publish their views under the same names.
-_PUBLISHING = threading.Lock()
+PUBLISHING = threading.RLock()
 
 
 def genre_track_sales(star: Star) -> DataFrame:
@@ -123,6 +123,6 @@ def publish_view(star: Star, name: str) -> DataFrame:
     rows = view.rows(star)
     spark = rows.sparkSession
     ordered = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {view.order_by}", rows=rows)
-    with _PUBLISHING:
+    with PUBLISHING:
         ordered.createOrReplaceTempView(name)
         return spark.sql(f"SELECT * FROM {name}")

@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark is set up for."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -33,12 +34,40 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move `path` into `folder`, which is made if need be and must not hold that name yet."""
+    file_system, source = locate(spark, path)
+    _, target = locate(spark, f"{folder}/{source.getName()}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined into one string, any number of paths cross from the JVM in a single call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(location)
+    )
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
@@ -48,12 +77,14 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files, at any depth and of any age.
+def file_stream(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files, at any depth and of any age, in batches of about this size.
 
     Left alone, Spark would pass over a late file that is dated a week before the newest one.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes
+    )
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:

@@ -1,14 +1,20 @@
 """Several tables that readers see together or not at all."""
 
+import json
 import logging
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from songmart.storage.files import qualified, touch
+from songmart.storage.files import exists, list_names, read_bytes, read_parquet, touch, write_bytes
 from songmart.storage.table import Table
 from songmart.storage.versions import FINISHED_MARK, is_finished, list_versions, next_version
 
+_SHARED_TABLES = "_shared_tables.json"
+
 log = logging.getLogger(__name__)
 
 
@@ -18,6 +24,7 @@ class Release:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._parent = path.rpartition("/")[0]
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -37,6 +44,11 @@ class Release:
                 return cls(spark, version.path)
         raise FileNotFoundError(f"Nothing has been published in {folder}")
 
+    @staticmethod
+    def is_any_published(spark: SparkSession, folder: str) -> bool:
+        """Whether there is a `latest` one."""
+        return any(is_finished(spark, version) for version in list_versions(spark, folder))
+
     def write(self, name: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """Write the table `name`, unless a stopped run has done so, and return it as stored."""
         table = Table(self.spark, f"{self.path}/{name}")
@@ -44,18 +56,50 @@ class Release:
             self._opened[name] = table.replace(make_rows())
         return self.read(name)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the table `name` even if a stopped run has done so, and return it as stored."""
+        self._opened[name] = Table(self.spark, f"{self.path}/{name}").replace(rows)
+        return self._opened[name]
+
+    def share(self, tables: Mapping[str, tuple[list[str], StructType]]) -> None:
+        """Give this release, once, tables that are stored beside it: their folders and columns."""
+        entries = {
+            name: {
+                "folders": [posixpath.relpath(folder, self._parent) for folder in folders],
+                "schema": schema.jsonValue(),
+            }
+            for name, (folders, schema) in tables.items()
+        }
+        write_bytes(self.spark, f"{self.path}/{_SHARED_TABLES}", json.dumps(entries).encode())
+        self._shared = entries
+
+    def names(self) -> list[str]:
+        """The names of all its tables."""
+        own = (name for name in list_names(self.spark, self.path) if not name.startswith("_"))
+        return [*own, *self._shared]
+
     def read(self, name: str) -> DataFrame:
         """The table `name` as stored."""
         if name not in self._opened:
-            self._opened[name] = Table(self.spark, f"{self.path}/{name}").read()
+            shared = self._shared.get(name)
+            schema = StructType.fromJson(shared["schema"]) if shared else None
+            self._opened[name] = read_parquet(self.spark, self.folders(name), schema)
         return self._opened[name]
 
-    def location(self, name: str) -> str:
-        """The folder with the Parquet files of the table `name`, for other readers."""
-        (folder,) = Table(self.spark, f"{self.path}/{name}").current_folders()
-        return qualified(self.spark, folder)
+    def folders(self, name: str) -> list[str]:
+        """The folders with the Parquet files of the table `name`."""
+        if name in self._shared:
+            return [f"{self._parent}/{folder}" for folder in self._shared[name]["folders"]]
+        if folders := Table(self.spark, f"{self.path}/{name}").current_folders():
+            return folders
+        raise FileNotFoundError(f"There is no table {name} in {self.path}")
 
     def publish(self) -> None:
         """Make this the release that readers get."""
         touch(self.spark, f"{self.path}/{FINISHED_MARK}")
         log.info("Published %s", self.path)
+
+    @cached_property
+    def _shared(self) -> dict[str, dict]:
+        path = f"{self.path}/{_SHARED_TABLES}"
+        return json.loads(read_bytes(self.spark, path)) if exists(self.spark, path) else {}

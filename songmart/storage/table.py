@@ -1,7 +1,9 @@
 """Parquet tables that change all at once or not at all."""
 
 import logging
+import math
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,6 @@ from songmart.operators.ranking import first_per_group
 from songmart.storage.files import read_parquet
 from songmart.storage.scratch import output_folder
 from songmart.storage.versions import (
-    FULL_WRITES,
     MARK_OPTION,
     Version,
     is_finished,
@@ -24,6 +25,10 @@ from songmart.storage.versions import (
 # Upserts are folded into a full copy once this many have piled up, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
 
+# So many appends are merged into one folder, and so many of these in turn. A table then has few
+# folders at any age, and a row is rewritten only once for each such tier.
+FOLDERS_PER_MERGE = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -32,6 +37,7 @@ class Table:
 
     A write with a `label` happens only once; repeating it returns the rows already written.
     A table has one writer at a time, and takes either appends or, given a `key`, upserts.
+    Merged appends are sorted by the key, so that a reader of a few keys skips most of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -48,7 +54,12 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._write(rows, "append", label)
+        written = self._write(rows, "append", label)
+        while len(run := self._newest_tier()) >= FOLDERS_PER_MERGE:
+            parts = self._load(run)
+            merged = parts.orderBy(*self.key) if self.key else parts.hint("rebalance")
+            self._write(merged, "merge", f"tier{run[0].tier + 1}-from{run[-1].first_number}")
+        return written
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Overwrite or add one row per key, and return these rows as stored."""
@@ -115,16 +126,21 @@ class Table:
 
     def _current(self, before: str | None = None) -> list[Version]:
         """The finished changes back to the last finished full write, newest first."""
-        limit = self._labelled(before)
+        labelled = self._labelled(before)
+        limit = labelled.number if labelled else math.inf
         current = []
         for version in list_versions(self.spark, self.path):
-            is_earlier = limit is None or version.number < limit.number
-            if is_earlier and is_finished(self.spark, version):
+            if version.number < limit and is_finished(self.spark, version):
                 current.append(version)
-                if version.mode in FULL_WRITES:
-                    break
+                limit = version.first_number
         return current
 
+    def _newest_tier(self) -> list[Version]:
+        """The newest folders of added rows that have all been merged equally often."""
+        current = self._current()
+        newest = current[0].mode, current[0].tier
+        return list(takewhile(lambda version: (version.mode, version.tier) == newest, current))
+
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         rows = read_parquet(self.spark, [version.path for version in versions], self._schema)
         self._schema = rows.schema

@@ -17,10 +17,12 @@ FINISHED_MARK = "_SUCCESS"
 # The writer option that says whether Spark leaves that file when it commits a write.
 MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# The modes of a version that holds everything. The others, "append" and "upsert", hold changes.
+# The modes of a version that holds everything. An "append" or "upsert" holds changes, and a "merge"
+# stands for the appends before it, back to the one that its label names.
 FULL_WRITES = ("replace", "release")
 
 _NAME = re.compile(r"(\d+)\.([a-z]+)(?:\.([\w-]+))?")
+_MERGE_LABEL = re.compile(r"tier(\d+)-from(\d+)")
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,18 @@ class Version:
     label: str | None
     path: str
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been merged."""
+        return int(_MERGE_LABEL.fullmatch(self.label)[1]) if self.mode == "merge" else 0
+
+    @property
+    def first_number(self) -> int:
+        """The oldest version that this one stands for."""
+        if self.mode == "merge":
+            return int(_MERGE_LABEL.fullmatch(self.label)[2])
+        return 0 if self.mode in FULL_WRITES else self.number
+
 
 def list_versions(spark: SparkSession, folder: str) -> list[Version]:
     """All versions in `folder`, finished or not, newest first."""

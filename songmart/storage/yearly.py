@@ -1,51 +1,83 @@
 """A large table in one folder per year, of which single years can be replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from songmart.storage.files import touch
+from songmart.storage.files import exists, list_names, move_into, read_parquet, touch
 from songmart.storage.versions import (
     FINISHED_MARK,
-    MARK_OPTION,
+    Version,
     is_finished,
     list_versions,
     next_version,
 )
 
+# How far a write has come: its new years are complete; the old ones are out of the way.
+_STAGED = "_STAGED"
+_CLEARED = "_CLEARED"
+
 
 class YearlyTable:
-    """Rows in `year=<year>/write=<number>` folders, and a log of the years each write replaced.
+    """Plain Parquet in `rows/year=<year>` folders; rows without a year have one of their own.
 
-    Overwriting a partition in place deletes before it moves, so a stop could lose the year. Here
-    a year changes when the write's log entry is finished, after its new files are complete. Rows
-    without a year have a folder of their own.
+    Overwriting a folder deletes before it writes, so a stop could lose the year. Here a write puts
+    its years into its entry of a log first. Then they change places with the old ones, which stay
+    in that entry. If a stop interrupts the exchange, the next write completes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._rows = f"{path}/rows"
-        self._log = f"{path}/log"
+        self._log = f"{path}/_log"
 
     def replace(self, rows: DataFrame, years: range | None = None) -> None:
-        """Make `rows`, which have a `year`, the content of `years` or else of the whole table."""
-        label = None if years is None else f"{years.start}-{years.stop - 1}"
+        """Make those `rows` whose `year` is in `years` their content; by default, of all years."""
+        if stopped := self._interrupted():
+            self._exchange(stopped)
+        label = None
+        if years is not None:
+            label = f"{years.start}-{years.stop - 1}"
+            rows = rows.where(rows["year"].between(years.start, years.stop - 1))
         entry = next_version(self.spark, self._log, "replace", label)
-        numbered = rows.withColumn("write", F.lit(entry.number))
-        # The entry claims the number, and records the columns in case there are no rows.
-        numbered.limit(0).write.option(MARK_OPTION, False).parquet(entry.path)
-        numbered.write.mode("append").partitionBy("year", "write").parquet(self._rows)
-        touch(self.spark, f"{entry.path}/{FINISHED_MARK}")
+        rows.limit(0).write.parquet(f"{entry.path}/columns")
+        rows.write.partitionBy("year").parquet(f"{entry.path}/new")
+        touch(self.spark, f"{entry.path}/{_STAGED}")
+        self._exchange(entry)
 
     def read(self) -> DataFrame:
-        """Each year as the newest finished write left it. Other folders are not scanned."""
-        entries = [v for v in list_versions(self.spark, self._log) if is_finished(self.spark, v)]
-        if not entries:
+        """All years, as they are until the next write."""
+        if self._interrupted():
+            raise OSError(f"A load of {self._rows} is under way, or has to be run again")
+        if not (entries := self._finished()):
             raise FileNotFoundError(f"No finished write in {self._log}")
-        current_write = F.when(F.lit(False), None)
-        for label in dict.fromkeys(entry.label for entry in entries):
-            covers = F.col("year").between(*map(int, label.split("-"))) if label else F.lit(True)
-            newest = max(entry.number for entry in entries if entry.label == label)
-            current_write = current_write.when(covers, newest)
-        schema = self.spark.read.parquet(entries[0].path).schema
-        rows = self.spark.read.schema(schema).parquet(self._rows)
-        return rows.where(F.col("write") == current_write).drop("write")
+        schema = self.spark.read.parquet(f"{entries[0].path}/columns").schema
+        return read_parquet(self.spark, [self._rows] if self._years_in(self._rows) else [], schema)
+
+    def superseded(self) -> list[str]:
+        """The folders that hold years which were replaced."""
+        folders = (f"{entry.path}/old" for entry in self._finished())
+        return [folder for folder in folders if exists(self.spark, folder)]
+
+    def _finished(self) -> list[Version]:
+        return [v for v in list_versions(self.spark, self._log) if is_finished(self.spark, v)]
+
+    def _interrupted(self) -> Version | None:
+        for last in list_versions(self.spark, self._log)[:1]:
+            if exists(self.spark, f"{last.path}/{_STAGED}") and not is_finished(self.spark, last):
+                return last
+        return None
+
+    def _exchange(self, entry: Version) -> None:
+        if not exists(self.spark, f"{entry.path}/{_CLEARED}"):
+            replaced = self._years_in(self._rows)
+            if entry.label:
+                first, last = map(int, entry.label.split("-"))
+                replaced &= {f"year={year}" for year in range(first, last + 1)}
+            for name in replaced:
+                move_into(self.spark, f"{self._rows}/{name}", f"{entry.path}/old")
+            touch(self.spark, f"{entry.path}/{_CLEARED}")
+        for name in self._years_in(f"{entry.path}/new"):
+            move_into(self.spark, f"{entry.path}/new/{name}", self._rows)
+        touch(self.spark, f"{entry.path}/{FINISHED_MARK}")
+
+    def _years_in(self, folder: str) -> set[str]:
+        return {name for name in list_names(self.spark, folder) if name.startswith("year=")}

@@ -54,8 +54,7 @@ def watch(
     spark: SparkSession, table: str, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of `table` as a stream of the Parquet files that land anywhere under `folder`."""
-    reader = file_stream(spark).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.schema(TABLES[table].schema).parquet(folder)
+    return file_stream(spark, max_batch_bytes).schema(TABLES[table].schema).parquet(folder)
 
 
 def start(

@@ -14,7 +14,7 @@ def stopping_at(table: str):
     write = DataFrameWriter.parquet
 
     def write_or_stop(writer, path, **options):
-        if f"/{table}/" not in path:
+        if f"/{table}/" not in f"{path}/":
             return write(writer, path, **options)
         writer.option(MARK_OPTION, False)
         write(writer, path, **options)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from songmart.jobs.maintenance import compact_table, superseded_folders
 from songmart.operators.frames import listed
+from songmart.storage import yearly
+from songmart.storage.files import move_into
 from songmart.storage.release import Release
 from songmart.storage.scratch import Scratch, shared_folder
-from songmart.storage.table import MAX_PENDING_UPSERTS, Table
+from songmart.storage.table import FOLDERS_PER_MERGE, MAX_PENDING_UPSERTS, Table
 from songmart.storage.yearly import YearlyTable
 from tests.support.shops import files_in, rows_of
 
@@ -66,6 +68,17 @@ def test_labelled_write_happens_once(spark, tmp_path, pairs):
     assert rows_of(table.read(before="batch-0", like=pairs((0, "")))) == []
 
 
+def test_appends_are_merged_in_tiers(spark, tmp_path, pairs):
+    table, count = Table(spark, str(tmp_path)), FOLDERS_PER_MERGE**2 + 1
+    for number in range(count):
+        table.append(pairs((number, "a")), f"batch-{number}")
+        assert len(table.current_folders()) < 2 * FOLDERS_PER_MERGE
+    assert len(table.current_folders()) == 2
+    assert rows_of(table.append(pairs((0, "again")), "batch-7")) == [(7, "a")]
+    assert rows_of(table.read()) == [(number, "a") for number in range(count)]
+    assert table.read(before=f"batch-{count - 2}").count() == count - 2
+
+
 def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path), ["key"])
     table.replace(pairs((1, "kept"), (None, "first")))
@@ -75,6 +88,8 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path, pairs):
     assert rows_of(table.read()) == [(None, str(number)), (1, "kept"), (2, None)]
     with pytest.raises(ValueError, match="needs its key"):
         Table(spark, table.path).read()
+    assert rows_of(table.read()) == rows_of(compact_table(spark, table.path, ["key"]))
+    assert len(table.current_folders()) == 1
 
 
 def test_table_that_was_never_written_cannot_be_read(spark, tmp_path):
@@ -106,6 +121,26 @@ def test_single_years_are_replaced_safely(spark, tmp_path, pairs, breaking):
     assert files_in(tmp_path / "rows" / "year=3") == first_files
 
 
+@pytest.mark.parametrize("moves", [1, 3])
+def test_stopped_exchange_of_years_is_completed(spark, tmp_path, pairs, monkeypatch, moves):
+    table, made = YearlyTable(spark, str(tmp_path)), []
+    table.replace(pairs((1, "old"), (2, "old"), (3, "old")).toDF("year", "value"))
+
+    def move_or_stop(*arguments):
+        if len(made) == moves:
+            raise OSError("stopped")
+        made.append(move_into(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(yearly, "move_into", move_or_stop)
+        table.replace(pairs((1, "new"), (2, "new")).toDF("year", "value"), range(1, 3))
+    with pytest.raises(OSError, match="run again"):
+        table.read()
+    table.replace(pairs((3, "newer")).toDF("year", "value"), range(3, 4))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [("new", 1), ("new", 2), ("newer", 3)]
+    assert superseded_folders(spark, str(tmp_path)).count() == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, pairs):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     (shared / "not-ours").touch()
