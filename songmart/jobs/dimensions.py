@@ -77,7 +77,7 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
         def keys(name: str) -> DataFrame:
             return scratch.keep(build_dimension(name, shop, scratch=scratch))
 
-        rows = fact_rows(shop, *run_together(spark, keys, NUMBERED_DIMENSIONS), scratch)
+        rows = fact_rows(shop, *run_together(spark, keys, NUMBERED_DIMENSIONS))
         return table_in(spark, output_dir, "fact_sales").replace(rows)
 
 

@@ -9,7 +9,6 @@ from songmart.operators.changes import unseen_ids
 from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.sales import PRICING, SALE_KEY, purchases, sales, with_invoice, with_track
 from songmart.sources.shop import Shop
-from songmart.storage.scratch import Scratch
 from songmart.storage.table import Table
 from songmart.storage.yearly import YearlyTable
 
@@ -28,18 +27,17 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     billed = with_invoice(with_track(lines, shop), shop, purchases(shop, "customer_id"))
     new_sales = billed.select(*SALE_KEY, *PRICING, "customer_id", "track_id")
     first_id = fact.next_number("sales_id")
-    with Scratch(shop.spark) as scratch:
-        added = number_distinct_rows(new_sales, SALE_KEY, "sales_id", scratch, first_id)
-        fact.append(
-            added.select(
-                "sales_id",
-                "invoice_line_id",
-                F.lit(load_no).alias("load_no"),
-                "customer_id",
-                "track_id",
-                line_amount().alias("total"),
-            )
+    added = number_distinct_rows(new_sales, SALE_KEY, "sales_id", shop.line_ids, first_id)
+    fact.append(
+        added.select(
+            "sales_id",
+            "invoice_line_id",
+            F.lit(load_no).alias("load_no"),
+            "customer_id",
+            "track_id",
+            line_amount().alias("total"),
         )
+    )
     return fact.read()
 
 

@@ -1,18 +1,23 @@
 """Gapless numbering and exact ranks without sending the rows through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from songmart.operators.frames import shuffle_partitions
 from songmart.operators.joins import join_matching_nulls
-from songmart.operators.ranking import one_per_key
+from songmart.operators.ranking import first_per_group
 from songmart.storage.scratch import Scratch
 
 # `monotonically_increasing_id` has the partition in its high bits and the row in this many below.
 _ROW_BITS = 33
 
+# `number_distinct_rows` cuts this many ranges per partition, and samples this many keys for each.
+_RANGES_PER_PARTITION = 4
+_SAMPLES_PER_RANGE = 10
+
 # `cumulative_counts` gives one task the distinct values of a range this wide: at most 1,000
 # whole numbers, or 100,000 amounts in cents.
 _VALUE_RANGE = 1000
@@ -31,18 +36,32 @@ def number_rows(
     `order` must tell any two rows apart. Then a task that is run again after the loss of an
     executor gives the same numbers.
     """
-    return _numbered(rows.orderBy(*order), name, scratch, first)
+    placed = scratch.keep(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first)
+    place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+    return placed.select((_longs(starts)[partition] + place).alias(name), *rows.columns)
 
 
 def number_distinct_rows(
-    rows: DataFrame, key: Sequence[str], name: str, scratch: Scratch, first: int = 1
+    rows: DataFrame, key: Sequence[str], name: str, like: DataFrame, first: int = 1
 ) -> DataFrame:
-    """Like `number_rows` in the order of `key`, but of the few rows that share one, only one stays.
+    """Count the rows from `first` in the order of `key`; of the few that share one, one stays.
 
-    The sort puts them next to each other, so dropping them takes no shuffle or hash table.
+    The key is whole numbers that are not null. Its ranges are cut from a sample of `like`, stored
+    rows whose keys are spread much the same. So nothing is written and `rows` are computed once:
+    one shuffle by range serves to drop the copies, to count each range, and to number its rows.
     """
-    once = one_per_key(rows.repartitionByRange(*key), key)
-    return _numbered(once.sortWithinPartitions(*key), name, scratch, first)
+    in_ranges = _with_range(rows, key, _cuts(like, key)).repartition("_range")
+    # Ordering by all columns keeps them in both uses of the shuffle, so that Spark shares it.
+    once = first_per_group(in_ranges, ["_range", *key], rows.drop(*key).columns or key)
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = once.groupBy("_range").count().select("_range", before.alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*key))
+    numbered = once.withColumn(name, place).join(F.broadcast(offsets), "_range", "left")
+    number = F.col("_offset") + F.col(name) + (first - 1)
+    return numbered.select(number.alias(name), *rows.columns)
 
 
 def number_values(rows: DataFrame, value: str, bucket: Column, name: str) -> DataFrame:
@@ -66,15 +85,27 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     return _running_total(histogram, by, value, F.floor(F.col(value) / _VALUE_RANGE), "ties")
 
 
-def _numbered(in_order: DataFrame, name: str, scratch: Scratch, first: int) -> DataFrame:
-    """Number rows that are sorted within partitions, which in turn follow each other."""
-    placed = scratch.keep(in_order.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=first)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[partition]
-    place = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return placed.select((start + place).alias(name), *in_order.columns)
+def _cuts(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+    """Keys that cut `rows` into ranges of near equal size, a few for each shuffle partition."""
+    wanted = shuffle_partitions(rows) * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
+    sample = rows.select(*key).sample(fraction=min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    return sorted(sample.dropna().collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+
+def _with_range(rows: DataFrame, key: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Add as `_range` how many of the sorted `cuts` the key has reached, by binary search."""
+    arrays, found = [_longs(values) for values in zip(*cuts)], F.col("_range")
+    ranged = rows.withColumn("_range", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        tried = found + 2**power
+        cut = F.struct(*(array[tried - 1].alias(name) for name, array in zip(key, arrays)))
+        step = F.when(tried > len(cuts), found).when(cut <= F.struct(*key), tried).otherwise(found)
+        ranged = ranged.withColumn("_range", step)
+    return ranged
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
 def _running_total(

@@ -1,5 +1,7 @@
 """The additive sales fact: one row per sale, with a key into each dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,19 @@ from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.dimensions import TIME_PARTS, time_columns
 from songmart.plans.sales import PRICING, SALE_KEY, purchases, with_invoice, with_track
 from songmart.sources.shop import Shop
-from songmart.storage.scratch import Scratch
+from songmart.sources.stored_mart import MART_COLUMNS
 
 # The dimensions whose surrogate keys the fact looks up, in the order that `fact_rows` takes them.
 NUMBERED_DIMENSIONS = ("dim_date", "dim_time", "dim_addresses")
 
 _INVOICE_KEYS = ("date_id", "time_id", "customer_id", "employee_id", "address_id")
 
+# What a row of the fact is made from.
+SALE_COLUMNS = (*SALE_KEY, *PRICING, *_INVOICE_KEYS, "track_id")
+
 
 def fact_rows(
-    shop: Shop,
-    dim_date: DataFrame,
-    dim_time: DataFrame,
-    dim_addresses: DataFrame,
-    scratch: Scratch,
+    shop: Shop, dim_date: DataFrame, dim_time: DataFrame, dim_addresses: DataFrame
 ) -> DataFrame:
     """The fact, with `sales_id` counting the sales by invoice and line.
 
@@ -31,23 +32,33 @@ def fact_rows(
     """
     invoices = _keyed_invoices(shop, dim_date, dim_time, dim_addresses)
     billed = with_invoice(with_track(shop.lines(), shop), shop, invoices)
-    sales = billed.select(*SALE_KEY, *PRICING, *_INVOICE_KEYS, "track_id")
-    return number_distinct_rows(sales, SALE_KEY, "sales_id", scratch).select(
-        "sales_id", *PRICING, line_amount().alias("total"), *_INVOICE_KEYS, "track_id"
-    )
+    numbered = numbered_sales(billed.select(*SALE_COLUMNS), SALE_KEY, like=shop.line_ids)
+    return numbered.select(*MART_COLUMNS["fact_sales"])
+
+
+def numbered_sales(
+    sales: DataFrame, order: Sequence[str], like: DataFrame, first: int = 1
+) -> DataFrame:
+    """Each of the `sales` once, with its `total` and its `sales_id`; see `number_distinct_rows`."""
+    numbered = number_distinct_rows(sales, order, "sales_id", like, first)
+    return numbered.withColumn("total", line_amount())
+
+
+def with_calendar_keys(invoices: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Add the `date_id` and `time_id` of each `invoice_date`; both are null if it is."""
+    days = dim_date.select(F.col("date").alias("purchase_date"), "date_id")
+    timed = invoices.select("*", *time_columns("invoice_date"))
+    dated = lookup(timed, days, "purchase_date", "left")
+    return lookup(dated, dim_time.select(*TIME_PARTS, "time_id"), TIME_PARTS, "left")
 
 
 def _keyed_invoices(
     shop: Shop, dim_date: DataFrame, dim_time: DataFrame, dim_addresses: DataFrame
 ) -> DataFrame:
-    """Each invoice once, with its dimension keys. Undated ones match nothing and get null keys."""
-    days = dim_date.select(F.col("date").alias("purchase_date"), "date_id")
+    """Each invoice once, with its dimension keys."""
     streets = dim_addresses.groupBy(F.col("street").alias("billing_address")).agg(
         F.min("address_id").alias("address_id")
     )
     invoices = purchases(shop, "customer_id", "employee_id", "invoice_date", "billing_address")
-    invoices = invoices.select("*", *time_columns("invoice_date"))
     invoices = lookup(invoices, streets, "billing_address", "left")
-    invoices = lookup(invoices, days, "purchase_date", "left")
-    invoices = lookup(invoices, dim_time, TIME_PARTS, "left")
-    return invoices.select("invoice_id", *_INVOICE_KEYS)
+    return with_calendar_keys(invoices, dim_date, dim_time).select("invoice_id", *_INVOICE_KEYS)

@@ -19,12 +19,19 @@ class Shop:
     A table may hold a row several times: rows that share an id are exact copies. Any other
     column may be null, and an id in another table may point nowhere.
 
-    Each table is opened once, so all plans made from one `Shop` see the same files.
+    Each table is opened once, so all plans made from one `Shop` see the same files. Where
+    the invoice lines have to be computed, `raw_lines` are the stored ones that they come from.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        raw_lines: DataFrame | None = None,
+    ):
         self.spark = spark
         self._open_table = cache(open_table)
+        self._raw_lines = raw_lines
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Shop":
@@ -80,14 +87,20 @@ class Shop:
         one line has enough of them to swamp a task, they are folded first.
         """
         stored = self.table("invoice_lines")
-        if self.hot_invoices and hot_keys(stored, "invoice_line_id"):
+        if self.hot_invoices and hot_keys(self.line_ids, "invoice_line_id"):
             return stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
         return stored.withColumn("stored_rows", F.lit(1))
 
+    @property
+    def line_ids(self) -> DataFrame:
+        """The ids of the lines as stored, which are cheap to sample when a plan is made."""
+        stored = self.table("invoice_lines") if self._raw_lines is None else self._raw_lines
+        return stored.select("invoice_id", "invoice_line_id")
+
     @cached_property
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""
-        return hot_keys(self.table("invoice_lines"), "invoice_id")
+        return hot_keys(self.line_ids, "invoice_id")
 
     @cached_property
     def _invoice_count(self) -> int:
