@@ -26,10 +26,17 @@ _HELP = {
     "shop": "folder of the Parquet export",
     "stage_dir": "folder into which the CSV files are delivered",
     "mart_dir": "folder of a built mart",
+    "dump_dir": "folder of a mart that was dumped as three Parquet tables",
+    "loads": "work off the new deliveries in at most so many loads",
     "fact_dir": "folder of the stored fact",
     "table_dir": "folder of a stored table",
     "load_no": "number that marks the rows which this load writes",
     "by": "column names, separated by commas",
+    "key": "columns that identify a row, separated by commas",
+    "database": "database of the catalog in which to keep lasting views of the mart",
+    "require_sound": "fail before publishing if any file is refused",
+    "max_genres": "most genres that a model may have to hold",
+    "max_batch_bytes": "work off a backlog in batches of about this size",
     "output_dir": "folder that keeps the job's tables from run to run",
     "as_of": "day on which ages and recency are measured, or 'today'",
     "years": "one year, or a span such as 2021-2025",
@@ -94,12 +101,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
         command.add_argument("--any-header", action="store_true", help="do not check column names")
         return
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is bool:
+        command.add_argument(flag, action="store_true", help=_HELP[parameter.name])
+        return
     about = {"type": _converter(parameter.annotation), "help": _HELP.get(parameter.name, "")}
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **about)
     else:
         about["help"] += " (default: %(default)s)"
-        flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, default=parameter.default, **about)
 
 

@@ -5,9 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songmart.jobs.mart import SOURCE_TABLES, MartBuild, publish_views
-from songmart.jobs.staging import FILE_VERDICTS, load_sound_files, staged_shop, staged_version
+from songmart.jobs.mart import MartBuild, publish_to_catalog, publish_views
+from songmart.jobs.staging import (
+    FILE_VERDICTS,
+    judge_files,
+    load_sound_files,
+    loaded_version,
+    staged_shop,
+)
 from songmart.periods import AS_OF
+from songmart.session import run_together
 from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
 from songmart.sources.stage import read_stage
 from songmart.storage.release import Release
@@ -18,30 +25,44 @@ REFUSED_FILES = "refused_files"
 log = logging.getLogger(__name__)
 
 
+class RefusedFilesError(Exception):
+    """A run that required sound files was offered others. Its `attempt` was never published."""
+
+    def __init__(self, message: str, attempt: Release):
+        super().__init__(message)
+        self.attempt = attempt
+
+
 def run_etl(
     spark: SparkSession,
     stage_dir: str,
     mart_dir: str,
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
+    require_sound: bool = False,
+    database: str | None = None,
 ) -> Release:
     """Rebuild the mart in `mart_dir` from the sound files in `stage_dir`.
 
-    Any other file loads nothing, and is listed in the mart's table `refused_files`. The staging
-    tables are dropped once the mart is written. After a stop, run the job again: if the same
-    files load, it writes only the mart tables that are missing.
+    The mart's table `file_verdicts` has a row for every file, and `refused_files` for those that
+    load nothing. With `require_sound`, any such file ends the run once these two are written, and
+    the published mart stays as it was. Given a `database`, the run points its lasting views there
+    at the new mart.
+
+    The staging tables are dropped once the mart is written. After a stop, run the job again: if the
+    same files load, it writes only the mart tables that are missing.
     """
     with Scratch(spark) as scratch:
         lines = read_stage(spark, stage_dir, scratch)
-        staging = load_sound_files(lines, scratch.new_path("staging"), csv_format)
-        version = staged_version(staging, csv_format)
-        build = MartBuild(staged_shop(staging, SOURCE_TABLES, scratch), mart_dir, version, as_of)
-        refused = build.release.write(
-            REFUSED_FILES, lambda: staging.read(FILE_VERDICTS).where("status = 'refused'")
-        )
-        mart = build.finish()
-    if refused_count := refused.count():
-        log.warning("%d files were refused, see %s/%s", refused_count, mart.path, REFUSED_FILES)
+        verdicts = scratch.keep(judge_files(lines, csv_format))
+        version = loaded_version(verdicts, csv_format)
+        attempt = MartBuild.release_for(spark, mart_dir, version, as_of)
+        _report_files(attempt, verdicts, require_sound)
+        staging = Release.begin(spark, scratch.new_path("staging"))
+        load_sound_files(lines, verdicts, staging, csv_format)
+        mart = MartBuild(staged_shop(staging, scratch), mart_dir, version, as_of).finish()
+    if database is not None:
+        publish_to_catalog(spark, mart_dir, database)
     return mart
 
 
@@ -51,7 +72,21 @@ def etl_full_run(
     output_dir: str | None = None,
     as_of: date = AS_OF,
     csv_format: CsvFormat = STANDARD_FORMAT,
+    require_sound: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Go from CSV files to the mart and its five views, and read the yearly genre revenue."""
-    mart = run_etl(spark, stage_dir, output_folder(spark, output_dir), as_of, csv_format)
+    mart_dir = output_folder(spark, output_dir)
+    mart = run_etl(spark, stage_dir, mart_dir, as_of, csv_format, require_sound, database)
     return publish_views(mart)["genre_yearly_revenue_stats"]
+
+
+def _report_files(release: Release, verdicts: DataFrame, require_sound: bool) -> None:
+    """Both reports are written anew by a resumed run, since more files may have come meanwhile."""
+    reports = {FILE_VERDICTS: verdicts, REFUSED_FILES: verdicts.where("status = 'refused'")}
+    _, refused = run_together(release.spark, lambda each: release.rewrite(*each), reports.items())
+    if refused_count := refused.count():
+        message = f"{refused_count} files were refused, see {release.folders(REFUSED_FILES)[0]}"
+        if require_sound:
+            raise RefusedFilesError(message, release)
+        log.warning(message)

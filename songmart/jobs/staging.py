@@ -5,8 +5,6 @@ load takes every good record and sets the others aside in a quarantine. Under bo
 keep their `file_no` and `line_no`, and repeated records and null ids are no faults.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +38,9 @@ QUARANTINE = "quarantine"
 # Where a later record with a known id overwrites the earlier one. Elsewhere the first one stands.
 _OVERWRITTEN_TABLES = ("albums", "employees")
 
+# A build reads these several times, so they are settled once and stored.
+_OFTEN_READ_TABLES = ("invoices", "tracks")
+
 
 def judge_files(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> DataFrame:
     """Each file's `status`: 'loaded' with a right header and no bad record, else 'refused'."""
@@ -64,11 +65,9 @@ def judge_files(lines: DataFrame, csv_format: CsvFormat = STANDARD_FORMAT) -> Da
 
 
 def load_sound_files(
-    lines: DataFrame, staging_dir: str, csv_format: CsvFormat = STANDARD_FORMAT
-) -> Release:
-    """The strict load. Files are judged first, so no row of a refused file is ever written."""
-    staging = Release.begin(lines.sparkSession, staging_dir)
-    verdicts = staging.write(FILE_VERDICTS, lambda: judge_files(lines, csv_format))
+    lines: DataFrame, verdicts: DataFrame, staging: Release, csv_format: CsvFormat = STANDARD_FORMAT
+) -> None:
+    """The strict load. The files have been judged, so no row of a refused one is ever written."""
     sound = lookup(lines, verdicts.where("status = 'loaded'"), FILE, "left_semi")
 
     def load(table: SourceTable) -> None:
@@ -76,7 +75,6 @@ def load_sound_files(
 
     run_together(lines.sparkSession, load, FILE_KINDS.values())
     staging.publish()
-    return staging
 
 
 def load_good_records(
@@ -113,24 +111,29 @@ def file_report(staging: Release) -> DataFrame:
     )
 
 
-def staged_version(staging: Release, csv_format: CsvFormat) -> str:
-    """A name for what a strict load has staged, which is the same if the same files are loaded."""
-    loaded = staging.read(FILE_VERDICTS).where("status = 'loaded'")
+def loaded_version(verdicts: DataFrame, csv_format: CsvFormat) -> str:
+    """A name for what a strict load stages, which is the same if the same files are loaded."""
+    loaded = verdicts.where("status = 'loaded'")
     return digest(loaded.select(*FILE, "checksum", F.lit(csv_format.null_token)))
 
 
-def staged_shop(staging: Release, names: Sequence[str], scratch: Scratch) -> Shop:
-    """These staging tables with one row per id, ready for the mart. Rows without an id drop out."""
+def settled(records: DataFrame, table: SourceTable) -> DataFrame:
+    """Of the `records` that share an id, the one that counts. Those without an id drop out."""
+    direction = F.desc if table.name in _OVERWRITTEN_TABLES else F.asc
+    identified = records.dropna(subset=table.key)
+    return first_per_group(identified, table.key, [direction(part) for part in PLACE])
+
+
+def staged_shop(staging: Release, scratch: Scratch) -> Shop:
+    """The staging tables with one row per id, ready for the mart."""
 
     def settle(name: str) -> DataFrame:
-        table = TABLES[name]
-        direction = F.desc if name in _OVERWRITTEN_TABLES else F.asc
-        identified = staging.read(name).dropna(subset=table.key)
-        winners = first_per_group(identified, table.key, [direction(part) for part in PLACE])
-        return scratch.keep(winners.select(*table.columns))
+        return settled(staging.read(name), TABLES[name]).drop(*PLACE)
 
-    settled = dict(zip(names, run_together(staging.spark, settle, names)))
-    return Shop(staging.spark, lambda name: settled[name])
+    stored = run_together(staging.spark, scratch.keep, map(settle, _OFTEN_READ_TABLES))
+    kept = dict(zip(_OFTEN_READ_TABLES, stored))
+    raw_lines = staging.read("invoice_lines")
+    return Shop(staging.spark, lambda name: kept[name] if name in kept else settle(name), raw_lines)
 
 
 def load_staging(
@@ -142,7 +145,10 @@ def load_staging(
     """Load each CSV file of the stage wholly or not at all, and report on every file."""
     with Scratch(spark) as scratch:
         lines = read_stage(spark, stage_dir, scratch)
-        return file_report(load_sound_files(lines, output_folder(spark, output_dir), csv_format))
+        staging = Release.begin(spark, output_folder(spark, output_dir))
+        verdicts = staging.write(FILE_VERDICTS, lambda: judge_files(lines, csv_format))
+        load_sound_files(lines, verdicts, staging, csv_format)
+    return file_report(staging)
 
 
 def load_with_quarantine(
@@ -186,6 +192,6 @@ def _load_kind(
     csv_format: CsvFormat,
 ) -> DataFrame:
     with Scratch(spark) as scratch:
-        lines = read_stage(spark, stage_dir, scratch, table.file_kind)
+        lines = read_stage(spark, stage_dir, scratch, [table.file_kind])
         rows = good_records(lines, table, csv_format)
         return table_in(spark, output_dir, table.name).replace(rows)

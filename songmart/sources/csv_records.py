@@ -60,7 +60,7 @@ def is_record() -> Column:
 def is_right_header(csv_format: CsvFormat = STANDARD_FORMAT) -> Column:
     """True for a file's first line if it is just the declared column names, joined by commas."""
     if not csv_format.check_header:
-        return ~is_record()
+        return ~is_record() & (F.col("line_text") != "")
     return ~is_record() & _matches(lambda table: rf"\A{','.join(table.columns)}\z")
 
 

@@ -3,57 +3,93 @@
 A file is named for its kind and its number in the order of delivery, such as `invoice-12.csv`;
 `invoice.csv` is number 1. It may be compressed (`invoice-12.csv.gz`). A very large one may be a
 folder of that name with parts, which follow each other in the order of their names; so may a
-partition folder that Spark wrote, such as `file=invoice-12.csv`. Any other name is passed over.
+partition folder that Spark wrote, such as `file=invoice-12.csv`. Any other name is passed over,
+with a warning if it looks like a CSV file.
 
 The stage may also hold `csv_lines.parquet`, in which files are already cut into numbered lines.
 That is the form they have in the shop's export.
 """
 
+import logging
+import re
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import stack
+from songmart.operators.frames import listed, stack
 from songmart.operators.joins import lookup
-from songmart.sources.csv_records import FILE
+from songmart.sources.csv_records import FILE, HEADER_LINE
 from songmart.sources.schemas import FILE_KINDS, TABLES
-from songmart.storage.files import exists, file_stream, read_parquet
+from songmart.storage.files import exists, file_stream, list_names, read_parquet
 from songmart.storage.scratch import Scratch
 
 NUMBERED_LINES = "csv_lines.parquet"
 
+# What identifies a file: its kind and its number.
+FileId = tuple[str, int]
+FILE_ID = "file_kind string, file_no long"
+
 _CSV_FILES = "*.csv*"
 _FILE_NAME = r"^(?:\w+=)?([a-z]+)(?:[-_]([0-9]{1,18}))?\.csv(?:\.(?:gz|bz2))?$"
+_BLOCK = (*FILE, "part", "block_start")
 _LINES = TABLES["csv_lines"]
 
+log = logging.getLogger(__name__)
+
+
+def list_stage(spark: SparkSession, stage_dir: str) -> dict[FileId, str]:
+    """The name of each CSV file in the stage. Two files of one kind and number are an error."""
+    files, passed_over = {}, []
+    for name in list_names(spark, stage_dir):
+        parts = re.match(_FILE_NAME, name, re.ASCII)
+        if parts and parts[1] in FILE_KINDS:
+            first = files.setdefault((parts[1], int(parts[2] or 1)), name)
+            if first != name:
+                raise ValueError(f"{first} and {name} in {stage_dir} have the same number")
+        elif ".csv" in name.lower() and not name.startswith("."):
+            passed_over.append(name)
+    if passed_over:
+        log.warning("Passing over in %s, for their names: %s", stage_dir, ", ".join(passed_over))
+    return files
+
 
 def read_stage(
-    spark: SparkSession, stage_dir: str, scratch: Scratch, kind: str | None = None
+    spark: SparkSession,
+    stage_dir: str,
+    scratch: Scratch,
+    kinds: Collection[str] = tuple(FILE_KINDS),
+    done: Collection[FileId] = (),
 ) -> DataFrame:
     """The lines of the stage's files, as `(file_kind, file_no, line_no, line_text)`.
 
-    Given a `kind`, no file of another kind is opened. A stage without any file is taken for a
-    mistake, since a load from it would replace the tables with empty ones.
+    Only files of these `kinds` are opened, and none that is `done`. An empty file reads as one
+    empty line. A stage without any file is taken for a mistake, since a load from it would replace
+    the tables with empty ones.
     """
-    numbered = f"{stage_dir}/{NUMBERED_LINES}"
+    files, numbered = list_stage(spark, stage_dir), f"{stage_dir}/{NUMBERED_LINES}"
     numbered_paths = [numbered] if exists(spark, numbered) else []
-    if not numbered_paths and not exists(spark, f"{stage_dir}/{_CSV_FILES}"):
+    if not numbered_paths and not files:
         raise FileNotFoundError(f"No CSV files in {stage_dir}")
-    lines = read_parquet(spark, numbered_paths, _LINES.schema)
-    files = f"{stage_dir}/{_CSV_FILES}" if kind is None else f"{stage_dir}/*{kind}[._-]*"
-    if exists(spark, files):
-        text = spark.read.text(files, recursiveFileLookup=True)
-        lines = lines.unionByName(number_lines(_with_origin(text), scratch))
-    return lines if kind is None else lines.where(F.col("file_kind") == kind)
-
-
-def watch_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
+    is_wanted = F.col("file_kind").isin(*kinds)
+    lines = read_parquet(spark, numbered_paths, _LINES.schema).where(is_wanted)
+    if numbered_paths and files:
+        if twice := lookup(lines, listed(spark, files, FILE_ID), FILE).first():
+            raise ValueError(f"{files[twice.file_kind, twice.file_no]} is also in {numbered}")
+    if numbered_paths and done:
+        lines = lookup(lines, listed(spark, done, FILE_ID), FILE, "left_anti")
+    wanted = {file: name for file, name in files.items() if file[0] in kinds and file not in done}
+    return stack([lines, _read_files(stage_dir, wanted, scratch)]) if wanted else lines
+
+
+def watch_stage(spark: SparkSession, stage_dir: str, max_batch_bytes: int) -> DataFrame:
     """The stage as a stream. `number_lines` turns each of its batches into numbered lines.
 
     A file must appear whole, as it does when it is written elsewhere and then moved in.
     """
-    text = file_stream(spark).text(f"{stage_dir}/{_CSV_FILES}")
-    numbered = file_stream(spark).schema(_LINES.schema).parquet(f"{stage_dir}/{NUMBERED_LINES}*")
-    return stack([_with_origin(text), numbered])
+    text = file_stream(spark, max_batch_bytes).text(f"{stage_dir}/{_CSV_FILES}")
+    numbered = file_stream(spark, max_batch_bytes).schema(_LINES.schema)
+    return stack([_with_origin(text), numbered.parquet(f"{stage_dir}/{NUMBERED_LINES}*")])
 
 
 def number_lines(raw: DataFrame, scratch: Scratch) -> DataFrame:
@@ -62,18 +98,37 @@ def number_lines(raw: DataFrame, scratch: Scratch) -> DataFrame:
     Spark reads a large file in blocks, each in order. A line's number is its place in the block
     plus the length of the earlier blocks, so only one row per block is ever shuffled.
     """
-    block = ["file_kind", "part", "block_start"]
+    return _numbered(*_placed_in_blocks(raw, scratch))
+
+
+def _read_files(stage_dir: str, files: Mapping[FileId, str], scratch: Scratch) -> DataFrame:
+    paths = [f"{stage_dir}/{name}" for name in files.values()]
+    text = scratch.spark.read.text(paths, recursiveFileLookup=True)
+    placed, shifts = _placed_in_blocks(_with_origin(text), scratch)
+    lines = _numbered(placed, shifts)
+    if empty := files.keys() - shifts.select(*FILE).distinct().collect():
+        blank = {"line_no": F.lit(HEADER_LINE), "line_text": F.lit("")}
+        return stack([lines, listed(scratch.spark, empty, FILE_ID).withColumns(blank)])
+    return lines
+
+
+def _placed_in_blocks(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The lines with their `place`, and for each block the `shift` from a place to its line."""
     known = raw.where(F.col("file_kind").isin(*FILE_KINDS))
     placed = scratch.keep(known.withColumn("place", F.monotonically_increasing_id()), "file_kind")
     earlier = Window.partitionBy(*FILE).orderBy("part", "block_start")
     first_line = F.sum("lines").over(earlier) - F.col("lines") + 1
     shifts = scratch.keep(
-        placed.groupBy(*block, "file_no")
+        placed.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-        .select(*block, (first_line - F.col("first_place")).alias("shift"))
+        .select(*_BLOCK, (first_line - F.col("first_place")).alias("shift"))
     )
+    return placed, shifts
+
+
+def _numbered(placed: DataFrame, shifts: DataFrame) -> DataFrame:
     line_no = F.coalesce("line_no", F.col("place") + F.col("shift"))
-    numbered = lookup(placed, shifts, block, "left").withColumn("line_no", line_no)
+    numbered = lookup(placed, shifts, _BLOCK, "left").withColumn("line_no", line_no)
     return numbered.select(*_LINES.columns)
 
 

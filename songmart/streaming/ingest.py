@@ -11,7 +11,7 @@ from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
 from songmart.sources.schemas import FILE_KINDS
 from songmart.sources.stage import number_lines, watch_stage
 from songmart.storage.table import table_in
-from songmart.streaming.runner import Batch, checkpoint_of, start
+from songmart.streaming.runner import MAX_BATCH_BYTES, Batch, checkpoint_of, start
 
 
 def start_csv_ingest(
@@ -20,8 +20,12 @@ def start_csv_ingest(
     output_dir: str,
     every: str | None = None,
     csv_format: CsvFormat = STANDARD_FORMAT,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
-    """Append each new file's good records to their staging table and the others to a quarantine."""
+    """Append each new file's good records to their staging table and the others to a quarantine.
+
+    A backlog is worked off in batches of whole files, with about `max_batch_bytes` in each.
+    """
 
     def apply(batch: Batch) -> None:
         lines = number_lines(batch.arrived, batch.scratch)
@@ -34,7 +38,7 @@ def start_csv_ingest(
         run_together(spark, append, [QUARANTINE, *(FILE_KINDS[kind].name for (kind,) in kinds)])
 
     checkpoint_dir = checkpoint_of(table_in(spark, output_dir, QUARANTINE))
-    return start(watch_stage(spark, stage_dir), apply, checkpoint_dir, every)
+    return start(watch_stage(spark, stage_dir, max_batch_bytes), apply, checkpoint_dir, every)
 
 
 def ingest_counts(spark: SparkSession, output_dir: str) -> DataFrame:

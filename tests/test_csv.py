@@ -165,6 +165,22 @@ def test_strict_load_takes_a_file_wholly_or_not_at_all(spark, tmp_path):
     assert rows_of(staged) == [(1, 2, 1, "Rock"), (1, 3, 1, "Rock"), (1, 4, None, "Jazz")]
 
 
+@pytest.mark.parametrize("check_header", [True, False])
+def test_empty_file_is_refused_and_strange_names_are_logged(spark, tmp_path, caplog, check_header):
+    for name in ("artist-2.csv", "Artist-3.csv", "artist-2025-01-02.csv", "notes.txt"):
+        (tmp_path / name).touch()
+    report = staging.load_staging(spark, str(tmp_path), csv_format=CsvFormat(None, check_header))
+    assert rows_of(report) == [("artist", 2, "refused", 0, 0, 0, 1)]
+    assert caplog.messages[-1].endswith(": Artist-3.csv, artist-2025-01-02.csv")
+
+
+def test_two_files_with_one_number_are_an_error(spark, tmp_path):
+    deliver(tmp_path, "genre", 1, "1,Rock")
+    (tmp_path / "genre.csv").write_text("genre_id,genre_name\n2,Jazz\n")
+    with pytest.raises(ValueError, match="genre-1.csv and genre.csv"):
+        staging.load_staging(spark, str(tmp_path))
+
+
 def test_lenient_load_stores_every_record_once(spark, odd_dir, tmp_path):
     quarantine = staging.load_with_quarantine(spark, odd_dir, str(tmp_path))
     stored = rows_of(quarantine.select("file_kind", "file_no", "line_no"))

@@ -54,8 +54,11 @@ def test_views_come_in_the_order_of_the_dashboard(sql_user, view, order):
 
 
 def test_catalog_views_outlast_the_session_that_published_them(spark, mart_dir, odd_dir):
+    release = Path(mart.open_mart(spark, mart_dir).path)
+    before = files_in(release)
     for _ in range(2):
         published = mart.publish_to_catalog(spark.newSession(), mart_dir)
+    assert files_in(release) == before
     assert published.count() == len(mart.MART_TABLES) + len(views.VIEWS)
     for name in ("fact_sales", "composer_performance_stats"):
         rows = spark.newSession().table(f"analysis.{name}")
@@ -147,6 +150,7 @@ def test_whole_job_from_files_to_views_survives_a_stop(spark, tmp_path):
     deliver(stage, "invoiceline", 2, "3,1,1,0.99,1", "4,1,1,free,1")
     with stopping_at("fact_sales"):
         etl.etl_full_run(spark, str(stage), mart_dir)
+    deliver(stage, "invoiceline", 3, "delivered after the stop")
     revenue = etl.etl_full_run(spark, str(stage), mart_dir)
 
     assert rows_of(revenue) == [("Rock", 2021, Decimal("1.98"))]
@@ -154,7 +158,7 @@ def test_whole_job_from_files_to_views_survives_a_stop(spark, tmp_path):
     built = mart.open_mart(spark, mart_dir)
     assert rows_of(built.read("dim_albums")) == [(1, "New, title", 1)]
     refused = built.read(etl.REFUSED_FILES).select("file_kind", "file_no", "first_bad_line")
-    assert rows_of(refused) == [("invoiceline", 2, 3)]
+    assert rows_of(refused) == [("invoiceline", 2, 3), ("invoiceline", 3, 2)]
 
 
 def test_legacy_weights_equal_the_rows_of_the_multiplying_joins(odd_dir):
