@@ -39,9 +39,9 @@ def test_copies_get_one_number(request, session):
     spark = request.getfixturevalue(session)
     rows = [(number % 7 - 3, number % 1100) for number in range(12_000)]
     frame = listed(spark, rows, "key long, part long")
-    with Scratch(spark) as scratch:
-        found = rows_of(number_distinct_rows(frame, ["key", "part"], "id", scratch))
-    assert found == [(number, *row) for number, row in enumerate(sorted(set(rows)), 1)]
+    for like in (frame, frame.where("key = 0"), frame.limit(0)):
+        found = rows_of(number_distinct_rows(frame, ["key", "part"], "id", like))
+        assert found == [(number, *row) for number, row in enumerate(sorted(set(rows)), 1)]
 
 
 def test_values_are_numbered_across_buckets_with_null_last(spark):
@@ -87,6 +87,24 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert rows_of(salted.drop("salt")) == rows_of(rows.join(names, "key", how))
 
 
+def test_no_hot_key_is_left_out_and_no_small_one_taken(spark):
+    session = spark.newSession()
+    rows = session.range(1500 * 60).selectExpr("id % 1500 AS key")
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    assert sorted(hot_keys(rows, "key", hot_rows=50)) == list(range(1500))
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    assert hot_keys(rows, "key", hot_rows=50) == []
+
+
+def test_spans_hold_all_incoming_ids_and_leave_out_the_wide_gaps(spark):
+    ids = [None, -(2**63), *range(5, 900, 7), *range(50_000, 50_100), 2**63 - 1]
+    incoming = listed(spark, zip(ids), "id long")
+    spans = changes.in_spans_of(incoming, "id")
+    assert incoming.where(spans).count() == len(ids) - 1
+    assert spark.range(100_000).where(spans).count() < 1000
+    assert spark.range(9).where(changes.in_spans_of(incoming.limit(0), "id")).isEmpty()
+
+
 def test_null_matches_null_only_where_asked(spark):
     rows = listed(spark, [(1, "a"), (2, "b"), (None, "c")], "key int, name string")
     known = listed(spark, [(1,), (None,)], "key int")

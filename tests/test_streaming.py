@@ -17,6 +17,10 @@ from tests.support.sql import assert_matches_sql
 from tests.support.stops import stopping_at
 
 SALES = sql_spec("sales")
+STREAMED_SALES = f"""
+    SELECT invoice_line_id, invoice_id, invoice_date, customer_id, employee_id, track_id, quantity,
+        amount AS total
+    FROM ({SALES})"""
 WAVES = 3
 
 
@@ -65,12 +69,28 @@ def test_lines_wait_for_their_invoice(spark, arrivals, odd_dir):
         lambda: facts.start_fact_sales(invoices, lines, arrivals.shop, arrivals.output_dir),
         stop_at="streamed_sales",
     )
-    expected = f"""
-        SELECT invoice_line_id, invoice_id, invoice_date, customer_id, employee_id, track_id,
-            quantity, amount AS total
-        FROM ({SALES})"""
     stored = facts.streamed_sales(spark, arrivals.output_dir).read()
-    assert_matches_sql(stored.toArrow(), expected, odd_dir)
+    assert_matches_sql(stored.toArrow(), STREAMED_SALES, odd_dir)
+
+
+def test_thirty_batches_with_a_stop_leave_few_folders(spark, arrivals, odd_dir, tmp_path):
+    streams, rows = [], odd_tables()
+    for table in ("invoices", "invoice_lines"):
+        for batch in range(30):
+            write_table(tmp_path / table / f"{batch}.parquet", table, rows[table][batch::30])
+        streams.append(watch(arrivals.spark, table, str(tmp_path / table), max_batch_bytes=1))
+
+    def work_off():
+        facts.start_fact_sales(*streams, arrivals.shop, arrivals.output_dir).awaitTermination()
+
+    with stopping_at("000018.merge.tier1-from10"):
+        work_off()
+    work_off()
+    fact = facts.streamed_sales(spark, arrivals.output_dir)
+    assert_matches_sql(fact.read().toArrow(), STREAMED_SALES, odd_dir)
+    for name in ("streamed_sales", "seen_invoices", "waiting_lines"):
+        folders = table_in(spark, arrivals.output_dir, name).current_folders()
+        assert folders[0].endswith("append.batch-29") and len(folders) < 10
 
 
 def test_single_lines_find_their_invoice_among_many(spark, arrivals, tmp_path):
@@ -148,10 +168,20 @@ def test_old_album_change_never_overwrites_a_newer_one(spark, arrivals, odd_dir)
         lambda: albums.start_album_upserts(updates, arrivals.shop, arrivals.output_dir),
         stop_at="dim_albums",
     )
-    expected = f"SELECT * EXCLUDE outcome FROM ({sql_spec('albums_scd1_merge')})"
+    expected = f"""
+        SELECT merged.* EXCLUDE outcome, changed_at AS last_changed_at, update_id AS last_update_id
+        FROM ({sql_spec("albums_scd1_merge")}) merged
+        LEFT JOIN ({sql_spec("latest_album_updates")}) USING (album_id)"""
     stored = albums.streamed_albums(spark, arrivals.output_dir).read()
-    values = stored.drop("last_changed_at", "last_update_id")
-    assert_matches_sql(values.toArrow(), expected, odd_dir)
+    assert_matches_sql(stored.toArrow(), expected, odd_dir)
+
+
+def test_csv_backlog_is_worked_off_in_batches(spark, tmp_path):
+    for number in range(3):
+        stage_dir = deliver(tmp_path / "stage", "genre", number, "1,Rock")
+    ingest.start_csv_ingest(spark, stage_dir, str(tmp_path), max_batch_bytes=1).awaitTermination()
+    genres = table_in(spark, str(tmp_path), "genres")
+    assert genres.read().count() == len(genres.current_folders()) == 3
 
 
 def test_each_csv_record_is_ingested_once(spark, tmp_path):
