@@ -1,74 +1,53 @@
-"""Keep dimensions current over successive CSV deliveries.
+"""Keep single dimensions current over successive CSV deliveries.
 
-Each `apply_` function takes the good records of one or more consecutive files. The stored rows
-are the same however the files are grouped, and applying a file again changes nothing. So after
-a stop it is enough to offer the files once more.
+Each job lists the files that it has applied in a table of its own, and does not read them again.
 """
 
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songmart.functions.calendar import day_of, time_on
-from songmart.operators.changes import newer, unseen
+from songmart.functions.calendar import time_on
+from songmart.jobs import dimension_loads
 from songmart.operators.joins import lookup
-from songmart.operators.numbering import number_rows
-from songmart.operators.ranking import first_per_group
 from songmart.periods import AS_OF
-from songmart.plans import dimensions
-from songmart.session import run_together
-from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat, good_records
-from songmart.sources.schemas import FILE_KINDS
-from songmart.sources.stage import read_stage
-from songmart.storage.scratch import Scratch, output_folder
+from songmart.plans.dimensions import ADDRESS_PARTS, DIMENSION_KEYS, TIME_PARTS, customer_columns
+from songmart.sources.backlog import LOADS, Load, backlog
+from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
+from songmart.storage.scratch import output_folder
 from songmart.storage.table import Table, table_in
 
-# A backlog of files is worked off in this many loads, so that a stop costs only part of the work.
-LOADS = 2
+CATALOG_KINDS = ("track", "album", "genre")
+CATALOG_TABLES = ("dim_tracks", "dim_albums", "dim_genres", "dim_track_genre")
 
+# What tells apart the rows of the dimensions that get their keys from the load.
+_NATURAL_KEYS = {"dim_addresses": ADDRESS_PARTS, "dim_date": ("date",), "dim_time": TIME_PARTS}
 
-def apply_customers(customers: Table, records: DataFrame) -> None:
-    """Add the customers that are not stored yet. A customer's first record stands for good."""
-    first = first_per_group(
-        records.dropna(subset="customer_id"), ["customer_id"], ["file_no", "line_no"]
-    ).select(*dimensions.customer_columns(), F.col("file_no").alias("first_file_no"))
-    customers.append(unseen(first, customers.read(like=first), customers.key))
 
+class Deliveries:
+    """A stage, and the folder of tables that its files are applied to."""
 
-def apply_employees(employees: Table, records: DataFrame, as_of: date = AS_OF) -> None:
-    """Overwrite employees with their last record.
+    def __init__(
+        self, spark: SparkSession, stage_dir: str, output_dir: str | None, csv_format: CsvFormat
+    ):
+        self.spark = spark
+        self.folder = output_folder(spark, output_dir)
+        self._stage_dir = stage_dir
+        self._csv_format = csv_format
 
-    Each row remembers its file and line, so an old file that comes again cannot undo a new one.
-    """
-    last = first_per_group(
-        records.dropna(subset="employee_id"),
-        ["employee_id"],
-        [F.desc("file_no"), F.desc("line_no")],
-    ).select(
-        *dimensions.employee_columns(as_of),
-        F.col("file_no").alias("last_file_no"),
-        F.col("line_no").alias("last_line_no"),
-    )
-    stored = employees.read(like=last)
-    employees.upsert(newer(last, stored, employees.key, ["last_file_no", "last_line_no"]))
+    def table(self, name: str, *key: str) -> Table:
+        """The table `name` in the folder."""
+        return table_in(self.spark, self.folder, name, key)
 
+    def dimension(self, name: str) -> Table:
+        """The dimension `name`, keyed by what identifies its rows in a delivery."""
+        return self.table(name, *_NATURAL_KEYS.get(name, [DIMENSION_KEYS[name]]))
 
-def apply_invoice_times(dates: Table, times: Table, records: DataFrame) -> None:
-    """Append the days and times that are not stored yet, with the next free keys.
-
-    Keys are given out by file, then in time order, and never change. So a late invoice for an
-    unseen earlier day gets a higher key.
-    """
-    dated = records.dropna(subset="invoice_date")
-    days = dated.select(day_of("invoice_date").alias("date"), "file_no")
-    seconds = dated.select(*dimensions.time_columns("invoice_date"), "file_no")
-    extensions = [
-        (dates, days, "date_id", dimensions.date_columns("date")),
-        (times, seconds, "time_id", []),
-    ]
-    run_together(records.sparkSession, lambda arguments: _extend(*arguments), extensions)
+    def backlog(self, job: str, *kinds: str, loads: int = LOADS) -> Iterator[Load]:
+        """The files of these `kinds` that the `job` has yet to apply."""
+        return backlog(self.table(f"{job}_files"), self._stage_dir, kinds, self._csv_format, loads)
 
 
 def customers_scd0_deliveries(
@@ -78,9 +57,10 @@ def customers_scd0_deliveries(
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Apply the stage's customer files to the stored dimension, where first values stand."""
-    customers = table_in(spark, output_dir, "dim_customers", ["customer_id"])
-    for records in _loads(spark, stage_dir, "customer", ["customer_id", "country"], csv_format):
-        apply_customers(customers, records)
+    deliveries = Deliveries(spark, stage_dir, output_dir, csv_format)
+    customers = deliveries.dimension("dim_customers")
+    for load in deliveries.backlog("customers", "customer"):
+        dimension_loads.keep_first(customers, load.records["customer"], customer_columns())
     return customers.read()
 
 
@@ -92,13 +72,27 @@ def employees_scd1_deliveries(
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Apply the stage's employee files to the stored dimension, where the latest values win."""
-    employees = table_in(spark, output_dir, "dim_employees", ["employee_id"])
-    columns = ["employee_id", "birth_date", "country"]
-    for records in _loads(spark, stage_dir, "employee", columns, csv_format):
-        apply_employees(employees, records, as_of)
+    deliveries = Deliveries(spark, stage_dir, output_dir, csv_format)
+    employees = deliveries.dimension("dim_employees")
+    for load in deliveries.backlog("employees", "employee"):
+        dimension_loads.apply_employees(employees, load.records["employee"], as_of)
     return employees.read().drop("last_line_no")
 
 
+def addresses_scd0_deliveries(
+    spark: SparkSession,
+    stage_dir: str,
+    output_dir: str | None = None,
+    csv_format: CsvFormat = STANDARD_FORMAT,
+) -> DataFrame:
+    """Extend the stored address dimension from the stage's employee files; no key ever changes."""
+    deliveries = Deliveries(spark, stage_dir, output_dir, csv_format)
+    addresses = deliveries.dimension("dim_addresses")
+    for load in deliveries.backlog("addresses", "employee"):
+        dimension_loads.apply_addresses(addresses, load.records["employee"])
+    return addresses.read().select("address_id", "street", *ADDRESS_PARTS[1:], "first_file_no")
+
+
 def calendar_scd0_deliveries(
     spark: SparkSession,
     stage_dir: str,
@@ -106,11 +100,10 @@ def calendar_scd0_deliveries(
     csv_format: CsvFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Extend the stored date and time dimensions from the stage's invoice files."""
-    folder = output_folder(spark, output_dir)
-    dates = table_in(spark, folder, "dim_date", ["date"])
-    times = table_in(spark, folder, "dim_time", dimensions.TIME_PARTS)
-    for records in _loads(spark, stage_dir, "invoice", ["invoice_date"], csv_format):
-        apply_invoice_times(dates, times, records)
+    deliveries = Deliveries(spark, stage_dir, output_dir, csv_format)
+    dates, times = deliveries.dimension("dim_date"), deliveries.dimension("dim_time")
+    for load in deliveries.backlog("calendar", "invoice"):
+        dimension_loads.apply_invoice_times(dates, times, load.records["invoice"])
     days = dates.read().select(F.col("date").alias("purchase_date"), "date_id")
     invoice_time = time_on("purchase_date", "hour", "minute", "second").alias("invoice_time")
     return lookup(times.read(), days, "purchase_date").select(
@@ -118,25 +111,22 @@ def calendar_scd0_deliveries(
     )
 
 
-def _extend(table: Table, sightings: DataFrame, id_column: str, parts: list[Column]) -> None:
-    """Append the keys among `sightings` that `table` lacks, with their `parts` and first file."""
-    found = sightings.groupBy(*table.key).agg(F.min("file_no").alias("first_file_no"))
-    new = unseen(found, table.read(), table.key) if table.exists() else found
-    with Scratch(table.spark) as scratch:
-        order = ["first_file_no", *table.key]
-        numbered = number_rows(new, order, id_column, scratch, table.next_number(id_column))
-        table.append(numbered.select(id_column, *table.key, *parts, "first_file_no"))
-
-
-def _loads(
-    spark: SparkSession, stage_dir: str, kind: str, columns: list[str], csv_format: CsvFormat
-) -> Iterator[DataFrame]:
-    """The good records of one kind, checked once, in up to `LOADS` runs of consecutive files."""
-    with Scratch(spark) as scratch:
-        lines = read_stage(spark, stage_dir, scratch, kind)
-        good = good_records(lines, FILE_KINDS[kind], csv_format)
-        records = scratch.keep(good.select("file_no", "line_no", *columns))
-        lowest, highest = records.agg(F.min("file_no"), F.max("file_no")).fillna(0).first()
-        step = (highest - lowest) // LOADS + 1
-        for start in range(lowest, highest + 1, step):
-            yield records.where(F.col("file_no").between(start, min(start + step - 1, highest)))
+def tracks_genres_scd0_deliveries(
+    spark: SparkSession,
+    stage_dir: str,
+    output_dir: str | None = None,
+    csv_format: CsvFormat = STANDARD_FORMAT,
+) -> DataFrame:
+    """Add the stage's tracks and genres to their stored dimensions and bridge; give each track.
+
+    First values stand. `playlist_name` is the album's title as of the track's first file, and
+    `genre_id` is null until that genre has been delivered.
+    """
+    deliveries = Deliveries(spark, stage_dir, output_dir, csv_format)
+    tracks, albums, genres, bridge = map(deliveries.dimension, CATALOG_TABLES)
+    for load in deliveries.backlog("catalog", *CATALOG_KINDS):
+        dimension_loads.apply_catalog(tracks, albums, genres, bridge, load.records)
+    named = lookup(bridge.read(), genres.read().drop("first_file_no"), "genre_id")
+    columns = ("track_id", "track_name", "track_author", "album_id", "playlist_name")
+    described = tracks.read().drop("genre_id").join(named, "track_id", "left")
+    return described.select(*columns, "genre_id", "genre_name", "first_file_no")

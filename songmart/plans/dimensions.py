@@ -34,6 +34,9 @@ DIMENSION_KEYS = {
 # What tells the rows of the time dimension apart, in the order of time.
 TIME_PARTS = ("purchase_date", "hour", "minute", "second")
 
+# What tells addresses apart, in the order in which they are numbered.
+ADDRESS_PARTS = ("address", "postal_code", "city", "state")
+
 
 def build_dimension(
     name: str, shop: Shop, as_of: date = AS_OF, scratch: Scratch | None = None
@@ -122,10 +125,9 @@ def tracks(shop: Shop) -> DataFrame:
 
 def addresses(shop: Shop, scratch: Scratch) -> DataFrame:
     """Each distinct employee address, numbered by address, postal code, city and state."""
-    parts = ["address", "postal_code", "city", "state"]
-    places = shop.table("employees").where(F.col("address").isNotNull()).select(*parts).distinct()
-    numbered = number_rows(places, [F.asc_nulls_last(p) for p in parts], "address_id", scratch)
-    return numbered.select("address_id", street_of("address").alias("street"), *parts[1:])
+    places = shop.table("employees").dropna(subset="address").select(*ADDRESS_PARTS).distinct()
+    numbered = number_rows(places, [*map(F.asc_nulls_last, ADDRESS_PARTS)], "address_id", scratch)
+    return numbered.select("address_id", street_of("address").alias("street"), *ADDRESS_PARTS[1:])
 
 
 def times(shop: Shop) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loads into stored tables give the same rows however they are grouped, stopped or repeated."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -53,6 +54,46 @@ def test_old_employee_file_cannot_undo_a_new_one(spark, tmp_path):
     assert rows_of(staff) == [(1, 55, None, None, 2), (2, None, "Chad", None, 1)]
 
 
+def test_applied_files_are_not_read_again(spark, tmp_path):
+    stage, output_dir = tmp_path / "stage", str(tmp_path / "output")
+    deliver(stage, "customer", 2, "2" + "," * 12)
+    (stage / "customer-1.csv.gz").write_bytes(gzip.compress(b"header\n1" + b"," * 12))
+    deliveries.customers_scd0_deliveries(spark, str(stage), output_dir)
+    # The archive is damaged on purpose, so that opening it would fail.
+    (stage / "customer-1.csv.gz").write_text("no longer an archive")
+    deliver(stage, "customer", 3, "3" + "," * 12)
+    assert deliveries.customers_scd0_deliveries(spark, str(stage), output_dir).count() == 3
+
+
+def test_old_address_keeps_its_key_when_an_employee_moves(spark, tmp_path):
+    stage, output_dir = tmp_path / "stage", str(tmp_path / "output")
+    deliver(stage, "employee", 1, "1,,,,,,,9 Oak Way,,,,,,,")
+    deliveries.addresses_scd0_deliveries(spark, str(stage), output_dir)
+    deliver(stage, "employee", 2, "1,,,,,,, Mill End,Oslo,,,,,,", "2,,,,,,,9 Oak Way,,,,,,,")
+    with stopping_at("addresses_files"):
+        deliveries.addresses_scd0_deliveries(spark, str(stage), output_dir)
+    addresses = deliveries.addresses_scd0_deliveries(spark, str(stage), output_dir)
+    assert rows_of(addresses) == [(1, "9", None, None, None, 1), (2, "", None, "Oslo", None, 2)]
+
+
+def test_track_keeps_its_first_title_and_gains_a_late_genre(spark, tmp_path):
+    stage, output_dir = tmp_path / "stage", str(tmp_path / "output")
+    deliver(stage, "album", 1, "1,Draft,1", "1,First,1")
+    deliver(stage, "track", 1, "1,Song,1,,7,,,,", "2,Early,2,,8,,,,")
+    deliveries.tracks_genres_scd0_deliveries(spark, str(stage), output_dir)
+    deliver(stage, "track", 2, "1,Renamed,2,,8,,,,", "3,Next,1,,,Ada,,,")
+    deliver(stage, "album", 3, "1,Second,1", "2,Late,1")
+    deliver(stage, "genre", 4, "7,Rock", "7,Pop", "9,Unused")
+    with stopping_at("dim_track_genre"):
+        deliveries.tracks_genres_scd0_deliveries(spark, str(stage), output_dir)
+    assert rows_of(deliveries.tracks_genres_scd0_deliveries(spark, str(stage), output_dir)) == [
+        (1, "Song", None, 1, "First", 7, "Rock", 1),
+        (2, "Early", None, 2, None, None, None, 1),
+        (3, "Next", "Ada", 1, "First", None, None, 2),
+    ]
+    assert Table(spark, f"{output_dir}/dim_genres").read().count() == 2
+
+
 def test_calendar_keys_never_change_or_skip(spark, tmp_path):
     stage, output_dir = tmp_path / "stage", str(tmp_path / "output")
     noon, morning, earlier = datetime(2021, 5, 2, 12), datetime(2021, 5, 2, 8), datetime(2020, 1, 1)
@@ -99,6 +140,7 @@ def test_reloading_a_year_leaves_the_others_untouched(spark, odd_dir, tmp_path):
     for _ in range(2):
         fact = fact_loads.load_years(shop, str(tmp_path), load_no=2, years=range(2023, 2024))
     assert files_in(tmp_path / "rows" / "year=2022") == other_year != {}
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(fact)
     expected = f"""
         SELECT year, month(invoice_date) AS month, if(year = 2023, 2, 1) AS load_no,
             count(*) AS sale_count, sum(quantity) AS units, sum(amount) AS revenue
