@@ -27,6 +27,12 @@ def latest_album_updates(updates: DataFrame) -> DataFrame:
     return first_per_group(versions, ["album_id"], [F.desc(name) for name in UPDATE_ORDER])
 
 
+def earliest_artist_names(updates: DataFrame) -> DataFrame:
+    """Each artist of the updates with the name in their first one."""
+    named = updates.dropna(subset="artist_id").select("artist_id", "artist_name", *UPDATE_ORDER)
+    return first_per_group(named, ["artist_id"], UPDATE_ORDER).drop(*UPDATE_ORDER)
+
+
 def merge_albums(albums: Table, updates: DataFrame) -> DataFrame:
     """Overwrite or add the albums that `updates` change, nulls included; return these rows."""
     latest = latest_album_updates(updates).drop(*UPDATE_ORDER)
@@ -35,8 +41,7 @@ def merge_albums(albums: Table, updates: DataFrame) -> DataFrame:
 
 def merge_artists(artists: Table, updates: DataFrame) -> DataFrame:
     """Add the artists that are not stored yet under their earliest name; return these rows."""
-    named = updates.dropna(subset="artist_id").select("artist_id", "artist_name", *UPDATE_ORDER)
-    earliest = first_per_group(named, ["artist_id"], UPDATE_ORDER).drop(*UPDATE_ORDER)
+    earliest = earliest_artist_names(updates)
     return artists.append(unseen(earliest, artists.read(like=earliest), artists.key))
 
 

@@ -4,13 +4,16 @@ from collections.abc import Callable
 
 from songmart.jobs import (
     catalog_merges,
+    catalog_release,
     dashboard,
     deliveries,
     dimensions,
     etl,
     fact_loads,
+    incremental,
     maintenance,
     mart,
+    repair,
     staging,
 )
 from songmart.models import forecast, genres, recommendations, retention, segments, themes
@@ -54,12 +57,19 @@ TOPICS: dict[str, tuple[Callable, ...]] = {
         dimensions.dim_date,
         dimensions.fact_sales,
     ),
-    "Keep stored tables current": (
+    "Change a published mart": (
+        incremental.etl_incremental_run,
+        catalog_release.mart_catalog_update,
+        repair.mart_repair,
+    ),
+    "Keep single tables current": (
         catalog_merges.albums_scd1_merge,
         catalog_merges.artists_scd0_merge,
         deliveries.customers_scd0_deliveries,
         deliveries.employees_scd1_deliveries,
+        deliveries.addresses_scd0_deliveries,
         deliveries.calendar_scd0_deliveries,
+        deliveries.tracks_genres_scd0_deliveries,
         fact_loads.append_new_sales,
         fact_loads.load_years,
         maintenance.compact_table,

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from songmart.sources.schemas import FILE_KINDS, TABLES, Field
+from tests.support.dumps import damaged_dump
 
 _ROW_COUNTS = {
     "invoice_lines": 900,
@@ -106,7 +107,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     for rows in tables.values():
         rows.extend(chance.choices(rows, k=len(rows) // 3))
         chance.shuffle(rows)
-    return {**tables, "csv_lines": odd_lines(chance)}
+    return {**tables, "csv_lines": odd_lines(chance), **damaged_dump(chance)}
 
 
 def odd_lines(chance: random.Random, records_per_file: int = 25) -> list[dict]:

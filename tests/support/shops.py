@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from songmart.sources.schemas import FILE_KINDS, TABLES
+from tests.support.dumps import DUMP_SCHEMAS
+
+SCHEMAS = {name: to_arrow_schema(table.schema) for name, table in TABLES.items()} | DUMP_SCHEMAS
 
 
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     """One Parquet file of the table `name`. A column that a row leaves out is null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].schema)), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[name]), path)
 
 
 def write_export(folder: Path, **tables: Iterable[dict]) -> str:
     """An export with these tables; all others are empty."""
-    for name in TABLES:
+    for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
@@ -34,8 +37,12 @@ def deliver(stage: Path, kind: str, number: int, *records: str, header: str | No
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
-    rows = map(tuple, frame.collect())
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(frame.collect())
+
+
+def in_order(rows: Iterable[Iterable]) -> list[tuple]:
+    """These rows as `rows_of` gives them."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def files_in(folder: Path) -> dict[Path, int]:

@@ -6,13 +6,13 @@ from collections import Counter
 import duckdb
 import pyarrow as pa
 
-from songmart.sources.schemas import TABLES
+from tests.support.shops import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str, **extra_tables: pa.Table) -> list[dict]:
     """The rows of `statement`, which reads the export's tables and `extra_tables` by name."""
     database = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         if re.search(rf"\b{name}\b", statement):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     for name, table in extra_tables.items():
