@@ -19,7 +19,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The rules are learned from the `labels` of these documents. Repeated rows share their fate.
     """
-    return quality_rules.judge(docs, read_table(spark, sf_dir, "labels")).kept()
+    return quality_rules.QualityRules().learn(docs, read_table(spark, sf_dir, "labels")).kept(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,62 +1,76 @@
 """Judge documents by a fixed rule, followed by a decision list that is learned from labels."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmart.llm.columns import text_or_empty, unwrapped, wrapped
+from songmart.llm.columns import let, text_or_empty, unwrapped, wrapped
 from songmart.llm.decision_list import Rule, first_match, learn_rules
 from songmart.llm.text_statistics import COUNTS, ratios, text_counts
-from songmart.operators.joins import lookup
 from songmart.storage.scratch import Scratch
 
+# So many labels are few enough to broadcast. With more, the texts are shuffled to meet them.
+BROADCAST_LABELS = 1_000_000
+
 
 @dataclass(frozen=True)
-class Judgement:
-    """The learned `rules`, in the order in which they are tried, and what they decided."""
+class QualityRules:
+    """The rules that reject a text, in the order in which they are tried.
+
+    The base rule comes first. It rejects a text of under `min_words` words, or with more than
+    `max_repeated_percent` of them in repeats. Then come the `learned` ones.
+
+    Applying them reads each whole text once, and shuffles nothing. A null text has no words.
+    Repeated rows each get the same verdict. Other columns pass through, unless a result has the
+    same name.
+    """
 
-    rules: list[Rule]
-    _judged: DataFrame
+    min_words: int = 50
+    max_repeated_percent: int = 50
+    learned: tuple[Rule, ...] = ()
 
-    def verdicts(self) -> DataFrame:
+    def learn(self, docs: DataFrame, labels: DataFrame) -> "QualityRules":
+        """The same base rule, followed by rules for the `docs` of quality 0 that it lets through.
+
+        All `labels(doc_id, quality)` are used. Those with a null are ignored, and of several for
+        one document the lowest counts. Without labels of both kinds, nothing is learned.
+        """
+        counts, quality = F.col("counts"), F.col("quality")
+        with Scratch(docs.sparkSession) as scratch:
+            marks = scratch.keep(labels.groupBy("doc_id").agg(F.min(quality).alias("quality")))
+            if marks.count() <= BROADCAST_LABELS:
+                marks = F.broadcast(marks)
+            labelled = docs.select("doc_id", "text").join(marks, "doc_id")
+            measured = scratch.keep(labelled.select("doc_id", quality, _counts().alias("counts")))
+            examples = measured.where(~self._base_fails(counts))
+            rules = learn_rules(examples, ratios(counts), target=quality == 0, key=F.col("doc_id"))
+        return replace(self, learned=tuple(rules))
+
+    def verdicts(self, docs: DataFrame) -> DataFrame:
         """Every row with its `COUNTS`, `base_failed`, `kept` and the rule it is `rejected_by`."""
-        return unwrapped(self._judged, *COUNTS, "base_failed", "kept", "rejected_by")
+        counts = F.col("counts")
+        judged = wrapped(docs, counts=_counts()).select(
+            "row",
+            "counts.*",
+            self._base_fails(counts).alias("base_failed"),
+            self._rejected_by(counts).isNull().alias("kept"),
+            self._rejected_by(counts).alias("rejected_by"),
+        )
+        return unwrapped(judged, *COUNTS, "base_failed", "kept", "rejected_by")
 
-    def kept(self) -> DataFrame:
+    def kept(self, docs: DataFrame) -> DataFrame:
         """The rows that no rule rejects, unchanged."""
-        return unwrapped(self._judged.where("kept"))
+        return docs.where(let(_counts(), self._rejected_by).isNull())
 
+    def _base_fails(self, counts: Column) -> Column:
+        words, repeated = counts["n_words"], counts["n_repeat_words"]
+        return (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
 
-def judge(
-    docs: DataFrame,
-    labels: DataFrame,
-    min_words: int = 50,
-    max_repeated_percent: int = 50,
-    keep_text: bool = True,
-) -> Judgement:
-    """Learn from all `labels(doc_id, quality)` which of `docs(doc_id, text)` to reject.
+    def _rejected_by(self, counts: Column) -> Column:
+        learned = first_match(self.learned, ratios(counts))
+        return F.when(self._base_fails(counts), "base rule").otherwise(learned)
 
-    The base rule comes first: it rejects a text of under `min_words` words, or with more than
-    `max_repeated_percent` of them in repeats. The learned rules describe the documents of
-    quality 0 that it lets through.
 
-    The texts are measured once and stored with their counts, so they are never shuffled. Without
-    `keep_text` they are not stored either, and the results lack that column.
-
-    A null text has no words. Repeated rows each get the same verdict. Labels with a null are
-    ignored, and of several for one document the lowest counts. With no labels of both kinds, the
-    base rule decides alone. Other columns pass through, unless a result has the same name.
-    """
-    omitted = [] if keep_text else ["text"]
-    counted = wrapped(docs, *omitted, doc_id=F.col("doc_id"), counts=text_counts(text_or_empty()))
-    measured = counted.select("row", "doc_id", "counts.*")
-    base_rule = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeated_percent} * n_words"
-    stored = Scratch(docs.sparkSession).keep(measured).withColumn("base_failed", F.expr(base_rule))
-
-    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    examples = lookup(stored.where("NOT base_failed").drop("row"), marks, "doc_id")
-    rules = learn_rules(examples, ratios(), target=F.col("quality") == 0, key=F.col("doc_id"))
-
-    reason = F.when(F.col("base_failed"), base_rule).otherwise(first_match(rules, ratios()))
-    return Judgement(rules, stored.withColumns({"rejected_by": reason, "kept": reason.isNull()}))
+def _counts() -> Column:
+    return text_counts(text_or_empty())

@@ -57,10 +57,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether the quality rules keep it, and which one rejects it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judgement = quality_rules.judge(docs, read_table(spark, data_dir, "labels"), keep_text=False)
+    docs = read_table(spark, data_dir, "documents")
+    rules = quality_rules.QualityRules().learn(docs, read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judgement.verdicts().select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    return rules.verdicts(docs).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

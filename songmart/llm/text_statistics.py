@@ -52,11 +52,11 @@ def text_counts(text: Column) -> Column:
     return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
-def ratios() -> dict[str, Column]:
-    """What rules may test, made from `COUNTS`. None is negative, and a share of nothing is 0."""
+def ratios(counts: Column) -> dict[str, Column]:
+    """What rules may test, from `text_counts`. None is negative, and a share of nothing is 0."""
 
     def per(count: str, whole: str) -> Column:
-        return F.col(count) / F.greatest(whole, F.lit(1))
+        return counts[count] / F.greatest(counts[whole], F.lit(1))
 
     return {
         "symbols_per_word": per("n_symbols", "n_words"),
