@@ -117,10 +117,11 @@ def _histogram(examples: DataFrame, features: Mapping[str, Column]) -> list[Row]
     return sorted(bins.collect(), key=lambda row: (row.feature, row.low))
 
 
-def _splits(histogram: Sequence[Row]) -> Iterator[tuple[tuple[float, float], Condition, int]]:
+def _splits(histogram: Sequence[Row]) -> Iterator[tuple[float, Condition, int]]:
     """Each condition that raises the precision, with its merit and the mistakes that it leaves.
 
-    Of two with the same gain, the one with the wider gap around its threshold has more merit.
+    The merit is the gain, raised by the share of the feature's range that is empty around the
+    threshold. Among few examples, a narrow split is often right only by chance.
     """
     for feature, group in groupby(histogram, key=lambda row: row.feature):
         bins = list(group)
@@ -131,14 +132,14 @@ def _splits(histogram: Sequence[Row]) -> Iterator[tuple[tuple[float, float], Con
             hits_below += lower.hits
             misses_below += lower.misses
             threshold = (lower.high + upper.low) / 2
-            gap = (upper.low - lower.high) / threshold
+            gap = (upper.low - lower.high) / (bins[-1].high - bins[0].low)
             for above, hits, misses in (
                 (False, hits_below, misses_below),
                 (True, all_hits - hits_below, all_misses - misses_below),
             ):
                 if hits * all_misses > misses * all_hits:
                     gain = hits * math.log2(hits / (hits + misses) / precision)
-                    yield (gain, gap), Condition(feature, above, threshold), misses
+                    yield gain * (1 + gap), Condition(feature, above, threshold), misses
 
 
 def _prune(rule: Rule, examples: DataFrame, features: Mapping[str, Column]) -> tuple[Rule, int, int]:
