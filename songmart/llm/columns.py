@@ -32,14 +32,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def wrapped(rows: DataFrame, *omitted: str, **columns: Column) -> DataFrame:
-    """The caller's columns but the `omitted` as a struct `row`, beside an operator's own `columns`.
+def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The caller's columns as one struct `row`, beside the `columns` that an operator works with.
 
     Whatever the caller's columns are called, they can then not clash with the operator's.
     """
-    names = (name.replace("`", "``") for name in rows.columns if name not in omitted)
-    row = F.struct(*(f"`{name}`" for name in names)).alias("row")
-    return rows.select(row, *(column.alias(name) for name, column in columns.items()))
+    own = (column.alias(name) for name, column in columns.items())
+    return rows.select(F.struct("*").alias("row"), *own)
 
 
 def unwrapped(rows: DataFrame, *results: str) -> DataFrame:

@@ -83,8 +83,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(field: str, value: str | bool) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("long")
 
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    findings = secret_scan.scan(docs, keep_text=False).findings()
+    findings = secret_scan.scan(read_table(spark, data_dir, "documents")).findings()
     return findings.select(
         "doc_id",
         *(count("kind", each.kind).alias(f"n_{each.kind}") for each in DETECTORS if each.base),

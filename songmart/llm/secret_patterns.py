@@ -1,6 +1,8 @@
 """Find what may be a credential, and where in the text it stands, with Spark expressions."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,35 +14,48 @@ from songmart.llm.columns import let, total
 class Detector:
     """A kind of candidate: `group` of `pattern`, which ends the match, if it is long enough.
 
-    What a `base` detector finds is always reported; the others leave that to the corpus.
+    What a `base` detector finds is always reported; the others leave that to the corpus. Every
+    match holds one of the `clues`, if any are given, and these are far quicker to look for.
     """
 
     kind: str
     pattern: str
+    clues: tuple[str, ...] = ()
     group: int = 0
     min_length: int = 1
     base: bool = False
 
+    def matches_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere in `text`."""
+        matches = text.rlike(self.pattern)
+        return reduce(or_, map(text.contains, self.clues)) & matches if self.clues else matches
+
+
+# The published prefixes by which services mark their tokens.
+_PREFIXES = tuple(
+    "AIza gho_ ghp_ ghr_ ghs_ ghu_ github_pat_ glpat- rk_live_ sk- sk_live_ xoxb- xoxp-".split()
+)
 
 DETECTORS = (
     Detector(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
+        clues=(":", "="),
         group=2,
         min_length=8,
         base=True,
     ),
-    Detector("access", "AKIA[A-Z0-9]{12,}", base=True),
+    Detector("access", "AKIA[A-Z0-9]{12,}", clues=("AKIA",), base=True),
     Detector("hex", "[0-9a-f]{32,}", base=True),
-    # Tokens that begin with the published prefix of a service, and signed web tokens.
     Detector(
         "service",
-        r"(?<![\w-])(?:(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)"
-        r"(?=[\w-]*\d)[\w-]{20,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})",
+        rf"(?<![\w-])(?:{'|'.join(_PREFIXES)})(?=[\w-]*\d)[\w-]{{20,}}",
+        clues=("_", "-", "AIza"),
     ),
-    Detector("bearer", r"Bearer\x20+((?=[\w.~+/-]*\d)[\w.~+/-]{20,}=*)", group=1),
-    Detector("url", r"://[^\s:/@]+:([^\s/@\[]{6,})(?=@)", group=1),
+    Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", clues=(".eyJ",)),
+    Detector("bearer", r"Bearer\x20+((?=[\w.~+/-]*\d)[\w.~+/-]{20,}=*)", ("Bearer",), group=1),
+    Detector("url", r"://[^\s:/@]+:([^\s/@\[]{6,})(?=@)", clues=("://",), group=1),
     # A long word of capitals, small letters and digits that is no part of a path or an address.
     Detector(
         "random",
@@ -50,6 +65,11 @@ DETECTORS = (
 )
 
 
+def is_suspect(text: Column) -> Column:
+    """Whether any detector matches in a text that is not null; if not, it has no candidate."""
+    return reduce(or_, (detector.matches_in(text) for detector in DETECTORS))
+
+
 def candidates_in(text: Column) -> Column:
     """An array of all that the detectors find in a text that is not null.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import let, text_or_empty, unwrapped, wrapped
-from songmart.llm.secret_patterns import DETECTORS, candidates_in
+from songmart.llm.secret_patterns import DETECTORS, candidates_in, is_suspect
 from songmart.operators.joins import lookup
 from songmart.storage.scratch import Scratch
 
@@ -24,7 +24,8 @@ class SecretScan:
     """
 
     ownership: DataFrame
-    _scanned: DataFrame
+    _suspects: DataFrame
+    _others: DataFrame
 
     def findings(self) -> DataFrame:
         """Every row with its `secrets`, by start and then in the order of `DETECTORS`.
@@ -32,14 +33,15 @@ class SecretScan:
         Each has its `kind`, its `start` and exclusive `end` in code points, and tells whether it
         comes from a `base` detector and whether it looks `live`. Different kinds may overlap.
         """
-        return unwrapped(self._scanned, "secrets")
+        others = wrapped(self._others, secrets=F.array())
+        return unwrapped(self._suspects.unionByName(others), "secrets")
 
     def redacted(self, mask: str = "[SECRET]") -> DataFrame:
         """Every row, with `mask` in place of each stretch of its text that secrets cover.
 
         A column `n_chars` follows a changed text. Rows without secrets are left as they are.
         """
-        rows, has_secrets = self._scanned, F.size("secrets") > 0
+        rows, has_secrets = self._suspects, F.size("secrets") > 0
         text = F.when(has_secrets, _masked(F.col("row.text"), F.col("secrets"), mask))
         changed = F.col("row").withField("text", F.col("masked"))
         fields = rows.schema["row"].dataType
@@ -47,7 +49,7 @@ class SecretScan:
             length = F.length("masked").cast(fields["n_chars"].dataType)
             changed = changed.withField("n_chars", length)
         row = F.when(has_secrets, changed).otherwise(F.col("row"))
-        return unwrapped(rows.withColumn("masked", text).withColumn("row", row))
+        return self._others.union(unwrapped(rows.withColumn("masked", text).withColumn("row", row)))
 
 
 def scan(
@@ -56,7 +58,6 @@ def scan(
     owner: str = "source",
     example_owners: int = 3,
     example_repositories: int = 5,
-    keep_text: bool = True,
 ) -> SecretScan:
     """Scan the whole `text` of all `docs`, whose columns `repository` and `owner` say whose it is.
 
@@ -64,32 +65,27 @@ def scan(
     it, and live otherwise. The base detectors' matches are reported either way; those of the
     other detectors only if they are live.
 
-    Each text is searched once, and only rows with a candidate are shuffled. Holders are made
-    distinct before they are counted, so a value that is everywhere meets in no single task.
-    Without `keep_text` the results lack that column, and cannot be redacted.
+    Only the few rows in which a detector matches are stored and shuffled; the results read all
+    others from `docs` again. Holders are made distinct before they are counted, so a value that
+    is everywhere meets in no single task.
 
     A null text has no secrets. A null owner or repository is one like any other. Repeated rows
     each get the same findings, and add no holder. Other columns pass through.
     """
     holder = {"repository": F.col(repository), "owner": F.col(owner)}
-    omitted = [] if keep_text else ["text"]
-    searched = wrapped(docs, *omitted, candidates=candidates_in(text_or_empty()), **holder)
+    suspect = is_suspect(text_or_empty())
+    searched = wrapped(docs.where(suspect), candidates=candidates_in(text_or_empty()), **holder)
     scratch = Scratch(docs.sparkSession)
-    stored = scratch.keep(
-        searched.withColumns(
-            {"row_id": F.monotonically_increasing_id(), "suspect": F.size("candidates") > 0}
-        )
-    )
+    stored = scratch.keep(searched.withColumn("row_id", F.monotonically_increasing_id()))
 
     candidates = stored.select("row_id", *holder, F.inline("candidates"))
     copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
     ownership = _holders(candidates).withColumn("live", ~copied)
     reported = scratch.keep(_reported(lookup(candidates, ownership, "digest")))
 
-    suspects = stored.where("suspect").join(reported, "row_id", "left")
-    everything = suspects.unionByName(stored.where("NOT suspect"), allowMissingColumns=True)
     secrets = F.coalesce("secrets", F.array()).alias("secrets")
-    return SecretScan(ownership, everything.select("row", secrets))
+    suspects = stored.join(reported, "row_id", "left").select("row", secrets)
+    return SecretScan(ownership, suspects, docs.where(~suspect))
 
 
 def _holders(candidates: DataFrame) -> DataFrame:
