@@ -68,7 +68,7 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: i
     """
     _, _, leaders = _components(docs, shingle_words, max_distance)
     staying = leaders.select(F.col("leader").alias("document"))
-    rows = wrapped(docs, document=_identity()).join(staying, "document", "left_semi")
+    rows = wrapped(docs, document=_identity()).join(staying, "document")
     return unwrapped(one_per_key(rows, ["document"]))
 
 
