@@ -28,6 +28,9 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "phase", "sequence_id", "
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _PIECES_PER_BATCH = 1000
 
+# The larger a batch, the fewer of its words are distinct and have to be looked up.
+_TEXT_BYTES_PER_BATCH = 6 * 2**20
+
 # A sequence's id is its partition, followed by this many bits for its number there.
 _SEQUENCE_BITS = 32
 
@@ -174,7 +177,7 @@ def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
 def _tokenized(batches: Batches, definition: str, end_id: int) -> Iterator[tuple[tuple, Piece]]:
     """Each document whole, after the partition and phase that it is packed in."""
     end = np.array(end_id, ID_TYPE).tobytes()
-    for batch in by_bytes(batches):
+    for batch in by_bytes(batches, size=_TEXT_BYTES_PER_BATCH):
         encoded = worker_encoder(definition).encode(batch["text"])
         labels = (batch[name].to_pylist() for name in ("partition", "phase", "doc_id"))
         for partition, phase, doc_id, ids in zip(*labels, encoded):

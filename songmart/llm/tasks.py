@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -49,11 +49,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows, in batches with about `BATCH_BYTES` of `column`. No text is ever cut."""
+def by_bytes(batches: Batches, column: str = "text", size: int = BATCH_BYTES) -> Batches:
+    """The same rows, in batches with about `size` bytes of `column`. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        portions = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+        portions = (np.cumsum(sizes) - sizes) // size
         _, starts, counts = np.unique(portions, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)

@@ -1,7 +1,8 @@
 """Turn texts into token ids with a ready-made tokenizer, encoding a frequent word only once."""
 
+import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,14 @@ from tokenizers import Tokenizer
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, of up to this many characters each.
-_REMEMBERED_WORDS = 600_000
+# A worker remembers the ids of this many words, of up to this many bytes each.
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 40
 
+# Unknown words are encoded so many at a time, with this word of one id after each.
 _WORDS_PER_CALL = 256
+_DIVIDER = "~"
+
 _SPACING_PROBE = " Two  words,\tit's 12 .\n\nNaïve\r\nend "
 
 
@@ -29,46 +33,56 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         # Words can be encoded on their own only if the space between them leaves no trace.
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._ignores_spacing = whole == b"".join(words)
+        self._divider_ids = self._ids_of(_DIVIDER)
+        self._by_word = whole == b"".join(words) and len(self._divider_ids) == 1
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as `ID_TYPE`; a null has none."""
         texts = texts.fill_null("")
-        if not self._ignores_spacing:
+        if not self._by_word:
             return self._encode_each(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        ids = pa.array(self._recall(words), pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words. The memory fills up early, and so with the frequent ones."""
-        ids = list(map(self._known.get, words))
-        unknown = [word for word, known in zip(words, ids) if known is None]
-        fresh = self._encode_words(unknown)
-        short = (pair for pair in zip(unknown, fresh) if len(pair[0]) <= _REMEMBERED_LENGTH)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        filling = iter(fresh)
-        return [next(filling) if known is None else known for known in ids]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = (self._encode_together(words[at : at + _WORDS_PER_CALL]) for at in starts)
-        return list(chain.from_iterable(calls))
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        firsts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        bounds = (firsts * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    def _recall(self, words: pa.DictionaryArray) -> np.ndarray:
+        """The ids of each distinct word. Repeated ones are remembered while there is room."""
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        is_unknown = np.equal(ids, None)
+        ids[is_unknown] = np.fromiter(self._encode_words(distinct[is_unknown].tolist()), object)
+        is_short = pc.binary_length(words.dictionary).to_numpy() <= _REMEMBERED_LENGTH
+        worthy = np.flatnonzero(is_unknown & is_short & (np.bincount(words.indices) > 1))
+        admitted = worthy[: _REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(distinct[admitted], ids[admitted]))
+        return ids
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = self._ids_of(f" {_DIVIDER} ".join([*some, ""]))
+            ends = (np.flatnonzero(ids == self._divider_ids) * ID_TYPE.itemsize).tolist()
+            if len(ends) > len(some):
+                # One of the words holds the divider itself.
+                yield from self._encode_each(some)
+                continue
+            data, start = ids.tobytes(), 0
+            for end in ends:
+                yield data[start:end]
+                start = end + ID_TYPE.itemsize
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+        return [self._ids_of(text).tobytes() for text in texts]
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The one encoder of this process, so that later tasks find the words of earlier ones."""
+    # Spark already gives every core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
