@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from songmart.registry import JOBS, TOPICS
+from songmart.registry import TOPICS, Topics, by_name
 from songmart.session import build_session
 from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
 from songmart.sources.shop import Shop
@@ -45,13 +45,15 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that `argv` names, then show or save the rows that it returns."""
-    options = _parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, topics: Topics = TOPICS, program: str = "songmart"
+) -> None:
+    """Run the job among `topics` that `argv` names, then show or save the rows that it returns."""
+    options = _parser(topics, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("songmart").setLevel(logging.INFO)
     spark = build_session(f"songmart {options.job}", options.cores)
-    job = JOBS[options.job]
+    job = by_name(topics)[options.job]
     result = job(**{name: _argument(name, options, spark) for name in _parameters(job)})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -61,11 +63,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics, program: str) -> argparse.ArgumentParser:
     plain_text = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("songmart", epilog=_job_list(), formatter_class=plain_text)
+    parser = argparse.ArgumentParser(program, epilog=_job_list(topics), formatter_class=plain_text)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in by_name(topics).items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=plain_text
         )
@@ -78,12 +80,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_list() -> str:
+def _job_list(topics: Topics) -> str:
     def line(job: Callable) -> str:
         return f"  {job.__name__:33}{inspect.getdoc(job).splitlines()[0]}"
 
-    topics = ("\n".join([f"{topic}:", *map(line, jobs)]) for topic, jobs in TOPICS.items())
-    return "\n\n".join(topics)
+    lists = ("\n".join([f"{topic}:", *map(line, jobs)]) for topic, jobs in topics.items())
+    return "\n\n".join(lists)
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:

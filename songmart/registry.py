@@ -32,7 +32,9 @@ from songmart.reports import (
 )
 from songmart.streaming import albums, facts, ingest, totals, trending
 
-TOPICS: dict[str, tuple[Callable, ...]] = {
+Topics = dict[str, tuple[Callable, ...]]
+
+TOPICS: Topics = {
     "Load CSV files": (
         etl.etl_full_run,
         staging.load_staging,
@@ -158,4 +160,10 @@ TOPICS: dict[str, tuple[Callable, ...]] = {
     ),
 }
 
-JOBS = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+def by_name(topics: Topics) -> dict[str, Callable]:
+    """The jobs of all `topics`."""
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
+JOBS = by_name(TOPICS)
