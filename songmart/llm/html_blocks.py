@@ -61,7 +61,7 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """All paths, parents first, and the visible blocks in page order. Any string is accepted."""
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     return list(reader.paths.values()), reader.blocks
 
@@ -93,7 +93,8 @@ class _BlockReader(HTMLParser):
         hides = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         outer = self._open[-1]
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, path, outer.hidden or tag in _UNSEEN or bool(hides), in_link))
+        hidden = outer.hidden or tag in _UNSEEN or bool(hides)
+        self._open.append(_Element(tag, path, hidden, in_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,7 +124,9 @@ class _BlockReader(HTMLParser):
         self._end_block()
         while (inner := self._open[-1].path.tag) == "p" or inner in _ENDS.get(tag, ()):
             self.handle_endtag(inner)
-        label = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        # On a paragraph or a heading, an id is only a place to link to.
+        naming = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "role", "id")
+        label = " ".join(attributes.get(name, "") for name in naming)
         step = self._open[-1].path, tag, frozenset(map(str.lower, _NAME_WORD.findall(label)))
         path = outer = self.paths.get(step) or self.paths.setdefault(step, TagPath(*step))
         while tag in ("h1", "main") and outer and not outer.holds_headline:
@@ -133,7 +136,8 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars / len(text), 1)))
+            link_share = min(self._link_chars / len(text), 1)
+            self.blocks.append(Block(self._open[-1].path, text, link_share))
         self._texts, self._link_chars = [], 0
 
 

@@ -14,7 +14,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from songmart.llm.columns import unwrapped, wrapped
 from songmart.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
 from songmart.llm.tasks import Batches, by_bytes, map_batches, utf8_bytes
 
@@ -31,12 +33,13 @@ _ASIDE_NAMES = frozenset(
 _OUTSIDE_WEIGHT = 0.05
 
 # A block lends its score to those near it: less with each block between them, on a bell curve,
-# and less with each layout element by which their paths differ.
+# and less with each layout element by which their paths differ; only a little within an article.
 _KERNEL = {offset: math.exp(-(offset**2) / 18) for offset in range(-4, 5) if offset}
 _STEP_WEIGHT = 0.2
+_STEP_WEIGHT_IN_ARTICLE = 0.8
 _MAX_STEPS = 4
 
-_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
+_PUNCTUATION = re.compile("[.,;:!?…。\uff0c、\uff1b\uff1a\uff01\uff1f،؛؟।]")
 
 
 class _Place(NamedTuple):
@@ -44,7 +47,8 @@ class _Place(NamedTuple):
 
     frame: TagPath
     depth: int
-    in_article: bool
+    article: TagPath | None
+    in_main_part: bool
     aside: bool
 
 
@@ -61,8 +65,10 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
             texts = pa.array([main_text(html, threshold) for html in sources], pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
-    schema = pages.drop("text", "html").schema.add("text", "string")
-    return map_batches(pages.drop("text"), extract, schema)
+    rows = wrapped(pages, html=F.col("html"))
+    rows = rows.withColumn("row", F.col("row").dropFields("html"))
+    schema = rows.select("row").schema.add("text", "string")
+    return unwrapped(map_batches(rows, extract, schema), "text")
 
 
 def main_text(html: str, threshold: float = 0.4) -> str:
@@ -81,16 +87,17 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 
 def _places(paths: Sequence[TagPath]) -> dict[TagPath, _Place]:
     root, *others = paths
-    places = {root: _Place(root, 0, False, False)}
+    places = {root: _Place(root, 0, None, False, False)}
     for path in others:
         outer = places[path.parent]
-        own_header = path.tag == "header" and outer.in_article
+        own_header = path.tag == "header" and outer.in_main_part
         # A wrapper of the whole page may be a form, or have a name such as "with-sidebar".
         named_aside = (path.tag == "form" or path.names & _ASIDE_NAMES) and not path.holds_headline
         aside = named_aside or path.tag in _ASIDE_TAGS or (path.tag == "header" and not own_header)
         frame = outer[:2] if path.tag in PROSE or own_header else (path, outer.depth + 1)
-        in_article = outer.in_article or path.tag in ("article", "main")
-        places[path] = _Place(*frame, in_article, outer.aside or bool(aside))
+        article = path if path.tag == "article" else outer.article
+        in_main_part = outer.in_main_part or path.tag in ("article", "main")
+        places[path] = _Place(*frame, article, in_main_part, outer.aside or bool(aside))
     return places
 
 
@@ -107,30 +114,42 @@ def _fused(blocks: Sequence[Block], places: dict[TagPath, _Place]) -> dict[TagPa
         length = sum(len(block.text) * (1 - block.link_share) for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
         product = length * (length / len(own)) * (1 + marks) * (1 + marks / len(own))
-        scores[path] = product**0.25 * (1 if places[path].in_article else _OUTSIDE_WEIGHT)
+        scores[path] = product**0.25 * (1 if places[path].in_main_part else _OUTSIDE_WEIGHT)
     return scores
 
 
 def _smoothed(
     scores: dict[TagPath, float], blocks: Sequence[Block], places: dict[TagPath, _Place]
 ) -> dict[TagPath, float]:
-    """Raise each path to the most that any block of it is lent. Lists of links borrow nothing."""
+    """Raise each path to the most that any block of it is lent, going down the page and back up.
+
+    Lists of links borrow nothing.
+    """
     smoothed = dict(scores)
-    for at, (path, _, link_share) in enumerate(blocks):
-        is_heading = path.tag in HEADINGS
-        if link_share > 0.5 and not is_heading:
+    for at in [*range(len(blocks)), *reversed(range(len(blocks)))]:
+        path, _, link_share = blocks[at]
+        if link_share > 0.5 and path.tag not in HEADINGS:
             continue
         for offset, nearness in _KERNEL.items():
             lender = blocks[at + offset].path if 0 <= at + offset < len(blocks) else path
-            if scores[lender] > smoothed[path]:
-                steps = _steps_between(places[path], places[lender], places)
-                # A heading often stands just outside the element that holds its paragraphs.
-                steps -= steps > 0 and is_heading and offset > 0
-                lent = scores[lender] * nearness * _STEP_WEIGHT**steps
-                smoothed[path] = max(smoothed[path], lent)
+            if smoothed[lender] > smoothed[path]:
+                likeness = _likeness(path, lender, offset > 0, places)
+                smoothed[path] = max(smoothed[path], smoothed[lender] * nearness * likeness)
     return smoothed
 
 
+def _likeness(
+    path: TagPath, other: TagPath, is_ahead: bool, places: dict[TagPath, _Place]
+) -> float:
+    steps = _steps_between(places[path], places[other], places)
+    if steps and is_ahead and path.tag in HEADINGS:
+        # A heading often stands just outside the element that holds its paragraphs.
+        steps -= 1
+    article = places[path].article
+    in_one_article = article is not None and article is places[other].article
+    return (_STEP_WEIGHT_IN_ARTICLE if in_one_article else _STEP_WEIGHT) ** steps
+
+
 def _steps_between(one: _Place, other: _Place, places: dict[TagPath, _Place]) -> int:
     """The edit distance of two paths in layout elements, counted only as far as it matters."""
     steps = 0
