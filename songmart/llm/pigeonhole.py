@@ -5,6 +5,9 @@ Two fingerprints within distance d are then within its threshold on at least one
 fingerprint may choose its own thresholds, and so keep away from the parts on which it is one of a
 crowd. See Qin et al., "GPH: Similarity Search in Hamming Space" (2018).
 
+A fingerprint that is crowded on every part looks up each of its possible neighbours whole. So the
+work for one is bounded, and that for a crowd does not grow with its square.
+
 Estimates decide only how much work is done. The links are exact whatever they say.
 """
 
@@ -42,7 +45,7 @@ class Part:
     usual_count: float
 
     def keys_near(self, fingerprints: np.ndarray, threshold: int) -> np.ndarray:
-        """For each fingerprint a row of all keys that differ from its own in at most so many bits."""
+        """For each fingerprint a row of all keys within `threshold` bits of its own."""
         flips = [_mask(bits) for n in range(threshold + 1) for bits in combinations(self.bits, n)]
         return (fingerprints & _mask(self.bits))[:, None] ^ np.array(flips, np.int64)
 
@@ -56,6 +59,10 @@ class Part:
         return cost
 
 
+# All bits as one part, on which no two fingerprints share a key.
+WHOLE = Part(tuple(range(BITS)), np.empty(0, np.int64), np.empty(0, np.int64), 0)
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int, parts: int | None = None) -> DataFrame:
     """The pairs `a` > `b` of stored, distinct `fingerprints(a)` within `max_distance` bits.
 
@@ -65,9 +72,23 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, parts: int | None =
     """
     count, together = _bit_counts(fingerprints)
     groups = group_bits(count, together, parts or cheapest_part_count(count, max_distance))
-    keys = F.array(*(F.col("a").bitwiseAND(F.lit(_mask(bits)).cast("long")) for bits in groups))
-    index = fingerprints.select(F.posexplode(keys).alias("part", "key"), F.col("a").alias("b"))
-    probes = _probes(fingerprints, _measured_parts(index, groups, count), max_distance)
+    measured = _measured_parts(_index(fingerprints, groups), groups, count)
+    whole_cost = PROBE_COST * _ball_size(BITS, max_distance)
+    has_crowd = any(part.crowded_counts.sum() > whole_cost for part in measured)
+    searched = [*measured, WHOLE] if has_crowd else measured
+
+    def probe(batches: Batches) -> Batches:
+        for batch in batches:
+            values = batch["a"].to_numpy()
+            chosen, cost = thresholds(values, measured, max_distance)
+            goes_whole = has_crowd & (cost > whole_cost)
+            chosen[goes_whole] = -1
+            by_part = [*chosen.T, np.where(goes_whole, max_distance, -1)]
+            for number, (part, own) in enumerate(zip(searched, by_part)):
+                yield from _probe_batches(values, own, part, number)
+
+    probes = map_batches(fingerprints, probe, "part int, key long, a long")
+    index = _index(fingerprints, [part.bits for part in searched])
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     candidates = fan_out(probes, index, ["part", "key"], "b")
     return candidates.where((F.col("a") > F.col("b")) & (distance <= max_distance)).select("a", "b")
@@ -105,8 +126,8 @@ def group_bits(count: int, together: np.ndarray, parts: int) -> list[tuple[int,
     return groups
 
 
-def allocate(costs: np.ndarray) -> np.ndarray:
-    """The cheapest thresholds for each fingerprint, by dynamic programming over the parts.
+def allocate(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint's cheapest thresholds and their cost, by dynamic programming over the parts.
 
     `costs[fingerprint, part, units]` is the cost of the threshold `units - 1`. The units of a
     fingerprint must add up to the most that one part can take, which is the distance plus one.
@@ -123,11 +144,13 @@ def allocate(costs: np.ndarray) -> np.ndarray:
     for choice in reversed(choices):
         given.append(choice[np.arange(rows), left])
         left = left - given[-1]
-    return np.column_stack([left, *reversed(given)]) - 1
+    return np.column_stack([left, *reversed(given)]) - 1, cheapest[:, -1]
 
 
-def thresholds(fingerprints: np.ndarray, parts: Sequence[Part], max_distance: int) -> np.ndarray:
-    """The threshold of each fingerprint on each part; -1 means that the part is not probed."""
+def thresholds(
+    fingerprints: np.ndarray, parts: Sequence[Part], max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each fingerprint's threshold on each part, where -1 means no probe, and its cost."""
     shares = np.array_split(np.arange(max_distance + 1), len(parts))
     even_cost = sum(part.cost(fingerprints, len(share) - 1) for part, share in zip(parts, shares))
     costs = np.full((len(fingerprints), len(parts), max_distance + 2), np.inf)
@@ -168,25 +191,20 @@ def _measured_parts(index: DataFrame, groups: Sequence[tuple[int, ...]], count:
     ]
 
 
-def _probes(fingerprints: DataFrame, parts: Sequence[Part], max_distance: int) -> DataFrame:
-    """Every `part` and `key` that each fingerprint `a` must look up."""
-
-    def probe(batches: Batches) -> Batches:
-        for batch in batches:
-            values = batch["a"].to_numpy()
-            for number, chosen in enumerate(thresholds(values, parts, max_distance).T):
-                for threshold in np.unique(chosen[chosen >= 0]):
-                    yield from _probe_batches(values[chosen == threshold], parts, number, threshold)
-
-    return map_batches(fingerprints, probe, "part int, key long, a long")
+def _index(fingerprints: DataFrame, groups: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Each fingerprint `b` with its `key` on each `part`."""
+    keys = F.array(*(F.col("a").bitwiseAND(F.lit(_mask(bits)).cast("long")) for bits in groups))
+    return fingerprints.select(F.posexplode(keys).alias("part", "key"), F.col("a").alias("b"))
 
 
-def _probe_batches(values: np.ndarray, parts: Sequence[Part], number: int, threshold: int) -> Batches:
-    probes = _ball_size(len(parts[number].bits), threshold)
-    for portion in _portions(values, probes):
-        keys = parts[number].keys_near(portion, threshold).ravel()
-        part = np.full(len(keys), number, np.int32)
-        yield pa.record_batch({"part": part, "key": keys, "a": portion.repeat(probes)})
+def _probe_batches(values: np.ndarray, chosen: np.ndarray, part: Part, number: int) -> Batches:
+    """Every key of one part that `values` must look up under the thresholds `chosen` for them."""
+    for threshold in np.unique(chosen[chosen >= 0]):
+        probes = _ball_size(len(part.bits), threshold)
+        for portion in _portions(values[chosen == threshold], probes):
+            keys = part.keys_near(portion, threshold).ravel()
+            numbers = np.full(len(keys), number, np.int32)
+            yield pa.record_batch({"part": numbers, "key": keys, "a": portion.repeat(probes)})
 
 
 def _portions(values: np.ndarray, probes_each: int) -> list[np.ndarray]:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import let, text_or_empty, unwrapped, wrapped
+from songmart.llm.joins import with_group_values
 from songmart.llm.secret_patterns import DETECTORS, candidates_in, is_suspect
-from songmart.operators.joins import lookup
 from songmart.storage.scratch import Scratch
 
 
@@ -81,7 +81,7 @@ def scan(
     candidates = stored.select("row_id", *holder, F.inline("candidates"))
     copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
     ownership = _holders(candidates).withColumn("live", ~copied)
-    reported = scratch.keep(_reported(lookup(candidates, ownership, "digest")))
+    reported = scratch.keep(_reported(with_group_values(candidates, ownership, "digest", "row_id")))
 
     secrets = F.coalesce("secrets", F.array()).alias("secrets")
     suspects = stored.join(reported, "row_id", "left").select("row", secrets)
@@ -120,7 +120,8 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
 
     def free_parts(characters: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.concat_ws("", F.slice(characters, start + 1, end - start)))
+            stretch = F.slice(characters, start + 1, end - start)
+            return F.when(start <= end, F.concat_ws("", stretch))
 
         return F.zip_with(free_from, free_to, part)
 

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import unwrapped, wrapped
+from songmart.llm.joins import with_group_values
 from songmart.llm.tasks import Batches, map_batches
 from songmart.operators.frames import shuffle_partitions
-from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
 from songmart.storage.scratch import Scratch
 
@@ -49,7 +49,7 @@ def assign_shards(
     groups = scratch.keep(rows.groupBy("group").agg(F.sum("size").alias("size")))
     schedule = _schedule(groups, shards, max_lanes or shuffle_partitions(docs), scratch)
 
-    placed = lookup(rows.drop("size"), schedule.drop("size"), "group")
+    placed = with_group_values(rows.drop("size"), schedule.drop("size"), "group", "row.doc_id")
     numbered = number_rows(placed, ["shard", "group", "row.doc_id"], "place", scratch, first=0)
     firsts = dict(numbered.groupBy("shard").min("place").collect())
     first = F.lit([firsts.get(shard, 0) for shard in range(shards)])[F.col("shard")]

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from songmart.llm.columns import unwrapped, wrapped
+from songmart.llm.joins import with_group_values
 from songmart.llm.pigeonhole import BITS, close_pairs
 from songmart.llm.tasks import Batches, by_bytes, map_batches, utf8_bytes
 from songmart.operators.graphs import connected_components
-from songmart.operators.joins import lookup
 from songmart.operators.ranking import one_per_key
 from songmart.storage.scratch import Scratch
 
 HASH_SEED = 42
 
+# The votes of so many shingles fit into 16 bits.
 _SHINGLES_AT_ONCE = 50_000
 
 
@@ -55,13 +56,15 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     get a row. A null id names a component only if it has no other. Other columns are ignored.
     """
     prints, roots, leaders = _components(docs, shingle_words, max_distance)
-    named = lookup(roots, leaders, "root").select("fingerprint", F.col("leader.doc_id").alias("id"))
-    return lookup(prints, named, "fingerprint").select(
-        "document.doc_id", "fingerprint", F.col("id").alias("component_id")
-    )
+    led = with_group_values(roots, leaders, "root", "fingerprint")
+    named = led.select("fingerprint", F.col("leader.doc_id").alias("component_id"))
+    grouped = with_group_values(prints, named, "fingerprint", "document")
+    return grouped.select("document.doc_id", "fingerprint", "component_id")
 
 
-def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def without_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Of each group of `near_copy_groups` the row with the smallest `doc_id`, unchanged.
 
     Exactly one row of a group stays, even where ids are null or repeated.

@@ -6,11 +6,14 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from songmart.llm import pigeonhole
 from songmart.llm.queries import near_copies, read_table
 from songmart.llm.simhash import fingerprint, near_copy_groups, without_near_copies
+from songmart.operators.joins import fan_out
+from songmart.operators.salting import HOT_ROWS
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
 from tests.support.shops import rows_of
 
@@ -49,10 +52,34 @@ def test_all_close_pairs_are_found_in_crowds(large_scale, max_distance, parts):
     assert set(rows_of(found)) == expected
 
 
+def test_dense_crowd_is_searched_by_whole_fingerprints(large_scale, monkeypatch):
+    probed_parts = set()
+
+    def record_and_join(probes, *others):
+        probed_parts.update(part for (part,) in probes.select("part").distinct().collect())
+        return fan_out(probes, *others)
+
+    monkeypatch.setattr(pigeonhole, "fan_out", record_and_join)
+    monkeypatch.setattr(pigeonhole, "PROBE_COST", 1)
+    values = {signed(1 << one | 1 << other) for one in range(64) for other in range(64)}
+    found = pigeonhole.close_pairs(table(large_scale, zip(values), "a long"), 1, parts=2)
+    flipped = ((a, signed(a ^ 1 << bit)) for a in values for bit in range(64))
+    assert set(rows_of(found)) == {(a, b) for a, b in flipped if a > b and b in values}
+    assert 2 in probed_parts
+
+
+def test_crowd_of_copies_is_spread_over_all_tasks(large_scale):
+    large_scale.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    docs = large_scale.range(2 * HOT_ROWS).selectExpr("id AS doc_id", "'the same' AS text")
+    tasks = near_copy_groups(docs).withColumn("task", F.spark_partition_id())
+    components, _, loads = zip(*tasks.groupBy("component_id", "task").count().collect())
+    assert set(components) == {0} and sum(loads) == 2 * HOT_ROWS > 3 * max(loads)
+
+
 def test_allocation_is_the_cheapest_that_adds_up():
     costs = np.random.default_rng(3).random((50, 4, 5))
     allowed = [units for units in product(range(5), repeat=4) if sum(units) == 4]
-    for own, chosen in zip(costs, pigeonhole.allocate(costs)):
+    for own, chosen in zip(costs, pigeonhole.allocate(costs)[0]):
         assert tuple(chosen + 1) == min(allowed, key=lambda units: own[range(4), units].sum())
 
 
@@ -63,7 +90,7 @@ def test_fingerprint_keeps_away_from_its_crowded_part():
         pigeonhole.Part(tuple(range(22, 43)), nothing, nothing, 0),
         pigeonhole.Part(tuple(range(43, 64)), nothing, nothing, 0),
     ]
-    crowded, alone = pigeonhole.thresholds(np.array([5, 1000]), parts, 2).tolist()
+    crowded, alone = pigeonhole.thresholds(np.array([5, 1000]), parts, 2)[0].tolist()
     assert (crowded[0], sorted(crowded), alone) == (-1, [-1, 0, 1], [0, 0, 0])
 
 
