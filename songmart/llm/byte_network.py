@@ -5,6 +5,7 @@ max-pooled, and a hidden layer describes the chunk by them. The mean and the max
 descriptions over all chunks give one probability.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ _CHUNKS_AT_ONCE = 48
 
 _TEXTS_PER_STEP = 24
 _LEARNING_RATE = 0.02
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.99
 
 
 class Network(NamedTuple):
@@ -60,14 +63,14 @@ class Network(NamedTuple):
         pooled = np.concatenate([each.max(axis=0) for each in self._activations(chunks)])
         return self._head(pooled, counts)[-1]
 
-    def gradient(self, texts: Sequence[bytes], labels: np.ndarray) -> "Network":
-        """The gradient of the mean cross-entropy, in the shape of the weights."""
+    def gradient(self, texts: Sequence[bytes], labels: np.ndarray, shares: np.ndarray) -> "Network":
+        """The gradient of the cross-entropy, to which the texts add by their `shares`."""
         chunks, counts = chunk_texts(texts)
         peaks = [(each.max(axis=0), each.argmax(axis=0)) for each in self._activations(chunks)]
         pooled, peak_places = map(np.concatenate, zip(*peaks))
         described, summary, probabilities = self._head(pooled, counts)
 
-        d_logit = (probabilities - labels) / len(texts)
+        d_logit = (probabilities - labels) * shares
         d_mean, d_most = np.split(np.outer(d_logit, self.output), 2, axis=1)
         is_most = described == summary[:, HIDDEN_UNITS:].repeat(counts, axis=0)
         ties = np.add.reduceat(is_most, np.cumsum(counts) - counts, dtype=np.int64)
@@ -119,21 +122,28 @@ def chunk_texts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows[starts.repeat(counts) + within], counts
 
 
-def fit(good: Sequence[bytes], poor: Sequence[bytes], steps: int, seed: int = 0) -> Network:
-    """Train with Adam on batches that are half `good` texts, of label 1, and half `poor` ones."""
+def fit(good: Sequence[bytes], poor: Sequence[bytes], steps: int, work: int, seed: int) -> Network:
+    """Train with Adam on batches that are half `good` texts, of label 1, and half `poor` ones.
+
+    Training ends after so many `steps`, or sooner once it has read `work` bytes.
+    """
     network, random = Network.untrained(seed), np.random.default_rng(seed)
     means = [np.zeros_like(weights) for weights in network]
     squares = [np.zeros_like(weights) for weights in network]
-    half = _TEXTS_PER_STEP // 2
-    labels = np.repeat([1.0, 0.0], half)
-    for step in range(1, steps + 1):
-        texts = [kind[at] for kind in (good, poor) for at in random.integers(len(kind), size=half)]
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        for weights, mean, square, slope in zip(
-            network, means, squares, network.gradient(texts, labels)
-        ):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            spread = np.sqrt(square / (1 - 0.99**step)) + 1e-6
-            weights -= rate * mean / (1 - 0.9**step) / spread
+    step = read = 0
+    while (progress := max(step / steps, read / work)) < 1:
+        texts, labels, shares = zip(*_draw(poor, 0, random), *_draw(good, 1, random))
+        slopes = network.gradient(texts, np.array(labels), np.array(shares))
+        step, read = step + 1, read + sum(map(len, texts))
+        for weights, mean, square, slope in zip(network, means, squares, slopes):
+            mean += (1 - _MEAN_DECAY) * (slope - mean)
+            square += (1 - _SQUARE_DECAY) * (slope**2 - square)
+            spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + 1e-6
+            weights -= _LEARNING_RATE * (1 - progress) * mean / (1 - _MEAN_DECAY**step) / spread
     return network
+
+
+def _draw(texts: Sequence[bytes], label: int, random: np.random.Generator) -> list[tuple]:
+    """Half a batch. A text that is drawn several times comes once, with a larger share."""
+    drawn = Counter(random.integers(len(texts), size=_TEXTS_PER_STEP // 2).tolist())
+    return [(texts[at], label, times / _TEXTS_PER_STEP) for at, times in drawn.items()]

@@ -12,6 +12,9 @@ from songmart.operators.frames import stack
 from songmart.operators.ranking import first_per_group
 from songmart.storage.scratch import Scratch
 
+# Training reads at most this many times the bytes that a sample may have.
+_READINGS = 4
+
 
 def train_classifier(
     docs: DataFrame,
@@ -21,14 +24,14 @@ def train_classifier(
     steps: int = 400,
     seed: int = 0,
 ) -> Network:
-    """Fit a network to `labels(doc_id, quality)` of `docs(doc_id, text)`, where 1 is good and 0 poor.
+    """Fit a network to `labels(doc_id, quality)` of `docs(doc_id, text)`; 1 is good, 0 is poor.
 
     It learns from a random sample of whole texts: at most `max_rows` with `max_bytes` in all, half
     of either for each label. Its odds are then set to how common the two labels are among all
     labelled documents. With only one label, or none, every text gets those odds.
 
-    A null text is empty. Labels that are null or neither 0 nor 1 are ignored, and of several for one
-    document the lowest counts.
+    A null text is empty. Labels that are null or neither 0 nor 1 are ignored, and of several for
+    one document the lowest counts.
     """
     valid = labels.where(F.col("quality").isin(0, 1))
     marks = valid.groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -37,7 +40,9 @@ def train_classifier(
         counts = dict(marks.groupBy("quality").count().collect())
         sample = _sample(docs, marks, max_rows // 2, max_bytes // 2, seed, scratch)
     poor, good = (utf8_bytes(sample.filter(pc.field("quality") == q)["text"]) for q in (0, 1))
-    network = fit(good, poor, steps, seed) if good and poor else Network.untrained(seed)
+    network = Network.untrained(seed)
+    if good and poor:
+        network = fit(good, poor, steps, _READINGS * max_bytes, seed)
     return network.with_odds_times((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
 
 
