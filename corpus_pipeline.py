@@ -8,6 +8,7 @@ but the last return the columns that they were given, so columns beyond `doc_id`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.cli import main
 from songmart.llm import quality_rules, secret_scan, simhash
 from songmart.llm.columns import word_count
 from songmart.llm.queries import curriculum, packed, read_table
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(topics={"Prepare training data": (run,)}, program="corpus_pipeline.py")

@@ -35,13 +35,14 @@ class CentroidGraph:
         centroids = np.array(list(_split(sample, lists, np.random.default_rng(seed))))
         centroids = centroids[np.unique(_nearest(sample, centroids, 1))]
         nodes = np.arange(len(centroids))
-        near = np.column_stack([_nearest(centroids, centroids, _GRAPH_DEGREE + 1), np.roll(nodes, 1)])
+        closest = _nearest(centroids, centroids, _GRAPH_DEGREE + 1)
+        near = np.column_stack([closest, np.roll(nodes, 1)])
         edges = np.column_stack([nodes.repeat(near.shape[1]), near.ravel()])
         edges = np.unique(np.vstack([edges, edges[:, ::-1]]), axis=0)
         return cls(centroids, np.searchsorted(edges[:, 0], np.arange(len(nodes) + 1)), edges[:, 1])
 
     def assign(self, vectors: np.ndarray, replicas: int, slack: float) -> np.ndarray:
-        """The lists of each vector, nearest first, in a row of `replicas` that is filled up with -1.
+        """The lists of each vector, nearest first, in a row of `replicas` filled up with -1.
 
         A vector on a boundary also joins lists whose centroid is at most `slack` times as far as
         its nearest. It passes over one that is closer to a list it has joined than to itself,
@@ -109,8 +110,9 @@ def paired_distances(
 
 
 def rough_squares(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The squared distances of all to all by a matrix product: quick, but off in the last digits."""
-    return np.square(some).sum(axis=1)[:, None] + np.square(others).sum(axis=1) - 2 * some @ others.T
+    """All squared distances by a matrix product: quick, but off in the last digits."""
+    lengths = np.square(some).sum(axis=1)[:, None] + np.square(others).sum(axis=1)
+    return lengths - 2 * some @ others.T
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

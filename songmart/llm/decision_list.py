@@ -142,7 +142,9 @@ def _splits(histogram: Sequence[Row]) -> Iterator[tuple[float, Condition, int]]:
                     yield gain * (1 + gap), Condition(feature, above, threshold), misses
 
 
-def _prune(rule: Rule, examples: DataFrame, features: Mapping[str, Column]) -> tuple[Rule, int, int]:
+def _prune(
+    rule: Rule, examples: DataFrame, features: Mapping[str, Column]
+) -> tuple[Rule, int, int]:
     """Drop the last conditions of `rule` where they do not help on the pruning examples.
 
     Also returns on how many of all `examples` the pruned rule is right, and on how many wrong.

@@ -84,7 +84,7 @@ class LanguageModel:
         words, word_of, text_of = _words(texts)
         by_language = self.word_scores(words).T.copy()
         sums = np.column_stack([np.bincount(text_of, s[word_of], len(texts)) for s in by_language])
-        # The words of a text are far from independent, so evidence grows as the root of their count.
+        # Words are far from independent, so evidence grows as the root of their count.
         evidence = sums / np.sqrt(np.bincount(text_of, minlength=len(texts)).clip(min=1))[:, None]
         belief = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
@@ -158,7 +158,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _features(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of this length, and whose they are. From length 2, a space marks a word's ends."""
+    """All n-grams of this length, and whose they are. From 2 on, spaces mark a word's ends."""
     if length == _WORDS or not len(words):
         return words, np.arange(len(words))
     edge = " " if length > 1 else ""

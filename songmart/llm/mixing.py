@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import total, unwrapped, wrapped
@@ -85,7 +85,8 @@ def mix(
     demands = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in epochs))
     served = F.filter(demands, lambda demand: (F.col("size") > 0) & (demand < F.col("target")))
     positions = F.transform(served, lambda demand: _position(demand / F.col("target")))
-    return Mix(queued.withColumns({"positions": positions, "taken": F.size(served) * F.col("size")}))
+    taken = F.size(served) * F.col("size")
+    return Mix(queued.withColumns({"positions": positions, "taken": taken}))
 
 
 def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -102,7 +103,9 @@ def _source_key() -> Column:
     return F.struct("source")
 
 
-def _targets(buckets: DataFrame, schedules: DataFrame, volume: float, max_epochs: float) -> DataFrame:
+def _targets(
+    buckets: DataFrame, schedules: DataFrame, volume: float, max_epochs: float
+) -> DataFrame:
     """Each source's `source_size`, `target`, `schedule`, and the `areas` under it up to each knot.
 
     Sources reach their limits in the order of limit per weight. Supposing that all before a source
@@ -125,7 +128,7 @@ def _targets(buckets: DataFrame, schedules: DataFrame, volume: float, max_epochs
     return levels.withColumn("target", F.least(limit, share)).drop("level")
 
 
-def _sum_over(value: Column, window: Window) -> Column:
+def _sum_over(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window), F.lit(0.0))
 
 

@@ -51,7 +51,7 @@ class VectorIndex:
     graph: Broadcast
 
     def search(self, queries: DataFrame, ratio: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-        """The nearest found for `queries(vec_id, embedding)`: `query_id`, `rank`, `vec_id`, `score`.
+        """The nearest to `queries(vec_id, embedding)`: `query_id`, `rank`, `vec_id`, `score`.
 
         A query reads the lists within `ratio` of the distance to its nearest, and always enough of
         them to fill its result. It never finds its own id. Ties go to the smaller id. A list that
@@ -76,17 +76,19 @@ class VectorIndex:
         # One row per list, and the lists are bounded.
         tiles = _tiles(asking, "across", tile_rows).join(_tiles(posted, "down", tile_rows), "list")
         tiles = F.broadcast(Scratch(spark).keep(tiles))
-        met = _tiled(asking, tiles, "across", "down").cogroup(_tiled(posted, tiles, "down", "across"))
-        return _ranked(met.applyInArrow(compare, _PAIRS), count)
+        left = _tiled(asking, tiles, "across", "down")
+        right = _tiled(posted, tiles, "down", "across")
+        return _ranked(left.cogroup(right).applyInArrow(compare, _PAIRS), count)
 
     def tune(self, recall: float = 0.98, trial_queries: int = 256) -> tuple[float, float]:
-        """The lowest ratio that finds the share `recall` of true neighbours, and the share it finds.
+        """The lowest ratio that finds the share `recall` of true neighbours, and its own share.
 
         This is measured for `trial_queries` of the indexed vectors, against brute force over all.
         """
         trials = _draw(self.postings.drop("lists"), trial_queries, self.size, seed=-1)
         truth = self.exact_neighbours(trials).select("query_id", "vec_id")
-        wanted = self.postings.join(F.broadcast(truth), "vec_id").select("query_id", "lists").collect()
+        posted = self.postings.join(F.broadcast(truth), "vec_id")
+        wanted = posted.select("query_id", "lists").collect()
         if not wanted:
             return _RATIOS[0], 1.0
         row_of = {vec_id: row for row, vec_id in enumerate(trials["vec_id"].to_pylist())}
@@ -222,7 +224,7 @@ def _closest(asking: pa.Table, posted: pa.Table | pa.RecordBatch, count: int) ->
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
-    """The best `count` of each query. A pair that several lists gave has one rank, and stays once."""
+    """The best `count` of each query. A pair that several lists gave stays once."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     best = pairs.withColumn("rank", rank).where(F.col("rank") <= count)
     return best.select("query_id", "rank", "vec_id", "score").distinct()

@@ -62,10 +62,11 @@ class OpenWindows:
         self._at_level: dict[int, deque[list[Piece]]] = defaultdict(deque)
 
     def best_level(self, length: int) -> int:
-        """Where a piece adds least to the sum of squares: 0 for a new window, ties to the fullest."""
+        """Where a piece adds least to the sum of squares, fullest first; 0 is a new window."""
         levels = np.append(np.flatnonzero(self.counts[: self.capacity - length + 1])[::-1], 0)
         leaving = np.where(levels > 0, 1 - 2 * self.counts[levels], 0)
-        arriving = np.where(levels + length < self.capacity, 1 + 2 * self.counts[levels + length], 0)
+        filled = levels + length
+        arriving = np.where(filled < self.capacity, 1 + 2 * self.counts[filled], 0)
         return int(levels[np.argmin(leaving + arriving)])
 
     def place(self, piece: Piece) -> Iterator[list[Piece]]:
@@ -82,7 +83,7 @@ class OpenWindows:
             self.tokens += level
 
     def close(self) -> Iterator[list[Piece]]:
-        """Give all windows, cutting up the emptiest to fill the fullest. Only the last has a gap."""
+        """Give all windows, cutting up the emptiest to fill the fullest. One may keep a gap."""
         levels = np.repeat(np.arange(self.capacity + 1), self.counts).tolist()
         windows = deque(self._take(level) for level in levels)
         while windows:
@@ -124,7 +125,7 @@ def pack(
     capacity: int = 2048,
     phase: Column | None = None,
 ) -> DataFrame:
-    """Tokenize `docs(doc_id, text)`, end each with `end_id`, and pack them `capacity` to a sequence.
+    """Tokenize `docs(doc_id, text)`, end each with `end_id`, and pack `capacity` to a sequence.
 
     One row per piece of a document: `doc_id`, the piece's `start` in it, its `length`, the
     `doc_tokens` of the whole, its `phase`, `sequence_id` and `offset` there, and its `ids` as

@@ -5,7 +5,6 @@ The folder has `documents(doc_id, text, lang, source)`, `labels(doc_id, quality)
 whole table, with checksums in the place of long values.
 """
 
-import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +38,6 @@ SHARDS = 16
 GOOD_SCORE = 0.7
 QUERY_EVERY = 100
 
-_log = logging.getLogger(__name__)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet` in `data_dir`."""
@@ -123,7 +120,9 @@ def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed(docs: DataFrame, phase: Column | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def packed(
+    docs: DataFrame, phase: Column | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The pieces of `docs` in production sequences, each with its `ids` and their checksum.
 
     The tokenizer lies in `tokenizer_dir`, by default the folder named in `TOKENIZER_DIR`.
@@ -183,13 +182,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    """The ten nearest embeddings of each one whose id is divisible by 100.
+
+    `index_recall` is the share of true neighbours that trial queries found, against brute force.
+    """
     embeddings = read_table(spark, data_dir, "embeddings")
     index = neighbours.build_index(embeddings)
     ratio, recall = index.tune()
-    _log.info("Reading lists within %.3f of the nearest finds %.3f of neighbours", ratio, recall)
     found = index.search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), ratio)
-    return found.orderBy("query_id", "rank")
+    return found.withColumn("index_recall", F.lit(recall)).orderBy("query_id", "rank")
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from songmart.storage.files import locate
+from songmart.storage.files import write_bytes
 from songmart.storage.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,12 +40,7 @@ def ship_library(spark: SparkSession) -> None:
         for name, source in _modules(files("songmart"), "songmart"):
             archive.writestr(name, source)
     path = f"{Scratch(spark).new_path('code')}/{_ARCHIVE}"
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
 

@@ -86,7 +86,8 @@ def _words_in_repeats(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(place)).alias("phrase"), place.alias("place"))
 
     starts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    likely = _with_twins(F.transform(starts, hash_and_place), lambda x: F.shiftright(x, _PLACE_BITS))
+    hashed = F.transform(starts, hash_and_place)
+    likely = _with_twins(hashed, lambda x: F.shiftright(x, _PLACE_BITS))
     places = _with_twins(F.transform(likely, phrase_and_place), lambda x: x["phrase"])["place"]
     covered = F.transform(places, lambda place: F.sequence(place, place + (_WINDOW_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))

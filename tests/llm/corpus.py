@@ -22,8 +22,8 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c ",
     "one",
     "Two Words",
-    "no break and other\x1cspaces\x85stay inside",
-    "\U0001f3b5 é É İ ΟΔΟΣ \x00 ﻿ <#> a|b",
+    "no\u00a0break and\u2028other\x1cspaces\x85stay inside",
+    "\U0001f3b5 e\u0301 É İ ΟΔΟΣ \x00 \ufeff <#> a|b",
     "same line\nsame line\r\n\n \nsame line",
     "a a a a",
     "12 34 ... !!",

@@ -37,7 +37,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
     chance = random.Random(1)
-    parts = [*"aZΣß1.~'s \n\t ́　\x1f\U0001f3b5", "<|endoftext|>", "'ll", "x" * 50]
+    parts = [*"aZΣß1.~'s \n\t\u00a0\u0301\u3000\x1f\U0001f3b5", "<|endoftext|>", "'ll", "x" * 50]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=30)) for _ in range(1500))]
     for batch in ([text and text.replace("~", "") for text in texts], texts, texts, [None, ""]):
         found = encoder.encode(pa.array(["skipped", *batch]).slice(1))
