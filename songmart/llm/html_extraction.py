@@ -39,7 +39,8 @@ _STEP_WEIGHT = 0.2
 _STEP_WEIGHT_IN_ARTICLE = 0.8
 _MAX_STEPS = 4
 
-_PUNCTUATION = re.compile("[.,;:!?…。\uff0c、\uff1b\uff1a\uff01\uff1f،؛؟।]")
+# The marks that end a clause in Latin, East Asian, Arabic and Indic writing.
+_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 
 
 class _Place(NamedTuple):
