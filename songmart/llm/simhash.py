@@ -71,8 +71,9 @@ def without_near_copies(
     """
     _, _, leaders = _components(docs, shingle_words, max_distance)
     staying = leaders.select(F.col("leader").alias("document"))
-    rows = wrapped(docs, document=_identity()).join(staying, "document")
-    return unwrapped(one_per_key(rows, ["document"]))
+    # With just the same type on both sides, the join can use the shuffle that drops repeated rows.
+    rows = wrapped(docs, document=_identity().cast(staying.schema["document"].dataType))
+    return unwrapped(one_per_key(rows, ["document"]).join(staying, "document"))
 
 
 def _identity() -> Column:

@@ -14,7 +14,15 @@ from songmart.llm.queries import near_copies, read_table
 from songmart.llm.simhash import fingerprint, near_copy_groups, without_near_copies
 from songmart.operators.joins import fan_out
 from songmart.operators.salting import HOT_ROWS
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support.shops import rows_of
 
 
@@ -134,6 +142,7 @@ def test_one_row_of_each_group_stays(large_scale):
     ids = [4, 3, 9, 8, 8, 8, None, 20, None]
     docs = with_clashing_columns(documents(large_scale, texts * 2, ids * 2))
     kept = without_near_copies(docs)
+    assert plan_of(kept).partition("FileScan")[0].count("Exchange") == 1
     assert kept.columns == docs.columns and set(rows_of(kept)) <= set(rows_of(docs))
     assert [row[0] for row in rows_of(kept)] == [None, 3, 8, 8, 20]
     assert near_copy_groups(docs).count() == docs.count()
