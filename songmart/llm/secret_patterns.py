@@ -12,7 +12,7 @@ from songmart.llm.columns import let, total
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of candidate: `group` of `pattern`, which ends the match, if it is long enough.
+    """A kind of candidate: a match of `pattern` whose value, its final `group`, is long enough.
 
     What a `base` detector finds is always reported; the others leave that to the corpus. Every
     match holds one of the `clues`, if any are given, and these are far quicker to look for.
@@ -73,9 +73,9 @@ def is_suspect(text: Column) -> Column:
 def candidates_in(text: Column) -> Column:
     """An array of all that the detectors find in a text that is not null.
 
-    Each has its `start` and `end` in code points, the number of its `detector`, and the SHA-256
-    `digest` of its value, so that no list of credentials is ever made. The matches of one detector
-    are the leftmost that do not overlap; one that is too short still uses up its text.
+    Each has its `start`, `value_start` and `end` in code points, the number of its `detector`, and
+    the SHA-256 `digest` of its value, so that no list of credentials is ever made. The matches of
+    one detector are the leftmost that do not overlap; one that is too short still uses up its text.
     """
     return F.concat(*(_found_by(number, text) for number in range(len(DETECTORS))))
 
@@ -84,23 +84,26 @@ def _found_by(number: int, text: Column) -> Column:
     """Spark gives matches without their places. These follow from the lengths of the gaps."""
     detector = DETECTORS[number]
 
-    def candidate(value: Column, end: Column) -> Column:
+    def candidate(parts: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(parts["match"])).alias("start"),
             F.lit(number).alias("detector"),
+            (end - F.length(parts["value"])).alias("value_start"),
             end.alias("end"),
-            F.unhex(F.sha2(value, 256)).alias("digest"),
+            F.unhex(F.sha2(parts["value"], 256)).alias("digest"),
         )
 
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, detector.pattern), 1, F.size(values))
-        matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, let(steps, _running_sums), candidate)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= detector.min_length)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(detector.pattern), detector.group), located)
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, detector.pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, own: F.length(gap) + F.length(own["match"]))
+        spans = F.zip_with(matches, let(steps, _running_sums), candidate)
+        return F.filter(spans, lambda s: s["end"] - s["value_start"] >= detector.min_length)
+
+    matches_and_values = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(detector.pattern), 0).alias("match"),
+        F.regexp_extract_all(text, F.lit(detector.pattern), detector.group).alias("value"),
+    )
+    return F.when(detector.matches_in(text), let(matches_and_values, located)).otherwise(F.array())
 
 
 def _running_sums(numbers: Column) -> Column:

@@ -30,14 +30,15 @@ class SecretScan:
     def findings(self) -> DataFrame:
         """Every row with its `secrets`, by start and then in the order of `DETECTORS`.
 
-        Each has its `kind`, its `start` and exclusive `end` in code points, and tells whether it
-        comes from a `base` detector and whether it looks `live`. Different kinds may overlap.
+        Each has its `kind`, and the `start` and exclusive `end` of its match in code points. The
+        credential itself begins at `value_start`, after any name that it is assigned to. Each tells
+        whether it comes from a `base` detector and whether it looks `live`. Kinds may overlap.
         """
         others = wrapped(self._others, secrets=F.array())
         return unwrapped(self._suspects.unionByName(others), "secrets")
 
     def redacted(self, mask: str = "[SECRET]") -> DataFrame:
-        """Every row, with `mask` in place of each stretch of its text that secrets cover.
+        """Every row, with `mask` in place of each stretch of its text that credentials cover.
 
         A column `n_chars` follows a changed text. Rows without secrets are left as they are.
         """
@@ -105,7 +106,7 @@ def _reported(candidates: DataFrame) -> DataFrame:
             "base": F.lit([each.base for each in DETECTORS])[detector],
         }
     )
-    secret = F.struct("start", "detector", "end", "kind", "base", "live")
+    secret = F.struct("start", "detector", "value_start", "end", "kind", "base", "live")
     by_row = described.where("base OR live").groupBy("row_id")
     return by_row.agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
 
@@ -116,7 +117,7 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
     Where two secrets overlap there is no such stretch, and they share one mask.
     """
     free_from = F.array_prepend(F.sort_array(secrets["end"]), 0)
-    free_to = F.array_append(secrets["start"], F.length(text))
+    free_to = F.array_append(F.sort_array(secrets["value_start"]), F.length(text))
 
     def free_parts(characters: Column) -> Column:
         def part(start: Column, end: Column) -> Column:

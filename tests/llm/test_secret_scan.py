@@ -25,7 +25,7 @@ def plain_spans(text: str) -> list[str]:
         ("hex", re.finditer("[0-9a-f]+", text), 0, 32),
     ]
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, matches, group, shortest) in enumerate(kinds)
         for match in matches
         if len(match[group]) >= shortest
@@ -70,7 +70,7 @@ def test_owners_decide_on_other_candidates(spark, kind, before, value, after):
     result = scan(documents(spark, [own] * 6 + [copied] * 6, sources=sources))
     assert rows_of(result.ownership.drop("digest")) == [(6, 1, True), (6, 3, False)]
     for row in result.findings().collect():
-        found = [(secret.kind, row.text[secret.start : secret.end]) for secret in row.secrets]
+        found = [(each.kind, row.text[each.value_start : each.end]) for each in row.secrets]
         assert found == ([(kind, value)] if row.text == own else [])
 
 
