@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import total, unwrapped, wrapped
@@ -72,7 +72,7 @@ def mix(
     )
     scratch = Scratch(docs.sparkSession)
     buckets = scratch.keep(drawn.groupBy("source", "bucket").agg(F.sum("size").alias("held")))
-    sources = scratch.keep(_targets(buckets, schedules, volume, max_epochs))
+    sources = _with_targets(scratch.keep(_sources(buckets, schedules)), volume, max_epochs)
 
     earlier = F.sum("held").over(Window.partitionBy("source").orderBy("bucket")) - F.col("held")
     offsets = buckets.select("source", "bucket", earlier.alias("offset")).join(sources, "source")
@@ -103,33 +103,24 @@ def _source_key() -> Column:
     return F.struct("source")
 
 
-def _targets(
-    buckets: DataFrame, schedules: DataFrame, volume: float, max_epochs: float
-) -> DataFrame:
-    """Each source's `source_size`, `target`, `schedule`, and the `areas` under it up to each knot.
-
-    Sources reach their limits in the order of limit per weight. Supposing that all before a source
-    have reached theirs gives a size per weight for the rest; the true one is the highest of these.
-    The windows here see one row per source.
-    """
+def _sources(buckets: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Each source with its `source_size`, its `schedule`, and the `areas` under that."""
     sizes = buckets.groupBy("source").agg(F.sum("held").alias("source_size"))
     curves = schedules.select(_source_key().alias("source"), _checked_schedule().alias("schedule"))
-    sources = sizes.join(curves.withColumn("areas", _areas()), "source", "left")
-    weight = F.coalesce(F.element_at("areas", -1) / (F.size("areas") - 1), F.lit(0.0))
-    limit = F.col("source_size") * float(max_epochs)
+    return sizes.join(curves.withColumn("areas", _areas()), "source", "left")
 
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    everything, before = order.rowsBetween(first, last), order.rowsBetween(first, -1)
-    size_left = volume * F.sum("source_size").over(everything) - _sum_over(limit, before)
-    weight_left = F.sum(weight).over(everything) - _sum_over(weight, before)
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(size_left, weight_left)))
-    share = F.coalesce(weight * F.max("level").over(everything), F.lit(0.0))
-    return levels.withColumn("target", F.least(limit, share)).drop("level")
 
-
-def _sum_over(value: Column, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(window), F.lit(0.0))
+def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
+    """Share the volume by weight, and again what is over the limits, until no more are reached."""
+    weight = F.coalesce(F.element_at("areas", -1) / (F.size("areas") - 1), F.lit(0.0))
+    limit = F.col("source_size") * float(max_epochs)
+    level, raised = -math.inf, 0.0
+    while raised is not None and raised > level:
+        level = raised
+        is_full = weight * level >= limit
+        size_left = volume * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        (raised,) = sources.agg(F.try_divide(size_left, F.sum(F.when(~is_full, weight)))).first()
+    return sources.withColumn("target", F.least(limit, weight * level))
 
 
 def _checked_schedule() -> Column:
