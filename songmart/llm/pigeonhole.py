@@ -13,7 +13,7 @@ Estimates decide only how much work is done. The links are exact whatever they s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 from math import comb
 
 import numpy as np
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from songmart.llm.tasks import Batches, map_batches
 from songmart.operators.joins import fan_out
+from songmart.storage.scratch import Scratch
 
 BITS = 64
 
 # Sending one probe through a shuffle costs about as much as verifying this many candidates.
 PROBE_COST = 20
 
-# The estimates count this many of the fullest keys exactly, and take all others to be average.
+# The estimates count up to this many of the fullest keys, and take all others to be average.
 _COUNTED_KEYS = 100_000
 
 _PROBES_PER_BATCH = 500_000
@@ -182,8 +183,14 @@ def _bit_counts(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _measured_parts(index: DataFrame, groups: Sequence[tuple[int, ...]], count: int) -> list[Part]:
-    crowded = index.groupBy("part", "key").count().where(F.col("count") > PROBE_COST)
-    fullest = crowded.orderBy(F.desc("count"), "part", "key").take(_COUNTED_KEYS)
+    """Keys are taken by powers of two of their counts, from the top, for as long as all fit."""
+    with Scratch(index.sparkSession) as scratch:
+        crowded = index.groupBy("part", "key").count().where(F.col("count") > PROBE_COST)
+        crowded, power = scratch.keep(crowded), F.floor(F.log2("count"))
+        classes = sorted(crowded.groupBy(power).count().collect(), reverse=True)
+        so_far = accumulate(keys for _, keys in classes)
+        fitting = [row[0] for row, keys in zip(classes, so_far) if keys <= _COUNTED_KEYS]
+        fullest = crowded.where(power.isin(fitting)).collect()
     part_of, keys, counts = np.array(sorted(fullest), np.int64).reshape(-1, 3).T
     return [
         Part(bits, keys[part_of == number], counts[part_of == number], count / 2 ** len(bits))
