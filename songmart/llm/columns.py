@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty(column: str = "text") -> Column:
-    """The text, with null read as the empty string."""
-    return F.coalesce(F.col(column), F.lit(""))
+def text_or_empty() -> Column:
+    """The column `text`, with null read as the empty string."""
+    return F.coalesce(F.col("text"), F.lit(""))
+
+
+def valid_text() -> Column:
+    """The column `text`, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
 
 
 def count_matches(text: Column, pattern: str) -> Column:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songmart.llm.columns import valid_text
 from songmart.llm.tasks import Batches, by_bytes, map_batches, ranges
 from songmart.operators.frames import collect_at_most
 from songmart.storage.scratch import Scratch
@@ -101,7 +102,7 @@ def learn_languages(
     cannot be over `max_entries` of them. Rarer words are scored by backoff, like unseen ones. More
     than `max_languages` languages is an error.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull())
+    labelled = docs.select(valid_text(), "lang").where(F.col("lang").isNotNull())
     sizes = collect_at_most(labelled.groupBy("lang").count(), max_languages, "languages")
     languages = [lang for lang, _ in sorted(sizes, key=lambda row: (-row["count"], row.lang))]
     if not languages:
@@ -137,7 +138,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], languages, scores], names=schema.names)
 
     schema = docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
-    return map_batches(docs.select("doc_id", "text"), predict, schema)
+    return map_batches(docs.select("doc_id", valid_text()), predict, schema)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

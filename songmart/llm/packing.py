@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from songmart.llm.columns import valid_text
 from songmart.llm.tasks import Batches, by_bytes, map_batches
 from songmart.llm.tokenizing import ID_TYPE, worker_encoder
 
@@ -150,7 +151,7 @@ def pack(
         F.spark_partition_id().alias("partition"),
         (F.lit(0) if phase is None else phase).cast("long").alias("phase"),
         F.col("doc_id").cast("long"),
-        "text",
+        valid_text(),
     )
     return map_batches(texts, pack_partition, from_arrow_schema(_PIECES))
 

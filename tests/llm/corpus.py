@@ -60,7 +60,8 @@ def documents(
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
+    extra = (name for name in CLASHING_NAMES if name not in rows.columns)
+    return rows.withColumns({name: F.lit(name) for name in extra})
 
 
 def prose(chance: random.Random, words: int, syllables: str = "ka lo mi ne su ta ri po") -> str:

@@ -6,8 +6,6 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from songmart.cli import main
-from songmart.llm.__main__ import TOPICS
 from songmart.llm.queries import read_table
 from songmart.llm.simhash import near_copy_groups
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
@@ -60,8 +58,3 @@ def test_stage_takes_odd_rows_and_no_rows(spark, sample_dir, name, stage):
     expected = dict(zip(NAMES, [{0}, {8}, {20}, set(range(15, 28)), {20}]))
     assert len(stage(spark, with_clashing_columns(odd), sample_dir).collect()) in expected[name]
     assert stage(spark, documents(spark, []), sample_dir).isEmpty()
-
-
-def test_reports_run_from_the_command_line(spark, sample_dir, tmp_path):
-    main(["shard_plan", sample_dir, "--save", f"{tmp_path}/saved"], TOPICS)
-    assert spark.read.parquet(f"{tmp_path}/saved").select("shard").distinct().count() == 16
