@@ -7,6 +7,7 @@ enough to offer the files once more. For this, rows keep a few columns on where
 
 from collections.abc import Sequence
 from datetime import date
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def apply_catalog(
         lambda: keep_last(albums, records["album"], _album_columns()),
         lambda: keep_first(genres, records["genre"], ["genre_id", "genre_name"]),
     ]
-    run_together(tracks.spark, lambda load: load(), loads)
+    run_together(tracks.spark, call, loads)
     pairs = tracks.read().select("track_id", "genre_id")
     known = lookup(pairs, genres.read().select("genre_id"), "genre_id").select(*pairs.columns)
     bridge.append(known.join(bridge.read(like=known), "track_id", "left_anti"))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songmart.periods import AS_OF
 from songmart.plans.dimensions import build_dimension
-from songmart.plans.fact import NUMBERED_DIMENSIONS, fact_rows
-from songmart.session import run_together
+from songmart.plans.fact import fact_rows
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
 from songmart.storage.table import table_in
@@ -77,7 +76,7 @@ def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None
         def keys(name: str) -> DataFrame:
             return scratch.keep(build_dimension(name, shop, scratch=scratch))
 
-        rows = fact_rows(shop, *run_together(spark, keys, NUMBERED_DIMENSIONS))
+        rows = fact_rows(shop, keys)
         return table_in(spark, output_dir, "fact_sales").replace(rows)
 
 

@@ -27,7 +27,7 @@ def append_new_sales(shop: Shop, fact_dir: str, load_no: int) -> DataFrame:
     billed = with_invoice(with_track(lines, shop), shop, purchases(shop, "customer_id"))
     new_sales = billed.select(*SALE_KEY, *PRICING, "customer_id", "track_id")
     first_id = fact.next_number("sales_id")
-    added = number_distinct_rows(new_sales, SALE_KEY, "sales_id", shop.line_ids, first_id)
+    added = number_distinct_rows(new_sales, SALE_KEY, "sales_id", shop.line_cuts, first_id)
     fact.append(
         added.select(
             "sales_id",

@@ -7,6 +7,7 @@ stored already; after a stop, the same files are simply applied again.
 
 from datetime import date
 from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from songmart.jobs.mart import open_mart, publish_to_catalog, publish_views
 from songmart.operators.changes import in_spans_of, unseen_ids
 from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
+from songmart.operators.numbering import range_cuts
 from songmart.operators.ranking import first_per_group
 from songmart.periods import AS_OF
 from songmart.plans.dimensions import DIMENSION_KEYS, customer_columns
@@ -64,7 +66,7 @@ class IncrementalMart:
             partial(keep_first, tables["dim_customers"], records["customer"], buyer),
             partial(self._apply_employees, records["employee"]),
         ]
-        run_together(self.spark, lambda step: step(), steps)
+        run_together(self.spark, call, steps)
         with Scratch(self.spark) as scratch:
             self._apply_lines(load, scratch)
         return self._publish()
@@ -94,7 +96,7 @@ class IncrementalMart:
         # After a stop, the dimensions may be ahead of this load. Their sales wait for their turn.
         sales = scratch.keep(self._sales_of(lines).where(F.col("delivery_no") <= load.newest))
         order, first = ("delivery_no", *SALE_KEY), self._fact.next_number("sales_id")
-        numbered = numbered_sales(sales, order, like=sales, first=first)
+        numbered = numbered_sales(sales, order, range_cuts(sales, order), first)
         self._fact.append(numbered.select(*MART_COLUMNS["fact_sales"], *_ORIGIN))
         self._waiting.replace(unseen_ids(lines, sales, "invoice_line_id"))
 

@@ -80,8 +80,7 @@ class MartBuild:
             )
 
     def _write_fact(self) -> DataFrame:
-        keys = run_together(self.shop.spark, self._write_dimension, NUMBERED_DIMENSIONS)
-        return self.release.write("fact_sales", lambda: fact_rows(self.shop, *keys))
+        return self.release.write("fact_sales", lambda: fact_rows(self.shop, self._write_dimension))
 
 
 def export_version(spark: SparkSession, data_dir: str) -> str:

@@ -14,7 +14,7 @@ from songmart.storage.scratch import Scratch
 # `monotonically_increasing_id` has the partition in its high bits and the row in this many below.
 _ROW_BITS = 33
 
-# `number_distinct_rows` cuts this many ranges per partition, and samples this many keys for each.
+# `range_cuts` makes this many ranges per partition, and samples this many keys for each.
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 10
 
@@ -44,16 +44,23 @@ def number_rows(
     return placed.select((_longs(starts)[partition] + place).alias(name), *rows.columns)
 
 
+def range_cuts(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+    """Keys that cut `rows` into ranges of near equal size, a few for each shuffle partition."""
+    wanted = shuffle_partitions(rows) * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
+    sample = rows.select(*key).sample(fraction=min(wanted / max(rows.count(), 1), 1.0), seed=0)
+    return sorted(sample.dropna().collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+
 def number_distinct_rows(
-    rows: DataFrame, key: Sequence[str], name: str, like: DataFrame, first: int = 1
+    rows: DataFrame, key: Sequence[str], name: str, cuts: Sequence[Row], first: int = 1
 ) -> DataFrame:
     """Count the rows from `first` in the order of `key`; of the few that share one, one stays.
 
-    The key is whole numbers that are not null. Its ranges are cut from a sample of `like`, stored
-    rows whose keys are spread much the same. So nothing is written and `rows` are computed once:
-    one shuffle by range serves to drop the copies, to count each range, and to number its rows.
+    The key is whole numbers that are not null. `cuts` are the `range_cuts` of any stored rows whose
+    keys are spread much the same. So nothing is written and `rows` are computed once: one shuffle
+    by range serves to drop the copies, to count each range, and to number its rows.
     """
-    in_ranges = _with_range(rows, key, _cuts(like, key)).repartition("_range")
+    in_ranges = rows.withColumn("_range", _range_of(key, cuts)).repartition("_range")
     # Ordering by all columns keeps them in both uses of the shuffle, so that Spark shares it.
     once = first_per_group(in_ranges, ["_range", *key], rows.drop(*key).columns or key)
     before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
@@ -85,23 +92,20 @@ def cumulative_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     return _running_total(histogram, by, value, F.floor(F.col(value) / _VALUE_RANGE), "ties")
 
 
-def _cuts(rows: DataFrame, key: Sequence[str]) -> list[Row]:
-    """Keys that cut `rows` into ranges of near equal size, a few for each shuffle partition."""
-    wanted = shuffle_partitions(rows) * _RANGES_PER_PARTITION * _SAMPLES_PER_RANGE
-    sample = rows.select(*key).sample(fraction=min(wanted / max(rows.count(), 1), 1.0), seed=0)
-    return sorted(sample.dropna().collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+def _range_of(key: Sequence[str], cuts: Sequence[Row]) -> Column:
+    """How many of the sorted `cuts` the key has reached, by binary search."""
+    if not cuts:
+        return F.lit(0)
 
+    def narrow(found: Column, step: Column) -> Column:
+        is_reached = F.lit(True)
+        for name, values in reversed(list(zip(key, zip(*cuts)))):
+            cut = F.get(_longs(values), found + step - 1)
+            is_reached = F.when(cut == F.col(name), is_reached).otherwise(cut < F.col(name))
+        return F.when(is_reached, found + step).otherwise(found)
 
-def _with_range(rows: DataFrame, key: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
-    """Add as `_range` how many of the sorted `cuts` the key has reached, by binary search."""
-    arrays, found = [_longs(values) for values in zip(*cuts)], F.col("_range")
-    ranged = rows.withColumn("_range", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        tried = found + 2**power
-        cut = F.struct(*(array[tried - 1].alias(name) for name, array in zip(key, arrays)))
-        step = F.when(tried > len(cuts), found).when(cut <= F.struct(*key), tried).otherwise(found)
-        ranged = ranged.withColumn("_range", step)
-    return ranged
+    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), narrow), F.lit(0))
 
 
 def _longs(values: Iterable[int]) -> Column:

@@ -1,8 +1,10 @@
 """The additive sales fact: one row per sale, with a key into each dimension."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from songmart.functions.money import line_amount
@@ -10,10 +12,11 @@ from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.dimensions import TIME_PARTS, time_columns
 from songmart.plans.sales import PRICING, SALE_KEY, purchases, with_invoice, with_track
+from songmart.session import run_together
 from songmart.sources.shop import Shop
 from songmart.sources.stored_mart import MART_COLUMNS
 
-# The dimensions whose surrogate keys the fact looks up, in the order that `fact_rows` takes them.
+# The dimensions whose surrogate keys the fact looks up.
 NUMBERED_DIMENSIONS = ("dim_date", "dim_time", "dim_addresses")
 
 _INVOICE_KEYS = ("date_id", "time_id", "customer_id", "employee_id", "address_id")
@@ -22,25 +25,28 @@ _INVOICE_KEYS = ("date_id", "time_id", "customer_id", "employee_id", "address_id
 SALE_COLUMNS = (*SALE_KEY, *PRICING, *_INVOICE_KEYS, "track_id")
 
 
-def fact_rows(
-    shop: Shop, dim_date: DataFrame, dim_time: DataFrame, dim_addresses: DataFrame
-) -> DataFrame:
+def fact_rows(shop: Shop, dimension: Callable[[str], DataFrame]) -> DataFrame:
     """The fact, with `sales_id` counting the sales by invoice and line.
 
     The dimension keys are looked up for the invoices, before the far more numerous lines join
     in. Each lookup finds at most one row, so no line is ever multiplied.
+
+    `dimension` stores one of the `NUMBERED_DIMENSIONS`. The lines are sampled in the meantime.
     """
-    invoices = _keyed_invoices(shop, dim_date, dim_time, dim_addresses)
+    steps = [partial(dimension, name) for name in NUMBERED_DIMENSIONS]
+    steps += [lambda: shop.line_cuts, lambda: shop.hot_invoices]
+    *dimensions, cuts, _ = run_together(shop.spark, call, steps)
+    invoices = _keyed_invoices(shop, *dimensions)
     billed = with_invoice(with_track(shop.lines(), shop), shop, invoices)
-    numbered = numbered_sales(billed.select(*SALE_COLUMNS), SALE_KEY, like=shop.line_ids)
+    numbered = numbered_sales(billed.select(*SALE_COLUMNS), SALE_KEY, cuts)
     return numbered.select(*MART_COLUMNS["fact_sales"])
 
 
 def numbered_sales(
-    sales: DataFrame, order: Sequence[str], like: DataFrame, first: int = 1
+    sales: DataFrame, order: Sequence[str], cuts: Sequence[Row], first: int = 1
 ) -> DataFrame:
     """Each of the `sales` once, with its `total` and its `sales_id`; see `number_distinct_rows`."""
-    numbered = number_distinct_rows(sales, order, "sales_id", like, first)
+    numbered = number_distinct_rows(sales, order, "sales_id", cuts, first)
     return numbered.withColumn("total", line_amount())
 
 

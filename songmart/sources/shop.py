@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.operators.numbering import range_cuts
 from songmart.operators.salting import hot_keys
 from songmart.sources.schemas import TABLES
 
@@ -87,21 +88,26 @@ class Shop:
         one line has enough of them to swamp a task, they are folded first.
         """
         stored = self.table("invoice_lines")
-        if self.hot_invoices and hot_keys(self.line_ids, "invoice_line_id"):
+        if self.hot_invoices and hot_keys(self._line_ids, "invoice_line_id"):
             return stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
         return stored.withColumn("stored_rows", F.lit(1))
 
+    @cached_property
+    def hot_invoices(self) -> list[int | None]:
+        """The invoice ids that are on very many lines. Finding them scans that one column."""
+        return hot_keys(self._line_ids, "invoice_id")
+
+    @cached_property
+    def line_cuts(self) -> list[Row]:
+        """Pairs of invoice id and line id that cut the lines into ranges of near equal size."""
+        return range_cuts(self._line_ids, self._line_ids.columns)
+
     @property
-    def line_ids(self) -> DataFrame:
+    def _line_ids(self) -> DataFrame:
         """The ids of the lines as stored, which are cheap to sample when a plan is made."""
         stored = self.table("invoice_lines") if self._raw_lines is None else self._raw_lines
         return stored.select("invoice_id", "invoice_line_id")
 
-    @cached_property
-    def hot_invoices(self) -> list[int | None]:
-        """The invoice ids that are on very many lines. Finding them scans that one column."""
-        return hot_keys(self.line_ids, "invoice_id")
-
     @cached_property
     def _invoice_count(self) -> int:
         return self.table("invoices").count()

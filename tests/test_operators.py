@@ -15,6 +15,7 @@ from songmart.operators.numbering import (
     number_distinct_rows,
     number_rows,
     number_values,
+    range_cuts,
 )
 from songmart.operators.ranking import top_per_group
 from songmart.operators.salting import hot_keys, salted_lookup
@@ -40,10 +41,18 @@ def test_copies_get_one_number(request, session):
     rows = [(number % 7 - 3, number % 1100) for number in range(12_000)]
     frame = listed(spark, rows, "key long, part long")
     for like in (frame, frame.where("key = 0"), frame.limit(0)):
-        found = rows_of(number_distinct_rows(frame, ["key", "part"], "id", like))
+        cuts = range_cuts(like, frame.columns)
+        found = rows_of(number_distinct_rows(frame, frame.columns, "id", cuts))
         assert found == [(number, *row) for number, row in enumerate(sorted(set(rows)), 1)]
 
 
+def test_numbering_spreads_a_hot_leading_key(large_scale):
+    rows = large_scale.range(60_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id AS part")
+    numbered = number_distinct_rows(rows, rows.columns, "id", range_cuts(rows, rows.columns))
+    tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    assert max(row[1] for row in tasks.agg(F.count("id")).collect()) < 18_000
+
+
 def test_values_are_numbered_across_buckets_with_null_last(spark):
     values = [5, -300, None, 12, 1000, -1, 999]
     frame = listed(spark, zip(values), "value long")
