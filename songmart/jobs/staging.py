@@ -69,12 +69,7 @@ def load_sound_files(
 ) -> None:
     """The strict load. The files have been judged, so no row of a refused one is ever written."""
     sound = lookup(lines, verdicts.where("status = 'loaded'"), FILE, "left_semi")
-
-    def load(table: SourceTable) -> None:
-        staging.write(table.name, lambda: typed_records(sound, table, csv_format))
-
-    run_together(lines.sparkSession, load, FILE_KINDS.values())
-    staging.publish()
+    _write_tables(staging, sound, csv_format)
 
 
 def load_good_records(
@@ -82,20 +77,19 @@ def load_good_records(
 ) -> Release:
     """The lenient load. The staging tables and the quarantine are published together."""
     staging = Release.begin(lines.sparkSession, staging_dir)
-
-    def load(name: str) -> None:
-        staging.write(name, lambda: sorted_out(lines, name, csv_format))
-
-    run_together(lines.sparkSession, load, [QUARANTINE, *(t.name for t in FILE_KINDS.values())])
-    staging.publish()
+    quarantine = staging.write(QUARANTINE, lambda: bad_records(lines, csv_format))
+    with Scratch(staging.spark) as scratch:
+        _write_tables(staging, not_quarantined(lines, quarantine, csv_format, scratch), csv_format)
     return staging
 
 
-def sorted_out(lines: DataFrame, name: str, csv_format: CsvFormat) -> DataFrame:
-    """The rows that a lenient load puts into the staging table `name`, or into the quarantine."""
-    if name == QUARANTINE:
-        return bad_records(lines, csv_format)
-    return good_records(lines, TABLES[name], csv_format)
+def not_quarantined(
+    lines: DataFrame, quarantine: DataFrame, csv_format: CsvFormat, scratch: Scratch
+) -> DataFrame:
+    """The lines without their bad records. Only the files that had one are checked again."""
+    faulty = scratch.keep(quarantine.select(*FILE, F.lit(True).alias("is_faulty")).distinct())
+    marked = lookup(lines, faulty, FILE, "left")
+    return marked.where(F.isnull("is_faulty") | is_well_formed(csv_format)).drop("is_faulty")
 
 
 def file_report(staging: Release) -> DataFrame:
@@ -184,6 +178,14 @@ def load_invoice_files(
     return _load_kind(spark, stage_dir, output_dir, FILE_KINDS["invoice"], csv_format)
 
 
+def _write_tables(staging: Release, good_lines: DataFrame, csv_format: CsvFormat) -> None:
+    def load(table: SourceTable) -> None:
+        staging.write(table.name, lambda: typed_records(good_lines, table, csv_format))
+
+    run_together(staging.spark, load, FILE_KINDS.values())
+    staging.publish()
+
+
 def _load_kind(
     spark: SparkSession,
     stage_dir: str,

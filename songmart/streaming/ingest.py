@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songmart.jobs.staging import QUARANTINE, sorted_out
+from songmart.jobs.staging import QUARANTINE, not_quarantined
 from songmart.operators.frames import listed, stack
 from songmart.session import run_together
-from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat
-from songmart.sources.schemas import FILE_KINDS
+from songmart.sources.csv_records import STANDARD_FORMAT, CsvFormat, bad_records, typed_records
+from songmart.sources.schemas import FILE_KINDS, SourceTable
 from songmart.sources.stage import number_lines, watch_stage
 from songmart.storage.table import table_in
 from songmart.streaming.runner import MAX_BATCH_BYTES, Batch, checkpoint_of, start
@@ -26,19 +26,22 @@ def start_csv_ingest(
 
     A backlog is worked off in batches of whole files, with about `max_batch_bytes` in each.
     """
+    quarantine = table_in(spark, output_dir, QUARANTINE)
 
     def apply(batch: Batch) -> None:
         lines = number_lines(batch.arrived, batch.scratch)
         kinds = lines.select("file_kind").distinct().collect()
+        bad = quarantine.append(bad_records(lines, csv_format), batch.label)
+        good = not_quarantined(lines, bad, csv_format, batch.scratch)
 
-        def append(name: str) -> None:
-            rows = sorted_out(lines, name, csv_format)
-            table_in(spark, output_dir, name).append(rows, batch.label)
+        def append(table: SourceTable) -> None:
+            rows = typed_records(good, table, csv_format)
+            table_in(spark, output_dir, table.name).append(rows, batch.label)
 
-        run_together(spark, append, [QUARANTINE, *(FILE_KINDS[kind].name for (kind,) in kinds)])
+        run_together(spark, append, [FILE_KINDS[kind] for (kind,) in kinds])
 
-    checkpoint_dir = checkpoint_of(table_in(spark, output_dir, QUARANTINE))
-    return start(watch_stage(spark, stage_dir, max_batch_bytes), apply, checkpoint_dir, every)
+    stage = watch_stage(spark, stage_dir, max_batch_bytes)
+    return start(stage, apply, checkpoint_of(quarantine), every)
 
 
 def ingest_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def test_empty_file_is_refused_and_strange_names_are_logged(spark, tmp_path, cap
         (tmp_path / name).touch()
     report = staging.load_staging(spark, str(tmp_path), csv_format=CsvFormat(None, check_header))
     assert rows_of(report) == [("artist", 2, "refused", 0, 0, 0, 1)]
-    assert caplog.messages[-1].endswith(": Artist-3.csv, artist-2025-01-02.csv")
+    assert "names: Artist-3.csv, artist-2025-01-02.csv\n" in caplog.text
 
 
 def test_two_files_with_one_number_are_an_error(spark, tmp_path):
