@@ -58,9 +58,14 @@ def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
         "invoice_id",
         "customer_id",
         F.col("billing_address").alias("street"),
-        day_of("invoice_date").alias("day"),
-        second_of_day("invoice_date").alias("clock"),
+        F.year("invoice_date").alias("year"),
+        # Days are even numbers and times of day odd ones, so that one table can count both.
+        (2 * F.unix_date(day_of("invoice_date"))).alias("day"),
+        (2 * second_of_day("invoice_date") + 1).alias("clock"),
     )
+    moments = stored.select(F.explode(F.array("day", "clock")).alias("moment"))
+    # The calendar bounds this broadcast: one row per day, and 86,400 seconds in a day.
+    calendar = F.broadcast(_count_rows(moments, "rows", "moment"))
     staff = shop.table("employees").withColumn("street", street_of("address"))
     customers = shop.table("shop_customers").withColumnRenamed("support_rep_id", "employee_id")
 
@@ -71,16 +76,15 @@ def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
     outer_joins = {
         "employee_id": _count_rows(staff, "employee_id_rows", "employee_id"),
         "street": _count_rows(staff, "street_rows", "street"),
-        # The calendar bounds both broadcasts: one row per day, and 86,400 seconds in a day.
-        "day": F.broadcast(_count_rows(stored, "day_rows", "day")),
-        "clock": F.broadcast(_count_rows(stored, "clock_rows", "clock")),
+        "day": calendar.toDF("day", "day_rows"),
+        "clock": calendar.toDF("clock", "clock_rows"),
     }
     for key, matches in outer_joins.items():
         invoices = lookup(invoices, matches, key, "left")
         copies *= F.coalesce(f"{key}_rows", F.lit(1))
 
     known_employee = F.when(F.col("employee_id_rows").isNotNull(), F.col("employee_id"))
-    invoices = invoices.withColumns({"year": F.year("day"), "employee_id": known_employee})
+    invoices = invoices.withColumn("employee_id", known_employee)
     return invoices.select("invoice_id", *columns, copies.alias("invoice_copies"))
 
 
