@@ -118,7 +118,9 @@ class Table:
             version = next_version(self.spark, self.path, mode, label)
             rows.write.option(MARK_OPTION, True).parquet(version.path, partitionBy=partition_by)
             log.info("Wrote %s", version.path)
-        return self._load([version]).select(*rows.columns)
+        written = self._load([version])
+        # A partition column is read back last.
+        return written.select(*rows.columns) if partition_by else written
 
     def _labelled(self, label: str | None) -> Version | None:
         versions = list_versions(self.spark, self.path) if label else []
