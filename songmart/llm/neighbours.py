@@ -11,13 +11,14 @@ null id, or has another length than most.
 import math
 from bisect import bisect_left
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from songmart.llm.centroids import CentroidGraph, blocks, paired_distances, rough_squares
@@ -39,25 +40,27 @@ _RATIOS = [1 + 0.005 * 1.15**step for step in range(100)]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `postings(vec_id, vector, lists)` of `size` vectors, for finding `count` neighbours.
+    """The `postings(vec_id, vector, lists)` of all `size` vectors, and the `graph` of the lists.
 
-    `graph` holds the `CentroidGraph` of the lists, or None if there are no vectors.
+    That is a `CentroidGraph`, or None if there are no vectors.
     """
 
     postings: DataFrame
     size: int
-    count: int
     dimensions: int
     graph: Broadcast
 
-    def search(self, queries: DataFrame, ratio: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    def search(
+        self, queries: DataFrame, ratio: float, count: int = 10, tile_rows: int = TILE_ROWS
+    ) -> DataFrame:
         """The nearest to `queries(vec_id, embedding)`: `query_id`, `rank`, `vec_id`, `score`.
 
         A query reads the lists within `ratio` of the distance to its nearest, and always enough of
-        them to fill its result. It never finds its own id. Ties go to the smaller id. A list that
-        is long or much asked for is cut into tiles, on both sides, for many tasks to share.
+        them to give `count` rows. It never finds its own id. Ties go to the smaller id, and
+        repeated rows count once. A list that is long or much asked for is cut into tiles, on both
+        sides, for many tasks to share.
         """
-        spark, graph, count = queries.sparkSession, self.graph, self.count
+        spark, graph = queries.sparkSession, self.graph
         if not self.size:
             return _ranked(spark.createDataFrame([], _PAIRS), count)
 
@@ -72,38 +75,48 @@ class VectorIndex:
 
         usable = _usable(queries).where(F.size("vector") == self.dimensions)
         routed = Scratch(spark).keep(map_batches(usable, route, self.postings.schema))
-        asking, posted = _by_list(routed), _by_list(self.postings)
+        asking, posted = _by_list(routed), _by_list(self._contenders(count))
+        across = _tiles(asking, F.count("*") / tile_rows, "across")
+        distinct_vectors = F.approx_count_distinct(F.xxhash64("vector"))
+        down = _tiles(_by_list(self.postings), distinct_vectors / tile_rows, "down")
         # One row per list, and the lists are bounded.
-        tiles = _tiles(asking, "across", tile_rows).join(_tiles(posted, "down", tile_rows), "list")
-        tiles = F.broadcast(Scratch(spark).keep(tiles))
+        tiles = F.broadcast(Scratch(spark).keep(across.join(down, "list")))
         left = _tiled(asking, tiles, "across", "down")
         right = _tiled(posted, tiles, "down", "across")
         return _ranked(left.cogroup(right).applyInArrow(compare, _PAIRS), count)
 
-    def tune(self, recall: float = 0.98, trial_queries: int = 256) -> tuple[float, float]:
-        """The lowest ratio that finds the share `recall` of true neighbours, and its own share.
+    def tune(self, count: int = 10, recall: float = 0.98, trials: int = 512) -> tuple[float, float]:
+        """The lowest ratio that finds the share `recall` of true neighbours, and a check of it.
 
-        This is measured for `trial_queries` of the indexed vectors, against brute force over all.
+        Brute force over all vectors gives the true neighbours of up to so many `trials`. Half of
+        these choose the ratio. The check is the share that it finds for the other half.
         """
-        trials = _draw(self.postings.drop("lists"), trial_queries, self.size, seed=-1)
-        truth = self.exact_neighbours(trials).select("query_id", "vec_id")
+        queries = _draw(self.postings, trials, self.size, seed=-1)
+        truth = self._brute_force(queries, count).select("query_id", "vec_id")
         posted = self.postings.join(F.broadcast(truth), "vec_id")
-        wanted = posted.select("query_id", "lists").collect()
-        if not wanted:
-            return _RATIOS[0], 1.0
-        row_of = {vec_id: row for row, vec_id in enumerate(trials["vec_id"].to_pylist())}
+        wanted = posted.select("query_id", "vec_id", "lists").distinct().collect()
 
-        def found(ratio: float) -> float:
-            selected = self.graph.value.select(_matrix(trials), ratio, self.count + 1)
-            return fmean(selected[row_of[query_id], lists].any() for query_id, lists in wanted)
+        def found(ratio: float, half: pa.Table) -> float:
+            selected = self.graph.value.select(_matrix(half), ratio, count + 1)
+            read = dict(zip(half["vec_id"].to_pylist(), selected))
+            return fmean(read[query][lists].any() for query, _, lists in wanted if query in read)
 
-        ratio = _RATIOS[bisect_left(_RATIOS, recall, hi=len(_RATIOS) - 1, key=found)]
-        return ratio, found(ratio)
+        if len(queries) < 2 or not wanted:
+            return _RATIOS[-1], 1.0
+        choosing, checking = queries[: len(queries) // 2], queries[len(queries) // 2 :]
+        step = bisect_left(_RATIOS, recall, hi=len(_RATIOS) - 1, key=partial(found, half=choosing))
+        return _RATIOS[step], found(_RATIOS[step], checking)
 
-    def exact_neighbours(self, queries: pa.Table) -> DataFrame:
-        """What `search` should find for a few `queries(vec_id, vector)`, by one scan of all."""
-        count = self.count
+    def _contenders(self, count: int) -> DataFrame:
+        """Equal vectors tie for every query, so only their `count` + 1 smallest ids can be found.
 
+        Spark picks these before the shuffle too, so a crowd of copies never meets in one task.
+        """
+        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+        leading = self.postings.withColumn("place", place).where(F.col("place") <= count + 1)
+        return leading.drop("place").distinct()
+
+    def _brute_force(self, queries: pa.Table, count: int) -> DataFrame:
         def compare(batches: Batches) -> Batches:
             for batch in batches:
                 yield from _closest(queries, batch, count).to_batches()
@@ -113,47 +126,38 @@ class VectorIndex:
 
 def build_index(
     embeddings: DataFrame,
-    count: int = 10,
     replicas: int = 4,
     slack: float = 1.1,
     max_sample_bytes: int = 64 * 2**20,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index `embeddings(vec_id, embedding)` for searches of `count` neighbours.
+    """Index every row of `embeddings(vec_id, embedding)`; other columns are ignored.
 
     There are about as many lists as the root of the number of vectors. Their centroids are fitted
     on a sample of at most `max_sample_bytes`, which thereby bounds what is broadcast. Every vector
     is then posted to at most `replicas` lists; see `CentroidGraph.assign` for `slack`.
-
-    Equal vectors tie for every query, so only their `count` + 1 smallest ids can be in any result.
-    These stand for the rest, exactly. Repeated rows count once, and other columns are ignored.
     """
     spark = embeddings.sparkSession
     usable = _usable(embeddings)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    alike = usable.where(F.size("vector") == dimensions)
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    leading = alike.withColumn("place", place).where(F.col("place") <= count + 1)
-
-    with Scratch(spark) as scratch:
-        vectors = scratch.keep(leading.drop("place").distinct())
-        size = vectors.count()
-        lists = math.isqrt(size)
-        sample_rows = min(lists * _SAMPLE_PER_LIST, max_sample_bytes // (8 * dimensions))
-        sample = _draw(vectors, max(sample_rows, 1), size, seed)
-        lists = max(min(lists, len(sample) // _MIN_SAMPLE_PER_LIST), 1)
-        fitted = CentroidGraph.fit(_matrix(sample), lists, seed) if size else None
-        graph = spark.sparkContext.broadcast(fitted)
-
-        def post(batches: Batches) -> Batches:
-            for batch in batches:
-                joined = graph.value.assign(_matrix(batch), replicas, slack)
-                yield _with_lists(batch, joined >= 0, joined[joined >= 0])
+    lengths = usable.groupBy(F.size("vector").alias("length"))
+    sizes = lengths.agg(F.count_distinct("vec_id").alias("size"))
+    dimensions, size = sizes.orderBy(F.desc("size"), "length").first() or (1, 0)
+    vectors = usable.where(F.size("vector") == dimensions)
+
+    sample_rows = min(math.isqrt(size) * _SAMPLE_PER_LIST, max_sample_bytes // (8 * dimensions))
+    sample = _draw(vectors, max(sample_rows, 1), size, seed)
+    lists = max(min(math.isqrt(size), len(sample) // _MIN_SAMPLE_PER_LIST), 1)
+    fitted = CentroidGraph.fit(np.unique(_matrix(sample), axis=0), lists, seed) if size else None
+    graph = spark.sparkContext.broadcast(fitted)
+
+    def post(batches: Batches) -> Batches:
+        for batch in batches:
+            joined = graph.value.assign(_matrix(batch), replicas, slack)
+            yield _with_lists(batch, joined >= 0, joined[joined >= 0])
 
-        schema = vectors.withColumn("lists", F.lit(None).cast("array<int>")).schema
-        postings = Scratch(spark).keep(map_batches(vectors, post, schema))
-    return VectorIndex(postings, size, count, dimensions, graph)
+    schema = vectors.withColumn("lists", F.lit(None).cast("array<int>")).schema
+    postings = Scratch(spark).keep(map_batches(vectors, post, schema))
+    return VectorIndex(postings, size, dimensions, graph)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -164,10 +168,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _draw(vectors: DataFrame, rows: int, size: int, seed: int) -> pa.Table:
-    """The `rows` of lowest hash among `size` vectors. A filter leaves only a few more to sort."""
-    draw = F.xxhash64("vec_id", F.lit(seed)) / 2.0**64 + 0.5
-    likely = vectors.where(draw <= (1.1 * rows + 100) / max(size, 1))
-    return likely.withColumn("draw", draw).toArrow().sort_by("draw").drop_columns("draw")[:rows]
+    """The `rows` of lowest hash among `size` ids. A filter leaves only a few more to sort."""
+    draw = (F.xxhash64("vec_id", F.lit(seed)) / 2.0**64 + 0.5).alias("draw")
+    share = (1.1 * rows + 100) / max(size, 1)
+    likely = vectors.select("vec_id", "vector", draw).where(F.col("draw") <= share).distinct()
+    return likely.toArrow().sort_by("draw").drop_columns("draw")[:rows]
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -184,8 +189,8 @@ def _by_list(rows: DataFrame) -> DataFrame:
     return rows.select("vec_id", "vector", F.explode("lists").alias("list"))
 
 
-def _tiles(rows: DataFrame, name: str, tile_rows: int) -> DataFrame:
-    return rows.groupBy("list").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+def _tiles(rows: DataFrame, needed: Column, name: str) -> DataFrame:
+    return rows.groupBy("list").agg(F.ceil(needed).alias(name))
 
 
 def _tiled(rows: DataFrame, tiles: DataFrame, own: str, other: str) -> GroupedData:

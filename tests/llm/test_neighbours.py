@@ -66,11 +66,11 @@ def test_tuned_search_reaches_its_recall(large_scale, points):
     vectors = dict(enumerate(points.tolist()))
     embeddings = table(large_scale, vectors.items(), EMBEDDINGS)
     index = build_index(embeddings)
-    ratio, measured = index.tune(recall=0.95)
+    ratio, measured = index.tune()
     queries = embeddings.where("vec_id % 20 = 0")
     found = rows_of(index.search(queries, ratio))
     assert measured >= 0.95 and len(found) == 2000
-    assert recall(found, plain_neighbours(vectors, list(range(0, 4000, 20)))) >= 0.92
+    assert recall(found, plain_neighbours(vectors, list(range(0, 4000, 20)))) >= 0.95
     assert rows_of(index.search(queries, ratio, tile_rows=60)) == found
 
 
@@ -78,8 +78,8 @@ def test_sample_gives_exact_distances_of_nearly_all_true_neighbours(spark, train
     embeddings = read_table(spark, training_dir, "embeddings")
     vectors = dict(embeddings.select("vec_id", "embedding").collect())
     found = nearest_embeddings(spark, training_dir)
-    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
-    rows = rows_of(found)
+    assert found.first().index_recall >= 0.95
+    rows = rows_of(found.drop("index_recall"))
     assert recall(rows, plain_neighbours(vectors, [at for at in vectors if at % 100 == 0])) >= 0.9
     for query_id, _, vec_id, score in rows:
         assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), rel=1e-13)
@@ -88,7 +88,9 @@ def test_sample_gives_exact_distances_of_nearly_all_true_neighbours(spark, train
 def test_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     vectors = {at: [5.0, 5.0] if at % 3 == 0 else [1.0 + at % 7, 1.0 + at % 2] for at in range(900)}
     embeddings = table(spark, vectors.items(), EMBEDDINGS)
-    found = build_index(embeddings).search(embeddings.where("vec_id IN (0, 1, 30, 897)"), 1.0)
+    index = build_index(embeddings)
+    assert index.postings.count() == 900
+    found = index.search(embeddings.where("vec_id IN (0, 1, 30, 897)"), 1.0)
     assert rows_of(found) == plain_neighbours(vectors, [0, 1, 30, 897])
 
 
