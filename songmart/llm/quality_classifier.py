@@ -12,8 +12,9 @@ from songmart.operators.frames import stack
 from songmart.operators.ranking import first_per_group
 from songmart.storage.scratch import Scratch
 
-# Training reads at most this many times the bytes that a sample may have.
-_READINGS = 4
+# Training reads at most this many times the bytes that a sample may have, and that it does have.
+_READINGS_OF_LIMIT = 4
+_READINGS_OF_SAMPLE = 100
 
 
 def train_classifier(
@@ -42,7 +43,9 @@ def train_classifier(
     poor, good = (utf8_bytes(sample.filter(pc.field("quality") == q)["text"]) for q in (0, 1))
     network = Network.untrained(seed)
     if good and poor:
-        network = fit(good, poor, steps, _READINGS * max_bytes, seed)
+        sample_bytes = sum(len(text) + 1 for text in good + poor)
+        work = min(_READINGS_OF_LIMIT * max_bytes, _READINGS_OF_SAMPLE * sample_bytes)
+        network = fit(good, poor, steps, work, seed)
     return network.with_odds_times((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
 
 
