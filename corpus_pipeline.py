@@ -5,6 +5,8 @@ but the last return the columns that they were given, so columns beyond `doc_id`
 `source` pass through whatever their names. An empty table gives an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from songmart.cli import main
 from songmart.llm import quality_rules, secret_scan, simhash
 from songmart.llm.columns import word_count
 from songmart.llm.queries import curriculum, packed, read_table
+from songmart.storage.files import fingerprint
+from songmart.storage.release import Release
 from songmart.storage.scratch import output_folder
 
 
@@ -66,15 +70,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, and return the result of the last.
 
-    Each result is written as Parquet to a new folder of its stage's name in `output_dir`, and read
-    again by the next stage. Without `output_dir`, the results last only for this run.
+    Each result is written as Parquet and read again by the next stage. They make up one release
+    in `output_dir`; without that, they last only for this run. After a stop, run it again: if the
+    tables are unchanged, it goes on with the first stage that was not finished.
     """
-    folder = output_folder(spark, output_dir)
+    version = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    release = Release.begin(spark, output_folder(spark, output_dir), version)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = release.write(name, partial(stage, spark, docs, sf_dir))
+    release.publish()
     return docs
 
 

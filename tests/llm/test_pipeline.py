@@ -8,8 +8,10 @@ import pytest
 import corpus_pipeline
 from songmart.llm.queries import read_table
 from songmart.llm.simhash import near_copy_groups
+from songmart.storage.release import Release
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
-from tests.support.shops import rows_of
+from tests.support.shops import files_in, rows_of
+from tests.support.stops import stopping_at
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -28,7 +30,7 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(large_scale, tm
     labelled.write.parquet(f"{tmp_path}/labels.parquet")
 
     pieces = corpus_pipeline.run(large_scale, str(tmp_path), f"{tmp_path}/out").collect()
-    stored = [large_scale.read.parquet(f"{tmp_path}/out/{name}") for name in NAMES[:4]]
+    stored = [Release.latest(large_scale, f"{tmp_path}/out").read(name) for name in NAMES[:4]]
     assert all(rows.dtypes == docs.dtypes for rows in stored)
     good, distinct, masked, mixed = map(rows_of, stored)
     assert good == rows_of(docs.where("doc_id <= 60 OR doc_id IN (73, 74)"))
@@ -42,9 +44,15 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(large_scale, tm
     assert sum(phases[0]) / len(phases[0]) > sum(phases[1]) / len(phases[1])
 
 
-def test_sample_keeps_one_of_each_group_of_copies(spark, training_dir, tmp_path):
+def test_stopped_run_goes_on_and_keeps_one_of_each_group(spark, training_dir, tmp_path):
+    with stopping_at("secret_scans"):
+        corpus_pipeline.run(spark, training_dir, str(tmp_path))
+    before = files_in(tmp_path)
     pieces = corpus_pipeline.run(spark, training_dir, str(tmp_path))
-    good, distinct = (spark.read.parquet(f"{tmp_path}/{name}") for name in NAMES[:2])
+    added = files_in(tmp_path).items() - before.items()
+    assert {part for path, _ in added for part in path.parts if part in NAMES} == set(NAMES[2:])
+
+    good, distinct = map(Release.latest(spark, str(tmp_path)).read, NAMES[:2])
     leaders = near_copy_groups(good).select("component_id").distinct()
     assert rows_of(distinct.select("doc_id")) == rows_of(leaders)
     assert distinct.count() < good.count() < read_table(spark, training_dir, "documents").count()
