@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 
 from songmart.llm.columns import unwrapped, wrapped
 from songmart.llm.joins import with_group_values
+from songmart.llm.links import thinned
 from songmart.llm.pigeonhole import BITS, close_pairs
 from songmart.llm.tasks import Batches, by_bytes, map_batches, utf8_bytes
 from songmart.operators.graphs import connected_components
@@ -90,7 +91,7 @@ def _components(
     prints = scratch.keep(_fingerprints(docs, shingle_words))
     firsts = scratch.keep(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
     links = close_pairs(firsts.select(F.col("fingerprint").alias("a")), max_distance)
-    linked = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
+    linked = connected_components(thinned(links), scratch).withColumnRenamed("node", "fingerprint")
     rooted = firsts.join(linked, "fingerprint", "left")
     roots = scratch.keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     return prints, roots.drop("first"), roots.groupBy("root").agg(F.min("first").alias("leader"))

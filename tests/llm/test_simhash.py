@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from songmart.llm import pigeonhole
+from songmart.llm.links import thinned
 from songmart.llm.queries import near_copies, read_table
 from songmart.llm.simhash import fingerprint, near_copy_groups, without_near_copies
 from songmart.operators.joins import fan_out
@@ -84,6 +85,13 @@ def test_crowd_of_copies_is_spread_over_all_tasks(large_scale):
     assert set(components) == {0} and sum(loads) == 2 * HOT_ROWS > 3 * max(loads)
 
 
+def test_thinning_turns_cliques_and_chains_into_stars(spark):
+    chain = random.Random(6).sample(range(-500, 0), 500)
+    links = table(spark, [*combinations(range(100), 2), *pairwise(chain)], "a long, b long")
+    stars = [(node, -500 if node < 0 else 0) for node in range(-499, 100) if node]
+    assert rows_of(thinned(links.coalesce(1))) == stars
+
+
 def test_allocation_is_the_cheapest_that_adds_up():
     costs = np.random.default_rng(3).random((50, 4, 5))
     allowed = [units for units in product(range(5), repeat=4) if sum(units) == 4]
