@@ -1,6 +1,7 @@
 """Running numpy and Arrow code inside Spark tasks, on batches of a bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -22,28 +23,19 @@ BATCH_BYTES = 2 * 2**20
 
 _ARCHIVE = "songmart-tasks.zip"
 
+# Spark refuses a second file of the same name, so jobs that start together take turns.
+_SHIPPING = threading.Lock()
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for code of this library, which need not be installed on the executors."""
-    ship_library(rows.sparkSession)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's modules to the executors, once per application."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _modules(files("songmart"), "songmart"):
-            archive.writestr(name, source)
-    path = f"{Scratch(spark).new_path('code')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def by_bytes(batches: Batches, column: str = "text", size: int = BATCH_BYTES) -> Batches:
     """The same rows, in batches with about `size` bytes of `column`. No text is ever cut."""
     for batch in batches:
@@ -65,6 +57,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library's modules to the executors, once per application."""
+    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _modules(files("songmart"), "songmart"):
+            archive.writestr(name, source)
+    path = f"{Scratch(spark).new_path('code')}/{_ARCHIVE}"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
