@@ -109,7 +109,8 @@ def _range_of(key: Sequence[str], cuts: Sequence[Row]) -> Column:
 
 
 def _longs(values: Iterable[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    """A constant array. Given as one string, even a very long one is quick to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
 def _running_total(

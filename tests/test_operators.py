@@ -46,6 +46,12 @@ def test_copies_get_one_number(request, session):
         assert found == [(number, *row) for number, row in enumerate(sorted(set(rows)), 1)]
 
 
+def test_numbering_takes_the_many_ranges_of_a_large_cluster(spark):
+    rows = spark.range(200_000).selectExpr("id div 3 AS key", "id AS part")
+    cuts = [(part // 3, part) for part in range(0, 160_000, 2)]
+    assert number_distinct_rows(rows, rows.columns, "id", cuts).where("id != part + 1").isEmpty()
+
+
 def test_numbering_spreads_a_hot_leading_key(large_scale):
     rows = large_scale.range(60_000).selectExpr("if(id % 3 = 0, 7, id % 50) AS key", "id AS part")
     numbered = number_distinct_rows(rows, rows.columns, "id", range_cuts(rows, rows.columns))
