@@ -63,7 +63,7 @@ def mart_catalog_update(
     keep the title that they were loaded under; `old_title_tracks` counts those where it differs.
     """
     mart_dir = output_folder(spark, output_dir)
-    if not Release.is_any_published(spark, mart_dir):
+    if not any(Release.published(spark, mart_dir)):
         build_from_export(spark, data_dir, mart_dir)
     apply_catalog_updates(spark, mart_dir, Shop.open(spark, data_dir).table("catalog_updates"))
     if database is not None:

@@ -18,7 +18,7 @@ from songmart.jobs import dimension_loads
 from songmart.jobs.deliveries import CATALOG_KINDS, CATALOG_TABLES, Deliveries
 from songmart.jobs.dimension_loads import keep_first
 from songmart.jobs.mart import open_mart, publish_to_catalog, publish_views
-from songmart.operators.changes import in_spans_of, unseen_ids
+from songmart.operators.changes import affected, in_spans_of, unseen_ids
 from songmart.operators.frames import stack
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import range_cuts
@@ -54,6 +54,8 @@ class IncrementalMart:
         self._invoices = deliveries.table("invoices", "invoice_id")
         self._staff = deliveries.table("known_employees", "employee_id")
         self._waiting = deliveries.table("waiting_lines")
+        if any(Release.published(self.spark, mart_dir)) and not self._fact.exists():
+            raise ValueError(f"{mart_dir} holds a rebuilt mart, whose sales a load would replace")
 
     def apply(self, load: Load) -> Release:
         """Add a load to the tables, and publish them."""
@@ -89,7 +91,9 @@ class IncrementalMart:
         arrived = load.records["invoiceline"].dropna(subset="invoice_line_id")
         offered = stack([self._waiting.read(like=arrived), arrived])
         if self._fact.exists():
-            sold = self._fact.read().where(in_spans_of(offered, "invoice_line_id"))
+            # A waiting line is in the fact only if this load stopped after selling it.
+            is_of_load = F.col("delivery_no") >= load.first
+            sold = self._fact.read().where(in_spans_of(arrived, "invoice_line_id") | is_of_load)
             offered = unseen_ids(offered, sold, "invoice_line_id")
         lines = scratch.keep(first_per_group(offered, ["invoice_line_id"], PLACE))
 
@@ -118,7 +122,8 @@ class IncrementalMart:
             F.min("address_id").alias("address_id"), F.min("first_file_no").alias("address_since")
         )
 
-        invoices = self._invoices.read().where(in_spans_of(lines, "invoice_id"))
+        nearby = self._invoices.read().where(in_spans_of(lines, "invoice_id"))
+        invoices = affected(nearby, lines.select("invoice_id").distinct(), ["invoice_id"])
         invoices = lookup(lookup(invoices, customers, "customer_id"), staff, "employee_id", "left")
         invoices = lookup(invoices, streets, "billing_address", "left")
         dates, times = tables["dim_date"].read(), tables["dim_time"].read()
@@ -170,7 +175,9 @@ def etl_incremental_run(
         publish_views(working.apply(load))
         if database is not None:
             publish_to_catalog(spark, mart_dir, database)
-    return _sales_with_time_and_street(open_mart(spark, mart_dir))
+    mart = open_mart(spark, mart_dir)
+    publish_views(mart)
+    return _sales_with_time_and_street(mart)
 
 
 def _sales_with_time_and_street(mart: Release) -> DataFrame:

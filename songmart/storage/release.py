@@ -3,7 +3,7 @@
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +36,18 @@ class Release:
                 return cls(spark, last.path)
         return cls(spark, next_version(spark, folder, "release", label).path)
 
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str) -> Iterator["Release"]:
+        """The published releases in `folder`, newest first."""
+        return (cls(spark, v.path) for v in list_versions(spark, folder) if is_finished(spark, v))
+
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> "Release":
         """The newest published release in `folder`."""
-        for version in list_versions(spark, folder):
-            if is_finished(spark, version):
-                return cls(spark, version.path)
+        for release in cls.published(spark, folder):
+            return release
         raise FileNotFoundError(f"Nothing has been published in {folder}")
 
-    @staticmethod
-    def is_any_published(spark: SparkSession, folder: str) -> bool:
-        """Whether there is a `latest` one."""
-        return any(is_finished(spark, version) for version in list_versions(spark, folder))
-
     def write(self, name: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
         """Write the table `name`, unless a stopped run has done so, and return it as stored."""
         table = Table(self.spark, f"{self.path}/{name}")
