@@ -1,10 +1,13 @@
 """Whether a stored mart holds together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.operators.frames import listed, stack
 from songmart.plans.dimensions import DIMENSION_KEYS
+from songmart.sources.stored_mart import read_dump
 from songmart.storage.release import Release
 
 # The dimensions that the fact has a key into.
@@ -24,13 +27,21 @@ def mart_key_audit(spark: SparkSession, mart_dir: str) -> DataFrame:
     A sound mart has no `repeated_keys`, which would multiply sales in a join, and no
     `orphaned_sales`, which a join would lose. `unused_rows` and `sales_without_key` are no faults.
     """
-    mart = Release.latest(spark, mart_dir)
+    return _audit(spark, Release.latest(spark, mart_dir).read)
+
+
+def dump_key_audit(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """The findings of `mart_key_audit` for a dumped mart, which tell whether it needs repair."""
+    return _audit(spark, read_dump(spark, dump_dir).get)
+
+
+def _audit(spark: SparkSession, table: Callable[[str], DataFrame]) -> DataFrame:
     keys = [DIMENSION_KEYS[name] for name in FACT_DIMENSIONS]
-    used = mart.read("fact_sales").select(
+    used = table("fact_sales").select(
         F.posexplode(F.array(*keys)).alias("no", "key"), F.lit(True).alias("is_sale")
     )
     present = (
-        mart.read(name).select(F.lit(no).alias("no"), F.col(keys[no]).alias("key"))
+        table(name).select(F.lit(no).alias("no"), F.col(keys[no]).alias("key"))
         for no, name in enumerate(FACT_DIMENSIONS)
     )
     rows, sales, has_key = F.col("rows"), F.col("sales"), F.col("key").isNotNull()

@@ -17,7 +17,7 @@ from songmart.jobs import (
     staging,
 )
 from songmart.models import forecast, genres, recommendations, retention, segments, themes
-from songmart.quality import audit, duplicates, links, profile, reconciliation
+from songmart.quality import audit, duplicates, links, profile, reconciliation, releases
 from songmart.reports import (
     analysis,
     baskets,
@@ -95,6 +95,8 @@ TOPICS: Topics = {
         links.fact_dropped_lines,
         reconciliation.invoice_total_reconciliation,
         audit.mart_key_audit,
+        audit.dump_key_audit,
+        releases.release_changes,
     ),
     "Views and dashboard": (
         analysis.genre_track_sales_stats,

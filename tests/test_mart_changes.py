@@ -13,6 +13,7 @@ from songmart.jobs.maintenance import superseded_folders
 from songmart.plans.dimensions import DIMENSION_KEYS
 from songmart.plans.views import VIEWS
 from songmart.quality.audit import mart_key_audit
+from songmart.quality.releases import release_changes
 from songmart.sources.stored_mart import MART_COLUMNS, read_dump
 from songmart.sql_specs import sql_spec
 from tests.support.shops import deliver, files_in, rows_of
@@ -110,6 +111,12 @@ def test_lasting_views_follow_only_finished_runs(spark, tmp_path):
         assert rows_of(report) == refused
     assert revenue() == 9
 
+    # The new line sorts first and takes over sale 1.
+    changes = release_changes(spark, mart_dir).where("added + removed + changed > 0")
+    assert rows_of(changes) == [("fact_sales", 1, 0, 1)]
+    with pytest.raises(ValueError, match="holds a rebuilt mart"):
+        etl_incremental_run(spark, str(stage), mart_dir)
+
 
 def test_repair_accounts_for_every_row_and_is_final(spark, odd_dir, tmp_path):
     damaged, source_files = read_dump(spark, odd_dir), files_in(Path(odd_dir))
