@@ -3,11 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songmart.operators.cooccurrence import frequent_pairs
+from songmart.operators.itemsets import frequent_sets
 from songmart.plans.sales import sold_lines
 from songmart.sources.shop import Shop
 from songmart.storage.scratch import Scratch
@@ -43,20 +43,19 @@ def frequent_genre_sets(
 
     A basket is at most as long as the list of genres, however many lines its invoice has.
     """
-    baskets = Scratch(spark).keep(
+    scratch = Scratch(spark)
+    baskets = scratch.keep(
         sold_lines(Shop.open(spark, data_dir), "invoice_id", "genre_id")
         .where(F.col("genre_id").isNotNull())
         .groupBy("invoice_id")
-        .agg(F.collect_set("genre_id").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("genre_id")).alias("items"))
+        .groupBy("items")
+        .count()
     )
-    all_baskets = baskets.count()
+    all_baskets = baskets.agg(F.sum("count")).first()[0] or 0
     needed = max(math.ceil(min_share * all_baskets), min_baskets)
-    # FP-growth takes the bound as a share. Half a basket less keeps rounding from raising it.
-    support = min((needed - 0.5) / max(all_baskets, 1), 1.0)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return found.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("genre_ids"),
+    return frequent_sets(baskets, needed, scratch).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("genre_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
+        F.col("count").alias("basket_count"),
     )

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from songmart.operators import changes
 from songmart.operators.frames import digest, listed
+from songmart.operators.itemsets import frequent_sets
 from songmart.operators.joins import fan_out, join_matching_nulls, null_if_unknown
 from songmart.operators.numbering import (
     cumulative_counts,
@@ -78,6 +80,18 @@ def test_cumulative_counts_are_exact(spark):
     }
 
 
+def test_frequent_sets_equal_a_count_of_all_subsets(large_scale):
+    chance = random.Random(2)
+    baskets = Counter(tuple(sorted(chance.sample(range(-3, 4), no % 6))) for no in range(150))
+    frame = listed(large_scale, baskets.items(), "items array<long>, count long")
+    subsets = Counter(
+        part for own in baskets.elements() for n in range(1, 6) for part in combinations(own, n)
+    )
+    with Scratch(large_scale) as scratch:
+        found = rows_of(frequent_sets(frame, 5, scratch))
+    assert found == sorted((list(part), count) for part, count in subsets.items() if count >= 5)
+
+
 def test_top_per_group_keeps_short_and_null_groups(spark):
     frame = listed(spark, [(1, 5), (1, 9), (1, 7), (None, 2)], "group int, value int")
     best = top_per_group(frame, ["group"], [F.desc("value")], 2)
