@@ -131,8 +131,12 @@ def with_invoice(
 
     The lines need a shuffle in any case to lose their copies. Copies share an invoice, so this
     one shuffle serves the join, their removal and any total per invoice. A hot invoice is salted.
+
+    The join always sorts, and so can spill. Left to choose, the planner would broadcast lines
+    whose files are small, however many rows they hold, and join them in a task or two.
     """
-    return salted_lookup(lines, invoices, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
+    merged = invoices.hint("merge")
+    return salted_lookup(lines, merged, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
 
 
 def without_copies(billed_lines: DataFrame) -> DataFrame:
