@@ -14,7 +14,7 @@ import logging
 import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songmart.operators.frames import listed, stack
@@ -85,7 +85,8 @@ def read_stage(
 def watch_stage(spark: SparkSession, stage_dir: str, max_batch_bytes: int) -> DataFrame:
     """The stage as a stream. `number_lines` turns each of its batches into numbered lines.
 
-    A file must appear whole, as it does when it is written elsewhere and then moved in.
+    A file must appear whole, as it does when it is written elsewhere and then moved in. Two files
+    of one kind and number are both read, each from its own line 1, also if they land together.
     """
     text = file_stream(spark, max_batch_bytes).text(f"{stage_dir}/{_CSV_FILES}")
     numbered = file_stream(spark, max_batch_bytes).schema(_LINES.schema)
@@ -116,7 +117,7 @@ def _placed_in_blocks(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     """The lines with their `place`, and for each block the `shift` from a place to its line."""
     known = raw.where(F.col("file_kind").isin(*FILE_KINDS))
     placed = scratch.keep(known.withColumn("place", F.monotonically_increasing_id()), "file_kind")
-    earlier = Window.partitionBy(*FILE).orderBy("part", "block_start")
+    earlier = Window.partitionBy(*FILE, _file_name(F.col("part"))).orderBy("part", "block_start")
     first_line = F.sum("lines").over(earlier) - F.col("lines") + 1
     shifts = scratch.keep(
         placed.groupBy(*_BLOCK)
@@ -135,8 +136,7 @@ def _numbered(placed: DataFrame, shifts: DataFrame) -> DataFrame:
 def _with_origin(text: DataFrame) -> DataFrame:
     """Lines with their file, and with the `part` and the block of it from which they were read."""
     part = F.substring_index("_metadata.file_path", "/", -2)
-    folder = F.substring_index(part, "/", 1)
-    name = F.when(folder.endswith(".csv"), folder).otherwise(F.col("_metadata.file_name"))
+    name = _file_name(part)
     number = F.nullif(F.regexp_extract(name, _FILE_NAME, 2), F.lit(""))
     return text.select(
         F.regexp_extract(name, _FILE_NAME, 1).alias("file_kind"),
@@ -146,3 +146,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
+
+
+def _file_name(part: Column) -> Column:
+    """The name of the delivered file, from the last two steps of the path that was read."""
+    folder = F.substring_index(part, "/", 1)
+    return F.when(folder.endswith(".csv"), folder).otherwise(F.substring_index(part, "/", -1))

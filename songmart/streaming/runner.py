@@ -1,6 +1,6 @@
 """What the streaming jobs share: watching a folder, and applying each batch exactly once.
 
-Nothing is ever dropped for being late, so there is no watermark, and the ids that have been seen
+Nothing is ever dropped for being late, so there is no watermark, and the rows that have been seen
 stay in Spark's state store. That store is RocksDB, which is not limited by executor memory.
 
 After a stop, Spark repeats the batch that was under way with the same rows and the same number.
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songmart.session import apply_defaults
@@ -28,8 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A backlog is worked off in batches of this much input. It also bounds what one task can get
-# when a single row is sent over and over.
+# A backlog is worked off in batches of this much input.
 MAX_BATCH_BYTES = 4 * 2**30
 
 
@@ -57,6 +57,19 @@ def watch(
     return file_stream(spark, max_batch_bytes).schema(TABLES[table].schema).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """One row of `stream` for each `key`, in the first batch that brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, where an aggregate folds them
+    before the shuffle. Every batch has its own time, so a key seen at only one time is new.
+    """
+    values = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    folded = timed.groupBy(*key).agg(is_new.alias("_is_new"), *values)
+    return folded.where("_is_new").select(*stream.columns)
+
+
 def start(
     stream: DataFrame, apply: Callable[[Batch], None], checkpoint_dir: str, every: str | None
 ) -> StreamingQuery:

@@ -8,12 +8,13 @@ from songmart.functions.calendar import day_of
 from songmart.functions.money import line_amount, money_sum
 from songmart.operators.changes import affected, unseen
 from songmart.operators.frames import stack
+from songmart.operators.joins import join_matching_nulls
 from songmart.plans import views
 from songmart.plans.sales import PRICING, sales, summed
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 from songmart.storage.table import Table, table_in
-from songmart.streaming.runner import Batch, checkpoint_of, start
+from songmart.streaming.runner import Batch, checkpoint_of, first_arrivals, start
 
 
 def daily_billing(spark: SparkSession, output_dir: str) -> Table:
@@ -30,19 +31,20 @@ def start_daily_billing(
     batch rewrites only the days that it changed.
     """
     table = daily_billing(invoices.sparkSession, output_dir)
-    changed_days = (
+    dated = (
         invoices.withColumn("day", day_of("invoice_date"))
         .select("invoice_id", *table.key, "total")
         .where(F.col("day").isNotNull())
-        .dropDuplicates(["invoice_id"])
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("invoice_count"), money_sum("total").alias("billed"))
     )
 
     def apply(batch: Batch) -> None:
-        table.upsert(batch.rows, batch.label)
+        figures = F.count("*").alias("invoice_count"), money_sum("total").alias("billed")
+        added = batch.scratch.keep(batch.arrived.groupBy(*table.key).agg(*figures))
+        stored = table.read(before=batch.label, like=added)
+        both = stack([join_matching_nulls(stored, added, table.key, "left_semi"), added])
+        table.upsert(both.groupBy(*table.key).agg(*summed("invoice_count", "billed")), batch.label)
 
-    return start(changed_days, apply, checkpoint_of(table), every)
+    return start(first_arrivals(dated, "invoice_id"), apply, checkpoint_of(table), every)
 
 
 def genre_yearly_revenue(spark: SparkSession, output_dir: str) -> Table:
@@ -61,7 +63,7 @@ def start_genre_yearly_revenue(
         both = stack([table.read(before=batch.label, like=added), added])
         table.replace(both.groupBy(*table.key).agg(*summed("total_revenue")), batch.label)
 
-    return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(table), every)
+    return start(first_arrivals(lines, "invoice_line_id"), apply, checkpoint_of(table), every)
 
 
 def customer_profiles(spark: SparkSession, output_dir: str) -> Table:
@@ -91,7 +93,7 @@ def start_customer_engagement(
         buyers = bought.select(*profiles.key).distinct()
         profiles.upsert(_profiles(affected(stored, buyers, profiles.key), added), batch.label)
 
-    return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(profiles), every)
+    return start(first_arrivals(lines, "invoice_line_id"), apply, checkpoint_of(profiles), every)
 
 
 def _by_customer_and_track(sold: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from songmart.operators.ranking import top_per_group
 from songmart.plans.sales import sale_counts, summed
 from songmart.sources.shop import Shop
 from songmart.storage.table import Table, table_in
-from songmart.streaming.runner import Batch, checkpoint_of, start
+from songmart.streaming.runner import Batch, checkpoint_of, first_arrivals, start
 
 
 def trending_tracks(spark: SparkSession, output_dir: str) -> Table:
@@ -49,7 +49,7 @@ def start_trending_tracks(
             windowed = lookup(windowed, contenders, ["window_start", "track_id"])
         charts.upsert(ranked(windowed), batch.label)
 
-    return start(lines.dropDuplicates(["invoice_line_id"]), apply, checkpoint_of(charts), every)
+    return start(first_arrivals(lines, "invoice_line_id"), apply, checkpoint_of(charts), every)
 
 
 def _in_windows(rows: DataFrame, weeks: int) -> DataFrame:

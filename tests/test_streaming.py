@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from songmart.sources.shop import Shop
 from songmart.sql_specs import sql_spec
 from songmart.storage.table import table_in
-from songmart.streaming import albums, facts, ingest, totals, trending
+from songmart.streaming import albums, facts, ingest, runner, totals, trending
 from songmart.streaming.runner import watch
 from tests.support.odd_shop import odd_tables
+from tests.support.plans import plan_of
 from tests.support.shops import deliver, rows_of, write_table
 from tests.support.sql import assert_matches_sql
 from tests.support.stops import stopping_at
@@ -63,6 +64,25 @@ def arrivals(spark, tmp_path, odd_dir):
     return Arrivals(spark, tmp_path, odd_dir)
 
 
+def test_crowd_of_copies_is_folded_before_the_shuffle_and_passes_once(arrivals, tmp_path):
+    waves = [[7] * 30_000 + [1, 2], [7] * 30_000 + [2, 3], [1, 3, 7], [4]]
+    for wave, ids in enumerate(waves):
+        path = tmp_path / "lines" / f"{wave}.parquet"
+        write_table(path, "invoice_lines", ({"invoice_line_id": n, "quantity": -n} for n in ids))
+        os.utime(path, (wave, wave))
+    lines = watch(arrivals.spark, "invoice_lines", str(tmp_path / "lines"), max_batch_bytes=1)
+    new_lines, batches = runner.first_arrivals(lines, "invoice_line_id"), []
+
+    def record(batch: runner.Batch) -> None:
+        batches.append(rows_of(batch.rows.select("invoice_line_id", "quantity")))
+
+    job = runner.start(new_lines, record, arrivals.output_dir, every=None)
+    job.awaitTermination()
+    assert batches == [[(1, -1), (2, -2), (7, -7)], [(3, -3)], [], [(4, -4)]]
+    before_the_shuffle = plan_of(job).rpartition("Exchange")[2]
+    assert "partial_first" in before_the_shuffle
+
+
 def test_lines_wait_for_their_invoice(spark, arrivals, odd_dir):
     invoices, lines = arrivals.stream("invoices"), arrivals.stream("invoice_lines")
     arrivals.run(
@@ -184,6 +204,15 @@ def test_csv_backlog_is_worked_off_in_batches(spark, tmp_path):
     assert genres.read().count() == len(genres.current_folders()) == 3
 
 
+def test_csv_files_with_one_number_each_lose_their_own_header(spark, tmp_path):
+    stage_dir = deliver(tmp_path / "stage", "genre", 1, "1,Rock")
+    (tmp_path / "stage" / "genre.csv").write_text("genre_id,genre_name\n2,Jazz\n")
+    ingest.start_csv_ingest(spark, stage_dir, str(tmp_path)).awaitTermination()
+    genres = table_in(spark, str(tmp_path), "genres").read()
+    assert rows_of(genres) == [(1, 2, 1, "Rock"), (1, 2, 2, "Jazz")]
+    assert table_in(spark, str(tmp_path), "quarantine").read().isEmpty()
+
+
 def test_each_csv_record_is_ingested_once(spark, tmp_path):
     stage, output_dir = tmp_path / "stage", str(tmp_path / "output")
 
