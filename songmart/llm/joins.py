@@ -1,10 +1,37 @@
-"""Bring what was found out about a group back to its rows, however many they are."""
+"""Match the rows of a corpus with what is known about them, without hot tasks or moved texts."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from songmart.operators.salting import hot_keys, salted_lookup
 
+# A Bloom filter has at most this many blocks of 64 bits. With five million keys in it, about one
+# other key in a hundred gets through.
+FILTER_BLOCKS = 2**20
+
 
 def with_group_values(rows: DataFrame, groups: DataFrame, key: str, row_id: str) -> DataFrame:
     """Join `rows` to `groups`, which have one row per `key`. A hot group is salted by `row_id`."""
     return salted_lookup(rows, groups, key, hot_keys(rows, key), row_id).drop("salt")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and some others; none of them is shuffled.
+
+    What is broadcast is a Bloom filter of at most `FILTER_BLOCKS` rows, however many keys are
+    wanted. More keys only let more of the other rows through.
+    """
+    # Equal keys of different types must have the same hash.
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    block = F.pmod(hashed, F.lit(FILTER_BLOCKS))
+    bits = reduce(Column.bitwiseOR, (_bit(F.shiftright(hashed, low)) for low in (40, 46, 52, 58)))
+    blocks = wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
+    passes = (blocks["block"] == block) & (blocks["bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
+def _bit(number: Column) -> Column:
+    """The long with just the bit that the lowest six bits of `number` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from songmart.llm.columns import let, text_or_empty, unwrapped, wrapped
 from songmart.llm.decision_list import Rule, first_match, learn_rules
+from songmart.llm.joins import possibly_among
 from songmart.llm.text_statistics import COUNTS, ratios, text_counts
 from songmart.storage.scratch import Scratch
 
-# So many labels are few enough to broadcast. With more, the texts are shuffled to meet them.
-BROADCAST_LABELS = 1_000_000
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -35,15 +33,15 @@ class QualityRules:
 
         All `labels(doc_id, quality)` are used. Those with a null are ignored, and of several for
         one document the lowest counts. Without labels of both kinds, nothing is learned.
+
+        Texts that may have a label are measured where they lie, and only their counts are shuffled.
         """
         counts, quality = F.col("counts"), F.col("quality")
         with Scratch(docs.sparkSession) as scratch:
-            marks = scratch.keep(labels.groupBy("doc_id").agg(F.min(quality).alias("quality")))
-            if marks.count() <= BROADCAST_LABELS:
-                marks = F.broadcast(marks)
-            labelled = docs.select("doc_id", "text").join(marks, "doc_id")
-            measured = scratch.keep(labelled.select("doc_id", quality, _counts().alias("counts")))
-            examples = measured.where(~self._base_fails(counts))
+            likely = possibly_among(docs, labels, "doc_id")
+            measured = scratch.keep(likely.select("doc_id", _counts().alias("counts")))
+            marks = labels.groupBy("doc_id").agg(F.min(quality).alias("quality"))
+            examples = measured.where(~self._base_fails(counts)).join(marks, "doc_id")
             rules = learn_rules(examples, ratios(counts), target=quality == 0, key=F.col("doc_id"))
         return replace(self, learned=tuple(rules))
 

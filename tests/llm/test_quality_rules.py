@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from songmart.llm import quality_rules
+from songmart.llm import joins
 from songmart.llm.decision_list import first_match, learn_rules
 from songmart.llm.quality_rules import QualityRules
 from songmart.llm.queries import read_table, rule_verdicts
@@ -71,9 +71,9 @@ def test_planted_conjunctions_are_learned_through_noise(spark):
     assert points.where(first_match(rules, features).isNotNull() != concept).count() < 90
 
 
-@pytest.mark.parametrize("broadcast", [0, 1000])
-def test_rules_reject_unlabelled_junk_only(large_scale, stored_plans, monkeypatch, broadcast):
-    monkeypatch.setattr(quality_rules, "BROADCAST_LABELS", broadcast)
+@pytest.mark.parametrize("blocks", [1, joins.FILTER_BLOCKS])
+def test_rules_reject_unlabelled_junk_only(large_scale, stored_plans, monkeypatch, blocks):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", blocks)
     chance = random.Random(2)
     clean = [prose(chance, 120) for _ in range(60)]
     # Junk of two kinds, made up for the test.
@@ -87,6 +87,18 @@ def test_rules_reject_unlabelled_junk_only(large_scale, stored_plans, monkeypatc
     assert reasons == {None, *map(str, rules.learned)}
     assert not re.search("Python|Arrow|Pandas", "".join(stored_plans) + plan_of(rules.kept(docs)))
     assert "Exchange" not in plan_of(rules.kept(docs))
+    (measuring,) = (plan for plan in stored_plans if re.search(r"FileScan .*text#", plan))
+    assert "hashpartitioning(doc_id" not in measuring
+
+
+def test_filter_keeps_every_wanted_row_and_few_others(large_scale, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", 2000)
+    rows = large_scale.range(-50_000, 50_000).selectExpr("id AS doc_id", "1 AS block", "2 AS bits")
+    wanted = large_scale.range(-50_000, 50_000, 10).selectExpr("int(id) AS doc_id")
+    passed = joins.possibly_among(rows, wanted.union(wanted), "doc_id")
+    assert passed.columns == rows.columns
+    assert passed.where("doc_id % 10 = 0").count() == 10_000
+    assert passed.where("doc_id % 10 != 0").count() < 0.02 * 90_000
 
 
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, training_dir):
