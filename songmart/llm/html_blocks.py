@@ -21,10 +21,19 @@ LAYOUT = frozenset(
 # Elements without content, and those whose content a reader does not see as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea "
+    "title video".split()
 )
 
+# Words in a class or id that mark an advert, which may stand even inside a paragraph.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+
+# A class that begins so tells what an element has or is about, and not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+
+# A block with over this share of its text in links is taken for a way to other pages.
+_MOSTLY_LINKS = 0.5
+
 # The open elements that a start tag ends, because their own end tags are optional.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {cell: {"td", "th"} for cell in ("td", "th")}
@@ -35,6 +44,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read a number this long; as a character reference it is invalid in any case.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+
 
 @dataclass(eq=False)
 class TagPath:
@@ -57,6 +68,10 @@ class Block(NamedTuple):
     text: str
     link_share: float
 
+    @property
+    def is_mostly_links(self) -> bool:
+        return self.link_share > _MOSTLY_LINKS
+
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """All paths, parents first, and the visible blocks in page order. Any string is accepted."""
@@ -93,7 +108,8 @@ class _BlockReader(HTMLParser):
         hides = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         outer = self._open[-1]
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        hidden = outer.hidden or tag in _UNSEEN or bool(hides)
+        is_advert = tag in ("a", "ins", "span") and _names(attributes, "class") & ADVERT_NAMES
+        hidden = outer.hidden or tag in _UNSEEN or bool(hides or is_advert)
         self._open.append(_Element(tag, path, hidden, in_link))
         self._open_tags[tag] += 1
 
@@ -117,7 +133,12 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        """As in browsers, a tag or comment that never ends takes the rest of the page with it.
+
+        The base class would search that rest again from each further `<`, in quadratic time.
+        """
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _begin_block(self, tag: str, attributes: dict[str, str]) -> TagPath:
@@ -126,9 +147,7 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(inner)
         # On a paragraph or a heading, an id is only a place to link to.
         naming = ("class", "role") if tag in HEADINGS or tag == "p" else ("class", "role", "id")
-        label = " ".join(attributes.get(name, "") for name in naming)
-        step = self._open[-1].path, tag, frozenset(map(str.lower, _NAME_WORD.findall(label)))
-        path = outer = self.paths.get(step) or self.paths.setdefault(step, TagPath(*step))
+        path = outer = self._path_to(tag, _names(attributes, *naming))
         while tag in ("h1", "main") and outer and not outer.holds_headline:
             outer.holds_headline = True
             outer = outer.parent
@@ -136,10 +155,23 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            link_share = min(self._link_chars / len(text), 1)
-            self.blocks.append(Block(self._open[-1].path, text, link_share))
+            block = Block(self._open[-1].path, text, min(self._link_chars / len(text), 1))
+            if block.is_mostly_links and block.path.tag not in PROSE:
+                # A bar of links must not share the score of text in the same kind of element.
+                block = block._replace(path=self._path_to("a"))
+            self.blocks.append(block)
         self._texts, self._link_chars = [], 0
 
+    def _path_to(self, tag: str, names: frozenset[str] = frozenset()) -> TagPath:
+        step = self._open[-1].path, tag, names
+        return self.paths.get(step) or self.paths.setdefault(step, TagPath(*step))
+
+
+def _names(attributes: dict[str, str], *naming: str) -> frozenset[str]:
+    """The words, in lower case, by which the `naming` attributes tell what an element is."""
+    label = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
+    return frozenset(map(str.lower, _NAME_WORD.findall(label)))
+
 
 def _is_block(tag: str) -> bool:
     return tag in PROSE or tag in LAYOUT

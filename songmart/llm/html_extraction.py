@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songmart.llm.columns import unwrapped, wrapped
-from songmart.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
+from songmart.llm.html_blocks import ADVERT_NAMES, HEADINGS, PROSE, Block, TagPath, read_blocks
 from songmart.llm.tasks import Batches, by_bytes, map_batches, utf8_bytes
 
 # Tags, and words in a class, id or role, by which a page says that something is not its article.
 _ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-_ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar "
+_ASIDE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disqus footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
@@ -92,8 +92,10 @@ def _places(paths: Sequence[TagPath]) -> dict[TagPath, _Place]:
     for path in others:
         outer = places[path.parent]
         own_header = path.tag == "header" and outer.in_main_part
-        # A wrapper of the whole page may be a form, or have a name such as "with-sidebar".
-        named_aside = (path.tag == "form" or path.names & _ASIDE_NAMES) and not path.holds_headline
+        # An article within an article is a comment on it, or a teaser for another.
+        is_inserted = path.tag == "form" or (path.tag == "article" and outer.article)
+        # A wrapper of the whole page may be a form, or have a name such as "content-sidebar".
+        named_aside = (is_inserted or path.names & _ASIDE_NAMES) and not path.holds_headline
         aside = named_aside or path.tag in _ASIDE_TAGS or (path.tag == "header" and not own_header)
         frame = outer[:2] if path.tag in PROSE or own_header else (path, outer.depth + 1)
         article = path if path.tag == "article" else outer.article
@@ -128,8 +130,8 @@ def _smoothed(
     """
     smoothed = dict(scores)
     for at in [*range(len(blocks)), *reversed(range(len(blocks)))]:
-        path, _, link_share = blocks[at]
-        if link_share > 0.5 and path.tag not in HEADINGS:
+        path = blocks[at].path
+        if blocks[at].is_mostly_links and path.tag not in HEADINGS:
             continue
         for offset, nearness in _KERNEL.items():
             lender = blocks[at + offset].path if 0 <= at + offset < len(blocks) else path

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -41,6 +42,33 @@ def test_article_is_found_in_any_layout(page):
     assert main_text(page).split("\n") == ["Title", *LINES]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post tag-social has-comments'>{STORY}</article>",
+        f"<div class='page with-sidebar'><div>{STORY}</div><div class=sidebar>{STORY}</div></div>",
+        f"<article>{STORY}<section><article>{REMARKS}</article></section></article>",
+        f"<div>{STORY}</div><ol class=commentlist><li>{REMARKS}</ol><div role=dialog>{STORY}</div>",
+        "<div><a href=/>Home</a> <a href=/>News</a></div>" + STORY.replace("p>", "div>"),
+        STORY.replace("</p>", " <span class=ad>Buy now!</span></p><label>Your name</label>"),
+    ],
+    ids=["tagged", "no headline", "nested articles", "named", "link bar", "inline"],
+)
+def test_story_stays_whole_and_alone(page):
+    assert main_text(page).split("\n") == LINES
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!-- >", "</p ", "<?", "<a b='"])
+def test_markup_that_never_ends_is_dropped_quickly(unfinished):
+    start = time.monotonic()
+    assert main_text(STORY + unfinished * 30_000).split("\n") == LINES
+    assert time.monotonic() - start < 5
+
+
+def test_text_at_the_very_end_stays():
+    assert [main_text(page) for page in ("<p>R&D", "<p>1 < 2 <")] == ["R&D", "1 < 2 <"]
+
+
 def test_short_blocks_between_paragraphs_stay():
     items = "".join(f"<li>item {number}" for number in range(30))
     page = f"<div>{STORY}<h2>Part two</h2><ul>{items}</ul><blockquote>So</blockquote>{STORY}</div>"
