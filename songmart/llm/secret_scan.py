@@ -4,6 +4,7 @@ A value that many unrelated owners have is an example from some manual. One that
 owner has, in however many repositories, looks live.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from songmart.llm.joins import with_group_values
 from songmart.llm.secret_patterns import DETECTORS, candidates_in, is_suspect
 from songmart.storage.scratch import Scratch
 
+# The bytes of a code point in UTF-32.
+_WIDTH = 4
+
 
 @dataclass(frozen=True)
 class SecretScan:
@@ -114,16 +118,19 @@ def _reported(candidates: DataFrame) -> DataFrame:
 def _masked(text: Column, secrets: Column, mask: str) -> Column:
     """With starts and ends each in order, the text is free from the nth end to the start after it.
 
-    Where two secrets overlap there is no such stretch, and they share one mask.
+    Where two secrets overlap there is no such stretch, and they share one mask. The stretches are
+    cut from UTF-32, where a place is found without reading all that comes before it.
     """
-    free_from = F.array_prepend(F.sort_array(secrets["end"]), 0)
-    free_to = F.array_append(F.sort_array(secrets["value_start"]), F.length(text))
 
-    def free_parts(characters: Column) -> Column:
+    def free_parts(wide: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
-            stretch = F.slice(characters, start + 1, end - start)
-            return F.when(start <= end, F.concat_ws("", stretch))
+            stretch = F.substring(wide, _WIDTH * start + 1, _WIDTH * (end - start))
+            # Without a byte order mark of ours, decoding would swallow one that is in the text.
+            return F.when(start <= end, F.decode(F.concat(F.lit(BOM_UTF32_BE), stretch), "UTF-32"))
 
+        length = (F.length(wide) / _WIDTH).cast("int")
+        free_from = F.array_prepend(F.sort_array(secrets["end"]), 0)
+        free_to = F.array_append(F.sort_array(secrets["value_start"]), length)
         return F.zip_with(free_from, free_to, part)
 
-    return F.array_join(let(F.split(text, ""), free_parts), mask)
+    return F.array_join(let(F.encode(text, "UTF-32"), free_parts), mask)

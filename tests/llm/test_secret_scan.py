@@ -91,6 +91,7 @@ def test_redaction_masks_secrets_and_nothing_else(spark, stored_plans):
         f"\U0001f3b5 token = '{HEX}' é\n{ACCESS}": "\U0001f3b5 token = '[SECRET]' é\n[SECRET]",
         f"secret=x{HEX}-{HEX}x rest": "secret=[SECRET] rest",
         HEX: "[SECRET]",
+        f"\ufeff{HEX}\ufeff\x00{HEX}\ufffe": "\ufeff[SECRET]\ufeff\x00[SECRET]\ufffe",
         f"{HEX} " * 5000: "[SECRET] " * 5000,
         "getElementsByTagNameInTheWholeDocument": "getElementsByTagNameInTheWholeDocument",
         **{text: text for text in ODD_TEXTS},
