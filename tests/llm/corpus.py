@@ -1,7 +1,5 @@
 """Small corpora for the tests. All texts are made up, the broken ones included."""
 
-import contextlib
-import io
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -74,9 +72,3 @@ def prose(chance: random.Random, words: int, syllables: str = "ka lo mi ne su ta
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from songmart.llm.columns import word_count
 from songmart.llm.mixing import mix
 from songmart.llm.queries import curriculum, mix_plan
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, table, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns, words_of
+from tests.support.plans import plan_of
 from tests.support.shops import rows_of
 
 SCHEDULES = "source string, schedule array<double>"

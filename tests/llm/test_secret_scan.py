@@ -8,7 +8,8 @@ import pytest
 
 from songmart.llm.queries import secret_findings
 from songmart.llm.secret_scan import scan
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.support.plans import plan_of
 from tests.support.shops import rows_of
 
 HEX = "0123456789abcdef" * 2
