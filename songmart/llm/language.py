@@ -5,20 +5,26 @@ score of its known character n-grams, of the greatest length at which it has one
 al., "HeLI, a Word-Based Backoff Method for Language Identification" (2016).
 
 A word is a run of letters and combining marks, in lower case.
+
+The model keeps every feature that it has seen. The frequent ones are broadcast, and the others stay
+in a table that is joined. Where a feature lies makes no difference to any score.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from songmart.llm.columns import valid_text
 from songmart.llm.tasks import Batches, by_bytes, map_batches, ranges
 from songmart.operators.frames import collect_at_most
+from songmart.operators.salting import hot_keys, salted_lookup
 from songmart.storage.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -27,9 +33,14 @@ UNDETERMINED = "und"
 _FEATURE_KEY = ["language", "length", "feature"]
 _WORDS = 0
 
+_ENTRY = ["length", "feature", "language", "gain"]
+
 # A feature that a language lacks counts as this many times rarer than the rarest of the model.
 _UNSEEN_PENALTY = 4
 
+# Features are ranked by their counts in bands, of which there are this many to each doubling.
+_BANDS_PER_DOUBLING = 8
+
 # A task adds up this many rows of counts before it sends them on.
 _PENDING_ROWS = 1_000_000
 
@@ -47,48 +58,87 @@ class Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
-    def mean_gains(
+    def places(self, features: pa.Array) -> np.ndarray:
+        """The number of each of `features` here, or -1."""
+        if not len(features):
+            return np.zeros(0, np.int32)
+        return pc.index_in(features, self.features).fill_null(-1).to_numpy()
+
+    def summed_gains(
         self, features: pa.Array, owners: np.ndarray, shape: tuple[int, int]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """By owner and language the mean gain of the known `features`, and who has a known one."""
-        found = pc.index_in(features, self.features).fill_null(-1).to_numpy()
+        """By owner and language the gain of the known `features`, and how many each owner has."""
+        found = self.places(features)
         found, owners = found[found >= 0], owners[found >= 0]
         lengths = self.starts[found + 1] - self.starts[found]
         entries = ranges(self.starts[found], lengths)
-        cells = owners.repeat(lengths) * shape[1] + self.languages[entries]
-        sums = np.bincount(cells, self.gains[entries], shape[0] * shape[1]).reshape(shape)
-        known = np.bincount(owners, minlength=shape[0])
-        return sums / known.clip(min=1)[:, None], known > 0
+        sums = _grid(owners.repeat(lengths), self.languages[entries], self.gains[entries], shape)
+        return sums, np.bincount(owners, minlength=shape[0])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `languages`, commonest first, and the frequencies by n-gram length in backoff order."""
+    """The `languages`, commonest first, and the frequencies by n-gram length in backoff order.
+
+    Features that `levels` has no room for are in `rare(length, feature, language, gain)`. All
+    entries of a feature are in the same one of the two.
+    """
 
     languages: list[str]
     levels: dict[int, Frequencies]
+    rare: DataFrame | None = None
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Each word's score in each language; all 0 if not even one of its letters is known."""
-        scores = np.zeros((len(words), len(self.languages)))
-        waiting = np.arange(len(words))
-        for length, level in self.levels.items():
-            features, owners = _features(words.take(waiting), length)
-            scores[waiting], known = level.mean_gains(features, owners, scores[waiting].shape)
-            waiting = waiting[~known]
-        return scores
+        """Each word's score in each language; all 0 if not even one of its letters is known.
+
+        With `rare` features, this runs a Spark job to fetch those that the words need.
+        """
+        if self.rare is None:
+            return self._scores(words)
+        wanted = self.rare.sparkSession.createDataFrame(self._lacking(words))
+        return self._scores(words, self.rare.join(wanted, _ENTRY[:2], "left_semi").toArrow())
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The best language of each text, and its share of the belief in all languages."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words, word_of, text_of = _words(texts)
-        by_language = self.word_scores(words).T.copy()
-        sums = np.column_stack([np.bincount(text_of, s[word_of], len(texts)) for s in by_language])
+        sums = _text_sums(self.word_scores(words), word_of, text_of, len(texts))
+        return self._best(sums, np.bincount(text_of, minlength=len(texts)), _has_letter(texts))
+
+    def _scores(self, words: pa.Array, fetched: pa.Table | None = None) -> np.ndarray:
+        """The scores by `levels` and by the rare entries that were `fetched` for these words.
+
+        They have single precision, so that sums of them in double precision hold in any order.
+        """
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        waiting = np.arange(len(words))
+        for length, level in self.levels.items():
+            features, owners = _features(words.take(waiting), length)
+            parts = [level] if fetched is None else [level, _frequencies(fetched, length)]
+            shape = len(waiting), len(self.languages)
+            sums, known = map(sum, zip(*(p.summed_gains(features, owners, shape) for p in parts)))
+            scores[waiting] = sums / known.clip(min=1)[:, None]
+            waiting = waiting[known == 0]
+        return scores
+
+    def _lacking(self, words: pa.Array) -> pa.Table:
+        """Each `length` and `feature` outside `levels` that may count for the word `owner`."""
+        tables, waiting = [], np.arange(len(words))
+        for length, level in self.levels.items():
+            features, owners = _features(words.take(waiting), length)
+            lacks = level.places(features) < 0
+            columns = [waiting[owners], np.full(len(owners), length), features]
+            tables.append(pa.table(columns, ["owner", "length", "feature"]).filter(pa.array(lacks)))
+            waiting = np.delete(waiting, owners[~lacks])
+        return pa.concat_tables(tables)
+
+    def _best(
+        self, sums: np.ndarray, sizes: np.ndarray, has_letter: pa.Array
+    ) -> tuple[pa.Array, np.ndarray]:
         # Words are far from independent, so evidence grows as the root of their count.
-        evidence = sums / np.sqrt(np.bincount(text_of, minlength=len(texts)).clip(min=1))[:, None]
+        evidence = sums / np.sqrt(sizes.clip(min=1))[:, None]
         belief = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         best = pa.array(self.languages).take(evidence.argmax(axis=1))
         return pc.if_else(has_letter, best, UNDETERMINED), np.where(has_letter, belief, 0.0)
 
@@ -98,9 +148,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all `docs(text, lang)`; rows with a null teach nothing.
 
-    The model holds the features whose share of their language and length is high enough that there
-    cannot be over `max_entries` of them. Rarer words are scored by backoff, like unseen ones. More
-    than `max_languages` languages is an error.
+    At most `max_entries` entries, those of the most frequent features of each length, are held in
+    memory. The others are stored until the application ends. More than `max_languages` languages
+    is an error.
     """
     labelled = docs.select(valid_text(), "lang").where(F.col("lang").isNotNull())
     sizes = collect_at_most(labelled.groupBy("lang").count(), max_languages, "languages")
@@ -109,18 +159,18 @@ def learn_languages(
         return LanguageModel([], {})
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     lengths = [_WORDS, *range(longest_ngram, 0, -1)]
-    min_share = len(languages) * len(lengths) / max_entries
 
-    with Scratch(docs.sparkSession) as scratch:
-        words = scratch.keep(_word_counts(labelled.select("text", number.alias("language"))))
-        counts = words.unionByName(scratch.keep(_ngram_counts(words, lengths[1:])))
-        totals = counts.groupBy("language", "length").agg(F.sum("count").alias("total"))
-        shares = counts.join(F.broadcast(totals), ["language", "length"]).select(
-            "length", "feature", "language", (F.col("count") / F.col("total")).alias("share")
-        )
-        entries = shares.where(F.col("share") >= min_share).toArrow()
-    levels = {n: _frequencies(entries.filter(pc.field("length") == n)) for n in lengths}
-    return LanguageModel(languages, levels)
+    scratch = Scratch(docs.sparkSession)
+    words = scratch.keep(_word_counts(labelled.select("text", number.alias("language"))))
+    counts = words.unionByName(scratch.keep(_ngram_counts(words, lengths[1:])))
+    norms = scratch.keep(_norms(counts, room=max_entries // len(lengths)))
+    gain = F.log(F.col("count") / F.col("total") * _UNSEEN_PENALTY / F.col("least_share"))
+    entries = counts.join(F.broadcast(norms), ["language", "length"])
+    entries = entries.withColumn("gain", gain.cast("float"))
+    is_rare = F.col("band") <= F.col("rare_band")
+    frequent, rare = entries.where(~is_rare).select(_ENTRY).toArrow(), entries.where(is_rare)
+    levels = {length: _frequencies(frequent, length) for length in lengths}
+    return LanguageModel(languages, levels, None if rare.isEmpty() else rare.select(_ENTRY))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -129,16 +179,126 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides, and all of it does. A text that is null or has no letter is `und` with
     score 0, as is every text if the model knows no language. A tie goes to the commoner language.
     Repeated rows each get a row, and other columns are ignored.
+
+    Texts are never shuffled. If the model has rare features, their infrequent words are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
 
     def predict(batches: Batches) -> Batches:
         for batch in by_bytes(batches):
             languages, scores = shared.value.predict(batch["text"])
             yield pa.record_batch([batch["doc_id"], languages, scores], names=schema.names)
 
+    def conclude(batches: Batches) -> Batches:
+        for batch in batches:
+            shape = len(batch), len(shared.value.languages)
+            owners = pc.list_parent_indices(batch["gains"]).to_numpy()
+            gains = (field.to_numpy() for field in batch["gains"].flatten().flatten())
+            sums = batch["sums"].flatten().to_numpy().reshape(shape) + _grid(owners, *gains, shape)
+            best = shared.value._best(sums, batch["size"].to_numpy(), batch["has_letter"])
+            yield pa.record_batch([batch["doc_id"], *best], names=schema.names)
+
     schema = docs.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
-    return map_batches(docs.select("doc_id", valid_text()), predict, schema)
+    texts = docs.select("doc_id", valid_text())
+    if model.rare is None:
+        return map_batches(texts, predict, schema)
+
+    scratch = Scratch(docs.sparkSession)
+    begun = scratch.keep(_numbered(_frequent_word_sums(texts, shared), "row"))
+    uses = begun.select("row", F.inline("others"))
+    scores = _other_word_scores(uses.select("word"), model.rare, shared, scratch)
+    scored = salted_lookup(uses, scores, "word", hot_keys(uses, "word"), "row")
+    sums = scored.groupBy("row", "language").agg(F.sum(F.expr("double(gain) * times")).alias("sum"))
+    gains = sums.groupBy("row").agg(F.collect_list(F.struct("language", "sum")).alias("gains"))
+    return map_batches(begun.drop("others").join(gains, "row", "left"), conclude, schema)
+
+
+def _frequent_word_sums(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """For each text the `sums` of its frequent words' scores, and its `others(word, times)`."""
+
+    def add_up(batches: Batches) -> Batches:
+        model = shared.value
+        for batch in by_bytes(batches):
+            words, word_of, text_of = _words(batch["text"])
+            shape = len(words), len(model.languages)
+            scores, known = model.levels[_WORDS].summed_gains(words, np.arange(len(words)), shape)
+            cells = (text_of * len(words) + word_of)[known[word_of] == 0]
+            cells, times = np.unique(cells, return_counts=True)
+            owners, numbers = np.divmod(cells, max(len(words), 1))
+            others = pa.StructArray.from_arrays([words.take(numbers), times], ["word", "times"])
+            columns = [
+                batch["doc_id"],
+                _has_letter(batch["text"]),
+                np.bincount(text_of, minlength=len(batch)),
+                pa.array(list(_text_sums(scores, word_of, text_of, len(batch)))),
+                pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(batch) + 1)), others),
+            ]
+            yield pa.record_batch(columns, names=schema.names)
+
+    added = "has_letter boolean, size long, sums array<double>, "
+    added += "others array<struct<word: string, times: long>>"
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(added)])
+    return map_batches(texts, add_up, schema)
+
+
+def _other_word_scores(
+    words: DataFrame, rare: DataFrame, shared: Broadcast, scratch: Scratch
+) -> DataFrame:
+    """The `gain` by `word` and `language` of all rare words, and of the unseen among `words`."""
+
+    def by_ngrams() -> LanguageModel:
+        levels = {length: of for length, of in shared.value.levels.items() if length != _WORDS}
+        return replace(shared.value, levels=levels)
+
+    def ask(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, "word"):
+            lacking = by_ngrams()._lacking(batch["word"].cast(pa.string()))
+            owners = batch["owner"].take(lacking["owner"].to_numpy())
+            yield from lacking.set_column(0, "owner", owners).to_batches()
+
+    def back_off(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, "word"):
+            fetched = pa.Table.from_arrays(batch["fetched"].flatten().flatten(), _ENTRY)
+            fetched = fetched.group_by(_ENTRY, use_threads=False).aggregate([])
+            scores = by_ngrams()._scores(batch["word"].cast(pa.string()), fetched)
+            owners, languages = scores.nonzero()
+            columns = [batch["word"].take(owners), languages, scores[owners, languages]]
+            yield pa.record_batch(columns, names=["word", "language", "gain"])
+
+    is_word = F.col("length") == _WORDS
+    seen = rare.where(is_word).select(F.col("feature").alias("word"), "language", "gain")
+    if not by_ngrams().levels:
+        return seen
+    unseen = scratch.keep(_numbered(words.join(seen, "word", "left_anti").distinct(), "owner"))
+    wanted = map_batches(unseen, ask, "owner long, length long, feature string")
+    found = wanted.join(rare.where(~is_word), ["length", "feature"])
+    fetched = found.groupBy("owner").agg(F.collect_set(F.struct(*_ENTRY)).alias("fetched"))
+    supplied = unseen.join(fetched, "owner", "left")
+    return seen.union(map_batches(supplied, back_off, "word string, language long, gain float"))
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` with a distinct number each, which is fixed only once they are stored."""
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def _grid(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of the `values` in each cell."""
+    sums = np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1])
+    return sums.astype(float, copy=False).reshape(shape)
+
+
+def _text_sums(
+    scores: np.ndarray, word_of: np.ndarray, text_of: np.ndarray, texts: int
+) -> np.ndarray:
+    sums = [np.bincount(text_of, language[word_of], texts) for language in scores.T.copy()]
+    return np.column_stack(sums).astype(float, copy=False)
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -209,7 +369,10 @@ def _count_batch(
 
 
 def _summed(rows: DataFrame, count: Callable[[Batches], Batches]) -> DataFrame:
-    """The totals of what `count` gives, added up within each task first."""
+    """The totals of what `count` gives, added up within each task first.
+
+    `band` is how often the feature occurs in all languages together, on a log scale from 0.
+    """
 
     def add_up(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         groups = pa.Table.from_batches(pending).group_by(_FEATURE_KEY, use_threads=False)
@@ -228,14 +391,40 @@ def _summed(rows: DataFrame, count: Callable[[Batches], Batches]) -> DataFrame:
 
     schema = "language long, length long, feature string, count long"
     partial = map_batches(rows, count_and_add, schema)
-    return partial.groupBy(*_FEATURE_KEY).agg(F.sum("count").alias("count"))
+    totals = partial.groupBy(*_FEATURE_KEY).agg(F.sum("count").alias("count"))
+    overall = F.sum("count").over(Window.partitionBy("length", "feature"))
+    return totals.withColumn("band", (F.log2(overall) * _BANDS_PER_DOUBLING).cast("int"))
 
 
-def _frequencies(entries: pa.Table) -> Frequencies:
+def _norms(counts: DataFrame, room: int) -> DataFrame:
+    """The `total` by language and length, with the length's `least_share` and `rare_band`.
+
+    The bands above that one have at most `room` entries together.
+    """
+    bands = counts.groupBy("language", "length", "band").agg(
+        F.sum("count").alias("total"), F.min("count").alias("least"), F.count("*").alias("entries")
+    )
+    level = Window.partitionBy("length")
+    overflows = F.sum("entries").over(level.orderBy(F.desc("band"))) > room
+    bands = bands.withColumn("rare_band", F.when(overflows, F.col("band")).otherwise(-1))
+    totals = bands.groupBy("language", "length").agg(
+        F.sum("total").alias("total"),
+        F.min("least").alias("least"),
+        F.max("rare_band").alias("rare_band"),
+    )
+    return totals.select(
+        "language",
+        "length",
+        "total",
+        F.min(F.col("least") / F.col("total")).over(level).alias("least_share"),
+        F.max("rare_band").over(level).alias("rare_band"),
+    )
+
+
+def _frequencies(entries: pa.Table, length: int) -> Frequencies:
+    entries = entries.filter(pc.equal(entries["length"], length))
     entries = entries.sort_by([("feature", "ascending"), ("language", "ascending")])
     features = entries["feature"].combine_chunks().cast(pa.string()).dictionary_encode()
     starts = np.searchsorted(features.indices.to_numpy(), np.arange(len(features.dictionary) + 1))
-    shares = entries["share"].to_numpy()
-    gains = np.log(shares * _UNSEEN_PENALTY / shares.min(initial=1)).astype(np.float32)
     languages = entries["language"].to_numpy().astype(np.int32)
-    return Frequencies(features.dictionary, starts, languages, gains)
+    return Frequencies(features.dictionary, starts, languages, entries["gain"].to_numpy())

@@ -45,8 +45,14 @@ def load_network(spark: SparkSession, path: str) -> Network:
 
 
 def save_languages(spark: SparkSession, model: LanguageModel, path: str) -> None:
-    """Write a language model. Its features hold no line breaks, so they go one to a line."""
+    """Write a language model. Its features hold no line breaks, so they go one to a line.
+
+    Rare features go first, into the folder `<path>.rare`, which has to stay beside the file.
+    """
     arrays = {"names": np.array(model.languages, str), "lengths": np.array(list(model.levels), int)}
+    if model.rare is not None:
+        model.rare.write.parquet(f"{path}.rare")
+        arrays["has_rare"] = np.array(True)
     for length, level in model.levels.items():
         lines = "".join(f"{feature}\n" for feature in level.features.to_pylist())
         fields = vars(level) | {"features": np.frombuffer(lines.encode(), np.uint8)}
@@ -64,7 +70,8 @@ def load_languages(spark: SparkSession, path: str) -> LanguageModel:
         return Frequencies(pa.array(features, pa.string()), *entries)
 
     levels = {length: level(length) for length in arrays["lengths"].tolist()}
-    return LanguageModel(arrays["names"].tolist(), levels)
+    rare = spark.read.parquet(f"{path}.rare") if "has_rare" in arrays else None
+    return LanguageModel(arrays["names"].tolist(), levels, rare)
 
 
 def save_index(spark: SparkSession, index: VectorIndex, folder: str) -> None:

@@ -91,6 +91,23 @@ def test_model_keeps_to_its_size(spark, training):
     assert small.predict(pa.array(texts))[0].to_pylist() == list(langs)
 
 
+@pytest.mark.parametrize("max_entries", [1, 400])
+def test_scores_do_not_depend_on_how_much_is_held_in_memory(
+    large_scale, model, training, max_entries
+):
+    langs, texts = zip(*training)
+    small = learn_languages(documents(large_scale, texts, langs=langs), max_entries=max_entries)
+    words = [*regex.findall(r"\p{L}+", texts[0])[:10], "ka", "kalominesuka", "xöx", "qqq"]
+    expected = [plain_scores(word, training, small.languages) for word in words]
+    assert np.allclose(small.word_scores(pa.array(words)), expected, atol=1e-5)
+
+    chance = random.Random(3)
+    mixed = [prose(chance, 3, " ".join(SYLLABLES.values())) for _ in range(40)]
+    asked = [*words, *mixed, *ODD_TEXTS, "xöx lo xöx", "漢字", "schung" * 50_000]
+    docs = documents(large_scale, asked, ids=[None, 1, 1, *range(len(asked))])
+    assert rows_of(identify_languages(docs, small)) == rows_of(identify_languages(docs, model))
+
+
 def test_nothing_to_learn_from_or_to_predict(spark, model):
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).isEmpty()

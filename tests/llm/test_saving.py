@@ -41,6 +41,15 @@ def test_language_model_gives_the_same_predictions(spark, tmp_path, taught):
     assert rows_of(identify_languages(docs, loaded)) == rows_of(identify_languages(docs, model))
 
 
+def test_rare_words_are_saved_with_the_language_model(spark, tmp_path):
+    taught = documents(spark, ["ka ka ka lo", "ka mi"], langs=("aa", "bb"))
+    saving.save_languages(spark, learn_languages(taught, max_entries=12), f"{tmp_path}/small.npz")
+    loaded = saving.load_languages(spark, f"{tmp_path}/small.npz")
+    rows = rows_of(identify_languages(documents(spark, ["lo", "mi"]), loaded))
+    assert rows == [(0, "aa", pytest.approx(4 / 5)), (1, "bb", pytest.approx(8 / 9))]
+    assert identify_languages(documents(spark, []), loaded).isEmpty()
+
+
 @pytest.mark.parametrize("size", [0, 120])
 def test_index_finds_the_same_neighbours(spark, tmp_path, size):
     chance = random.Random(0)
