@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -52,6 +53,21 @@ class Rule:
         return " AND ".join(map(str, self.conditions))
 
 
+class _Tally(NamedTuple):
+    """Of some examples, how many have the target and how many do not."""
+
+    hits: int
+    misses: int
+
+    def without(self, part: "_Tally") -> "_Tally":
+        return _Tally(self.hits - part.hits, self.misses - part.misses)
+
+    def bits(self) -> float:
+        """What it takes to say which of the examples are the hits."""
+        orders = math.lgamma(self.hits + 1) + math.lgamma(self.misses + 1)
+        return (math.lgamma(sum(self) + 1) - orders) / math.log(2)
+
+
 def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column:
     """One CASE expression that gives the text of the first rule that holds, or else null."""
     case = F.when(F.lit(False), F.lit(""))
@@ -66,15 +82,21 @@ def learn_rules(
     target: Column,
     key: Column,
     min_precision: float = 0.8,
-    min_support: float = 0.0005,
+    min_hits: int = 2,
 ) -> list[Rule]:
     """Rules that pick out the `examples` whose `target` is true; those with a null are passed over.
 
     `features` are numbers that are neither null nor negative. The hash of `key` decides whether
-    an example serves growing or pruning. Learning ends at the first rule that is right on less
-    than `min_precision` of what it covers, or on less than `min_support` of all examples, or on
-    just one. Without examples of both kinds there are no rules.
+    an example serves growing or pruning. Without examples of both kinds there are no rules.
+
+    A rule has to be right on `min_hits` examples and on `min_precision` of what it covers, and to
+    tell more about the targets than it takes to state it. If it does only the last, the search goes
+    on without its examples. Learning ends when the best rule does no better than chance.
     """
+
+    def is_reliable(tally: _Tally) -> bool:
+        return tally.hits >= max(min_hits, min_precision * sum(tally))
+
     columns = {name: F.col(name) for name in features}
     table = examples.where(target.isNotNull()).select(
         *(value.cast("double").alias(name) for name, value in features.items()),
@@ -83,17 +105,40 @@ def learn_rules(
     )
     rules = []
     with Scratch(examples.sparkSession) as scratch:
-        remaining = scratch.keep(table)
-        min_hits = max(2, min_support * remaining.count())
-        while (grown := _grow(remaining.where("NOT _prunes"), columns)).conditions:
-            rule, hits, misses = _prune(grown, remaining, columns)
-            if hits < max(min_hits, min_precision * (hits + misses)):
+        searched = uncovered = scratch.keep(table)
+        left = _tally(searched)
+        while (grown := _grow(searched.where("NOT _prunes"), columns)).conditions:
+            versions = _prune(grown, searched, columns)
+            telling = [each for each in versions if _beats_chance(*each, left, len(columns))]
+            if not telling:
                 break
-            rules.append(rule)
-            remaining = remaining.where(~rule.holds(columns))
+            rule, tally = max(telling, key=lambda each: is_reliable(each[1]))
+            # The rule will also meet the examples that the search has passed over.
+            if is_reliable(tally) and is_reliable(_tally(uncovered.where(rule.holds(columns)))):
+                rules.append(rule)
+                uncovered = uncovered.where(~rule.holds(columns))
+            searched, left = searched.where(~rule.holds(columns)), left.without(tally)
     return rules
 
 
+def _tally(examples: DataFrame) -> _Tally:
+    return _Tally(*examples.agg(F.count_if("_target"), F.count_if(~F.col("_target"))).first())
+
+
+def _beats_chance(rule: Rule, covered: _Tally, among: _Tally, features: int) -> bool:
+    """Whether `rule` raises the precision, and saves more bits on the targets than it costs.
+
+    A condition names a feature, a side, and an example as its threshold. The last one's threshold
+    follows from the number of examples that are `covered`.
+    """
+    if covered.hits * among.misses <= covered.misses * among.hits:
+        return False
+    conditions = len(rule.conditions)
+    thresholds = (conditions - 1) * math.log2(sum(among)) + math.log2(sum(covered))
+    saved = among.bits() - covered.bits() - among.without(covered).bits()
+    return saved > conditions * math.log2(2 * features) + thresholds
+
+
 def _grow(examples: DataFrame, features: Mapping[str, Column]) -> Rule:
     """Add the best condition until the rule makes no mistake, or no condition helps."""
     rule = Rule()
@@ -144,10 +189,10 @@ def _splits(histogram: Sequence[Row]) -> Iterator[tuple[float, Condition, int]]:
 
 def _prune(
     rule: Rule, examples: DataFrame, features: Mapping[str, Column]
-) -> tuple[Rule, int, int]:
-    """Drop the last conditions of `rule` where they do not help on the pruning examples.
+) -> list[tuple[Rule, _Tally]]:
+    """`rule` with and without its last conditions, the best on the pruning examples first.
 
-    Also returns on how many of all `examples` the pruned rule is right, and on how many wrong.
+    Each version comes with what it covers of all `examples`.
     """
     versions = [Rule(rule.conditions[: end + 1]) for end in range(len(rule.conditions))]
     depth = sum(version.holds(features).cast("int") for version in versions)
@@ -161,5 +206,6 @@ def _prune(
         return covered(version, True, [True]) - covered(version, False, [True])
 
     # Where the pruning examples hold nothing for the rule to find, they say nothing about it.
-    best = max(versions, key=worth) if covered(versions[0], True, [True]) else rule
-    return best, covered(best, True), covered(best, False)
+    can_prune = covered(versions[0], True, [True])
+    ranked = sorted(versions, key=worth, reverse=True) if can_prune else versions[::-1]
+    return [(each, _Tally(covered(each, True), covered(each, False))) for each in ranked]

@@ -64,6 +64,20 @@ def test_planted_conjunctions_are_learned_through_noise(spark):
     assert points.where(first_match(rules, features).isNotNull() != concept).count() < 90
 
 
+def test_rare_kind_gets_its_rule_among_many_examples(spark):
+    points = spark.range(100_000).selectExpr("id", "int(id < 5000) AS x", "int(id >= 99980) AS y")
+    features = {name: F.col(name) for name in "xy"}
+    rules = learn_rules(points, features, F.expr("x + y > 0"), F.col("id"))
+    assert list(map(str, rules)) == ["x > 0.5", "y > 0.5"]
+
+
+def test_mixed_kind_does_not_hide_a_smaller_clean_one(spark):
+    points = spark.range(5000).selectExpr("id", "int(id < 1000) AS x", "int(id >= 4980) AS y")
+    features = {name: F.col(name) for name in "xy"}
+    rules = learn_rules(points, features, F.expr("x = 1 AND id % 2 = 0 OR y = 1"), F.col("id"))
+    assert list(map(str, rules)) == ["y > 0.5"]
+
+
 @pytest.mark.parametrize("blocks", [1, joins.FILTER_BLOCKS])
 def test_rules_reject_unlabelled_junk_only(large_scale, stored_plans, monkeypatch, blocks):
     monkeypatch.setattr(joins, "FILTER_BLOCKS", blocks)
