@@ -4,6 +4,8 @@ The blocks of an article share a few tag paths, and those have long, punctuated
 punctuation are added up per path and fused into one score. Smoothing lets the headings and lists
 between paragraphs share in their score, and the paths near the best one are kept. See Wu et al.,
 "Web News Extraction via Path Ratios" (2013).
+
+Tags and names that hint at menus, adverts or comments lower a path's score, but do not rule it out.
 """
 
 import math
@@ -20,14 +22,25 @@ from songmart.llm.columns import unwrapped, wrapped
 from songmart.llm.html_blocks import ADVERT_NAMES, HEADINGS, PROSE, Block, TagPath, read_blocks
 from songmart.llm.tasks import Batches, by_bytes, map_batches, utf8_bytes
 
-# Tags, and words in a class, id or role, by which a page says that something is not its article.
+# Tags, and words in a class, id or role, by which a page hints that something is not its article.
 _ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 _ASIDE_NAMES = ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
-    "cookie cookies copyright dialog disqus footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "breadcrumb breadcrumbs comment commentlist comments complementary contentinfo dialog disqus "
+    "footer masthead modal nav navbar newsletter pagination popup promo replies reply sidebar "
+    "sponsor sponsored subscribe".split()
+)
+_ASIDE_WEIGHT = 0.05
+
+# Weaker hints: these words also name topics, and the elements that an article is wrapped in.
+_DOUBTFUL_NAMES = frozenset(
+    "banner consent cookie cookies copyright header menu navigation notice related share social "
+    "widget".split()
 )
+_DOUBTFUL_WEIGHT = 0.2
+_DOUBTFUL_WEIGHT_IN_MAIN_PART = 0.5
+
+# The score of a single letter. A path that hints weigh down below it is no article even alone.
+_LEAST_SCORE = 1
 
 # Where a page marks its article, what lies outside scores this much of what it would inside.
 _OUTSIDE_WEIGHT = 0.05
@@ -50,7 +63,7 @@ class _Place(NamedTuple):
     depth: int
     article: TagPath | None
     in_main_part: bool
-    aside: bool
+    weight: float
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -76,11 +89,10 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks whose path scores `threshold` of the best path or more, one to a line.
 
     Character references are decoded, and white space within a block becomes one space. A page
-    that has nothing but menus and the like gives the empty string.
+    that has nothing but links and short asides gives the empty string.
     """
     paths, blocks = read_blocks(html)
     places = _places(paths)
-    blocks = [block for block in blocks if not places[block.path].aside]
     scores = _smoothed(_fused(blocks, places), blocks, places)
     needed = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in blocks if 0 < scores[block.path] >= needed)
@@ -88,26 +100,39 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 
 def _places(paths: Sequence[TagPath]) -> dict[TagPath, _Place]:
     root, *others = paths
-    places = {root: _Place(root, 0, None, False, False)}
+    places = {root: _Place(root, 0, None, False, 1.0)}
     for path in others:
         outer = places[path.parent]
         own_header = path.tag == "header" and outer.in_main_part
-        # An article within an article is a comment on it, or a teaser for another.
-        is_inserted = path.tag == "form" or (path.tag == "article" and outer.article)
-        # A wrapper of the whole page may be a form, or have a name such as "content-sidebar".
-        named_aside = (is_inserted or path.names & _ASIDE_NAMES) and not path.holds_headline
-        aside = named_aside or path.tag in _ASIDE_TAGS or (path.tag == "header" and not own_header)
         frame = outer[:2] if path.tag in PROSE or own_header else (path, outer.depth + 1)
         article = path if path.tag == "article" else outer.article
         in_main_part = outer.in_main_part or path.tag in ("article", "main")
-        places[path] = _Place(*frame, article, in_main_part, outer.aside or bool(aside))
+        places[path] = _Place(*frame, article, in_main_part, outer.weight * _hint(path, outer))
     return places
 
 
+def _hint(path: TagPath, outer: _Place) -> float:
+    """The weight that the tag and names of an element give to all that is in it."""
+    if path.tag in _ASIDE_TAGS or (path.tag == "header" and not outer.in_main_part):
+        return _ASIDE_WEIGHT
+    # A wrapper of the whole page may be a form, or have a name such as "content-sidebar".
+    if path.holds_headline:
+        return 1
+    # An article within an article is a comment on it, or a teaser for another.
+    if path.tag == "form" or (path.tag == "article" and outer.article) or path.names & _ASIDE_NAMES:
+        return _ASIDE_WEIGHT
+    if not path.names & _DOUBTFUL_NAMES:
+        return 1
+    # The sections of an article are named after their headings, such as "related-work".
+    if path.tag == "section" and outer.in_main_part and path.names - _DOUBTFUL_NAMES:
+        return 1
+    return _DOUBTFUL_WEIGHT_IN_MAIN_PART if outer.in_main_part else _DOUBTFUL_WEIGHT
+
+
 def _fused(blocks: Sequence[Block], places: dict[TagPath, _Place]) -> dict[TagPath, float]:
     """The geometric mean of a path's text and punctuation, each in all and per block.
 
-    The text of links does not count.
+    The text of links does not count. The mean is weighted by the hints along the path.
     """
     by_path = defaultdict(list)
     for block in blocks:
@@ -117,7 +142,10 @@ def _fused(blocks: Sequence[Block], places: dict[TagPath, _Place]) -> dict[TagPa
         length = sum(len(block.text) * (1 - block.link_share) for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
         product = length * (length / len(own)) * (1 + marks) * (1 + marks / len(own))
-        scores[path] = product**0.25 * (1 if places[path].in_main_part else _OUTSIDE_WEIGHT)
+        score = product**0.25 * places[path].weight
+        if places[path].weight < 1 and score < _LEAST_SCORE:
+            score = 0
+        scores[path] = score * (1 if places[path].in_main_part else _OUTSIDE_WEIGHT)
     return scores
 
 
@@ -126,7 +154,7 @@ def _smoothed(
 ) -> dict[TagPath, float]:
     """Raise each path to the most that any block of it is lent, going down the page and back up.
 
-    Lists of links borrow nothing.
+    Lists of links borrow nothing, and no path borrows from one with fewer hints against it.
     """
     smoothed = dict(scores)
     for at in [*range(len(blocks)), *reversed(range(len(blocks)))]:
@@ -135,7 +163,7 @@ def _smoothed(
             continue
         for offset, nearness in _KERNEL.items():
             lender = blocks[at + offset].path if 0 <= at + offset < len(blocks) else path
-            if smoothed[lender] > smoothed[path]:
+            if smoothed[lender] > smoothed[path] and places[lender].weight <= places[path].weight:
                 likeness = _likeness(path, lender, offset > 0, places)
                 smoothed[path] = max(smoothed[path], smoothed[lender] * nearness * likeness)
     return smoothed

@@ -4,10 +4,12 @@ import html
 import re
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from songmart.llm import html_extraction
 from songmart.llm.html_extraction import extract_main_text, main_text
 from songmart.llm.queries import page_texts, read_table
 from tests.llm.corpus import table, with_clashing_columns
@@ -58,6 +60,35 @@ def test_story_stays_whole_and_alone(page):
     assert main_text(page).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "page, stories",
+    [
+        (f"<article><h1>Title</h1>{STORY}<section id=related-work>{STORY}</section></article>", 2),
+        (f"<article><h1>Title</h1>{STORY}<div class=notice>{STORY}</div></article>", 2),
+        (f"<h1>Title</h1><div class='widget Blog'>{STORY}<div id=comments>{REMARKS}</div>", 1),
+        (f"<h1>Title</h1><div class=content-sidebar>{STORY}</div>", 1),
+    ],
+    ids=["section", "notice", "widget", "wrapper"],
+)
+def test_ratios_outweigh_a_misleading_name(page, stories):
+    assert main_text(page).split("\n") == ["Title", *LINES * stories]
+
+
+def test_named_asides_stay_out_of_an_article_and_are_none_themselves():
+    asides = "<div class=ad>Buy now, today!</div><p class=share>Share this</p>"
+    page = f"<article>{STORY}{asides}<section id=comments>{REMARKS}</section></article>"
+    assert main_text(page).split("\n") == LINES
+    assert main_text(f"<nav>{LINKS}</nav>{asides}<footer>All ours.</footer>") == ""
+
+
+def test_ratios_find_the_sample_articles_without_aside_tags_or_names(training_dir, monkeypatch):
+    pages = pq.read_table(f"{training_dir}/pages.parquet")["html"].to_pylist()
+    articles = list(map(main_text, pages))
+    for hints in ("_ASIDE_TAGS", "_ASIDE_NAMES", "_DOUBTFUL_NAMES"):
+        monkeypatch.setattr(html_extraction, hints, frozenset())
+    assert list(map(main_text, pages)) == articles
+
+
 @pytest.mark.parametrize("unfinished", ["<a ", "<!-- >", "</p ", "<?", "<a b='"])
 def test_markup_that_never_ends_is_dropped_quickly(unfinished):
     start = time.monotonic()
