@@ -125,16 +125,18 @@ def chunk_texts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def fit(good: Sequence[bytes], poor: Sequence[bytes], steps: int, work: int, seed: int) -> Network:
     """Train with Adam on batches that are half `good` texts, of label 1, and half `poor` ones.
 
-    Training ends after so many `steps`, or sooner once it has read `work` bytes.
+    All `steps` are run. Where full batches would read over about `work` bytes in all, they hold
+    fewer texts, but at least one of each label. Texts are read whole.
     """
     network, random = Network.untrained(seed), np.random.default_rng(seed)
     means = [np.zeros_like(weights) for weights in network]
     squares = [np.zeros_like(weights) for weights in network]
-    step = read = 0
-    while (progress := max(step / steps, read / work)) < 1:
-        texts, labels, shares = zip(*_draw(poor, 0, random), *_draw(good, 1, random))
+    pair_bytes = sum(sum(map(len, texts)) / len(texts) for texts in (good, poor))
+    pairs = int(np.clip(work / max(steps * pair_bytes, 1), 1, _TEXTS_PER_STEP // 2))
+    for step in range(1, steps + 1):
+        progress = (step - 1) / steps
+        texts, labels, shares = zip(*_draw(poor, 0, pairs, random), *_draw(good, 1, pairs, random))
         slopes = network.gradient(texts, np.array(labels), np.array(shares))
-        step, read = step + 1, read + sum(map(len, texts))
         for weights, mean, square, slope in zip(network, means, squares, slopes):
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope**2 - square)
@@ -143,7 +145,7 @@ def fit(good: Sequence[bytes], poor: Sequence[bytes], steps: int, work: int, see
     return network
 
 
-def _draw(texts: Sequence[bytes], label: int, random: np.random.Generator) -> list[tuple]:
+def _draw(texts: Sequence[bytes], label: int, size: int, random: np.random.Generator) -> list[tuple]:
     """Half a batch. A text that is drawn several times comes once, with a larger share."""
-    drawn = Counter(random.integers(len(texts), size=_TEXTS_PER_STEP // 2).tolist())
-    return [(texts[at], label, times / _TEXTS_PER_STEP) for at, times in drawn.items()]
+    drawn = Counter(random.integers(len(texts), size=size).tolist())
+    return [(texts[at], label, times / (2 * size)) for at, times in drawn.items()]

@@ -12,9 +12,8 @@ from songmart.operators.frames import stack
 from songmart.operators.ranking import first_per_group
 from songmart.storage.scratch import Scratch
 
-# Training reads at most this many times the bytes that a sample may have, and that it does have.
+# Batches are sized to read at most about this many times the bytes that a sample may have.
 _READINGS_OF_LIMIT = 4
-_READINGS_OF_SAMPLE = 100
 
 
 def train_classifier(
@@ -31,6 +30,9 @@ def train_classifier(
     of either for each label. Its odds are then set to how common the two labels are among all
     labelled documents. With only one label, or none, every text gets those odds.
 
+    All `steps` are run, each on 24 texts. If that would read over four times `max_bytes`, a step
+    draws fewer texts, down to one of each label.
+
     A null text is empty. Labels that are null or neither 0 nor 1 are ignored, and of several for
     one document the lowest counts.
     """
@@ -43,9 +45,7 @@ def train_classifier(
     poor, good = (utf8_bytes(sample.filter(pc.field("quality") == q)["text"]) for q in (0, 1))
     network = Network.untrained(seed)
     if good and poor:
-        sample_bytes = sum(len(text) + 1 for text in good + poor)
-        work = min(_READINGS_OF_LIMIT * max_bytes, _READINGS_OF_SAMPLE * sample_bytes)
-        network = fit(good, poor, steps, work, seed)
+        network = fit(good, poor, steps, _READINGS_OF_LIMIT * max_bytes, seed)
     return network.with_odds_times((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
 
 

@@ -75,6 +75,21 @@ def test_sample_keeps_to_its_bounds_and_holds_whole_texts(spark, monkeypatch):
     assert seen == [([b"g" * 10] * 20, [b"p" * 100] * 5)]
 
 
+def test_every_step_is_run_however_long_the_texts(spark, monkeypatch):
+    batches, gradient = [], Network.gradient
+    monkeypatch.setattr(
+        Network, "gradient", lambda *given: batches.append(given[1]) or gradient(*given)
+    )
+    clean = [prose(random.Random(seed), 150) for seed in range(12)]
+    # Junk that is made up for the test.
+    texts = clean + [text.replace(" ", " $$ ") for text in clean]
+    labels = table(spark, [(at, int(at < 12)) for at in range(0, 24, 2)], LABELS)
+    network = train_classifier(documents(spark, texts), labels, max_bytes=20_000)
+    whole = [text.encode() for text in texts]
+    assert len(batches) == 400 and all(set(batch) <= set(whole) for batch in batches)
+    assert network.probabilities(whole) == pytest.approx([1] * 12 + [0] * 12, abs=0.1)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1), (9, 0)], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, ["some", None])
