@@ -11,7 +11,7 @@ from songmart.functions.money import line_amount
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_distinct_rows
 from songmart.plans.dimensions import TIME_PARTS, time_columns
-from songmart.plans.sales import PRICING, SALE_KEY, purchases, with_invoice, with_track
+from songmart.plans.sales import PRICING, SALE_KEY, lines_of, purchases, with_invoice
 from songmart.session import run_together
 from songmart.sources.shop import Shop
 from songmart.sources.stored_mart import MART_COLUMNS
@@ -37,7 +37,7 @@ def fact_rows(shop: Shop, dimension: Callable[[str], DataFrame]) -> DataFrame:
     steps += [lambda: shop.line_cuts, lambda: shop.hot_invoices]
     *dimensions, cuts, _ = run_together(shop.spark, call, steps)
     invoices = _keyed_invoices(shop, *dimensions)
-    billed = with_invoice(with_track(shop.lines(), shop), shop, invoices)
+    billed = with_invoice(lines_of(shop, shop.unique("tracks")), shop, invoices)
     numbered = numbered_sales(billed.select(*SALE_COLUMNS), SALE_KEY, cuts)
     return numbered.select(*MART_COLUMNS["fact_sales"])
 

@@ -14,7 +14,7 @@ from songmart.functions.calendar import day_of, second_of_day
 from songmart.functions.money import LARGE_COUNT
 from songmart.functions.text import street_of
 from songmart.operators.joins import lookup
-from songmart.plans.sales import MEASURES, measures, with_invoice, with_known_genre
+from songmart.plans.sales import MEASURES, lines_of, measures, with_invoice, with_known_genre
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
@@ -26,7 +26,7 @@ class MultipliedStar(LiveStar):
 
     def facts(self, *columns: str) -> DataFrame:
         of_track = ["genre_id"] if "genre_id" in columns else []
-        lines = lookup(self.shop.lines(), self._track_rows(*of_track), "track_id")
+        lines = lines_of(self.shop, self._track_rows(*of_track))
         line_copies = F.col("stored_rows") * F.col("track_rows").cast(LARGE_COUNT)
         return self._billed(with_known_genre(lines, self.shop), line_copies, *columns)
 

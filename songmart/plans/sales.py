@@ -43,8 +43,8 @@ _COARSE = {"year", "month_no", "employee_id"}
 
 def sold_lines(shop: Shop, *columns: str) -> DataFrame:
     """The sales with copies left in, for callers that reduce them to a set anyway."""
-    lines = with_track(shop.lines(), shop, *_among(columns, _TRACK_COLUMNS))
-    return _billed(lines, shop, columns)
+    lines = lines_of(shop, shop.unique("tracks", *_among(columns, _TRACK_COLUMNS)))
+    return _billed(with_known_genre(lines, shop), shop, columns)
 
 
 def sales(shop: Shop, *columns: str) -> DataFrame:
@@ -103,6 +103,14 @@ def purchases(shop: Shop, *columns: str) -> DataFrame:
     return known.select("invoice_id", *columns)
 
 
+def lines_of(shop: Shop, tracks: DataFrame) -> DataFrame:
+    """The shop's lines joined to `tracks`, which have one row per id. A best seller is salted."""
+    hot, partitions = shop.hot_tracks, shop.line_partitions
+    return salted_lookup(
+        shop.lines(), tracks, "track_id", hot, "invoice_line_id", partitions=partitions
+    ).drop("salt")
+
+
 def with_track(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     """The rows whose track exists, with its `columns` as `catalog` gives them."""
     return with_known_genre(lookup(rows, shop.unique("tracks", *columns), "track_id"), shop)
@@ -133,10 +141,11 @@ def with_invoice(
     one shuffle serves the join, their removal and any total per invoice. A hot invoice is salted.
 
     The join always sorts, and so can spill. Left to choose, the planner would broadcast lines
-    whose files are small, however many rows they hold, and join them in a task or two.
+    whose files are small, however many rows they hold, and join them in a task or two. More lines
+    get more tasks, so that the memory of one does not grow with the shop.
     """
-    merged = invoices.hint("merge")
-    return salted_lookup(lines, merged, "invoice_id", shop.hot_invoices, "invoice_line_id", how)
+    merged, hot, partitions = invoices.hint("merge"), shop.hot_invoices, shop.line_partitions
+    return salted_lookup(lines, merged, "invoice_id", hot, "invoice_line_id", how, partitions)
 
 
 def without_copies(billed_lines: DataFrame) -> DataFrame:

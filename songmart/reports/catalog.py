@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from songmart.functions.bitmaps import distinct_in_block, id_block
 from songmart.functions.money import or_zero
+from songmart.operators.frames import portioned
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import cumulative_counts
 from songmart.operators.ranking import top_per_group
@@ -69,10 +70,11 @@ def whole_album_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(shop.unique("albums"), "album_id", "left_semi")
     )
     sold = sold_lines(shop, "invoice_id", "customer_id", "album_id", "track_id")
+    collected = portioned(sold, shop.line_partitions, "customer_id", "album_id")
 
-    def complete_sets(owner: str, name: str) -> DataFrame:
+    def complete_sets(lines: DataFrame, owner: str, name: str) -> DataFrame:
         return (
-            sold.groupBy(owner, "album_id", id_block("track_id"))
+            lines.groupBy(owner, "album_id", id_block("track_id"))
             .agg(distinct_in_block("track_id").alias("track_count"))
             .groupBy(owner, "album_id")
             .agg(*summed("track_count"))
@@ -82,8 +84,8 @@ def whole_album_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     size = ["album_id", "track_count"]
     return (
-        albums.join(complete_sets("invoice_id", "whole_invoices"), size, "left")
-        .join(complete_sets("customer_id", "whole_customers"), size, "left")
+        albums.join(complete_sets(sold, "invoice_id", "whole_invoices"), size, "left")
+        .join(complete_sets(collected, "customer_id", "whole_customers"), size, "left")
         .fillna(0)
     )
 

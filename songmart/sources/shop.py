@@ -6,6 +6,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from songmart.operators.frames import partitions_for
 from songmart.operators.numbering import range_cuts
 from songmart.operators.salting import hot_keys
 from songmart.sources.schemas import TABLES
@@ -88,25 +89,38 @@ class Shop:
         one line has enough of them to swamp a task, they are folded first.
         """
         stored = self.table("invoice_lines")
-        if self.hot_invoices and hot_keys(self._line_ids, "invoice_line_id"):
+        if self.hot_invoices and self._hot("invoice_line_id"):
             return stored.groupBy(*stored.columns).agg(F.count("*").alias("stored_rows"))
         return stored.withColumn("stored_rows", F.lit(1))
 
+    @cached_property
+    def line_partitions(self) -> int | None:
+        """Into how many partitions the lines must be shuffled; see `partitions_for`."""
+        return partitions_for(self._stored_lines)
+
     @cached_property
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""
-        return hot_keys(self._line_ids, "invoice_id")
+        return self._hot("invoice_id")
+
+    @cached_property
+    def hot_tracks(self) -> list[int | None]:
+        """The track ids that would swamp one of the `line_partitions`, if there are such."""
+        return self._hot("track_id") if self.line_partitions else []
 
     @cached_property
     def line_cuts(self) -> list[Row]:
         """Pairs of invoice id and line id that cut the lines into ranges of near equal size."""
-        return range_cuts(self._line_ids, self._line_ids.columns)
+        ids = self._stored_lines.select("invoice_id", "invoice_line_id")
+        return range_cuts(ids, ids.columns)
+
+    def _hot(self, key: str) -> list[int | None]:
+        return hot_keys(self._stored_lines, key, partitions=self.line_partitions)
 
     @property
-    def _line_ids(self) -> DataFrame:
-        """The ids of the lines as stored, which are cheap to sample when a plan is made."""
-        stored = self.table("invoice_lines") if self._raw_lines is None else self._raw_lines
-        return stored.select("invoice_id", "invoice_line_id")
+    def _stored_lines(self) -> DataFrame:
+        """The lines as stored, which are cheap to count and to sample when a plan is made."""
+        return self.table("invoice_lines") if self._raw_lines is None else self._raw_lines
 
     @cached_property
     def _invoice_count(self) -> int:
