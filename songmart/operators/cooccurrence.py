@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import spread, stack
+from songmart.operators.frames import partitions_for, portioned, spread, stack
 from songmart.operators.joins import lookup
 from songmart.operators.ranking import top_per_group
+from songmart.operators.salting import even_lookup
 from songmart.storage.scratch import Scratch
 
 # Items are only ever paired in blocks of about this many. A basket with more is a large one.
@@ -26,17 +27,19 @@ def frequent_pairs(
     aside are then only looked up. So a basket that holds the whole catalog yields no pair at all.
     """
     counts = scratch.keep(entries.groupBy("item").count().where(F.col("count") >= min_count))
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = scratch.keep(_sizes(entries))
     large = scratch.keep(sizes.where(F.col("size") > block_items))
-    frequent = lookup(entries, counts, "item", "left_semi")
+    partitions = partitions_for(entries)
+    frequent = even_lookup(entries, counts.select("item"), "item", "basket", partitions)
 
     in_small = lookup(frequent, large, "basket", "left_anti")
-    met = _pairs_within(_blocks(in_small, "basket"))
+    met = _pairs_within(_blocks(portioned(in_small, partitions, "basket"), "basket"))
+    most_met = _pair_count(sizes.where(F.col("size") <= block_items))
     if large.isEmpty():
-        pairs = _counted(met)
+        pairs = _counted_in_portions(met, most_met)
     else:
         in_large = scratch.keep(lookup(frequent, large, "basket"))
-        pairs = _with_large_baskets(met, in_large, min_count, block_items, scratch)
+        pairs = _with_large_baskets(met, most_met, in_large, min_count, block_items, scratch)
 
     pairs = pairs.where(F.col("together") >= min_count)
     for side in ("a", "b"):
@@ -45,7 +48,12 @@ def frequent_pairs(
 
 
 def _with_large_baskets(
-    met: DataFrame, in_large: DataFrame, min_count: int, block_items: int, scratch: Scratch
+    met: DataFrame,
+    most_met: int,
+    in_large: DataFrame,
+    min_count: int,
+    block_items: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Count the pairs that `met` in small baskets together with those of the large ones."""
     aside = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], min_count - 1)
@@ -55,7 +63,8 @@ def _with_large_baskets(
         .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     )
     blocks = _blocks(expanded, "basket", "blocks", "block")
-    found = scratch.keep(_counted(stack([met, _pairs_within(blocks), _pairs_across(blocks)])))
+    all_met = stack([met, _pairs_within(blocks), _pairs_across(blocks)])
+    found = scratch.keep(_counted_in_portions(all_met, most_met + _pair_count(_sizes(expanded))))
 
     aside = aside.groupBy("item").agg(F.collect_list("basket"))
     unchecked = found
@@ -69,6 +78,15 @@ def _with_large_baskets(
     return both.groupBy("a", "b").agg(F.sum("together").alias("together"))
 
 
+def _sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _pair_count(sizes: DataFrame) -> int:
+    size = F.col("size")
+    return int(sizes.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0)
+
+
 def _blocks(entries: DataFrame, *key: str) -> DataFrame:
     return entries.groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
@@ -95,5 +113,10 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _counted_in_portions(pairs: DataFrame, at_most: int) -> DataFrame:
+    """Few pairs repeat within a task, so many of them are dealt out before they are counted."""
+    return _counted(portioned(pairs, partitions_for(pairs, at_most), "a", "b"))
+
+
 def _counted(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
