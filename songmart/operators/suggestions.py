@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songmart.operators.frames import spread
+from songmart.operators.frames import partitions_for, portioned, spread
 from songmart.operators.joins import lookup
 from songmart.operators.numbering import number_rows
 from songmart.operators.ranking import top_per_group
+from songmart.operators.salting import even_lookup
 from songmart.storage.scratch import Scratch
 
 _SHELF = ("kind", "shelf")
@@ -33,13 +34,17 @@ def best_unowned(
     """
     shelved = holdings.select("owner", "item", F.posexplode(F.array(*weights)).alias(*_SHELF))
     stock = _stock(shelved.dropna(), scratch)
-    walks = _walks(shelved, stock, F.array(*weights.values())[F.col("kind")], count)
+    walks = scratch.keep(_walks(shelved, stock, F.array(*weights.values())[F.col("kind")], count))
+    steps = walks.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
+    partitions = partitions_for(walks, max(steps, holdings.count()))
+    placed = stock.select("place", "kind", "item", "holders")
+    owned = portioned(holdings.select("owner", "item"), partitions, "owner", "item")
 
     score = F.col("worth") * F.col("holders")
     by_kind = [F.max(F.when(F.col("kind") == no, score)).alias(k) for no, k in enumerate(weights)]
     offers = (
-        lookup(_places(walks), stock.select("place", "kind", "item", "holders"), "place")
-        .join(holdings.select("owner", "item"), ["owner", "item"], "left_anti")
+        even_lookup(_places(walks), placed, "place", "owner", partitions)
+        .join(owned, ["owner", "item"], "left_anti")
         .groupBy("owner", "item")
         .agg(F.max(score).alias("score"), *by_kind)
     )
@@ -64,7 +69,7 @@ def _walks(shelved: DataFrame, stock: DataFrame, weight: Column, count: int) ->
     at_front = F.col("place") < F.col("first") + 2 * count
     in_the_way = F.when(F.col("at_front") <= count, F.col("at_front")).otherwise(F.col("held"))
     return (
-        lookup(shelved, stock, [*_SHELF, "item"])
+        even_lookup(shelved, stock, "item", "owner", partitions_for(shelved), also_on=_SHELF)
         .groupBy("owner", "kind", "first", "last", "total")
         .agg(F.count("*").alias("held"), F.count_if(at_front).alias("at_front"))
         .select(
