@@ -1,11 +1,14 @@
 """Exact search for sets with a high Jaccard similarity, without comparing all pairs.
 
-Three bounds rule a pair out before the sets meet, and none of them can lose a true pair:
+Four bounds rule a pair out before the sets meet, and none of them can lose a true pair:
 
 * Prefix. With items in order of rarity, similar sets share one of their first few. So a popular
   item pairs nobody, although it counts in the similarity like any other.
 * Position. What is left of both sets behind that first shared item must be enough (Xiao et al.,
   "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+* Count. With prefixes that are longer by some spare items, similar sets share that many more of
+  them (Wang et al., "Can We Beat the Prefix Filtering?", 2012). This parts sets that are too long
+  for their signatures, and whose items cost most to bring together.
 * Signature. Each item flips one bit of a short signature, so the sets differ in at least as many
   items as their signatures do in bits.
 
@@ -135,31 +138,41 @@ class SimilarSets:
         )
 
     def _prefixes(self) -> DataFrame:
-        """The items of each slice that may be the first it shares; `rest` counts from there on."""
+        """A slice's items that may be among the first it shares; `rest` counts from there on."""
+        reach = F.col("rest") + self._spare("length")
         return (
             self._slices.select("*", F.posexplode("items").alias("place", "item"))
             .withColumn("rest", F.col("length") - F.col("place"))
             .where(F.col("place") >= F.col("unshared"))
-            .where(_is_share(F.col("rest"), F.col("length"), self.threshold))
+            .where(_is_share(reach, F.col("length"), self.threshold))
             .select("owner", "is_own_cut", "length", "rest", *_SIGNATURE, *_MEETING)
         )
 
+    def _spare(self, length: str) -> Column:
+        """By how many items a prefix is extended: always fewer than a similar pair shares."""
+        share = self.threshold * (1 - self.threshold) / 4
+        return F.floor(F.col(length) * float(share))
+
     def _candidates(self, seekers: DataFrame, members: DataFrame, key: Sequence[str]) -> DataFrame:
         """The pairs that pass all bounds. The prefixes of `seekers` look for shorter `members`."""
         overlap = self.threshold / (1 + self.threshold)
-        shorter = members.where(_is_share(F.col("rest"), 2 * F.col("length"), overlap))
+        reach = F.col("rest") + self._spare("length")
+        shorter = members.where(_is_share(reach, 2 * F.col("length"), overlap))
         shorter = shorter.toDF(*(c if c in key else f"other_{c}" for c in shorter.columns))
         met = fan_out(seekers, shorter, key, "other_owner", self.tile_rows)
 
-        both = F.col("length") + F.col("other_length")
+        both, spare = F.col("length") + F.col("other_length"), self._spare("other_length")
         differing = sum(F.bit_count(F.col(w).bitwiseXOR(F.col(f"other_{w}"))) for w in _SIGNATURE)
         is_shorter = (F.col("other_length") < F.col("length")) | (
             (F.col("other_length") == F.col("length")) & (F.col("other_owner") < F.col("owner"))
         )
         passed = (
             met.where(is_shorter & (F.col("is_own_cut") | F.col("other_is_own_cut")))
-            .where(_is_share(F.least("rest", "other_rest"), both, overlap))
+            .where(_is_share(F.least("rest", "other_rest") + spare, both, overlap))
             .where(_is_share(both - differing, 2 * both, overlap))
+            .groupBy("owner", "other_owner", "slices", spare.alias("spare"))
+            .count()
+            .where(F.col("count") > F.col("spare"))
         )
         return _ordered(passed, "owner", "other_owner")
 

@@ -100,3 +100,21 @@ def test_suggestions_equal_scoring_every_item(spark):
     with Scratch(spark) as scratch:
         best = best_unowned(holdings, {"own": F.col("held"), "shared": F.lit(3)}, count, scratch)
         assert rows_of(best.select("owner", "position", "item")) == expected
+
+
+def test_long_sets_that_share_a_few_rare_items_are_not_compared(spark, monkeypatch):
+    chance, threshold = random.Random(5), Fraction(1, 2)
+    sets = {owner: set(chance.sample(range(6000), 600)) for owner in range(40)}
+    # Just similar enough, and all that these two share is commoner than all that they don't.
+    sets |= {40: set(range(7000, 7600)), 41: set(range(7200, 7800))}
+    compared, verified = set(), SimilarSets._verified
+
+    def note_and_verify(search, candidates):
+        compared.update(rows_of(candidates.select("a", "b")))
+        return verified(search, candidates)
+
+    monkeypatch.setattr(SimilarSets, "_verified", note_and_verify)
+    with Scratch(spark) as scratch:
+        pairs = rows_of(SimilarSets(entries_of(spark, sets), threshold, scratch).pairs())
+    assert pairs == similar_pairs(sets, threshold) == [(40, 41, 400, 800)]
+    assert compared == {(40, 41)}
