@@ -56,13 +56,16 @@ def sales_totals(shop: Shop, *grain: str) -> DataFrame:
     """`MEASURES` for each combination of the `grain` columns that has a sale.
 
     Where that makes them few, lines are summed by track before they meet the catalog. They are
-    then shuffled only once, and no track is hot any more.
+    then shuffled only once, and no track is hot any more. In a large shop, totals by track would
+    be too many for the tasks they get, so its lines meet the catalog first, in `line_partitions`.
     """
     of_track = _among(grain, _TRACK_COLUMNS)
     own = [column for column in grain if column not in ("track_id", *of_track)]
     if "track_id" not in grain and not _COARSE.issuperset(own):
         return sales(shop, *grain, *PRICING).groupBy(*grain).agg(*measures())
     lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, "track_id", *own, *PRICING]))
+    if shop.line_partitions and "track_id" not in grain:
+        return _on_tracks(lines, shop, catalog(shop, *of_track)).groupBy(*grain).agg(*measures())
     by_track = with_track(lines.groupBy("track_id", *own).agg(*measures()), shop, *of_track)
     return by_track if "track_id" in grain else by_track.groupBy(*grain).agg(*summed(*MEASURES))
 
@@ -105,10 +108,7 @@ def purchases(shop: Shop, *columns: str) -> DataFrame:
 
 def lines_of(shop: Shop, tracks: DataFrame) -> DataFrame:
     """The shop's lines joined to `tracks`, which have one row per id. A best seller is salted."""
-    hot, partitions = shop.hot_tracks, shop.line_partitions
-    return salted_lookup(
-        shop.lines(), tracks, "track_id", hot, "invoice_line_id", partitions=partitions
-    ).drop("salt")
+    return _on_tracks(shop.lines(), shop, tracks)
 
 
 def with_track(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
@@ -161,5 +161,11 @@ def _billed(lines: DataFrame, shop: Shop, columns: Sequence[str]) -> DataFrame:
     return with_invoice(lines, shop, purchases(shop, *of_invoice)).select(*wanted)
 
 
+def _on_tracks(lines: DataFrame, shop: Shop, tracks: DataFrame) -> DataFrame:
+    hot, partitions = shop.hot_tracks, shop.line_partitions
+    found = salted_lookup(lines, tracks, "track_id", hot, "invoice_line_id", partitions=partitions)
+    return found.drop("salt")
+
+
 def _among(columns: Sequence[str], allowed: Container[str]) -> list[str]:
     return [column for column in columns if column in allowed]
