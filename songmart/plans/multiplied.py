@@ -14,7 +14,14 @@ from songmart.functions.calendar import day_of, second_of_day
 from songmart.functions.money import LARGE_COUNT
 from songmart.functions.text import street_of
 from songmart.operators.joins import lookup
-from songmart.plans.sales import MEASURES, lines_of, measures, with_invoice, with_known_genre
+from songmart.plans.sales import (
+    MEASURES,
+    lines_of,
+    measures,
+    with_buyer,
+    with_invoice,
+    with_known_genre,
+)
 from songmart.plans.star import LiveStar
 from songmart.sources.shop import Shop
 
@@ -69,9 +76,8 @@ def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
     staff = shop.table("employees").withColumn("street", street_of("address"))
     customers = shop.table("shop_customers").withColumnRenamed("support_rep_id", "employee_id")
 
-    invoices = _count_rows(stored, "invoice_rows", *stored.columns)
     buyers = _count_rows(customers, "customer_rows", "customer_id", "employee_id")
-    invoices = lookup(invoices, buyers, "customer_id")
+    invoices = with_buyer(stored, shop, buyers)
     copies = F.col("invoice_rows").cast(LARGE_COUNT) * F.col("customer_rows")
     outer_joins = {
         "employee_id": _count_rows(staff, "employee_id_rows", "employee_id"),

@@ -132,6 +132,26 @@ def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return null_if_unknown(known, shop.unique("employees"), "employee_id")
 
 
+def with_buyer(invoices: DataFrame, shop: Shop, customers: DataFrame) -> DataFrame:
+    """Join `invoices` to `customers`, which have one row per id, and fold their copies.
+
+    Each invoice comes once, with its number of `invoice_rows`. Copies share a customer, so in a
+    large shop one shuffle into `line_partitions` serves both steps. A hot customer is salted, and
+    copies that would swamp a task are folded first.
+    """
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop("invoice_rows").columns).agg(*summed("invoice_rows"))
+
+    stored, partitions = invoices.withColumn("invoice_rows", F.lit(1)), shop.line_partitions
+    if partitions is None:
+        return lookup(folded(stored), customers, "customer_id")
+    rows = folded(stored) if shop.has_crowded_invoice else stored
+    merged, hot = customers.hint("merge"), shop.hot_customers
+    known = salted_lookup(rows, merged, "customer_id", hot, "invoice_id", partitions=partitions)
+    return folded(known).drop("salt")
+
+
 def with_invoice(
     lines: DataFrame, shop: Shop, invoices: DataFrame, how: str = "inner"
 ) -> DataFrame:

@@ -108,6 +108,16 @@ class Shop:
         """The track ids that would swamp one of the `line_partitions`, if there are such."""
         return self._hot("track_id") if self.line_partitions else []
 
+    @cached_property
+    def hot_customers(self) -> list[int | None]:
+        """The customer ids whose invoices would swamp one of the `line_partitions`."""
+        return self._hot_on_invoices("customer_id") if self.line_partitions else []
+
+    @cached_property
+    def has_crowded_invoice(self) -> bool:
+        """Whether the copies of one invoice would swamp one of the `line_partitions`."""
+        return bool(self.hot_customers and self._hot_on_invoices("invoice_id"))
+
     @cached_property
     def line_cuts(self) -> list[Row]:
         """Pairs of invoice id and line id that cut the lines into ranges of near equal size."""
@@ -117,6 +127,9 @@ class Shop:
     def _hot(self, key: str) -> list[int | None]:
         return hot_keys(self._stored_lines, key, partitions=self.line_partitions)
 
+    def _hot_on_invoices(self, key: str) -> list[int | None]:
+        return hot_keys(self.table("invoices"), key, partitions=self.line_partitions)
+
     @property
     def _stored_lines(self) -> DataFrame:
         """The lines as stored, which are cheap to count and to sample when a plan is made."""

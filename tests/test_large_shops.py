@@ -20,6 +20,7 @@ TASKS = 11
 
 # How a plan lists the columns that it reads from a table.
 LINES = r"invoice_id#\d+L,track_id#"
+INVOICES = r"invoice_id#\d+L,customer_id#"
 
 
 def busy_tables() -> dict[str, list[dict]]:
@@ -92,3 +93,23 @@ def shuffles_of(columns: str, plan: str) -> list[tuple[str, int]]:
 def test_coarse_totals_never_gather_a_row_for_each_track(run_large, busy_dir, job):
     shuffles = shuffles_of(LINES, run_large(job, busy_dir))
     assert [count for keys, count in shuffles if "track_id" in keys] == [TASKS]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "legacy_inflation_report",
+    ],
+)
+def test_invoices_lose_their_copies_where_they_meet_their_customers(run_large, busy_dir, job):
+    shuffles = shuffles_of(INVOICES, run_large(job, busy_dir))
+    by_id = [step for step in shuffles if step[0].startswith(("customer_id", "invoice_id"))]
+    assert by_id == [("customer_id, salt", TASKS), ("invoice_id", TASKS)]
+
+
+def test_crowd_of_invoice_copies_is_folded_first_and_still_counted(run_large, tmp_path):
+    tables = busy_tables()
+    tables["invoices"] += 200 * tables["invoices"][-1:]
+    plan = run_large("legacy_inflation_report", write_export(tmp_path, **tables))
+    folding, by_customer, *_ = shuffles_of(INVOICES, plan)
+    assert folding[0].startswith("invoice_id, ") and by_customer == ("customer_id, salt", TASKS)
