@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from songmart.functions.calendar import day_of, month_number, week_of
 from songmart.functions.money import money_sum
+from songmart.operators.frames import portioned
 from songmart.operators.joins import lookup, null_if_unknown
 from songmart.operators.ranking import one_per_key
-from songmart.operators.salting import salted_lookup
+from songmart.operators.salting import salted_lookup, salted_portions
 from songmart.sources.schemas import TABLES
 from songmart.sources.shop import Shop
 
@@ -66,10 +67,26 @@ def sales_totals(shop: Shop, *grain: str) -> DataFrame:
     lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, "track_id", *own, *PRICING]))
     if shop.line_partitions and "track_id" not in grain:
         return _on_tracks(lines, shop, catalog(shop, *of_track)).groupBy(*grain).agg(*measures())
-    by_track = with_track(lines.groupBy("track_id", *own).agg(*measures()), shop, *of_track)
+    by_track = with_track(track_totals(lines, shop, measures(), *own), shop, *of_track)
     return by_track if "track_id" in grain else by_track.groupBy(*grain).agg(*summed(*MEASURES))
 
 
+def track_totals(
+    lines: DataFrame, shop: Shop, aggregates: Sequence[Column], *columns: str
+) -> DataFrame:
+    """The `MEASURES` that `aggregates` give for each track and `columns` of the shop's `lines`.
+
+    The totals of a large shop lie by track in its `line_partitions`, which joins on the track
+    then keep to. A best seller is summed in parts first.
+    """
+    keys, partitions = ("track_id", *columns), shop.line_partitions
+    if not shop.hot_tracks:
+        return portioned(lines, partitions, "track_id").groupBy(*keys).agg(*aggregates)
+    even = salted_portions(lines, "track_id", shop.hot_tracks, "invoice_line_id", partitions)
+    parts = even.groupBy(*keys, "salt").agg(*aggregates)
+    return portioned(parts, partitions, "track_id").groupBy(*keys).agg(*summed(*MEASURES))
+
+
 def sale_counts(shop: Shop, *grain: str) -> DataFrame:
     """Just the `sale_count` of `sales_totals`, which saves reading quantities and prices."""
     return sales_totals(shop, *grain).select(*grain, "sale_count")

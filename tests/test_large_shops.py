@@ -118,3 +118,20 @@ def test_crowd_of_invoice_copies_is_folded_first_and_still_counted(run_large, tm
     plan = run_large("legacy_inflation_report", write_export(tmp_path, **tables))
     folding, by_customer, *_ = shuffles_of(INVOICES, plan)
     assert folding[0].startswith("invoice_id, ") and by_customer == ("customer_id, salt", TASKS)
+
+
+def test_tracks_take_one_shuffle_if_none_is_hot(run_large, odd_dir, monkeypatch):
+    monkeypatch.setattr(Shop, "hot_tracks", [])
+    shuffles = shuffles_of(LINES, run_large("artist_album_revenue", odd_dir))
+    assert [step for step in shuffles if "track_id" in step[0]] == [("track_id", TASKS)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "artist_album_revenue",
+    ],
+)
+def test_track_totals_sum_a_best_seller_in_parts(run_large, busy_dir, job):
+    shuffles = shuffles_of(LINES, run_large(job, busy_dir))
+    assert shuffles[1:3] == [("track_id, salt", TASKS), ("track_id", TASKS)]
