@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from songmart.functions.bitmaps import distinct_in_block, id_block
+from songmart.functions.bitmaps import id_bit, id_block
 from songmart.functions.calendar import month_start, second_of_day
 from songmart.functions.money import MONEY, or_zero, ratio
+from songmart.operators.frames import portioned
 from songmart.periods import REPORT_YEARS
 from songmart.plans.months import genre_months
 from songmart.plans.sales import sales_totals, summed
@@ -55,12 +56,22 @@ def additive_rollup(
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated sales by day, month, quarter, year and decade, with exact invoices and customers."""
+    """Dated sales by day, month, quarter, year and decade, with exact invoices and customers.
+
+    Invoices are summed by day and block of customers before the levels copy them. However much
+    its customers buy, a block then has one row a day, and one task can total all its periods.
+    """
+    shop = Shop.open(spark, data_dir)
     totals = ("sale_count", "invoice_count", "units", "revenue")
     visits = (
-        sales_totals(Shop.open(spark, data_dir), "invoice_id", "customer_id", "day")
+        sales_totals(shop, "invoice_id", "customer_id", "day")
         .where(F.col("day").isNotNull())
-        .withColumn("invoice_count", F.lit(1))
+        .withColumns({"invoice_count": F.lit(1), "block": id_block("customer_id")})
+    )
+    days = (
+        portioned(visits, shop.line_partitions, "block", "day")
+        .groupBy("block", "day")
+        .agg(*summed(*totals), F.bit_or(id_bit("customer_id")).alias("buyers"))
     )
     year = F.year("day")
     starts = {
@@ -75,9 +86,10 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         for level, start in starts.items()
     )
     return (
-        visits.select(F.inline(F.array(*periods)), "customer_id", *totals)
-        .groupBy("level", "period_start", id_block("customer_id"))
-        .agg(*summed(*totals), distinct_in_block("customer_id").alias("customer_count"))
+        portioned(days, shop.line_partitions, "block")
+        .select(F.inline(F.array(*periods)), "block", "buyers", *totals)
+        .groupBy("level", "period_start", "block")
+        .agg(*summed(*totals), F.bit_count(F.bit_or("buyers")).alias("customer_count"))
         .groupBy("level", "period_start")
         .agg(*summed("sale_count", "invoice_count", "customer_count", "units", "revenue"))
     )

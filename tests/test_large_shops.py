@@ -137,3 +137,9 @@ def test_tracks_take_one_shuffle_if_none_is_hot(run_large, odd_dir, monkeypatch)
 def test_track_totals_sum_a_best_seller_in_parts(run_large, busy_dir, job):
     shuffles = shuffles_of(LINES, run_large(job, busy_dir))
     assert shuffles[1:3] == [("track_id, salt", TASKS), ("track_id", TASKS)]
+
+
+def test_calendar_levels_are_made_after_the_customers_are_dealt_out(run_large, busy_dir):
+    *_, by_day, by_block, by_period = shuffles_of(LINES, run_large("calendar_rollup", busy_dir))
+    assert (by_day, by_block) == (("block, day", TASKS), ("block", TASKS))
+    assert by_period[0] == "level, period_start"
