@@ -1,6 +1,7 @@
 """In a large shop, the steps by track, customer and day get more tasks as the lines grow."""
 
 import re
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -24,9 +25,10 @@ INVOICES = r"invoice_id#\d+L,customer_id#"
 
 
 def busy_tables() -> dict[str, list[dict]]:
-    """The odd shop, where one customer buys one track on 200 more invoices."""
+    """The odd shop, where one customer buys one track on 200 more invoices of a reported year."""
     tables = odd_tables()
     invoice, line = known_sale(tables)
+    invoice = {**invoice, "invoice_date": datetime(2024, 5, 1)}
     for new_id in range(10_000, 10_200):
         tables["invoices"].append({**invoice, "invoice_id": new_id})
         tables["invoice_lines"].append({**line, "invoice_id": new_id, "invoice_line_id": new_id})
@@ -91,6 +93,7 @@ def shuffles_of(columns: str, plan: str) -> list[tuple[str, int]]:
         "genre_monthly_trend",
         "genre_yearly_revenue_stats",
         "employee_performance_stats",
+        "genre_year_pivot",
     ],
 )
 def test_coarse_totals_never_gather_a_row_for_each_track(run_large, busy_dir, job):
@@ -109,7 +112,7 @@ def test_coarse_totals_never_gather_a_row_for_each_track(run_large, busy_dir, jo
 def test_invoices_lose_their_copies_where_they_meet_their_customers(run_large, busy_dir, job):
     shuffles = shuffles_of(INVOICES, run_large(job, busy_dir))
     by_id = [step for step in shuffles if step[0].startswith(("customer_id", "invoice_id"))]
-    assert by_id == [("customer_id, salt", TASKS), ("invoice_id", TASKS)]
+    assert by_id == [("customer_id, salt", TASKS), ("invoice_id, salt", TASKS)]
 
 
 def test_crowd_of_invoice_copies_is_folded_first_and_still_counted(run_large, tmp_path):
