@@ -18,6 +18,7 @@ from songmart.plans.sales import (
     MEASURES,
     lines_of,
     measures,
+    track_totals,
     with_buyer,
     with_invoice,
     with_known_genre,
@@ -44,7 +45,7 @@ class MultipliedStar(LiveStar):
         if grain != ("track_id",):
             return self.facts(*grain).groupBy(*grain).agg(*self.measures())
         lines = self._billed(self.shop.lines(), F.col("stored_rows"))
-        totals = lines.groupBy(*grain).agg(*self.measures())
+        totals = track_totals(lines, self.shop, self.measures())
         return totals.join(self._track_rows(), "track_id").select(
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
