@@ -139,6 +139,7 @@ def test_tracks_take_one_shuffle_if_none_is_hot(run_large, odd_dir, monkeypatch)
         "composer_performance_stats",
         "composer_performance_as_written",
         "playlist_reach_vs_sales",
+        "top_composers",
     ],
 )
 def test_track_totals_sum_a_best_seller_in_parts(run_large, busy_dir, job):
