@@ -13,7 +13,7 @@ from songmart.sql_specs import sql_spec
 from songmart.storage.scratch import Scratch
 from tests.support.odd_shop import odd_tables
 from tests.support.plans import plan_of
-from tests.support.shops import write_export
+from tests.support.shops import rows_of, write_export
 from tests.support.sql import assert_matches_sql
 
 # More than the session has shuffle partitions.
@@ -151,3 +151,12 @@ def test_calendar_levels_are_made_after_the_customers_are_dealt_out(run_large, b
     *_, by_day, by_block, by_period = shuffles_of(LINES, run_large("calendar_rollup", busy_dir))
     assert (by_day, by_block) == (("block, day", TASKS), ("block", TASKS))
     assert by_period[0] == "level, period_start"
+
+
+def test_forecast_never_gathers_a_row_for_each_track_and_month(large_scale, busy_dir, monkeypatch):
+    expected = rows_of(JOBS["genre_sales_forecast"](large_scale, busy_dir))
+    monkeypatch.setattr(Shop, "line_partitions", TASKS)
+    forecast = JOBS["genre_sales_forecast"](large_scale, busy_dir)
+    shuffles = shuffles_of(LINES, plan_of(forecast))
+    assert [count for keys, count in shuffles if "track_id" in keys] == [TASKS]
+    assert rows_of(forecast) == expected != []
