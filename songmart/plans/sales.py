@@ -44,7 +44,8 @@ _COARSE = {"year", "month_no", "employee_id"}
 
 def sold_lines(shop: Shop, *columns: str) -> DataFrame:
     """The sales with copies left in, for callers that reduce them to a set anyway."""
-    lines = lines_of(shop, shop.unique("tracks", *_among(columns, _TRACK_COLUMNS)))
+    of_track = _among(columns, _TRACK_COLUMNS)
+    lines = lines_of(shop, shop.unique("tracks", *of_track, partitions=shop.track_partitions))
     return _billed(with_known_genre(lines, shop), shop, columns)
 
 
@@ -66,7 +67,8 @@ def sales_totals(shop: Shop, *grain: str) -> DataFrame:
         return sales(shop, *grain, *PRICING).groupBy(*grain).agg(*measures())
     lines = without_copies(_billed(shop.lines(), shop, [*COPY_KEY, "track_id", *own, *PRICING]))
     if shop.line_partitions and "track_id" not in grain:
-        return _on_tracks(lines, shop, catalog(shop, *of_track)).groupBy(*grain).agg(*measures())
+        tracks = catalog(shop, *of_track, partitions=shop.track_partitions)
+        return _on_tracks(lines, shop, tracks).groupBy(*grain).agg(*measures())
     by_track = with_track(track_totals(lines, shop, measures(), *own), shop, *of_track)
     return by_track if "track_id" in grain else by_track.groupBy(*grain).agg(*summed(*MEASURES))
 
@@ -108,9 +110,9 @@ def summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def catalog(shop: Shop, *columns: str) -> DataFrame:
+def catalog(shop: Shop, *columns: str, partitions: int | None = None) -> DataFrame:
     """Each track once, with `columns`. A `genre_id` that names no genre becomes null."""
-    return with_known_genre(shop.unique("tracks", *columns), shop)
+    return with_known_genre(shop.unique("tracks", *columns, partitions=partitions), shop)
 
 
 def purchases(shop: Shop, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from songmart.operators.frames import partitions_for
 from songmart.operators.numbering import range_cuts
-from songmart.operators.salting import hot_keys
+from songmart.operators.salting import even_counts, hot_keys
 from songmart.sources.schemas import TABLES
 
 # The ids of this many lines are small enough to broadcast.
@@ -78,9 +78,14 @@ class Shop:
         """The rows as stored, copies included."""
         return self._open_table(name)
 
-    def unique(self, name: str, *columns: str) -> DataFrame:
-        """The table's key and `columns`, each row once. Copies are folded before the shuffle."""
-        return self.table(name).select(*TABLES[name].key, *columns).distinct()
+    def unique(self, name: str, *columns: str, partitions: int | None = None) -> DataFrame:
+        """The table's key and `columns`, each row once.
+
+        Copies are folded before the shuffle, or else in `partitions`; see `even_counts`.
+        """
+        key = TABLES[name].key
+        rows = self.table(name).select(*key, *columns)
+        return even_counts(rows, key, partitions).drop("count") if partitions else rows.distinct()
 
     def lines(self) -> DataFrame:
         """The invoice lines, fit to be shuffled. Each row stands for a number of `stored_rows`.
@@ -98,6 +103,11 @@ class Shop:
         """Into how many partitions the lines must be shuffled; see `partitions_for`."""
         return partitions_for(self._stored_lines)
 
+    @cached_property
+    def track_partitions(self) -> int | None:
+        """In how many partitions the tracks lose their copies. Only a large shop counts them."""
+        return partitions_for(self.table("tracks")) if self.line_partitions else None
+
     @cached_property
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""
