@@ -121,8 +121,9 @@ def purchases(shop: Shop, *columns: str) -> DataFrame:
     own = [name for name in columns if name not in ("customer_id", *_CUSTOMER_COLUMNS)]
     stored = shop.table("invoices").withColumns(periods)
     invoices = stored.select("invoice_id", "customer_id", *own)
-    known = with_buyer(invoices, shop, _customers(shop, *_among(columns, _CUSTOMER_COLUMNS)))
-    return known.select("invoice_id", *columns)
+    of_customer = _among(columns, _CUSTOMER_COLUMNS)
+    customers = _customers(shop, *of_customer, partitions=shop.customer_partitions)
+    return with_buyer(invoices, shop, customers).select("invoice_id", *columns)
 
 
 def lines_of(shop: Shop, tracks: DataFrame) -> DataFrame:
@@ -196,9 +197,10 @@ def _billed(lines: DataFrame, shop: Shop, columns: Sequence[str]) -> DataFrame:
     return with_invoice(lines, shop, purchases(shop, *of_invoice)).select(*wanted)
 
 
-def _customers(shop: Shop, *columns: str) -> DataFrame:
+def _customers(shop: Shop, *columns: str, partitions: int | None = None) -> DataFrame:
     """Each customer once, with `columns`. An `employee_id` that names no employee becomes null."""
-    stored = shop.unique("shop_customers", *(_CUSTOMER_COLUMNS[name] for name in columns))
+    stored_names = [_CUSTOMER_COLUMNS[name] for name in columns]
+    stored = shop.unique("shop_customers", *stored_names, partitions=partitions)
     customers = stored.toDF("customer_id", *columns)
     if "employee_id" not in columns:
         return customers

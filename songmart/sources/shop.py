@@ -108,6 +108,11 @@ class Shop:
         """In how many partitions the tracks lose their copies. Only a large shop counts them."""
         return partitions_for(self.table("tracks")) if self.line_partitions else None
 
+    @cached_property
+    def customer_partitions(self) -> int | None:
+        """In how many partitions the customers lose their copies. Only a large shop counts them."""
+        return partitions_for(self.table("shop_customers")) if self.line_partitions else None
+
     @cached_property
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""

@@ -18,6 +18,7 @@ from tests.test_large_shops import TASKS, busy_tables, known_sale, shuffles_of
 
 # How a plan lists the columns that it reads from a table.
 TRACKS = r"(?<=\[)track_id#"
+CUSTOMERS = r"(?<=\[)customer_id#"
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,8 @@ def test_twice_the_tracks_get_twice_the_tasks(spark, monkeypatch):
 def test_tracks_lose_their_copies_in_tasks_of_a_fixed_size(run_large, crowded_dir):
     plan = run_large("genre_year_pivot", crowded_dir)
     assert shuffles_of(TRACKS, plan)[0] == ("track_id", TASKS)
+
+
+def test_customers_lose_their_copies_in_tasks_of_a_fixed_size(run_large, crowded_dir):
+    plan = run_large("genre_yearly_revenue_stats", crowded_dir)
+    assert shuffles_of(CUSTOMERS, plan)[0] == ("customer_id", TASKS)
