@@ -14,6 +14,7 @@ from songmart.functions.calendar import day_of, second_of_day
 from songmart.functions.money import LARGE_COUNT
 from songmart.functions.text import street_of
 from songmart.operators.joins import lookup
+from songmart.operators.salting import even_counts
 from songmart.plans.sales import (
     MEASURES,
     lines_of,
@@ -57,7 +58,9 @@ class MultipliedStar(LiveStar):
         return billed.withColumn("copies", F.col("invoice_copies") * line_copies)
 
     def _track_rows(self, *columns: str) -> DataFrame:
-        return _count_rows(self.shop.table("tracks"), "track_rows", "track_id", *columns)
+        tracks = self.shop.table("tracks").select("track_id", *columns)
+        counts = even_counts(tracks, ["track_id"], self.shop.track_partitions)
+        return counts.withColumnRenamed("count", "track_rows")
 
 
 def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
@@ -75,10 +78,10 @@ def _weighted_invoices(shop: Shop, *columns: str) -> DataFrame:
     # The calendar bounds this broadcast: one row per day, and 86,400 seconds in a day.
     calendar = F.broadcast(_count_rows(moments, "rows", "moment"))
     staff = shop.table("employees").withColumn("street", street_of("address"))
-    customers = shop.table("shop_customers").withColumnRenamed("support_rep_id", "employee_id")
+    customers = shop.table("shop_customers").select("customer_id", "support_rep_id")
 
-    buyers = _count_rows(customers, "customer_rows", "customer_id", "employee_id")
-    invoices = with_buyer(stored, shop, buyers)
+    buyers = even_counts(customers, ["customer_id"], shop.customer_partitions)
+    invoices = with_buyer(stored, shop, buyers.toDF("customer_id", "employee_id", "customer_rows"))
     copies = F.col("invoice_rows").cast(LARGE_COUNT) * F.col("customer_rows")
     outer_joins = {
         "employee_id": _count_rows(staff, "employee_id_rows", "employee_id"),

@@ -91,3 +91,12 @@ def test_tracks_lose_their_copies_in_tasks_of_a_fixed_size(run_large, crowded_di
 def test_customers_lose_their_copies_in_tasks_of_a_fixed_size(run_large, crowded_dir):
     plan = run_large("genre_yearly_revenue_stats", crowded_dir)
     assert shuffles_of(CUSTOMERS, plan)[0] == ("customer_id", TASKS)
+
+
+def assert_fixed_tasks_for_tracks_and_customers(plan: str) -> None:
+    assert shuffles_of(TRACKS, plan)[0] == ("track_id", TASKS)
+    assert shuffles_of(CUSTOMERS, plan)[0] == ("customer_id", TASKS)
+
+
+def test_legacy_weights_count_copies_in_tasks_of_a_fixed_size(run_large, crowded_dir):
+    assert_fixed_tasks_for_tracks_and_customers(run_large("fact_sales_as_written", crowded_dir))
