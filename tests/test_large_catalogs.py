@@ -104,3 +104,7 @@ def test_legacy_weights_count_copies_in_tasks_of_a_fixed_size(run_large, crowded
 
 def test_employee_totals_get_their_lookups_from_tasks_of_a_fixed_size(run_large, odd_dir):
     assert_fixed_tasks_for_tracks_and_customers(run_large("employee_performance_stats", odd_dir))
+
+
+def test_team_totals_get_their_lookups_from_tasks_of_a_fixed_size(run_large, crowded_dir):
+    assert_fixed_tasks_for_tracks_and_customers(run_large("manager_team_revenue", crowded_dir))
