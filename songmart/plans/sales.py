@@ -3,7 +3,7 @@
 Callers name the columns they need, so that nothing else is read or shuffled:
 
 * of the line: `invoice_line_id`, `invoice_id`, `track_id`, `quantity` and `unit_price`
-* of the track: `album_id`, `media_type_id`, and `genre_id` if that genre exists
+* of the track: `track_name`, `album_id`, `media_type_id`, and `genre_id` if that genre exists
 * of the invoice: any of its columns, and its `day`, `week`, `month_no` and `year`
 * of the customer: `nationality`, and `employee_id` if their support employee exists
 """
@@ -34,7 +34,7 @@ PRICING = ("quantity", "unit_price")
 # The additive measures. `priced_count` counts the sales that have an amount.
 MEASURES = ("sale_count", "priced_count", "units", "revenue")
 
-_TRACK_COLUMNS = ("album_id", "media_type_id", "genre_id")
+_TRACK_COLUMNS = ("track_name", "album_id", "media_type_id", "genre_id")
 _CUSTOMER_COLUMNS = {"nationality": "country", "employee_id": "support_rep_id"}
 _PERIODS = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
 
@@ -69,7 +69,8 @@ def sales_totals(shop: Shop, *grain: str) -> DataFrame:
     if shop.line_partitions and "track_id" not in grain:
         tracks = catalog(shop, *of_track, partitions=shop.track_partitions)
         return _on_tracks(lines, shop, tracks).groupBy(*grain).agg(*measures())
-    by_track = with_track(track_totals(lines, shop, measures(), *own), shop, *of_track)
+    totals = track_totals(lines, shop, measures(), *own)
+    by_track = with_track(totals, shop, *of_track, partitions=shop.track_partitions)
     return by_track if "track_id" in grain else by_track.groupBy(*grain).agg(*summed(*MEASURES))
 
 
@@ -131,9 +132,12 @@ def lines_of(shop: Shop, tracks: DataFrame) -> DataFrame:
     return _on_tracks(shop.lines(), shop, tracks)
 
 
-def with_track(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
-    """The rows whose track exists, with its `columns` as `catalog` gives them."""
-    return with_known_genre(lookup(rows, shop.unique("tracks", *columns), "track_id"), shop)
+def with_track(
+    rows: DataFrame, shop: Shop, *columns: str, partitions: int | None = None
+) -> DataFrame:
+    """The rows whose track exists, with its `columns` as `catalog` gives them in `partitions`."""
+    tracks = shop.unique("tracks", *columns, partitions=partitions)
+    return with_known_genre(lookup(rows, tracks, "track_id"), shop)
 
 
 def with_known_genre(rows: DataFrame, shop: Shop) -> DataFrame:

@@ -49,14 +49,12 @@ def top_tracks_per_genre_year(spark: SparkSession, data_dir: str, count: int = 5
     """The tracks with most units in each genre and year."""
     shop = Shop.open(spark, data_dir)
     units = (
-        sales_totals(shop, "track_id", "genre_id", "year")
+        sales_totals(shop, "track_id", "track_name", "genre_id", "year")
         .where(F.col("genre_id").isNotNull() & F.col("year").isNotNull())
         .fillna(0, "units")
     )
     best = top_per_group(units, ["genre_id", "year"], [F.desc("units"), "track_id"], count)
-    return best.join(catalog(shop, "track_name"), "track_id").select(
-        "genre_id", "year", "position", "track_id", "track_name", "units"
-    )
+    return best.select("genre_id", "year", "position", "track_id", "track_name", "units")
 
 
 def whole_album_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,12 @@ def test_employee_totals_get_their_lookups_from_tasks_of_a_fixed_size(run_large,
 
 def test_team_totals_get_their_lookups_from_tasks_of_a_fixed_size(run_large, crowded_dir):
     assert_fixed_tasks_for_tracks_and_customers(run_large("manager_team_revenue", crowded_dir))
+
+
+def assert_one_pass_over_the_tracks(plan: str) -> None:
+    assert len(re.findall(r"FileScan parquet \[track_id#", plan)) == 1
+    assert shuffles_of(TRACKS, plan)[0] == ("track_id", TASKS)
+
+
+def test_top_tracks_get_their_names_with_their_genres(run_large, odd_dir):
+    assert_one_pass_over_the_tracks(run_large("top_tracks_per_genre_year", odd_dir))
