@@ -24,7 +24,7 @@ from songmart.plans.sales import (
     with_invoice,
     with_known_genre,
 )
-from songmart.plans.star import LiveStar
+from songmart.plans.star import LiveStar, Star
 from songmart.sources.shop import Shop
 
 _INVOICE_COLUMNS = ("customer_id", "employee_id", "year")
@@ -51,6 +51,9 @@ class MultipliedStar(LiveStar):
             *grain, *((F.col(name) * F.col("track_rows")).alias(name) for name in MEASURES)
         )
 
+    def sold_tracks(self, *columns: str) -> DataFrame:
+        return Star.sold_tracks(self, *columns)
+
     def _billed(self, lines: DataFrame, line_copies: Column, *columns: str) -> DataFrame:
         """The lines that have an invoice, with `copies` for its rows and their own."""
         of_invoice = [column for column in columns if column in _INVOICE_COLUMNS]

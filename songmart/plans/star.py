@@ -43,6 +43,10 @@ class Star(ABC):
         """
         return self.facts(*grain).groupBy(*grain).agg(*self.measures())
 
+    def sold_tracks(self, *columns: str) -> DataFrame:
+        """The `totals` of each `track_id`, with `columns` as `tracks` gives them."""
+        return self.totals("track_id").join(self.tracks(*columns), "track_id")
+
 
 class LiveStar(Star):
     """The star computed from the source tables on the fly, without storing or numbering sales."""
@@ -55,7 +59,7 @@ class LiveStar(Star):
         return build_dimension(name, self.shop, self.as_of)
 
     def tracks(self, *columns: str) -> DataFrame:
-        return catalog(self.shop, *columns)
+        return catalog(self.shop, *columns, partitions=self.shop.track_partitions)
 
     def facts(self, *columns: str) -> DataFrame:
         return sales(self.shop, *columns, *PRICING)
@@ -63,6 +67,9 @@ class LiveStar(Star):
     def totals(self, *grain: str) -> DataFrame:
         return sales_totals(self.shop, *grain)
 
+    def sold_tracks(self, *columns: str) -> DataFrame:
+        return self.totals("track_id", *columns)
+
 
 class StoredStar(Star):
     """The star as a finished mart build left it."""

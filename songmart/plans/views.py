@@ -21,7 +21,7 @@ PUBLISHING = threading.RLock()
 
 def genre_track_sales(star: Star) -> DataFrame:
     """Units and revenue by genre name and track name."""
-    sold = star.totals("track_id").join(star.tracks("track_name", "genre_id"), "track_id")
+    sold = star.sold_tracks("track_name", "genre_id")
     return (
         with_genre(star, sold)
         .groupBy("genre", F.col("track_name").alias("track"))

@@ -117,3 +117,7 @@ def assert_one_pass_over_the_tracks(plan: str) -> None:
 
 def test_top_tracks_get_their_names_with_their_genres(run_large, odd_dir):
     assert_one_pass_over_the_tracks(run_large("top_tracks_per_genre_year", odd_dir))
+
+
+def test_track_sales_get_their_names_where_their_tracks_are_checked(run_large, odd_dir):
+    assert_one_pass_over_the_tracks(run_large("genre_track_sales_stats", odd_dir))
