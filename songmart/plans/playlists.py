@@ -3,9 +3,9 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from songmart.operators.joins import lookup
+from songmart.operators.salting import even_counts
 from songmart.operators.similarity import SimilarSets
 from songmart.plans.sales import with_track
 from songmart.sources.shop import Shop
@@ -20,7 +20,9 @@ def entries(shop: Shop, *columns: str) -> DataFrame:
 
 def playlist_counts(shop: Shop) -> DataFrame:
     """For each listed track id, known or not, the `playlist_count` of playlists that hold it."""
-    return _on_known_playlists(shop).groupBy("track_id").agg(F.count("*").alias("playlist_count"))
+    listed = _on_known_playlists(shop).select("track_id")
+    counts = even_counts(listed, ["track_id"], shop.entry_partitions, shop.table("playlist_tracks"))
+    return counts.withColumnRenamed("count", "playlist_count")
 
 
 def similar_playlists(listed: DataFrame, threshold: Fraction, scratch: Scratch) -> SimilarSets:
@@ -30,4 +32,5 @@ def similar_playlists(listed: DataFrame, threshold: Fraction, scratch: Scratch)
 
 
 def _on_known_playlists(shop: Shop) -> DataFrame:
-    return lookup(shop.unique("playlist_tracks"), shop.unique("playlists"), "playlist_id")
+    listed = shop.unique("playlist_tracks", partitions=shop.entry_partitions)
+    return lookup(listed, shop.unique("playlists"), "playlist_id")

@@ -52,10 +52,10 @@ def playlist_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def playlist_reach_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks and their sales by the number of playlists that hold them."""
     shop = Shop.open(spark, data_dir)
+    tracks = catalog(shop, partitions=shop.track_partitions)
+    listed = lookup(tracks, playlist_counts(shop), "track_id", "left", shop.line_partitions)
     return (
-        catalog(shop)
-        .join(playlist_counts(shop), "track_id", "left")
-        .join(sales_totals(shop, "track_id"), "track_id", "left")
+        lookup(listed, sales_totals(shop, "track_id"), "track_id", "left", shop.line_partitions)
         .fillna(0, ["playlist_count", "sale_count"])
         .groupBy("playlist_count")
         .agg(

@@ -113,6 +113,11 @@ class Shop:
         """In how many partitions the customers lose their copies. Only a large shop counts them."""
         return partitions_for(self.table("shop_customers")) if self.line_partitions else None
 
+    @cached_property
+    def entry_partitions(self) -> int | None:
+        """Into how many partitions the playlist entries must be shuffled."""
+        return partitions_for(self.table("playlist_tracks"))
+
     @cached_property
     def hot_invoices(self) -> list[int | None]:
         """The invoice ids that are on very many lines. Finding them scans that one column."""

@@ -19,6 +19,7 @@ from tests.test_large_shops import TASKS, busy_tables, known_sale, shuffles_of
 # How a plan lists the columns that it reads from a table.
 TRACKS = r"(?<=\[)track_id#"
 CUSTOMERS = r"(?<=\[)customer_id#"
+ENTRIES = r"playlist_id#\d+L,track_id#"
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,11 @@ def test_top_tracks_get_their_names_with_their_genres(run_large, odd_dir):
 
 def test_track_sales_get_their_names_where_their_tracks_are_checked(run_large, odd_dir):
     assert_one_pass_over_the_tracks(run_large("genre_track_sales_stats", odd_dir))
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "crowded_dir"])
+def test_playlist_entries_are_counted_in_tasks_of_a_fixed_size(run_large, request, folder):
+    plan = run_large("playlist_reach_vs_sales", request.getfixturevalue(folder))
+    shuffles = shuffles_of(ENTRIES, plan)
+    assert shuffles[0] == ("playlist_id, track_id", TASKS)
+    assert {count for keys, count in shuffles if keys == "track_id"} == {TASKS}
