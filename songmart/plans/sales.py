@@ -3,7 +3,8 @@
 Callers name the columns they need, so that nothing else is read or shuffled:
 
 * of the line: `invoice_line_id`, `invoice_id`, `track_id`, `quantity` and `unit_price`
-* of the track: `track_name`, `album_id`, `media_type_id`, and `genre_id` if that genre exists
+* of the track: `track_name`, `composer`, `album_id`, `media_type_id`, and `genre_id` if that genre
+  exists
 * of the invoice: any of its columns, and its `day`, `week`, `month_no` and `year`
 * of the customer: `nationality`, and `employee_id` if their support employee exists
 """
@@ -34,7 +35,7 @@ PRICING = ("quantity", "unit_price")
 # The additive measures. `priced_count` counts the sales that have an amount.
 MEASURES = ("sale_count", "priced_count", "units", "revenue")
 
-_TRACK_COLUMNS = ("track_name", "album_id", "media_type_id", "genre_id")
+_TRACK_COLUMNS = ("track_name", "composer", "album_id", "media_type_id", "genre_id")
 _CUSTOMER_COLUMNS = {"nationality": "country", "employee_id": "support_rep_id"}
 _PERIODS = {"day": day_of, "week": week_of, "month_no": month_number, "year": F.year}
 

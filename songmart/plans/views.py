@@ -69,10 +69,9 @@ def composer_performance(star: Star) -> DataFrame:
 
     A composer is the track's whole author text; a list of names is not split.
     """
-    credited = star.tracks("composer").where(F.col("composer").isNotNull())
     return (
-        star.totals("track_id")
-        .join(credited, "track_id")
+        star.sold_tracks("composer")
+        .where(F.col("composer").isNotNull())
         .groupBy("composer")
         .agg(
             F.sum("sale_count").alias("total_tracks_sold"),

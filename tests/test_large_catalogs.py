@@ -130,3 +130,7 @@ def test_playlist_entries_are_counted_in_tasks_of_a_fixed_size(run_large, reques
     shuffles = shuffles_of(ENTRIES, plan)
     assert shuffles[0] == ("playlist_id, track_id", TASKS)
     assert {count for keys, count in shuffles if keys == "track_id"} == {TASKS}
+
+
+def test_track_sales_get_their_composers_where_their_tracks_are_checked(run_large, odd_dir):
+    assert_one_pass_over_the_tracks(run_large("top_composers", odd_dir))
