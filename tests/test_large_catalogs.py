@@ -134,3 +134,11 @@ def test_playlist_entries_are_counted_in_tasks_of_a_fixed_size(run_large, reques
 
 def test_track_sales_get_their_composers_where_their_tracks_are_checked(run_large, odd_dir):
     assert_one_pass_over_the_tracks(run_large("top_composers", odd_dir))
+
+
+def test_forecast_gets_its_lookups_from_tasks_of_a_fixed_size(large_scale, odd_dir, monkeypatch):
+    expected = rows_of(JOBS["genre_sales_forecast"](large_scale, odd_dir))
+    monkeypatch.setattr("songmart.sources.shop.partitions_for", lambda rows: TASKS)
+    forecast = JOBS["genre_sales_forecast"](large_scale, odd_dir)
+    assert_fixed_tasks_for_tracks_and_customers(plan_of(forecast))
+    assert rows_of(forecast) == expected != []
